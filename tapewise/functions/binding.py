@@ -1,0 +1,14 @@
+"""Naming a value inside an expression."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it.
+
+    Spark shares repeated subexpressions by itself, but not inside the branches of a condition.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

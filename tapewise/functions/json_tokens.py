@@ -1,26 +1,25 @@
 """Top-level fields of strict JSON objects, with their JSON types kept.
 
 A typed ``from_json`` cannot tell an absent field from a null or a wrongly typed one, and validation needs
-exactly that. Fields are therefore read as *tokens*: text whose first character shows the JSON type. A string
-is its unescaped content in double quotes, any other value is its JSON text, and an absent field is SQL null.
+exactly that. Fields are therefore read as *tokens*: text whose first character shows the JSON type. A string is
+its unescaped content after an apostrophe, any other value is its JSON text, and an absent field is SQL null.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapewise.functions.binding import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Read as text, "true" and true look alike. A mark put inside every JSON string first keeps them apart.
+# Read as text, "true" and true look alike. This mark, put inside every JSON string first, keeps them apart.
 _MARK = "'"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
-# A JSON scalar without escapes or commas, which is its own token.
-_PLAIN_SCALAR = r'(?:"[^"\\,\x00-\x1f]*+"|-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null)'
-
-# A string token that holds a decimal number or a non-finite value, possibly padded with white space.
-_NUMERIC_STRING = r'\A"[\x00- ]*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)[\x00- ]*+"\z'
+# A decimal number or a non-finite value, possibly padded with white space.
+_NUMERIC_TEXT = r"\A[\x00- ]*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)[\x00- ]*+\z"
 
 
 def utf8_text(value: Column) -> Column:
@@ -28,57 +27,42 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def with_tokens(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``is_object`` and one token column for each entry (JSON name: column name) of ``fields``.
+def read_object(value: Column, names: Collection[str], build: Callable[..., Column]) -> Column:
+    """``build`` applied to the tokens of the named fields.
 
-    The payload must start, after white space, with a strict JSON object. Text after the object is ignored
-    and the last of repeated names wins. Nearly all payloads hold just these fields, in this order and without
-    white space. They are recognised and cut at their commas, for a fraction of the cost of the JSON parser,
-    which reads the rest.
+    It is null unless the bytes start, after white space, with a strict JSON object. Text after the object is
+    ignored and the last of repeated names wins.
     """
-    compact = r"\A\{" + ",".join(f'"{name}":{_PLAIN_SCALAR}' for name in fields) + r"\}\z"
-    pieces, entries = F.col("_pieces"), F.col("_entries")
 
-    def token(index: int, name: str) -> Column:
-        piece = pieces[index] if index < len(fields) - 1 else F.rtrim(pieces[index], F.lit("}"))
-        label = f'"{name}":' if index else f'{{"{name}":'
-        return F.when(pieces.isNull(), _last_token(entries, name)).otherwise(_after(label, piece))
+    def last_token(entries: Column, name: str) -> Column:
+        from_end = F.array_position(F.reverse(F.map_keys(entries)), _MARK + name).cast("int")
+        return F.when(from_end > 0, _token(F.element_at(F.map_values(entries), -from_end)))
 
-    return (
-        rows.withColumn("_pieces", F.when(F.col(payload).rlike(compact), F.split(payload, ",")))
-        .withColumn("_entries", F.when(pieces.isNull(), _marked_entries(F.col(payload))))
-        .withColumns(
-            {
-                "is_object": pieces.isNotNull() | entries.isNotNull(),
-                **{column: token(index, name) for index, (name, column) in enumerate(fields.items())},
-            }
-        )
-        .drop("_pieces", "_entries")
-    )
+    def record(entries: Column) -> Column:
+        tokens = F.array(*(last_token(entries, name) for name in names))
+        return F.when(entries.isNotNull(), let(tokens, lambda found: build(*(found[at] for at in range(len(names))))))
 
+    return let(_marked_entries(value), record)
 
-def explode_tokens(rows: DataFrame, payload: str) -> DataFrame:
-    """One row, with ``field_name`` and ``token``, per distinct top-level name of each payload that is an object."""
-    names, values = F.col("_names"), F.col("_values")
-    is_last = F.size(names) - F.array_position(F.reverse(names), F.col("_name")) == F.col("_index")
-    return (
-        rows.withColumn("_entries", _marked_entries(F.col(payload)))
-        .withColumns({"_names": F.map_keys("_entries"), "_values": F.map_values("_entries")})
-        .withColumn("_all_distinct", F.size(F.array_distinct(names)) == F.size(names))
-        .select("*", F.posexplode_outer(names).alias("_index", "_name"))
-        .where(F.when(F.col("_name").isNotNull(), F.col("_all_distinct") | is_last))
-        .select(
-            *rows.columns,
-            _after(_MARK, F.col("_name")).alias("field_name"),
-            _as_token(values[F.col("_index")]).alias("token"),
-        )
-    )
+
+def field_types(value: Column) -> Column:
+    """An array with the ``field_name`` and ``json_type`` of every field of such an object, each name once."""
+
+    def last_of_each_name(entries: Column) -> Column:
+        names = entries["key"]
+        last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(entries)), entry["key"]))
+        return F.when(F.size(F.array_distinct(names)) == F.size(entries), entries).otherwise(last)
+
+    def described(entry: Column) -> Column:
+        return F.struct(string_value(entry["key"]).alias("field_name"), json_type(_token(entry["value"])).alias("json_type"))
+
+    return F.transform(let(F.map_entries(_marked_entries(value)), last_of_each_name), described)
 
 
 def json_type(token: Column) -> Column:
     """``string``, ``object``, ``array``, ``boolean``, ``null`` or ``number``."""
     return (
-        F.when(token.startswith('"'), "string")
+        F.when(token.startswith(_MARK), "string")
         .when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")
@@ -87,38 +71,36 @@ def json_type(token: Column) -> Column:
     )
 
 
+def is_nested(token: Column) -> Column:
+    """Whether the value is an object or an array."""
+    return token.startswith("{") | token.startswith("[")
+
+
 def string_value(token: Column) -> Column:
     """The content of a JSON string; null for any other value."""
-    return F.when(token.startswith('"'), F.substring(token, 2, F.length(token) - 2))
+    return F.when(token.startswith(_MARK), F.substr(token, F.lit(len(_MARK) + 1)))
 
 
-def numeric_value(token: Column) -> Column:
-    """A JSON number, or a string that holds one, as a double; null for any other value."""
-    return F.when(~token.startswith('"'), token.try_cast("double")).when(
-        token.rlike(_NUMERIC_STRING), string_value(token).try_cast("double")
-    )
+def boolean_value(token: Column) -> Column:
+    """A JSON boolean; null for any other value."""
+    return F.when(token.isin("true", "false"), token == "true")
 
 
-def _marked_entries(payload: Column) -> Column:
-    marked = F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1')
-    return F.from_json(marked, "map<string,string>", _STRICT)
+def number_value(token: Column) -> Column:
+    """A JSON number as a double; null for any other value."""
+    # The parser spells numbers beyond the range of doubles as infinities in double quotes.
+    return F.when(~token.startswith(_MARK), F.btrim(token, F.lit('"')).try_cast("double"))
 
 
-def _last_token(entries: Column, name: str) -> Column:
-    from_end = F.array_position(F.reverse(F.map_keys(entries)), _MARK + name).cast("int")
-    return F.when(from_end > 0, _as_token(F.element_at(F.map_values(entries), -from_end)))
+def numeric_value(token: Column) -> Column:
+    """A JSON number, or a string that holds one, as a double; null for any other value."""
+    text = string_value(token)
+    return F.coalesce(number_value(token), F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double")))
 
 
-def _as_token(marked: Column) -> Column:
-    # The parser spells numbers beyond the range of doubles as quoted infinities.
-    return (
-        F.when(marked.isNull(), "null")
-        .when(marked.startswith(_MARK), F.concat(F.lit('"'), _after(_MARK, marked), F.lit('"')))
-        .when(marked == '"Infinity"', "1e999")
-        .when(marked == '"-Infinity"', "-1e999")
-        .otherwise(marked)
-    )
+def _marked_entries(value: Column) -> Column:
+    return F.from_json(F.regexp_replace(utf8_text(value), _JSON_STRING, f'"{_MARK}$1'), "map<string,string>", _STRICT)
 
 
-def _after(prefix: str, text: Column) -> Column:
-    return F.substr(text, F.lit(len(prefix) + 1))
+def _token(value: Column) -> Column:
+    return F.coalesce(value, F.lit("null"))

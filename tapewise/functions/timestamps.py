@@ -4,13 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A usable instant: date, "T", time with optional seconds and fraction, zone offset, optional region name.
-# Spark's cast checks the calendar, but alone it would also take bare dates and times without a zone.
-ZONED_INSTANT = (
-    r"\A\d{4}-\d\d-\d\d"
-    r"T(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?+)?+"
-    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
-    r"(?:\[[^\]]++\])?+\z"
-)
+# Spark's cast checks every number's range, but alone it would also take bare dates and times without a zone.
+_UP_TO_MINUTES = r"\d\d\d\d-\d\d-\d\dT\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d{1,9}+)?+"
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_REGION = r"\[[^\]]++\]"
+_ZONED_INSTANT = rf"\A{_UP_TO_MINUTES}(?:{_SECONDS})?+{_OFFSET}(?:{_REGION})?+\z"
+
+# The usable instants that can be cast as they are.
+PLAIN_INSTANT = _UP_TO_MINUTES + _SECONDS + _OFFSET
+
 _SECONDS_POSITION = len("yyyy-MM-ddTHH:mm") + 1
 
 # Epoch seconds of 0000-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
@@ -22,7 +25,7 @@ def parse_instant(text: Column) -> Column:
     bare = _without_region(text)
     has_seconds = F.substring(text, _SECONDS_POSITION, 1) == ":"
     complete = F.when(has_seconds, bare).otherwise(F.overlay(bare, F.lit(":00"), _SECONDS_POSITION, 0))
-    return F.when(text.rlike(ZONED_INSTANT), complete.try_cast("timestamp"))
+    return F.when(text.rlike(_ZONED_INSTANT), complete.try_cast("timestamp"))
 
 
 def offset_minutes(text: Column) -> Column:

@@ -8,7 +8,6 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapewise.operators.bars import price_bars
 from tapewise.plans.groups import Columns, map_groups

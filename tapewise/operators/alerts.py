@@ -13,6 +13,7 @@ from tapewise.functions.clock import HOUR, MINUTE, SECOND, enclosing_end_ms, mic
 from tapewise.functions.prices import ANOMALY_THRESHOLD, is_anomalous, volatility
 from tapewise.operators.bars import flagged_bars
 from tapewise.operators.trends import price_totals, totals_at_sizes, window_stats, with_trend
+from tapewise.plans.lineage import materialize
 from tapewise.plans.ordered_scan import running_max, running_min, scan_in_order
 
 _BASIS_POINTS = 10_000
@@ -175,46 +176,45 @@ def trailing_swings(ticks: DataFrame, span: timedelta = MINUTE, threshold: float
     1992). Each price is entered again at the last instant at which it still counts, which lies in the next
     fixed window: running forward finds the prices seen so far, running backward those that have not expired.
     """
-    now, low, high = F.col("at_us"), F.col("low"), F.col("high")
-    none = F.lit(None).cast("double")
-    entry = F.struct(now, low.alias("new_low"), high.alias("new_high"), none.alias("old_low"), none.alias("old_high"))
-    expiry = F.struct(
-        (now + micros(span) - 1).alias("at_us"),
-        none.alias("new_low"),
-        none.alias("new_high"),
-        low.alias("old_low"),
-        high.alias("old_high"),
-    )
-    since_start = F.pmod(now, F.lit(micros(span)))
+    now, is_expiry, price = F.unix_micros("tick_time"), F.col("is_expiry"), F.col("price")
+    moment = F.timestamp_micros(F.when(is_expiry, now + micros(span) - 1).otherwise(now))
     events = (
-        ticks.groupBy("symbol", F.unix_micros("tick_time").alias("at_us"))
-        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
-        .select("symbol", F.inline(F.when(since_start == 0, F.array(entry)).otherwise(F.array(entry, expiry))))
-        .withColumns({"window_start_us": now - since_start, "is_expiry": F.col("new_low").isNull()})
+        ticks.withColumn("is_expiry", F.explode(F.lit([False, True])))
+        .where(~is_expiry | (F.pmod(now, F.lit(micros(span))) > 0))
+        .select("symbol", window_end_ms(moment, span).alias("window_end_ms"), moment.alias("moment"), is_expiry, price)
+        .join(_swinging_windows(ticks, span, threshold), ["symbol", "window_end_ms"])
     )
     extremes = scan_in_order(
-        events,
-        ["symbol", "window_start_us"],
-        ["at_us", "is_expiry"],
-        seen_low=running_min("new_low"),
-        seen_high=running_max("new_high"),
-        coming_low=running_min("new_low", backward=True),
-        coming_high=running_max("new_high", backward=True),
-        unexpired_low=running_min("old_low", backward=True),
-        unexpired_high=running_max("old_high", backward=True),
+        materialize(events),
+        ["symbol", "window_end_ms"],
+        ["moment", "is_expiry", "price"],
+        distinct=True,
+        seen_low=running_min(F.when(~is_expiry, price)),
+        seen_high=running_max(F.when(~is_expiry, price)),
+        unexpired_low=running_min(F.when(is_expiry, price), backward=True),
+        unexpired_high=running_max(F.when(is_expiry, price), backward=True),
     )
-    fixed_window_alerts = is_anomalous(F.least("seen_low", "coming_low"), F.greatest("seen_high", "coming_high"), threshold)
     low, high = F.least("seen_low", "unexpired_low"), F.greatest("seen_high", "unexpired_high")
-    return extremes.where(~F.col("is_expiry") & is_anomalous(low, high, threshold)).select(
-        "symbol",
-        F.timestamp_micros(now).alias("tick_time"),
-        low.alias("low_price"),
-        high.alias("high_price"),
-        volatility(low, high).alias("volatility"),
-        (~fixed_window_alerts).alias("missed_by_minute"),
+    return (
+        extremes.where(~is_expiry & is_anomalous(low, high, threshold))
+        .groupBy("symbol", F.col("moment").alias("tick_time"))
+        .agg(
+            F.min(low).alias("low_price"),
+            F.max(high).alias("high_price"),
+            volatility(F.min(low), F.max(high)).alias("volatility"),
+            (~F.bool_or("window_alerts")).alias("missed_by_minute"),
+        )
     )
 
 
+def _swinging_windows(ticks: DataFrame, span: timedelta, threshold: float) -> DataFrame:
+    """The windows that are anomalous together with the window before. No trailing span that ends elsewhere is."""
+    with_previous = Window.partitionBy("symbol").orderBy("window_end_ms").rangeBetween(-millis(span), 0)
+    swings = is_anomalous(F.min("min_price").over(with_previous), F.max("max_price").over(with_previous), threshold)
+    windows = window_stats(ticks, "tick_time", span, threshold).withColumn("swings", swings).where("swings")
+    return materialize(windows.select("symbol", "window_end_ms", F.col("is_volatility_anomaly").alias("window_alerts")))
+
+
 def coercion_alerts(parsed_ticks: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """The alerts of parsed ticks by minute of arrival, and whether each vanishes without the coerced prices."""
     sent_price = F.when(~F.col("is_price_coerced") & ~F.isnan("price"), F.col("price"))

@@ -19,11 +19,12 @@ from tapewise.functions.clock import (
     millis,
     window_end_ms,
 )
-from tapewise.functions.json_tokens import explode_tokens, json_type, utf8_text
-from tapewise.operators.parsing import BAD_TIMESTAMP, MALFORMED_JSON, MISSING_FIELD, accepted, parse_tick_messages
+from tapewise.functions.compact_json import is_compact
+from tapewise.functions.json_tokens import field_types
+from tapewise.operators.parsing import COMPACT_TICK, TICK_FAULTS, accepted, parse_tick_messages
 from tapewise.operators.ticks import lag_us
 from tapewise.plans.lineage import materialize
-from tapewise.plans.ordered_scan import previous, scan_in_order
+from tapewise.plans.ordered_scan import Previous, scan_in_order
 
 # The JSON type that each field of a tick should have.
 EXPECTED_TYPES = {"symbol": "string", "price": "number", "volume": "number", "timestamp": "string"}
@@ -34,14 +35,13 @@ _SKETCH_BITS = 14
 
 def quality_by_minute(messages: DataFrame) -> DataFrame:
     """Per minute of arrival, how many messages were accepted, rejected for each reason, or had a price coerced."""
-    reasons = MALFORMED_JSON, MISSING_FIELD, BAD_TIMESTAMP
     return (
         parse_tick_messages(messages, "arrived_at")
         .groupBy(window_end_ms("arrived_at").alias("window_end_ms"))
         .agg(
             F.count("*").alias("message_count"),
             F.count_if(F.col("reason").isNull()).alias("accepted_count"),
-            *(F.count_if(F.col("reason") == reason).alias(f"{reason}_count") for reason in reasons),
+            *(F.count_if(F.col("reason") == reason).alias(f"{reason}_count") for reason in TICK_FAULTS),
             F.count_if("is_price_coerced").alias("coerced_price_count"),
         )
     )
@@ -49,17 +49,20 @@ def quality_by_minute(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type that occurs in the payloads, how often and between which times."""
-    expected = F.create_map(*(F.lit(text) for entry in EXPECTED_TYPES.items() for text in entry))
-    payloads = messages.select("arrived_at", utf8_text(F.col("msg_value")).alias("payload"))
+    expected = F.array(
+        *(F.struct(F.lit(name).alias("field_name"), F.lit(kind).alias("json_type")) for name, kind in EXPECTED_TYPES.items())
+    )
+    value = F.col("msg_value")
+    fields = F.when(is_compact(value, COMPACT_TICK), expected).otherwise(field_types(value))
     return (
-        explode_tokens(payloads, "payload")
-        .groupBy("field_name", json_type(F.col("token")).alias("json_type"))
+        messages.select("arrived_at", F.inline(fields))
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),
             F.min("arrived_at").alias("first_seen"),
             F.max("arrived_at").alias("last_seen"),
         )
-        .withColumn("is_expected", F.try_element_at(expected, "field_name").eqNullSafe(F.col("json_type")))
+        .withColumn("is_expected", F.array_contains(expected, F.struct("field_name", "json_type")))
     )
 
 
@@ -76,8 +79,8 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
         positions,
         ["topic", "partition_id"],
         ["msg_offset"],
-        previous_offset=previous("msg_offset"),
-        arrived_before=previous("arrived_at"),
+        previous_offset=Previous("msg_offset"),
+        arrived_before=Previous("arrived_at"),
     )
     lower, higher = F.col("previous_offset"), F.col("msg_offset")
     return neighbours.where(higher > lower + 1).select(
@@ -97,7 +100,7 @@ def symbol_order(messages: DataFrame) -> DataFrame:
     has_wrong_key = ~F.col("msg_key").eqNullSafe(F.col("symbol"))
     ticks = materialize(ticks.select("symbol", "partition_id", "msg_offset", "tick_time", has_wrong_key.alias("wrong")))
     return (
-        scan_in_order(ticks, ["symbol", "partition_id"], ["msg_offset"], previous_time=previous("tick_time"))
+        scan_in_order(ticks, ["symbol", "partition_id"], ["msg_offset"], previous_time=Previous("tick_time"))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("tick_count"),

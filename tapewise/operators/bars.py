@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.clock import HOUR, MINUTE, micros, millis, utc_date, window_end_ms, windows_between
 from tapewise.functions.prices import ANOMALY_THRESHOLD, is_anomalous, is_real_price
-from tapewise.operators.ticks import tick_order, traded_volume
+from tapewise.operators.ticks import along_ticks, tick_order, traded_volume
 from tapewise.operators.trends import window_stats
-from tapewise.plans.ordered_scan import previous, scan_in_order
+from tapewise.plans.ordered_scan import Previous
 
 # The short average must lead by this factor, so that rounding in a flat series is no crossing.
 _CROSSING_MARGIN = 1.000000001
@@ -86,16 +86,13 @@ def fill_gaps(ticks: DataFrame, max_stale_minutes: int = 15) -> DataFrame:
 
 def time_weighted_averages(ticks: DataFrame, size: timedelta = MINUTE) -> DataFrame:
     """The mean of the standing price over each window that holds a tick, a price from earlier included."""
-    instants = ticks.groupBy("symbol", "tick_time").agg(F.max_by("price", "tick_id").alias("price"))
-    steps = scan_in_order(
-        instants, ["symbol"], ["tick_time"], previous_time=previous("tick_time"), previous_price=previous("price")
-    )
+    steps = along_ticks(ticks, previous_time=Previous("tick_time"), previous_price=Previous("price"))
     now = F.unix_micros("tick_time")
     since_start = F.pmod(now, F.lit(micros(size)))
     previous_stood = F.least(F.coalesce(now - F.unix_micros("previous_time"), F.lit(0)), since_start)
     last_stands = micros(size) - F.max(since_start)
     covered = F.sum(previous_stood) + last_stands
-    area = F.sum(F.zeroifnull("previous_price") * previous_stood) + F.max_by("price", now) * last_stands
+    area = F.sum(F.zeroifnull("previous_price") * previous_stood) + F.max_by("price", tick_order()) * last_stands
     return steps.groupBy("symbol", window_end_ms("tick_time", size).alias("window_end_ms")).agg(
         (area / covered).alias("twap"), covered.alias("covered_us")
     )

@@ -1,20 +1,36 @@
 """Turning raw messages into ticks and trends. No payload, however broken, raises an error."""
 
+from collections.abc import Callable, Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.functions.json_tokens import json_type, numeric_value, string_value, utf8_text, with_tokens
-from tapewise.functions.timestamps import offset_minutes, parse_instant
+from tapewise.functions.binding import let
+from tapewise.functions.compact_json import BIGINT, BOOLEAN, INT, NUMBER, STRING, compact_members, member_values
+from tapewise.functions.json_tokens import (
+    boolean_value,
+    is_nested,
+    number_value,
+    numeric_value,
+    read_object,
+    string_value,
+    utf8_text,
+)
+from tapewise.functions.timestamps import PLAIN_INSTANT, offset_minutes, parse_instant
 from tapewise.operators.encoding import TICK_FIELDS, TREND_FIELDS
-from tapewise.plans.lineage import evaluated_once
 
 MALFORMED_JSON = "malformed_json"
 MISSING_FIELD = "missing_field"
 BAD_TIMESTAMP = "bad_timestamp"
 WRONG_TYPE = "wrong_type"
+TICK_FAULTS = (MALFORMED_JSON, MISSING_FIELD, BAD_TIMESTAMP)
+
+# The layouts that nearly all payloads have.
+COMPACT_TICK = dict(zip(TICK_FIELDS, (STRING, NUMBER, INT, f'"{PLAIN_INSTANT}"'), strict=True))
+COMPACT_TREND = dict(zip(TREND_FIELDS, (STRING, NUMBER, BOOLEAN, BIGINT), strict=True))
 
 # JSON has no numbers for these means, so they travel as strings.
-_NON_FINITE_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"')
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 def parse_tick_messages(messages: DataFrame, *keep: str) -> DataFrame:
@@ -27,39 +43,16 @@ def parse_tick_messages(messages: DataFrame, *keep: str) -> DataFrame:
     a scalar symbol becomes its text and a nested one becomes empty; a price or volume that is neither a number
     nor a numeric string is 1 for ``true`` and otherwise 0; volumes are truncated, and 0 beyond 32 bits.
     """
-    symbol, price, volume = F.col("symbol"), F.col("price"), F.col("volume")
-    ticks = (
-        with_tokens(_with_payload(messages, keep), "payload", TICK_FIELDS)
-        .withColumns({"_time_text": string_value(F.col("tick_time")), "_price": numeric_value(price)})
-        .withColumn("_time", parse_instant(F.col("_time_text")))
-        .withColumn("reason", _shape_fault(TICK_FIELDS).when(F.col("_time").isNull(), BAD_TIMESTAMP))
-    )
-    return _verdicts(
-        ticks,
-        keep,
-        symbol=F.coalesce(string_value(symbol), F.when(json_type(symbol).isin("object", "array"), ""), symbol),
-        price=F.coalesce("_price", _truth(price)),
-        volume=F.coalesce(F.coalesce(numeric_value(volume), _truth(volume)).try_cast("int"), F.lit(0)),
-        tick_time=F.col("_time"),
-        is_price_coerced=F.col("_price").isNull(),
-    )
+    ticks = _tick_records(messages, keep)
+    values = ("symbol", "price", "volume", "tick_time", "is_price_coerced")
+    return _verdicts(ticks, keep, values, F.when(F.col("tick_time").isNull(), BAD_TIMESTAMP))
 
 
 def parse_trend_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """Read each ``msg_value`` as a published trend. Nothing is coerced: a wrongly typed field rejects it."""
-    mean, flag, end = F.col("average_price"), F.col("is_volatility_anomaly"), F.col("window_end_ms")
-    values = {
-        "symbol": string_value(F.col("symbol")),
-        "window_end_ms": end.try_cast("bigint"),
-        "average_price": F.when(~mean.startswith('"') | mean.isin(*_NON_FINITE_TOKENS), numeric_value(mean)),
-        "is_volatility_anomaly": F.when(json_type(flag) == "boolean", flag == "true"),
-    }
-    trends = (
-        with_tokens(_with_payload(messages, keep), "payload", TREND_FIELDS)
-        .withColumns({"reason": _shape_fault(TREND_FIELDS), **values})
-        .withColumn("reason", F.coalesce("reason", F.when(_any_null(*values), WRONG_TYPE)))
-    )
-    return _verdicts(trends, keep, **{name: F.col(name) for name in values})
+    trends = _records(messages, keep, COMPACT_TREND, _trend_from_texts, _trend_from_tokens)
+    values = tuple(TREND_FIELDS.values())
+    return _verdicts(trends, keep, values, F.when(_any_null(map(F.col, values)), WRONG_TYPE))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -74,41 +67,95 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def payload_times(messages: DataFrame) -> DataFrame:
     """For each payload with a text timestamp: that text, and its instant and zone offset if it is usable."""
-    keep = ("partition_id", "msg_offset")
-    text = F.col("timestamp_text")
-    tokens = with_tokens(_with_payload(messages, keep), "payload", TICK_FIELDS)
-    return (
-        evaluated_once(tokens.select(*keep, string_value(F.col("tick_time")).alias("timestamp_text")))
-        .where(text.isNotNull())
-        .withColumn("tick_time", parse_instant(text))
-        .withColumn("offset_minutes", F.when(F.col("tick_time").isNotNull(), offset_minutes(text)))
+    keep, text = ("partition_id", "msg_offset"), F.col("timestamp_text")
+    offset = F.when(F.col("tick_time").isNotNull(), offset_minutes(text)).alias("offset_minutes")
+    ticks = _tick_records(messages, keep)
+    return ticks.where(text.isNotNull()).select(*keep, text, "tick_time", offset)
+
+
+def _tick_records(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    return _records(messages, keep, COMPACT_TICK, _tick_from_texts, _tick_from_tokens)
+
+
+def _tick_from_texts(symbol: Column, price: Column, volume: Column, time: Column) -> Column:
+    return _record(
+        lacks_field=F.lit(False),
+        symbol=symbol,
+        price=price.cast("double"),
+        volume=volume.cast("int"),
+        timestamp_text=time,
+        tick_time=time.try_cast("timestamp"),
+        is_price_coerced=F.lit(False),
     )
 
 
-def _with_payload(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    return messages.select(*keep, utf8_text(F.col("msg_value")).alias("payload"))
+def _tick_from_tokens(symbol: Column, price: Column, volume: Column, time: Column) -> Column:
+    sent_price, text = numeric_value(price), string_value(time)
+    return _record(
+        lacks_field=_any_null([symbol, price, volume, time]),
+        symbol=F.coalesce(string_value(symbol), F.when(is_nested(symbol), ""), symbol),
+        price=F.coalesce(sent_price, (price == "true").cast("double")),
+        volume=F.coalesce(numeric_value(volume).try_cast("int"), (volume == "true").cast("int")),
+        timestamp_text=text,
+        tick_time=let(text, parse_instant),
+        is_price_coerced=sent_price.isNull(),
+    )
+
 
+def _trend_from_texts(symbol: Column, mean: Column, flag: Column, end: Column) -> Column:
+    return _record(
+        lacks_field=F.lit(False),
+        symbol=symbol,
+        average_price=mean.cast("double"),
+        is_volatility_anomaly=flag == "true",
+        window_end_ms=end.cast("bigint"),
+    )
 
-def _any_null(*columns: str) -> Column:
-    return F.greatest(*map(F.isnull, columns))
+
+def _trend_from_tokens(symbol: Column, mean: Column, flag: Column, end: Column) -> Column:
+    text = string_value(mean)
+    return _record(
+        lacks_field=_any_null([symbol, mean, flag, end]),
+        symbol=string_value(symbol),
+        average_price=F.coalesce(number_value(mean), F.when(text.isin(*_NON_FINITE), text.cast("double"))),
+        is_volatility_anomaly=boolean_value(flag),
+        window_end_ms=end.try_cast("bigint"),
+    )
 
 
-def _shape_fault(fields: dict[str, str]) -> Column:
-    return F.when(~F.col("is_object"), MALFORMED_JSON).when(_any_null(*fields.values()), MISSING_FIELD)
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _truth(token: Column) -> Column:
-    return (token == "true").cast("double")
+def _any_null(values: Iterable[Column]) -> Column:
+    return F.greatest(*map(F.isnull, values))
+
+
+def _records(
+    messages: DataFrame,
+    keep: tuple[str, ...],
+    layout: Mapping[str, str],
+    from_texts: Callable[..., Column],
+    from_tokens: Callable[..., Column],
+) -> DataFrame:
+    """The fields of each payload's record: by the shortcut if it has the compact layout, else by the JSON parser."""
+    value, members = F.col("msg_value"), F.col("_members")
+    record = F.when(members.isNotNull(), from_texts(*member_values(members, layout)))
+    return (
+        messages.withColumn("_members", compact_members(value, layout))
+        .withColumn("_record", record.otherwise(read_object(value, layout, from_tokens)))
+        # Spark would copy the whole parse into every later filter. It moves no filter past a generator's output.
+        .select(*dict.fromkeys([*keep, "msg_value"]), F.inline(F.array("_record")))
+    )
 
 
-def _verdicts(rows: DataFrame, keep: tuple[str, ...], **values: Column) -> DataFrame:
+def _verdicts(records: DataFrame, keep: tuple[str, ...], values: tuple[str, ...], value_fault: Column) -> DataFrame:
     """Give accepted messages only their values, and rejected ones only their payload and reason."""
-    is_accepted = F.col("reason").isNull()
-    return evaluated_once(
-        rows.select(
-            *keep,
-            *(F.when(is_accepted, value).alias(name) for name, value in values.items()),
-            F.when(~is_accepted, F.col("payload")).alias("payload"),
-            "reason",
-        )
+    lacks_field = F.col("lacks_field")
+    reason = F.when(lacks_field.isNull(), MALFORMED_JSON).when(lacks_field, MISSING_FIELD).otherwise(value_fault)
+    return records.select(
+        *keep,
+        *(F.when(reason.isNull(), F.col(name)).alias(name) for name in values),
+        F.when(reason.isNotNull(), utf8_text(F.col("msg_value"))).alias("payload"),
+        reason.alias("reason"),
     )

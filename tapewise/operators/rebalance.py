@@ -26,13 +26,14 @@ def assign_targets(messages: DataFrame, targets: int = TARGETS, hot_one_in: int
     hot_counts = dict(counts.where(is_hot).collect())
     has_hot_key = F.col("key").isin(list(hot_counts))
 
-    line = scan_in_order(counts.where(~is_hot), [], ["key"], end=running_sum(F.col("count")))
+    line = scan_in_order(counts.where(~is_hot).withColumn("line", F.lit(0)), ["line"], ["key"], end=running_sum("count"))
     start, length = F.col("end") - F.col("count"), max(1, total - sum(hot_counts.values()))
     homes = line.select("key", F.call_function("div", start * targets, F.lit(length)).alias("target"))
     whole = keyed.where(~has_hot_key).join(materialize(homes), "key")
 
-    turns = scan_in_order(keyed.where(has_hot_key), [], ["key", "partition_id", "msg_offset"], turn=row_number())
-    dealt = turns.withColumn("target", F.pmod("turn", F.lit(targets))).drop("turn")
+    hot = keyed.where(has_hot_key).withColumn("deck", F.lit(0))
+    turns = scan_in_order(hot, ["deck"], ["msg_offset", "partition_id"], turn=row_number())
+    dealt = turns.withColumn("target", F.pmod("turn", F.lit(targets))).drop("deck", "turn")
     return whole.unionByName(dealt).select(*messages.columns, F.col("target").cast("int"))
 
 

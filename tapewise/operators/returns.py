@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.clock import HOUR, window_end_ms
 from tapewise.functions.prices import is_finite
-from tapewise.plans.ordered_scan import Previous, Running, previous, row_number, running_max, running_product, scan_in_order
+from tapewise.operators.ticks import along_ticks
+from tapewise.plans.ordered_scan import Previous, row_number, running_max, running_product, scan_in_order
 
 
 def compound(returns: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -24,14 +25,14 @@ def compound(returns: DataFrame, instruments: DataFrame) -> DataFrame:
         ["is_step", "seq"],
         distinct=True,
         price=running_product("factor"),
-        is_listed=Running(~F.col("is_step"), F.max, F.greatest),
+        is_listed=running_max(~F.col("is_step")),
     )
     return prices.where(F.col("is_step") & F.col("is_listed")).select("symbol", "seq", "price")
 
 
 def tick_returns(ticks: DataFrame) -> DataFrame:
     """Number each symbol's tradable ticks and give each its relative change from the tick before."""
-    steps = _along_ticks(ticks, seq=row_number(), previous_price=previous("price"))
+    steps = along_ticks(ticks, seq=row_number(), previous_price=Previous("price"))
     change = F.col("price") / F.col("previous_price") - 1
     return steps.select("tick_id", "symbol", "seq", "price", change.alias("step_return"))
 
@@ -40,7 +41,7 @@ def hourly_realized_volatility(ticks: DataFrame) -> DataFrame:
     """The root of the summed squares of a symbol's tick-to-tick log returns, per hour of the later tick."""
     move = F.col("move")
     return (
-        _along_ticks(ticks, previous_price=previous("price"))
+        along_ticks(ticks, previous_price=Previous("price"))
         .where(F.col("previous_price").isNotNull())
         .withColumn("move", F.log(F.col("price") / F.col("previous_price")))
         .groupBy("symbol", window_end_ms("tick_time", HOUR).alias("hour_end_ms"))
@@ -58,7 +59,7 @@ def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
     candidate = F.struct("price", (-F.unix_micros("tick_time")).alias("negated_us"))
     drawdown = (F.col("peak.price") - F.col("price")) / F.col("peak.price")
     return (
-        _along_ticks(ticks, peak=Running(candidate, F.max, F.greatest))
+        along_ticks(ticks, peak=running_max(candidate))
         .groupBy("symbol")
         .agg(F.min(F.struct((-drawdown).alias("change"), "tick_time", "tick_id", "price", "peak")).alias("trough"))
         .select(
@@ -70,8 +71,3 @@ def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
             F.col("trough.tick_time").alias("trough_time"),
         )
     )
-
-
-def _along_ticks(ticks: DataFrame, **steps: Running | Previous) -> DataFrame:
-    rows = ticks.select("symbol", "tick_time", "tick_id", "price")
-    return scan_in_order(rows, ["symbol"], ["tick_time", "tick_id"], distinct=True, **steps)

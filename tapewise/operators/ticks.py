@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.prices import is_real_price
+from tapewise.plans.ordered_scan import Previous, Running, scan_in_order
 
 
 def priced(ticks: DataFrame) -> DataFrame:
@@ -24,6 +25,12 @@ def tick_order() -> Column:
     return F.unix_micros("tick_time").cast("decimal(18,0)") * F.lit(str(2**64)).cast("decimal(20,0)") + F.col("tick_id")
 
 
+def along_ticks(ticks: DataFrame, **steps: Running | Previous) -> DataFrame:
+    """Scan each symbol's tradable ticks by ``(tick_time, tick_id)``, taking rows that are stored twice once."""
+    rows = ticks.select("symbol", "tick_time", "tick_id", "price")
+    return scan_in_order(rows, ["symbol"], ["tick_time", "tick_id"], distinct=True, **steps)
+
+
 def traded_volume() -> Column:
     """A tick's volume as a 64-bit number, null and negative volumes counting as zero."""
     return F.greatest("volume", F.lit(0)).cast("bigint")

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapewise.sources.files import scratch_folder
 
@@ -27,8 +26,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def evaluated_once(rows: DataFrame) -> DataFrame:
-    """Stop later filters from being pushed into costly columns, which would compute them once per filter."""
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))

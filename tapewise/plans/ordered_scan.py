@@ -1,20 +1,32 @@
 """Running totals and lags over keys of any size.
 
 ``Window.partitionBy(key).orderBy(...)`` sorts all rows of a key in one task, and one index fund can be a third
-of a market. Here long keys are cut into consecutive segments at sampled positions. Windows run per segment,
-each segment of a cut key is also reduced to one row, and a window over those few rows tells every segment
-what came before it. The sample decides only where the cuts fall: results are exact for any cuts.
+of a market. Here keys are cut into consecutive segments at sampled rows, and windows run per segment. The row
+before a segment is the sampled row itself. What a running aggregate brings into a segment comes from a window
+over the few segment totals. The sample decides only where the cuts fall: results are exact for any sample.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # The cuts are broadcast, and there are never more than this many.
 MAX_CUTS = 65_535
-_CUTS_PER_SHUFFLE_PARTITION = 8
+# An input with fewer rows is not worth cutting.
+MIN_ROWS_TO_CUT = 10_000
+_CUTS_PER_SHUFFLE_PARTITION = 64
+# A key stays whole if it fills less than this share of a shuffle partition.
+_SMALL_KEY_SHARE = 0.125
+
+
+@dataclass(frozen=True)
+class Previous:
+    """The value of a column, which is never null, in the row before; null in a key's first row."""
+
+    column: str
 
 
 @dataclass(frozen=True)
@@ -24,47 +36,14 @@ class Running:
     ``combine`` joins the aggregates of two stretches of rows, the first of which may be null.
     """
 
-    value: Column
-    aggregate: Callable[[Column], Column]
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
     backward: bool = False
+    ignores_repeats: bool = False
 
-    def within_segment(self, rows: WindowSpec) -> Column:
-        return self.aggregate(self.value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    def segment_total(self, position: Column) -> Column:
-        return self.aggregate(self.value)
-
-    def carried_in(self, total: Column, segments: WindowSpec) -> Column:
-        return self.aggregate(total).over(segments.rowsBetween(Window.unboundedPreceding, -1))
-
-
-@dataclass(frozen=True)
-class Previous:
-    """``value``, which is never null, in the row before; null in a key's first row."""
-
-    value: Column
-    backward: bool = False
-
-    def within_segment(self, rows: WindowSpec) -> Column:
-        return F.lag(self.value).over(rows)
-
-    def segment_total(self, position: Column) -> Column:
-        return (F.min_by if self.backward else F.max_by)(self.value, position)
-
-    def carried_in(self, total: Column, segments: WindowSpec) -> Column:
-        return F.lag(total).over(segments)
 
-    def combine(self, carried: Column, own: Column) -> Column:
-        return F.coalesce(own, carried)
-
-
-def previous(column: str) -> Previous:
-    """A column's value in the row before."""
-    return Previous(F.col(column))
-
-
-def running_sum(value: Column) -> Running:
+def running_sum(value: Column | str) -> Running:
     """The sum so far of a value that is never null."""
     return Running(value, F.sum, lambda carried, own: F.coalesce(carried + own, own))
 
@@ -74,23 +53,19 @@ def row_number() -> Running:
     return running_sum(F.lit(1))
 
 
-def running_product(column: str) -> Running:
-    """The product so far of a column that is never null. Once zero it stays zero."""
-    return Running(
-        F.col(column),
-        F.product,
-        lambda carried, own: F.when(carried == 0, 0.0).otherwise(F.coalesce(carried * own, own)),
-    )
+def running_product(value: Column | str) -> Running:
+    """The product so far of a value that is never null. Once zero it stays zero."""
+    return Running(value, F.product, lambda carried, own: F.coalesce(F.when(carried == 0, 0.0), carried * own, own))
 
 
-def running_min(column: str, backward: bool = False) -> Running:
+def running_min(value: Column | str, backward: bool = False) -> Running:
     """The least value so far, ignoring nulls."""
-    return Running(F.col(column), F.min, F.least, backward)
+    return Running(value, F.min, F.least, backward, ignores_repeats=True)
 
 
-def running_max(column: str, backward: bool = False) -> Running:
+def running_max(value: Column | str, backward: bool = False) -> Running:
     """The greatest value so far, ignoring nulls."""
-    return Running(F.col(column), F.max, F.greatest, backward)
+    return Running(value, F.max, F.greatest, backward, ignores_repeats=True)
 
 
 def scan_in_order(
@@ -98,70 +73,87 @@ def scan_in_order(
 ) -> DataFrame:
     """Add one column per step, computed along each key's rows in ascending ``order``.
 
-    Key and order columns must not be null; without keys all rows form one sequence. Rows that tie in the order
-    stay in one segment, so pass ``distinct`` to keep just one of fully repeated rows. ``rows`` is evaluated
-    several times but shuffled once, or twice with ``distinct``; materialize it first if it is costly.
+    Key and order columns must not be null. Rows that tie in both must be copies, of which ``distinct`` keeps
+    one. ``rows`` is evaluated several times, so materialize it first if it is costly.
     """
+    lags = {name: step for name, step in steps.items() if isinstance(step, Previous)}
+    running = {name: step for name, step in steps.items() if isinstance(step, Running)}
     segment = [*keys, "_segment"]
-    segmented = _with_segments(rows.distinct() if distinct else rows, keys, order, *_sample_cuts(rows, keys, order))
-
-    def window(partition: Sequence[str], by: Sequence[str], step: Running | Previous) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(*map(F.desc if step.backward else F.asc, by))
 
-    totals = (
-        segmented.where("_is_cut")
-        .groupBy(*segment, "_is_cut")
-        .agg(*(step.segment_total(F.struct(*order)).alias(name) for name, step in steps.items()))
+    cuts = _sample_cuts(rows, keys, order, lags)
+    if distinct and cuts and any(cuts["_has_copies"].to_pylist()):
+        # No cut can part copies. A row that was sampled twice may have very many, so they are merged beforehand.
+        rows, distinct = rows.distinct(), False
+    segmented = _with_segments(rows, keys, order, lags, cuts)
+
+    scanned = segmented
+    if distinct:
+        is_copy = F.least(F.lit(True), *(F.lag(name).over(_along(segment, order)).eqNullSafe(F.col(name)) for name in order))
+        scanned = scanned.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
+    scanned = scanned.withColumns(
+        {name: F.coalesce(F.lag(step.column).over(_along(segment, order)), name) for name, step in lags.items()}
+        | {name: _so_far(step, step.value, segment, order, Window.currentRow) for name, step in running.items()}
     )
-    carried = totals.select(
-        *segment,
-        *(
-            step.carried_in(F.col(name), window([*keys, "_is_cut"], ["_segment"], step)).alias(f"_carried_{name}")
-            for name, step in steps.items()
-        ),
-    )
-    return (
-        segmented.withColumns({name: step.within_segment(window(segment, order, step)) for name, step in steps.items()})
-        .join(carried, segment, "left")
-        .select(
-            *rows.columns,
-            *(step.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, step in steps.items()),
+    if cuts and running:
+        carried = _carried(segmented.where("_is_cut"), keys, running, distinct)
+        scanned = scanned.join(F.broadcast(carried), segment, "left").withColumns(
+            {name: step.combine(F.col(f"_carried_{name}"), F.col(name)) for name, step in running.items()}
         )
-    )
+    return scanned.select(*rows.columns, *steps)
+
+
+def _along(partition: Sequence[str], order: Sequence[str], backward: bool = False) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*map(F.desc if backward else F.asc, order))
+
 
+def _so_far(step: Running, value: Column | str, partition: Sequence[str], order: Sequence[str], last_row: int) -> Column:
+    return step.aggregate(value).over(_along(partition, order, step.backward).rowsBetween(Window.unboundedPreceding, last_row))
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Sorted cut positions per key hash, and the most that any key has.
 
-    Every row is equally likely to become a cut, so segments are about equally long whatever the keys' sizes.
-    The cuts are fetched and fixed, because all stages and all retried tasks must see the same ones.
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, Previous]) -> pa.Table | None:
+    """The sampled rows of each large key, in order, with the values that they pass to the rows after them.
+
+    Every row is equally likely to be sampled, so segments are about equally long whatever the keys' sizes.
+    The sample is fetched and fixed, because all stages and all retried tasks must see the same one.
     """
-    spark = rows.sparkSession
-    wanted = min(_CUTS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // 2)
-    cuts = (
-        rows.select(_key_hash(keys).alias("_key_hash"), F.struct(*order).alias("_position"))
-        .sample(min(1.0, wanted / max(1, rows.count())), seed=0)
+    count = rows.count()
+    if count < MIN_ROWS_TO_CUT:
+        return None
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(_CUTS_PER_SHUFFLE_PARTITION * partitions, MAX_CUTS // 2, count)
+    cut = F.struct(F.struct(*order).alias("_position"), *(F.col(step.column).alias(name) for name, step in lags.items()))
+    return (
+        rows.select(*keys, cut.alias("_cut"))
+        .sample(wanted / count, seed=0)
         .limit(MAX_CUTS)
-        .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+        .groupBy(*keys, F.lit(True).alias("_is_cut"))
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_sampled"))
+        .where(F.col("_sampled") >= _SMALL_KEY_SHARE * wanted / partitions)
+        .select(*keys, "_is_cut", "_cuts", (F.col("_sampled") > F.size("_cuts")).alias("_has_copies"))
         .toArrow()
     )
-    return spark.createDataFrame(cuts), max(map(len, cuts["_cuts"]), default=0)
 
 
 def _with_segments(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, Previous], cuts: pa.Table | None
 ) -> DataFrame:
-    """Number each row's segment: how many of its key's cuts lie at or before it, found by bisection."""
-    found = rows.withColumns({"_key_hash": _key_hash(keys), "_segment": F.lit(0)})
-    found = found.join(F.broadcast(cuts), "_key_hash", "left")
-    for bit in reversed(range(max(1, most_cuts.bit_length()))):
+    """Give each row its ``_segment``, the number of its key's cuts before it, and the last such cut's values."""
+    if not cuts:
+        return rows.withColumns({"_segment": F.lit(0), **dict.fromkeys(lags, F.lit(None))})
+    found = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left")
+    found = found.withColumn("_segment", F.lit(0))
+    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
         further = F.col("_segment") + (1 << bit)
-        reached = F.try_element_at("_cuts", further) <= F.struct(*order)
-        found = found.withColumn("_segment", F.when(reached, further).otherwise(F.col("_segment")))
-    return found.select(*rows.columns, "_segment", F.col("_cuts").isNotNull().alias("_is_cut"))
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    # Keys that collide share their cuts, which does no harm.
-    return F.xxhash64(F.lit(0), *keys)
+        is_passed = F.try_element_at("_cuts", further)["_position"] < F.struct(*order)
+        found = found.withColumn("_segment", F.when(is_passed, further).otherwise(F.col("_segment")))
+    last_cut = F.get("_cuts", F.col("_segment") - 1)
+    return found.select(*rows.columns, "_segment", "_is_cut", *(last_cut[name].alias(name) for name in lags))
+
+
+def _carried(cut_rows: DataFrame, keys: Sequence[str], running: Mapping[str, Running], distinct: bool) -> DataFrame:
+    """What each running aggregate brings into each segment of the keys that are cut: at most two rows per cut."""
+    if distinct and not all(step.ignores_repeats for step in running.values()):
+        cut_rows = cut_rows.distinct()
+    totals = cut_rows.groupBy(*keys, "_segment").agg(*(step.aggregate(step.value).alias(name) for name, step in running.items()))
+    carried = (_so_far(step, name, keys, ["_segment"], -1).alias(f"_carried_{name}") for name, step in running.items())
+    return totals.select(*keys, "_segment", *carried)

@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewise import schemas
 from tapewise.operators.trends import TREND_COLUMNS
 from tapewise.sources.batch_log import BatchLog
-from tapewise.sources.files import make_folder, scratch_folder
+from tapewise.sources.files import scratch_folder
 from tapewise.sources.tables import FEED_TICKS
 from tapewise.streaming import tables, tick_state, trend_state, windows
 from tapewise.streaming.jobs import Job, Stream
@@ -46,20 +47,24 @@ def approx_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothed_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's mean with the symbol's previous mean and an exponentially smoothed price."""
     folder, replay = scratch_folder(spark, "smoothed"), Replay(spark, FEED_TICKS, data_dir)
-    closing, trends = _relay(windows.arrival_trends(replay.stream).select(TREND_COLUMNS), folder)
-    smoothed = trend_state.smoothed_trends(trends)
-    replay.run(closing, Job.into_table(smoothed, f"{folder}/smoothed", f"{folder}/checkpoint"))
-    return spark.read.schema(smoothed.schema).parquet(f"{folder}/smoothed")
+    smoothed = BatchLog(f"{folder}/smoothed", trend_state.SMOOTHED_TREND)
+    replay.run(trend_state.smoothing_job(windows.arrival_trends(replay.stream), smoothed.append, f"{folder}/checkpoint"))
+    return smoothed.read(spark)
 
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notify about a symbol at most every five minutes, and return every alert with that decision."""
     folder, replay = scratch_folder(spark, "cooldown"), Replay(spark, FEED_TICKS, data_dir)
-    closing, alerts = _relay(windows.arrival_trends(replay.stream).where("is_volatility_anomaly"), folder)
+    alerts = BatchLog(f"{folder}/alerts", schemas.WINDOW_STATS)
     decisions = BatchLog(f"{folder}/decisions", trend_state.ALERT_DECISION)
     notifications = BatchLog(f"{folder}/notifications", trend_state.ALERT_DECISION)
-    sinks = fan_out(decisions.append, only(F.col("is_notified"), notifications.append))
-    replay.run(closing, Job.into_sink(trend_state.alerts_with_cooldown(alerts), sinks, f"{folder}/checkpoint"))
+    raised = windows.arrival_trends(replay.stream).where("is_volatility_anomaly")
+    decided = trend_state.alerts_with_cooldown(alerts.read_stream(spark))
+    notify = fan_out(decisions.append, only(F.col("is_notified"), notifications.append))
+    replay.run(
+        Job.into_sink(raised, fan_out(alerts.append), f"{folder}/alert-checkpoint"),
+        Job.into_sink(decided, notify, f"{folder}/notifier-checkpoint"),
+    )
     return decisions.read(spark)
 
 
@@ -107,10 +112,3 @@ def _replayed(
     rows = operator(replay.stream).select(columns)
     replay.run(Job.into_table(rows, f"{folder}/table", f"{folder}/checkpoint"), close_windows=close_windows)
     return spark.read.schema(rows.schema).parquet(f"{folder}/table")
-
-
-def _relay(rows: DataFrame, folder: str) -> tuple[Job, DataFrame]:
-    """A job that stores closed windows, and their stream. Spark allows custom state only in a query of its own."""
-    path = f"{folder}/closed-windows"
-    make_folder(rows.sparkSession, path)
-    return Job.into_table(rows, path, f"{path}-checkpoint"), rows.sparkSession.readStream.schema(rows.schema).parquet(path)

@@ -3,6 +3,7 @@
 Batches are recognised by their number, so each folder belongs to one job and one checkpoint.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +57,9 @@ class CarriedRows:
         self.schema = schema
         self._folders = files.OwnFolders()
 
-    def load(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+    def load(self, spark: SparkSession, before: float = math.inf) -> DataFrame:
         """The newest rows saved, or the newest saved by a batch earlier than ``before``."""
-        saved = (int(folder.rpartition("=")[2]) for folder in files.matching(spark, f"{self.path}/batch=*"))
-        newest = max((batch_id for batch_id in saved if before is None or batch_id < before), default=None)
+        newest = self._newest(spark, before)
         if newest is None:
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(f"{self.path}/batch={newest}")
@@ -70,4 +70,8 @@ class CarriedRows:
         if not files.exists(spark, folder):
             writer = rows.select(schemas.names(self.schema)).write.format("parquet")
             self._folders.write(spark, writer, folder, batch_id)
-        self._folders.keep_only(spark, {batch_id - 1, batch_id})
+        self._folders.keep_only(spark, {batch_id, self._newest(spark, before=batch_id)})
+
+    def _newest(self, spark: SparkSession, before: float) -> int | None:
+        saved = (int(folder.rpartition("=")[2]) for folder in files.matching(spark, f"{self.path}/batch=*"))
+        return max((batch_id for batch_id in saved if batch_id < before), default=None)

@@ -9,19 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapewise.functions.clock import SECOND, interval
+from tapewise.sources.files import is_local
 
 Sink = Callable[[DataFrame, int], None]
 
 NO_DELAY = timedelta(0)
 
-# Defaults for streaming queries. Whatever the session sets itself takes precedence.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+# Defaults for streaming queries, under "spark.sql.streaming.". Whatever the session sets itself takes precedence.
+_ENGINE = "org.apache.spark.sql.execution.streaming"
+_EVERYWHERE = {"sessionWindow.merge.sessions.in.local.partition": "true"}
+# State may outgrow the executors' heaps.
+_ON_A_CLUSTER = {
+    "stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
+    "stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The local file system keeps checksums of its own, and Spark's default manager starts a process for each rename.
+_ON_ONE_MACHINE = {
+    "checkpoint.fileChecksum.enabled": "false",
+    "checkpointFileManagerClass": f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager",
+}
+
+
+def stream_settings(local: bool, cores: int) -> dict[str, str]:
+    """The settings with which jobs start unless the session says otherwise."""
+    settings = _EVERYWHERE | (_ON_ONE_MACHINE if local else _ON_A_CLUSTER)
+    # Adaptive execution cannot merge state partitions, so Spark's fixed default of 200 rarely fits.
+    partitions = {"spark.sql.shuffle.partitions": str(cores)}
+    return partitions | {f"spark.sql.streaming.{name}": value for name, value in settings.items()}
 
 
 @dataclass(frozen=True)
@@ -81,9 +95,7 @@ class Job:
         return query
 
     def _start(self, **trigger) -> StreamingQuery:
-        # Adaptive execution cannot merge state partitions, so Spark's fixed default of 200 rarely fits.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _defaults(self.spark, STREAM_SETTINGS | partitions):
+        with _defaults(self.spark, stream_settings(is_local(self.spark), self.spark.sparkContext.defaultParallelism)):
             return self.writer.trigger(**trigger).start()
 
 

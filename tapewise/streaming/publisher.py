@@ -7,7 +7,6 @@ from tapewise import schemas
 from tapewise.operators.encoding import encoding_fault, tick_messages
 from tapewise.sources.topics import Topic
 from tapewise.streaming.jobs import Job, Sink
-from tapewise.streaming.sinks import fan_out, only
 
 PARTITIONS = 3
 SKIPPED_TICK = f"{schemas.FEED_TICK}, reason string"
@@ -20,21 +19,17 @@ def publish_job(feed: DataFrame, topic: Topic, skipped: Sink, checkpoint: str, p
     messages are written, so stopping the job leaves none pending.
     """
 
-    def send(ticks: DataFrame, batch_id: int) -> None:
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        ticks = batch.withColumn("reason", encoding_fault())
+        skipped(ticks.where(F.col("reason").isNotNull()), batch_id)
         messages = tick_messages(
-            ticks,
+            ticks.where(F.col("reason").isNull()),
             F.pmod(F.xxhash64("symbol"), F.lit(partitions)).alias("partition_id"),
             F.col("received_at").alias("arrived_at"),
             "tick_id",
-            "input_split",
+            # Copies of one row may go in any order. Telling them apart lets tasks share a flood of them.
+            F.spark_partition_id().alias("input_split"),
         )
         topic.send_in_order(messages, ["arrived_at", "tick_id", "input_split"], batch_id)
 
-    is_encodable = F.col("reason").isNull()
-    route = fan_out(only(~is_encodable, skipped), only(is_encodable, send))
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        # Copies of one row may go in any order. Telling them apart by input split lets tasks share a flood of them.
-        route(batch.withColumns({"reason": encoding_fault(), "input_split": F.spark_partition_id()}), batch_id)
-
     return Job.into_sink(feed, deliver, checkpoint)

@@ -17,7 +17,6 @@ from tapewise.plans.lineage import cached
 from tapewise.plans.ordered_scan import running_max, running_min, scan_in_order
 from tapewise.sources.batch_log import BatchLog, CarriedRows
 from tapewise.streaming.jobs import Job, Sink
-from tapewise.streaming.sinks import fan_out
 
 EARLY_ALERT = (
     "symbol string, window_end_ms bigint, tick_id bigint, alerted_at timestamp, low_price double, high_price double"
@@ -50,14 +49,17 @@ def early_alert_job(
         with cached(ranges):
             was_anomalous = is_anomalous(F.col("low_before"), F.col("high_before"), threshold)
             breaking = ranges.where(is_anomalous(F.col("low"), F.col("high"), threshold) & ~was_anomalous)
-            with cached(ticks.join(breaking.drop("low", "high"), _WINDOW)) as candidates:
-                sink(_triggers(candidates, threshold), batch_id)
+            with cached(breaking.drop("low", "high")) as windows:
+                # Counting also tells Spark their size, by which it decides whether to broadcast them.
+                if windows.count():
+                    with cached(ticks.join(windows, _WINDOW)) as candidates:
+                        sink(_triggers(candidates, threshold), batch_id)
             open_windows.save(_latest_windows(ranges, 1), batch_id)
 
     ticks = priced(feed).select(
         "symbol", window_end_ms("received_at", size).alias("window_end_ms"), "received_at", "tick_id", "price"
     )
-    return Job.into_sink(ticks, fan_out(deliver), checkpoint)
+    return Job.into_sink(ticks, deliver, checkpoint)
 
 
 def _triggers(candidates: DataFrame, threshold: float) -> DataFrame:
@@ -100,9 +102,10 @@ def last_trend_job(
             sink(enriched.withColumn("price_ratio", F.col("price") / F.col("previous_average")), batch_id)
             recent_windows.save(_latest_windows(totals, 2), batch_id)
         receipts = batch.select(passed_on.columns).unionByName(passed_on)
-        last_instant.save(receipts.where(F.col("received_at") == batch.select(F.max("received_at")).scalar()), batch_id)
+        is_last = F.col("received_at") == receipts.select(F.max("received_at")).scalar()
+        last_instant.save(receipts.where(is_last).distinct(), batch_id)
 
-    return Job.into_sink(priced(feed).select("tick_id", "symbol", "price", "received_at"), fan_out(deliver), checkpoint)
+    return Job.into_sink(priced(feed).select("tick_id", "symbol", "price", "received_at"), deliver, checkpoint)
 
 
 def _latest_windows(windows: DataFrame, count: int) -> DataFrame:

@@ -1,12 +1,12 @@
 """State that a symbol carries from one closed window to the next.
 
-These operators read a stream of closed trends, not of ticks. A symbol therefore brings at most one row per
-window of a micro-batch's time span, however heavily it trades.
+The input is a stream of closed trends, not of ticks. A symbol therefore brings at most one row per window of a
+micro-batch's time span, however heavily it trades.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
-from itertools import accumulate
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,59 +14,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tapewise.functions.clock import MINUTE, millis
+from tapewise.plans.groups import Columns, map_groups
+from tapewise.plans.lineage import cached
+from tapewise.sources.batch_log import CarriedRows
+from tapewise.streaming.jobs import Job, Sink
+from tapewise.streaming.sinks import fan_out
 
 ALERT_DECISION = "symbol string, window_end_ms bigint, volatility double, is_notified boolean, notified_end_ms bigint"
+SMOOTHED_TREND = "symbol string, window_end_ms bigint, average_price double, previous_average double, smoothed_price double"
 
 
-def smoothed_trends(trends: DataFrame, weight: float = 0.2) -> DataFrame:
-    """Give each trend its symbol's previous mean and a price in which the newest mean has ``weight``."""
+def alerts_with_cooldown(alerts: DataFrame, cooldown: timedelta = 5 * MINUTE) -> DataFrame:
+    """Decide for each alert of a stream whether to notify. Alerts that are held back do not extend the wait.
 
-    def advance(rows: dict[str, list], carried: tuple | None) -> tuple[dict[str, list], tuple]:
-        means = rows["average_price"]
-        previous, smoothed = carried or (None, None)
-        prices = list(accumulate(means, lambda old, new: weight * new + (1 - weight) * old, initial=smoothed))
-        added = {"previous_average": [previous, *means[:-1]], "smoothed_price": prices[-len(means) :]}
-        return added, (means[-1], prices[-1])
-
-    return _carry_state(
-        trends.select("symbol", "window_end_ms", "average_price"),
-        advance,
-        added="previous_average double, smoothed_price double",
-        state="average_price double, smoothed_price double",
-    )
-
-
-def alerts_with_cooldown(trends: DataFrame, cooldown: timedelta = 5 * MINUTE) -> DataFrame:
-    """Decide for each anomalous trend whether to notify. Alerts that are held back do not extend the wait."""
+    Spark allows no keyed state after an aggregation, so this reads the stored output of the job that raises alerts.
+    """
     cooldown_ms = millis(cooldown)
 
-    def advance(rows: dict[str, list], carried: tuple | None) -> tuple[dict[str, list], tuple]:
-        ends = rows["window_end_ms"]
-        (latest,) = carried or ends[:1]
-        _, *notified = accumulate(ends, lambda last, end: end if end - last >= cooldown_ms else last, initial=latest)
-        return {"notified_end_ms": notified}, (notified[-1],)
-
-    alerts = trends.where("is_volatility_anomaly").select("symbol", "window_end_ms", "volatility")
-    decided = _carry_state(alerts, advance, added="notified_end_ms bigint", state="notified_end_ms bigint")
-    is_notified = F.col("notified_end_ms") == F.col("window_end_ms")
-    return decided.select(*alerts.columns, is_notified.alias("is_notified"), "notified_end_ms")
-
-
-def _carry_state(
-    trends: DataFrame,
-    advance: Callable[[dict[str, list], tuple | None], tuple[dict[str, list], tuple]],
-    added: str,
-    state: str,
-) -> DataFrame:
-    """Run ``advance`` on each symbol's new rows, in window order, and on its state; it returns columns and state."""
-
-    def update(key: tuple, chunks: Iterable[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(chunks, ignore_index=True)
-        order = frame["window_end_ms"].to_numpy().argsort()
-        rows = {name: values.to_numpy()[order].tolist() for name, values in frame.items()}
-        columns, carried = advance(rows, group.getOption)
-        group.update(carried)
-        yield pd.DataFrame(rows | columns)
-
-    output = f"{trends.schema.toNullable().toDDL()}, {added}"
-    return trends.groupBy("symbol").applyInPandasWithState(update, output, state, "append", GroupStateTimeout.NoTimeout)
+    def decide(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(chunks).sort_values("window_end_ms")
+        (latest,) = state.getOption or (None,)
+        notified = []
+        for end_ms in rows["window_end_ms"].tolist():
+            if latest is None or end_ms - latest >= cooldown_ms:
+                latest = end_ms
+            notified.append(latest)
+        state.update((latest,))
+        yield rows.assign(is_notified=rows["window_end_ms"].to_numpy() == notified, notified_end_ms=notified)
+
+    symbols = alerts.select("symbol", "window_end_ms", "volatility").groupBy("symbol")
+    return symbols.applyInPandasWithState(decide, ALERT_DECISION, "latest bigint", "append", GroupStateTimeout.NoTimeout)
+
+
+def smoothing_job(trends: DataFrame, sink: Sink, checkpoint: str, weight: float = 0.2) -> Job:
+    """Give each trend its symbol's previous mean and a smoothed price, in which the newest mean has ``weight``.
+
+    Unlike alerts, trends come for nearly every symbol in every batch. A call into keyed state for each would
+    cost more than the whole aggregation before it, so the state is each symbol's last row, carried as a table.
+    """
+    last_rows = CarriedRows(f"{checkpoint}/last-rows", SMOOTHED_TREND)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        before = last_rows.load(batch.sparkSession, before=batch_id)
+        state = before.select("symbol", F.col("average_price").alias("previous_average"), "smoothed_price")
+        rows = map_groups(
+            batch.join(state, "symbol", "left"), ["symbol"], partial(_smooth, weight), SMOOTHED_TREND, ["window_end_ms"]
+        )
+        with cached(rows):
+            sink(rows, batch_id)
+            newest = (F.max_by(name, "window_end_ms").alias(name) for name in rows.columns if name != "symbol")
+            last_rows.save(rows.unionByName(before).groupBy("symbol").agg(*newest), batch_id)
+
+    return Job.into_sink(trends.select("symbol", "window_end_ms", "average_price"), fan_out(deliver), checkpoint)
+
+
+def _smooth(weight: float, key: tuple, trends: Columns) -> Iterator[tuple]:
+    is_new = pd.isna(trends["smoothed_price"][0])
+    previous, smoothed = (None, None) if is_new else (trends["previous_average"][0], trends["smoothed_price"][0])
+    for end_ms, mean in zip(trends["window_end_ms"].tolist(), trends["average_price"].tolist(), strict=True):
+        smoothed = mean if smoothed is None else weight * mean + (1 - weight) * smoothed
+        yield *key, end_ms, mean, previous, smoothed
+        previous = mean

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tapewise.plans import ordered_scan
 from tapewise.streaming.replay import BATCH_BYTES_SETTING
 from tests import awkward_market
 
@@ -43,15 +44,24 @@ def awkward(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A function that changes a session setting for the length of one test."""
-    changed = []
+    before = {}
 
     def change(name, value):
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def always_cut(monkeypatch):
+    """Ordered scans cut their keys into segments however small the input is."""
+    monkeypatch.setattr(ordered_scan, "MIN_ROWS_TO_CUT", 1)
 
 
 @pytest.fixture

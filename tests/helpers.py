@@ -104,6 +104,14 @@ class Inbox:
         hidden.rename(hidden.with_name(hidden.name.lstrip("_")))
 
 
+def forget_last_commit(checkpoint):
+    """Leave a checkpoint as after a crash between a batch's output and its commit."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def records(rows):
     """A DataFrame's rows as dictionaries, with zoned timestamps."""
     return rows.toArrow().to_pylist()
