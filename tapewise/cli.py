@@ -103,18 +103,24 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--work", required=True, help="this job's own folder for its checkpoint and bad records")
     stream.add_argument("--once", action="store_true", help="stop when the available input is processed")
     rule.add_argument("--window", type=_seconds, default=MINUTE, help="window size in seconds (default: 60)")
-    rule.add_argument("--threshold", type=float, default=ANOMALY_THRESHOLD, help="anomalous range (default: %(default)s)")
+    rule.add_argument(
+        "--threshold", type=float, default=ANOMALY_THRESHOLD, help="anomalous range (default: %(default)s)"
+    )
 
     publish = command("publish", _publish, topic, stream)
     publish.add_argument("--feed", required=True, help="folder of Parquet files with feed ticks")
     publish.add_argument("--partitions", type=int, default=PARTITIONS, help="topic partitions (default: %(default)s)")
 
     analyze = command("analyze", _analyze, topic, stream, rule)
-    analyze.add_argument("--trends", type=open_topic, default=TREND_TOPIC, help="the result topic (default: %(default)s)")
+    analyze.add_argument(
+        "--trends", type=open_topic, default=TREND_TOPIC, help="the result topic (default: %(default)s)"
+    )
     analyze.add_argument("--alerts", type=open_topic, help="a further topic for the anomalous trends")
     analyze.add_argument("--console-log", help="write the console lines to this folder instead of printing them")
     analyze.add_argument("--clock", choices=("wall", "arrival"), default="wall", help="what picks a tick's window")
-    analyze.add_argument("--delay", type=_seconds, default=5 * SECOND, help="disorder of the arrival clock (default: 5)")
+    analyze.add_argument(
+        "--delay", type=_seconds, default=5 * SECOND, help="disorder of the arrival clock (default: 5)"
+    )
 
     backfill = command("backfill", _backfill, topic, rule)
     backfill.add_argument("--table", required=True, help="folder of the trend table")

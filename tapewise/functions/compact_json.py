@@ -10,10 +10,10 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRING = r'"[--Z]*+"'  # Capitals, digits and the punctuation of ticker symbols.
-NUMBER = r"-?+(?!0\d)\d++(?:\.\d++)?+"
-INT = r"-?+(?!0\d)\d{1,9}+"
-BIGINT = r"-?+(?!0\d)\d{1,18}+"
+STRING = r'"[--Z]*"'  # Capitals, digits and the punctuation of ticker symbols.
+NUMBER = r"-?(?!0\d)\d+(?:\.\d+)?"
+INT = r"-?(?!0\d)\d{1,9}"
+BIGINT = r"-?(?!0\d)\d{1,18}"
 BOOLEAN = r"(?:false|true)"
 
 

@@ -5,18 +5,16 @@ exactly that. Fields are therefore read as *tokens*: text whose first character
 its unescaped content after an apostrophe, any other value is its JSON text, and an absent field is SQL null.
 """
 
-from collections.abc import Callable, Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewise.functions.binding import let
+from tapewise.functions.columns import let, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Read as text, "true" and true look alike. This mark, put inside every JSON string first, keeps them apart.
 _MARK = "'"
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_JSON_STRING = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 
 # A decimal number or a non-finite value, possibly padded with white space.
 _NUMERIC_TEXT = r"\A[\x00- ]*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)[\x00- ]*+\z"
@@ -27,36 +25,37 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def read_object(value: Column, names: Collection[str], build: Callable[..., Column]) -> Column:
-    """``build`` applied to the tokens of the named fields.
+def marked_text(value: Column) -> Column:
+    """A payload as the text that ``object_entries`` takes."""
+    return F.regexp_replace(utf8_text(value), _JSON_STRING, f'"{_MARK}$1')
 
-    It is null unless the bytes start, after white space, with a strict JSON object. Text after the object is
-    ignored and the last of repeated names wins.
-    """
 
-    def last_token(entries: Column, name: str) -> Column:
-        from_end = F.array_position(F.reverse(F.map_keys(entries)), _MARK + name).cast("int")
-        return F.when(from_end > 0, _token(F.element_at(F.map_values(entries), -from_end)))
+def object_entries(marked: Column) -> Column:
+    """The entries of the strict JSON object with which the text starts, after white space; otherwise null.
+
+    Text after the object is ignored.
+    """
+    return F.from_json(marked, "map<string,string>", _STRICT)
 
-    def record(entries: Column) -> Column:
-        tokens = F.array(*(last_token(entries, name) for name in names))
-        return F.when(entries.isNotNull(), let(tokens, lambda found: build(*(found[at] for at in range(len(names))))))
 
-    return let(_marked_entries(value), record)
+def field_token(entries: Column, name: str) -> Column:
+    """The token of a field. The last of repeated names wins."""
+    from_end = F.array_position(F.reverse(F.map_keys(entries)), _MARK + name).cast("int")
+    return F.when(from_end > 0, _token(F.element_at(F.map_values(entries), -from_end)))
 
 
 def field_types(value: Column) -> Column:
-    """An array with the ``field_name`` and ``json_type`` of every field of such an object, each name once."""
+    """An array with the ``field_name`` and ``json_type`` of every field of a payload's object, each name once."""
 
     def last_of_each_name(entries: Column) -> Column:
-        names = entries["key"]
-        last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(entries)), entry["key"]))
-        return F.when(F.size(F.array_distinct(names)) == F.size(entries), entries).otherwise(last)
+        names, count = entries["key"], F.size(entries)
+        last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, count), entry["key"]))
+        return F.when(F.size(F.array_distinct(names)) == count, entries).otherwise(last)
 
     def described(entry: Column) -> Column:
-        return F.struct(string_value(entry["key"]).alias("field_name"), json_type(_token(entry["value"])).alias("json_type"))
+        return record(field_name=string_value(entry["key"]), json_type=json_type(_token(entry["value"])))
 
-    return F.transform(let(F.map_entries(_marked_entries(value)), last_of_each_name), described)
+    return F.transform(let(F.map_entries(object_entries(marked_text(value))), last_of_each_name), described)
 
 
 def json_type(token: Column) -> Column:
@@ -98,9 +97,5 @@ def numeric_value(token: Column) -> Column:
     return F.coalesce(number_value(token), F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double")))
 
 
-def _marked_entries(value: Column) -> Column:
-    return F.from_json(F.regexp_replace(utf8_text(value), _JSON_STRING, f'"{_MARK}$1'), "map<string,string>", _STRICT)
-
-
 def _token(value: Column) -> Column:
     return F.coalesce(value, F.lit("null"))

@@ -23,6 +23,7 @@ def learned_thresholds(
     symbol = Window.partitionBy("symbol")
     count = F.col("training_minutes")
     is_percentile = (count >= min_minutes) & (F.col("place") == F.ceil(count * percentile / 100))
+    learned = F.max(F.when(is_percentile, F.col("example"))).over(symbol)
     return (
         minute_features(ticks)
         .withColumn("example", F.when(~is_later & (F.col("volatility") > 0), F.col("volatility")))
@@ -32,7 +33,7 @@ def learned_thresholds(
                 "place": F.row_number().over(symbol.orderBy(F.asc_nulls_last("example"))),
             }
         )
-        .withColumn("threshold", F.coalesce(F.max(F.when(is_percentile, F.col("example"))).over(symbol), F.lit(default)))
+        .withColumn("threshold", F.coalesce(learned, F.lit(default)))
         .where(is_later)
         .select("symbol", "window_end_ms", "volatility", "training_minutes", "threshold")
         .withColumn("is_anomaly", F.col("volatility") > F.col("threshold"))

@@ -1,24 +1,25 @@
 """Kinds of symbols, by how much they trade and how much they swing."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.prices import ANOMALY_THRESHOLD
 from tapewise.models.features import Moments, minute_features
-from tapewise.plans.lineage import materialize
+from tapewise.plans.lineage import cached, materialize
 
 # Features are rounded, because their last digits depend on the order in which tasks finish.
 _FEATURE_DECIMALS = 9
+_SEEDING_STEPS = (2, 8, 32)
 
 
 def behaviour_clusters(
-    ticks: DataFrame, clusters: int = 4, min_minutes: int = 10, starts: int = 3, threshold: float = ANOMALY_THRESHOLD
+    ticks: DataFrame, clusters: int = 4, min_minutes: int = 10, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
     """Cluster the symbols that trade in at least ``min_minutes`` by activity, volatility and share of anomalies.
 
-    This is k-means on standardised features, the best of several seeded starts.
+    This is k-means on standardised features. There are fewer clusters only if there are fewer distinct points.
     """
     profiles = materialize(
         minute_features(ticks)
@@ -43,7 +44,16 @@ def behaviour_clusters(
         return profiles.withColumn("cluster_id", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
+    return _fit(points, clusters).transform(points).drop("features")
+
+
+def _fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """Fit k-means, and seed it more thoroughly if it leaves a cluster empty although points differ within others."""
     # A seed fixes the start only together with the layout of the rows.
-    laid_out = points.repartition(ticks.sparkSession.sparkContext.defaultParallelism, "symbol").sortWithinPartitions("symbol")
-    models = (KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(laid_out) for seed in range(starts))
-    return min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(points).drop("features")
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    with cached(points.repartition(cores, "symbol").sortWithinPartitions("symbol").select("features")) as laid_out:
+        for steps in _SEEDING_STEPS:
+            model = KMeans(k=clusters, seed=0, initSteps=steps, maxIter=100, predictionCol="cluster_id").fit(laid_out)
+            if model.summary.trainingCost < 10**-_FEATURE_DECIMALS or all(model.summary.clusterSizes):
+                break
+    return model

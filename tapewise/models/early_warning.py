@@ -3,8 +3,8 @@
 from datetime import datetime
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +51,7 @@ def _features(threshold: float) -> dict[str, Column]:
         features |= {
             f"activity_{minutes}": F.log1p(F.zeroifnull(F.sum("tick_count").over(earlier))),
             f"presence_{minutes}": F.count("*").over(earlier) / minutes,
+            f"anomalies_{minutes}": F.count_if(F.col("volatility") > threshold).over(earlier) / minutes,
             f"swing_{minutes}": F.zeroifnull(F.avg(swing).over(earlier)),
         }
     return features
@@ -63,6 +64,7 @@ def _fit(examples: DataFrame, features: list[str]) -> Column:
         return F.lit((anomalies + 1) / (count + 2))
     labelled = examples.withColumn("label", F.col("next_is_anomaly").cast("double"))
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
-    model = LogisticRegression(regParam=_RIDGE, maxIter=30).fit(vectors)
+    # With so few features, reweighted least squares needs far fewer passes than LogisticRegression does.
+    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3).fit(vectors)
     intercept, *weights = np.round([model.intercept, *model.coefficients], _WEIGHT_DECIMALS).tolist()
     return 1 / (1 + F.exp(-intercept - weighted_sum(weights, [F.col(name) for name in features])))

@@ -21,7 +21,9 @@ _TOLERANCE = 1e-9
 _MAX_PASSES = 1000
 
 
-def factor_loadings(ticks: DataFrame, instruments: DataFrame, max_return: float = 0.05, basis_size: int = 256) -> DataFrame:
+def factor_loadings(
+    ticks: DataFrame, instruments: DataFrame, max_return: float = 0.05, basis_size: int = 256
+) -> DataFrame:
     """Each listed symbol's weight in the leading factor, and the share of all squared returns that it explains.
 
     Returns are limited to ``max_return`` either way and missing ones count as 0. The weights have length 1 and a

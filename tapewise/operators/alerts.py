@@ -6,10 +6,11 @@ All operators but ``coercion_alerts`` take tradable ticks and work in event time
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewise.functions.clock import HOUR, MINUTE, SECOND, enclosing_end_ms, micros, millis, window_end_ms
+from tapewise.functions.columns import record
 from tapewise.functions.prices import ANOMALY_THRESHOLD, is_anomalous, volatility
 from tapewise.operators.bars import flagged_bars
 from tapewise.operators.trends import price_totals, totals_at_sizes, window_stats, with_trend
@@ -49,7 +50,9 @@ def most_volatile(ticks: DataFrame, places: int = 10, threshold: float = ANOMALY
     return (
         window_stats(ticks, "tick_time", threshold=threshold)
         .groupBy(enclosing_end_ms(F.col("window_end_ms"), millis(HOUR)).alias("hour_end_ms"), "symbol")
-        .agg(F.count_if("is_volatility_anomaly").alias("anomalous_minutes"), F.max("volatility").alias("peak_volatility"))
+        .agg(
+            F.count_if("is_volatility_anomaly").alias("anomalous_minutes"), F.max("volatility").alias("peak_volatility")
+        )
         .withColumn("place", F.row_number().over(Window.partitionBy("hour_end_ms").orderBy(*order)))
         .where(F.col("place") <= places)
         .select("hour_end_ms", "place", "symbol", "anomalous_minutes", "peak_volatility")
@@ -119,14 +122,14 @@ def threshold_sweep(
         )
     )
 
-    def setting(seconds: int, bp: int):
+    def setting(seconds: int, bp: int) -> Column:
         has_size, alerts = F.col("size_ms") == millis(seconds * SECOND), F.col(f"alerts_{bp}")
-        return F.struct(
-            F.lit(seconds).alias("window_seconds"),
-            F.lit(bp).alias("threshold_bp"),
-            F.zeroifnull(F.sum(F.when(has_size, F.col("windows")))).alias("window_count"),
-            F.zeroifnull(F.sum(F.when(has_size, alerts))).alias("alert_count"),
-            F.count_if(has_size & (alerts > 0)).alias("alerted_symbols"),
+        return record(
+            window_seconds=F.lit(seconds),
+            threshold_bp=F.lit(bp),
+            window_count=F.zeroifnull(F.sum(F.when(has_size, F.col("windows")))),
+            alert_count=F.zeroifnull(F.sum(F.when(has_size, alerts))),
+            alerted_symbols=F.count_if(has_size & (alerts > 0)),
         )
 
     settings = F.array(*(setting(seconds, bp) for seconds in window_seconds for bp in thresholds_bp))
@@ -141,18 +144,18 @@ def lateness_sweep(
     """The ticks, windows and alerts that are lost if minutes close this many seconds after their end."""
     overdue_ms = F.unix_millis("received_at") - window_end_ms("tick_time")
 
-    def remainder(seconds: int):
+    def remainder(seconds: int) -> Column:
         price = F.when(F.col("overdue_ms") < millis(seconds * SECOND), F.col("price"))
-        return F.struct(F.count(price).alias("ticks"), is_anomalous(F.min(price), F.max(price), threshold).alias("alert"))
+        return record(ticks=F.count(price), alert=is_anomalous(F.min(price), F.max(price), threshold))
 
-    def cost(seconds: int):
+    def cost(seconds: int) -> Column:
         kept = F.col(f"kept_{seconds}")
-        return F.struct(
-            F.lit(seconds).alias("allowance_seconds"),
-            F.zeroifnull(F.sum(F.col("ticks") - kept["ticks"])).alias("dropped_ticks"),
-            F.count_if(kept["ticks"] < F.col("ticks")).alias("affected_windows"),
-            F.count_if(kept["ticks"] == 0).alias("lost_windows"),
-            F.count_if(F.col("alert") & ~kept["alert"]).alias("missed_alerts"),
+        return record(
+            allowance_seconds=F.lit(seconds),
+            dropped_ticks=F.zeroifnull(F.sum(F.col("ticks") - kept["ticks"])),
+            affected_windows=F.count_if(kept["ticks"] < F.col("ticks")),
+            lost_windows=F.count_if(kept["ticks"] == 0),
+            missed_alerts=F.count_if(F.col("alert") & ~kept["alert"]),
         )
 
     return (

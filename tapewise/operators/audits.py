@@ -19,15 +19,16 @@ from tapewise.functions.clock import (
     millis,
     window_end_ms,
 )
+from tapewise.functions.columns import record
 from tapewise.functions.compact_json import is_compact
 from tapewise.functions.json_tokens import field_types
-from tapewise.operators.parsing import COMPACT_TICK, TICK_FAULTS, accepted, parse_tick_messages
-from tapewise.operators.ticks import lag_us
+from tapewise.operators.parsing import COMPACT_TICK, TICK_FAULTS, accepted, parse_tick_messages, parse_trend_messages
+from tapewise.operators.ticks import TICK_IDENTITY, lag_us
 from tapewise.plans.lineage import materialize
 from tapewise.plans.ordered_scan import Previous, scan_in_order
 
 # The JSON type that each field of a tick should have.
-EXPECTED_TYPES = {"symbol": "string", "price": "number", "volume": "number", "timestamp": "string"}
+FIELD_TYPES = {"symbol": "string", "price": "number", "volume": "number", "timestamp": "string"}
 
 # Sketches of 2^14 buckets estimate distinct counts with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -49,9 +50,7 @@ def quality_by_minute(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type that occurs in the payloads, how often and between which times."""
-    expected = F.array(
-        *(F.struct(F.lit(name).alias("field_name"), F.lit(kind).alias("json_type")) for name, kind in EXPECTED_TYPES.items())
-    )
+    expected = F.array(*(record(field_name=F.lit(name), json_type=F.lit(kind)) for name, kind in FIELD_TYPES.items()))
     value = F.col("msg_value")
     fields = F.when(is_compact(value, COMPACT_TICK), expected).otherwise(field_types(value))
     return (
@@ -159,6 +158,44 @@ def rate_and_latency(ticks: DataFrame) -> DataFrame:
     )
 
 
+def publication_delays(messages: DataFrame, goal: timedelta = SECOND) -> DataFrame:
+    """Per window of a result topic: how long after its end its trends first appeared, and how many met the goal."""
+    # The end is whatever a sender wrote, so the difference need not fit in 64 bits.
+    delay = F.try_subtract(F.unix_millis(F.min("arrived_at")), F.col("window_end_ms"))
+    return (
+        accepted(parse_trend_messages(messages, "arrived_at"))
+        .groupBy("window_end_ms", "symbol")
+        .agg(delay.alias("delay_ms"), F.count("*").alias("messages"))
+        .groupBy("window_end_ms")
+        .agg(
+            F.count("*").alias("trend_count"),
+            F.count_if(F.col("delay_ms") < millis(goal)).alias("prompt_count"),
+            F.count_if(F.col("messages") > 1).alias("resent_count"),
+            F.avg("delay_ms").alias("mean_delay_ms"),
+            F.max("delay_ms").alias("max_delay_ms"),
+        )
+    )
+
+
+def resend_sweep(ticks: DataFrame, horizon_seconds: Sequence[int] = (0, 1, 5, 30, 60, 300, 600, 3600)) -> DataFrame:
+    """For each horizon, the ticks that have copies, and those with a copy later than that after the first."""
+    received = F.unix_micros("received_at")
+    repeated = (
+        ticks.groupBy(TICK_IDENTITY)
+        .agg(F.count("*").alias("copies"), (F.max(received) - F.min(received)).alias("span_us"))
+        .where(F.col("copies") > 1)
+    )
+    horizons = (
+        record(
+            horizon_seconds=F.lit(seconds),
+            repeated_ticks=F.count("*"),
+            missed_ticks=F.count_if(F.col("span_us") > micros(seconds * SECOND)),
+        )
+        for seconds in horizon_seconds
+    )
+    return repeated.agg(F.array(*horizons).alias("horizons")).select(F.inline("horizons"))
+
+
 def active_keys(messages: DataFrame, sizes: Sequence[timedelta] = (MINUTE, HOUR, DAY)) -> DataFrame:
     """Estimated distinct keys per window of arrival. Longer windows merge the sketches of the shortest."""
     sizes_ms = [millis(size) for size in sizes]

@@ -86,7 +86,7 @@ def _map_tiles(
     return map_groups(tiles, ["sector_id", "low_block", "high_block"], function, schema, order=["symbol"])
 
 
-def _correlate(series: Columns, tile: tuple, min_windows: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _correlate(series: Columns, tile: tuple, min_windows: int) -> Iterator[tuple]:
     """For each row of a tile: the later rows that share enough windows, how many, and the correlations."""
     _, low_block, high_block = tile
     windows, columns = np.unique(np.concatenate(series["windows"]), return_inverse=True)

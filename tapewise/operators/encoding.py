@@ -1,8 +1,11 @@
 """Ticks and trends as JSON messages and as lines for people to read."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewise.functions.columns import any_null
 from tapewise.functions.numbers import shortest_text
 from tapewise.functions.prices import is_finite
 from tapewise.functions.timestamps import has_four_digit_year, instant_text
@@ -24,7 +27,7 @@ TREND_LINE = "AnalyzedTrend{symbol='%s', averagePrice=%s, isVolatilityAnomaly=%s
 def encoding_fault() -> Column:
     """Why a tick cannot be sent as JSON; null if it can."""
     return (
-        F.when(F.greatest(*map(F.isnull, TICK_FIELDS.values())), "null_field")
+        F.when(any_null(TICK_FIELDS.values()), "null_field")
         .when(~is_finite(F.col("price")), "non_finite_price")
         .when(~has_four_digit_year(F.col("tick_time")), "year_out_of_range")
     )
@@ -41,19 +44,20 @@ def trend_messages(trends: DataFrame) -> DataFrame:
     """Trends as JSON messages without a key. A trend that lacks a value fails the job."""
     message = _json({name: F.col(column) for name, column in TREND_FIELDS.items()})
     failure = F.raise_error(F.concat(F.lit("cannot encode an incomplete trend: "), message.cast("string")))
-    is_incomplete = F.greatest(*map(F.isnull, TREND_FIELDS.values()))
     return trends.select(
         F.lit(None).cast("string").alias("msg_key"),
-        F.when(is_incomplete, failure).otherwise(message).alias("msg_value"),
+        F.when(any_null(TREND_FIELDS.values()), failure).otherwise(message).alias("msg_value"),
     )
 
 
+@cache
 def tick_line() -> Column:
     """A tick's console line."""
     values = F.col("symbol"), shortest_text(F.col("price")), F.col("volume"), instant_text(F.col("tick_time"))
     return _fill(TICK_LINE, *values)
 
 
+@cache
 def trend_line() -> Column:
     """A trend's console line."""
     symbol, mean, flag, end = map(F.col, TREND_FIELDS.values())

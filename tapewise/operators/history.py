@@ -136,4 +136,5 @@ def reconcile(published: DataFrame, recomputed: DataFrame, tolerance: float = 0.
         .when(~is_finite(sent) | (F.abs(sent - truth) > tolerance * truth), "price_differs")
         .otherwise("agrees")
     )
-    return both.join(shared_windows, "window_end_ms", "left_semi").select(*TREND_KEY, sent, truth, status.alias("status"))
+    compared = both.join(shared_windows, "window_end_ms", "left_semi")
+    return compared.select(*TREND_KEY, sent, truth, status.alias("status"))

@@ -1,18 +1,21 @@
 """Turning raw messages into ticks and trends. No payload, however broken, raises an error."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.functions.binding import let
+from tapewise.functions.columns import any_null, let, record
 from tapewise.functions.compact_json import BIGINT, BOOLEAN, INT, NUMBER, STRING, compact_members, member_values
 from tapewise.functions.json_tokens import (
     boolean_value,
+    field_token,
     is_nested,
+    marked_text,
     number_value,
     numeric_value,
-    read_object,
+    object_entries,
     string_value,
     utf8_text,
 )
@@ -43,16 +46,16 @@ def parse_tick_messages(messages: DataFrame, *keep: str) -> DataFrame:
     a scalar symbol becomes its text and a nested one becomes empty; a price or volume that is neither a number
     nor a numeric string is 1 for ``true`` and otherwise 0; volumes are truncated, and 0 beyond 32 bits.
     """
-    ticks = _tick_records(messages, keep)
+    ticks = _records(messages, keep, _tick_steps())
     values = ("symbol", "price", "volume", "tick_time", "is_price_coerced")
     return _verdicts(ticks, keep, values, F.when(F.col("tick_time").isNull(), BAD_TIMESTAMP))
 
 
 def parse_trend_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """Read each ``msg_value`` as a published trend. Nothing is coerced: a wrongly typed field rejects it."""
-    trends = _records(messages, keep, COMPACT_TREND, _trend_from_texts, _trend_from_tokens)
+    trends = _records(messages, keep, _trend_steps())
     values = tuple(TREND_FIELDS.values())
-    return _verdicts(trends, keep, values, F.when(_any_null(map(F.col, values)), WRONG_TYPE))
+    return _verdicts(trends, keep, values, F.when(any_null(map(F.col, values)), WRONG_TYPE))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -69,16 +72,22 @@ def payload_times(messages: DataFrame) -> DataFrame:
     """For each payload with a text timestamp: that text, and its instant and zone offset if it is usable."""
     keep, text = ("partition_id", "msg_offset"), F.col("timestamp_text")
     offset = F.when(F.col("tick_time").isNotNull(), offset_minutes(text)).alias("offset_minutes")
-    ticks = _tick_records(messages, keep)
+    ticks = _records(messages, keep, _tick_steps())
     return ticks.where(text.isNotNull()).select(*keep, text, "tick_time", offset)
 
 
-def _tick_records(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    return _records(messages, keep, COMPACT_TICK, _tick_from_texts, _tick_from_tokens)
+@cache
+def _tick_steps() -> dict[str, Column]:
+    return _reading_steps(COMPACT_TICK, _tick_from_texts, _tick_from_tokens)
+
+
+@cache
+def _trend_steps() -> dict[str, Column]:
+    return _reading_steps(COMPACT_TREND, _trend_from_texts, _trend_from_tokens)
 
 
 def _tick_from_texts(symbol: Column, price: Column, volume: Column, time: Column) -> Column:
-    return _record(
+    return record(
         lacks_field=F.lit(False),
         symbol=symbol,
         price=price.cast("double"),
@@ -91,8 +100,8 @@ def _tick_from_texts(symbol: Column, price: Column, volume: Column, time: Column
 
 def _tick_from_tokens(symbol: Column, price: Column, volume: Column, time: Column) -> Column:
     sent_price, text = numeric_value(price), string_value(time)
-    return _record(
-        lacks_field=_any_null([symbol, price, volume, time]),
+    return record(
+        lacks_field=any_null([symbol, price, volume, time]),
         symbol=F.coalesce(string_value(symbol), F.when(is_nested(symbol), ""), symbol),
         price=F.coalesce(sent_price, (price == "true").cast("double")),
         volume=F.coalesce(numeric_value(volume).try_cast("int"), (volume == "true").cast("int")),
@@ -103,7 +112,7 @@ def _tick_from_tokens(symbol: Column, price: Column, volume: Column, time: Colum
 
 
 def _trend_from_texts(symbol: Column, mean: Column, flag: Column, end: Column) -> Column:
-    return _record(
+    return record(
         lacks_field=F.lit(False),
         symbol=symbol,
         average_price=mean.cast("double"),
@@ -114,8 +123,8 @@ def _trend_from_texts(symbol: Column, mean: Column, flag: Column, end: Column) -
 
 def _trend_from_tokens(symbol: Column, mean: Column, flag: Column, end: Column) -> Column:
     text = string_value(mean)
-    return _record(
-        lacks_field=_any_null([symbol, mean, flag, end]),
+    return record(
+        lacks_field=any_null([symbol, mean, flag, end]),
         symbol=string_value(symbol),
         average_price=F.coalesce(number_value(mean), F.when(text.isin(*_NON_FINITE), text.cast("double"))),
         is_volatility_anomaly=boolean_value(flag),
@@ -123,30 +132,30 @@ def _trend_from_tokens(symbol: Column, mean: Column, flag: Column, end: Column)
     )
 
 
-def _record(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def _any_null(values: Iterable[Column]) -> Column:
-    return F.greatest(*map(F.isnull, values))
+def _reading_steps(
+    layout: Mapping[str, str], from_texts: Callable[..., Column], from_tokens: Callable[..., Column]
+) -> dict[str, Column]:
+    """The columns that lead, one after the other, to a payload's record.
 
-
-def _records(
-    messages: DataFrame,
-    keep: tuple[str, ...],
-    layout: Mapping[str, str],
-    from_texts: Callable[..., Column],
-    from_tokens: Callable[..., Column],
-) -> DataFrame:
-    """The fields of each payload's record: by the shortcut if it has the compact layout, else by the JSON parser."""
-    value, members = F.col("msg_value"), F.col("_members")
-    record = F.when(members.isNotNull(), from_texts(*member_values(members, layout)))
-    return (
-        messages.withColumn("_members", compact_members(value, layout))
-        .withColumn("_record", record.otherwise(read_object(value, layout, from_tokens)))
-        # Spark would copy the whole parse into every later filter. It moves no filter past a generator's output.
-        .select(*dict.fromkeys([*keep, "msg_value"]), F.inline(F.array("_record")))
-    )
+    A compact payload takes the shortcut, and the JSON parser and all steps after it then see only null.
+    """
+    value, members, shortcut, entries = map(F.col, ("msg_value", "_members", "_shortcut", "_entries"))
+    tokens = {f"_{name}_token": field_token(entries, name) for name in layout}
+    return {
+        "_members": compact_members(value, layout),
+        "_shortcut": F.when(members.isNotNull(), from_texts(*member_values(members, layout))),
+        "_marked": F.when(shortcut.isNull(), marked_text(value)),
+        "_entries": object_entries(F.col("_marked")),
+        **tokens,
+        "_record": F.coalesce(shortcut, F.when(entries.isNotNull(), from_tokens(*map(F.col, tokens)))),
+    }
+
+
+def _records(messages: DataFrame, keep: tuple[str, ...], steps: Mapping[str, Column]) -> DataFrame:
+    for name, column in steps.items():
+        messages = messages.withColumn(name, column)
+    # Spark would copy the whole parse into every later filter, but it moves no filter past a generator.
+    return messages.select(*dict.fromkeys([*keep, "msg_value"]), F.inline(F.array("_record")))
 
 
 def _verdicts(records: DataFrame, keep: tuple[str, ...], values: tuple[str, ...], value_fault: Column) -> DataFrame:

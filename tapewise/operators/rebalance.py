@@ -26,7 +26,8 @@ def assign_targets(messages: DataFrame, targets: int = TARGETS, hot_one_in: int
     hot_counts = dict(counts.where(is_hot).collect())
     has_hot_key = F.col("key").isin(list(hot_counts))
 
-    line = scan_in_order(counts.where(~is_hot).withColumn("line", F.lit(0)), ["line"], ["key"], end=running_sum("count"))
+    others = counts.where(~is_hot).withColumn("line", F.lit(0))
+    line = scan_in_order(others, ["line"], ["key"], end=running_sum("count"))
     start, length = F.col("end") - F.col("count"), max(1, total - sum(hot_counts.values()))
     homes = line.select("key", F.call_function("div", start * targets, F.lit(length)).alias("target"))
     whole = keyed.where(~has_hot_key).join(materialize(homes), "key")

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tapewise.functions.prices import is_real_price
 from tapewise.plans.ordered_scan import Previous, Running, scan_in_order
 
+# Rows that are equal in these columns are copies of one tick, whatever their ids and times of receipt.
+TICK_IDENTITY = ["tick_time", "symbol", "price", "volume"]
+
 
 def priced(ticks: DataFrame) -> DataFrame:
     """The ticks that have a symbol and a finite price above zero."""
@@ -46,7 +49,7 @@ def first_receipts(ticks: DataFrame) -> DataFrame:
     # The price is kept inside the struct because grouping turns -0.0 into 0.0.
     first = F.min(F.struct("received_at", "tick_id", "price")).alias("first")
     return (
-        ticks.groupBy("tick_time", "symbol", "price", "volume")
+        ticks.groupBy(TICK_IDENTITY)
         .agg(first, F.count("*").alias("copy_count"))
         .select("first.tick_id", "symbol", "first.price", "volume", "tick_time", "first.received_at", "copy_count")
     )

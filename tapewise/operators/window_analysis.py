@@ -25,7 +25,7 @@ class WindowAnalysis:
         columns: The tick columns that the analysis reads.
         schema: The schema of the rows that it emits.
         each_window: Gets the symbol, the window's end and its ticks as one NumPy array per column, in no
-            particular order, and yields rows as tuples.
+            particular order and with NaN for null numbers, and yields rows as tuples.
         large_windows: The same analysis as DataFrame operations, for windows with too many ticks for one task.
             It gets the ticks of all such windows, with ``symbol`` and ``window_end_ms``.
     """
@@ -42,16 +42,21 @@ def analyze_windows(
     time: str = "tick_time",
     size: timedelta = MINUTE,
     max_window_ticks: int = MAX_GROUP_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Apply an analysis to every symbol's tumbling windows of the ``time`` column.
 
     Windows are counted first, and none with more than ``max_window_ticks`` is ever gathered in a task.
+    With ``distinct``, ticks of a window that are equal in all columns that the analysis reads count once.
 
     Raises:
         ValueError: If there is such a window and the analysis has no ``large_windows``.
     """
     windowed = ticks.select("symbol", window_end_ms(time, size).alias("window_end_ms"), *analysis.columns)
     small, large = split_by_group_size(windowed, WINDOW_KEY, max_window_ticks)
+    if distinct:
+        small = small.repartition(*WINDOW_KEY).distinct()
+        large = None if large is None else large.distinct()
     each_window = analysis.each_window
     rows = map_groups(small, WINDOW_KEY, lambda key, columns: each_window(*key, columns), analysis.schema)
     if large is None:

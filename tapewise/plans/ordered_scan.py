@@ -86,10 +86,7 @@ def scan_in_order(
         rows, distinct = rows.distinct(), False
     segmented = _with_segments(rows, keys, order, lags, cuts)
 
-    scanned = segmented
-    if distinct:
-        is_copy = F.least(F.lit(True), *(F.lag(name).over(_along(segment, order)).eqNullSafe(F.col(name)) for name in order))
-        scanned = scanned.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
+    scanned = _without_copies(segmented, segment, order) if distinct else segmented
     scanned = scanned.withColumns(
         {name: F.coalesce(F.lag(step.column).over(_along(segment, order)), name) for name, step in lags.items()}
         | {name: _so_far(step, step.value, segment, order, Window.currentRow) for name, step in running.items()}
@@ -106,11 +103,20 @@ def _along(partition: Sequence[str], order: Sequence[str], backward: bool = Fals
     return Window.partitionBy(*partition).orderBy(*map(F.desc if backward else F.asc, order))
 
 
-def _so_far(step: Running, value: Column | str, partition: Sequence[str], order: Sequence[str], last_row: int) -> Column:
-    return step.aggregate(value).over(_along(partition, order, step.backward).rowsBetween(Window.unboundedPreceding, last_row))
+def _so_far(step: Running, value: Column | str, partition: Sequence[str], order: Sequence[str], last: int) -> Column:
+    frame = _along(partition, order, step.backward).rowsBetween(Window.unboundedPreceding, last)
+    return step.aggregate(value).over(frame)
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, Previous]) -> pa.Table | None:
+def _without_copies(rows: DataFrame, segment: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Copies are neighbours in the sort that the steps need anyway."""
+    along = _along(segment, order)
+    return rows.withColumn("_is_first", F.row_number().over(along) == F.rank().over(along)).where("_is_first")
+
+
+def _sample_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, Previous]
+) -> pa.Table | None:
     """The sampled rows of each large key, in order, with the values that they pass to the rows after them.
 
     Every row is equally likely to be sampled, so segments are about equally long whatever the keys' sizes.
@@ -121,7 +127,8 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lag
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(_CUTS_PER_SHUFFLE_PARTITION * partitions, MAX_CUTS // 2, count)
-    cut = F.struct(F.struct(*order).alias("_position"), *(F.col(step.column).alias(name) for name, step in lags.items()))
+    values = (F.col(step.column).alias(name) for name, step in lags.items())
+    cut = F.struct(F.struct(*order).alias("_position"), *values)
     return (
         rows.select(*keys, cut.alias("_cut"))
         .sample(wanted / count, seed=0)
@@ -141,11 +148,11 @@ def _with_segments(
     if not cuts:
         return rows.withColumns({"_segment": F.lit(0), **dict.fromkeys(lags, F.lit(None))})
     found = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left")
-    found = found.withColumn("_segment", F.lit(0))
+    found = found.withColumns({"_position": F.struct(*order), "_segment": F.lit(0)})
     for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
-        further = F.col("_segment") + (1 << bit)
-        is_passed = F.try_element_at("_cuts", further)["_position"] < F.struct(*order)
-        found = found.withColumn("_segment", F.when(is_passed, further).otherwise(F.col("_segment")))
+        further = f"_segment + {1 << bit}"
+        bisected = f"if(try_element_at(_cuts, {further})._position < _position, {further}, _segment)"
+        found = found.withColumn("_segment", F.expr(bisected))
     last_cut = F.get("_cuts", F.col("_segment") - 1)
     return found.select(*rows.columns, "_segment", "_is_cut", *(last_cut[name].alias(name) for name in lags))
 
@@ -154,6 +161,7 @@ def _carried(cut_rows: DataFrame, keys: Sequence[str], running: Mapping[str, Run
     """What each running aggregate brings into each segment of the keys that are cut: at most two rows per cut."""
     if distinct and not all(step.ignores_repeats for step in running.values()):
         cut_rows = cut_rows.distinct()
-    totals = cut_rows.groupBy(*keys, "_segment").agg(*(step.aggregate(step.value).alias(name) for name, step in running.items()))
+    segments = cut_rows.groupBy(*keys, "_segment")
+    totals = segments.agg(*(step.aggregate(step.value).alias(name) for name, step in running.items()))
     carried = (_so_far(step, name, keys, ["_segment"], -1).alias(f"_carried_{name}") for name, step in running.items())
     return totals.select(*keys, "_segment", *carried)

@@ -45,4 +45,5 @@ def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerced_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's alerts, marking those that arise only because an unreadable price became 0 or 1."""
-    return alerts.coercion_alerts(accepted(parse_tick_messages(TICK_MESSAGES.read(spark, data_dir), "arrived_at")))
+    parsed = parse_tick_messages(TICK_MESSAGES.read_spread(spark, data_dir), "arrived_at")
+    return alerts.coercion_alerts(accepted(parsed))

@@ -9,12 +9,12 @@ from tapewise.sources.tables import FEED_TICKS, TICK_MESSAGES, TREND_MESSAGES
 
 def feed_quality_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, the raw messages that were accepted, rejected for each reason, or given a coerced price."""
-    return audits.quality_by_minute(TICK_MESSAGES.read(spark, data_dir))
+    return audits.quality_by_minute(TICK_MESSAGES.read_spread(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders really use, and since when."""
-    return audits.schema_drift(TICK_MESSAGES.read(spark, data_dir))
+    return audits.schema_drift(TICK_MESSAGES.read_spread(spark, data_dir))
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol is keyed by its name, stays in one partition and keeps time order."""
-    return audits.symbol_order(TICK_MESSAGES.read(spark, data_dir))
+    return audits.symbol_order(TICK_MESSAGES.read_spread(spark, data_dir))
 
 
 def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,16 @@ def feed_rate_and_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rate_and_latency(FEED_TICKS.read(spark, data_dir))
 
 
+def trend_publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after each minute's end its trends reached the result topic, and how many were sent again."""
+    return audits.publication_delays(TREND_MESSAGES.read_spread(spark, data_dir))
+
+
+def resend_horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many resent ticks a deduplicator would miss with each length of memory, for choosing that length."""
+    return audits.resend_sweep(FEED_TICKS.read(spark, data_dir))
+
+
 def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of active symbols per minute, hour and day, for sizing window state."""
     return audits.active_keys(TICK_MESSAGES.read(spark, data_dir))

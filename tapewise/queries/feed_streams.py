@@ -48,7 +48,8 @@ def smoothed_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's mean with the symbol's previous mean and an exponentially smoothed price."""
     folder, replay = scratch_folder(spark, "smoothed"), Replay(spark, FEED_TICKS, data_dir)
     smoothed = BatchLog(f"{folder}/smoothed", trend_state.SMOOTHED_TREND)
-    replay.run(trend_state.smoothing_job(windows.arrival_trends(replay.stream), smoothed.append, f"{folder}/checkpoint"))
+    trends = windows.arrival_trends(replay.stream)
+    replay.run(trend_state.smoothing_job(trends, smoothed.append, f"{folder}/checkpoint"))
     return smoothed.read(spark)
 
 
@@ -72,7 +73,8 @@ def early_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise each alert at the very tick that breaks 2%, without waiting for the minute to close."""
     folder, replay = scratch_folder(spark, "early-alerts"), Replay(spark, FEED_TICKS, data_dir)
     alerts = BatchLog(f"{folder}/alerts", tick_state.EARLY_ALERT)
-    replay.run(tick_state.early_alert_job(replay.stream.rows, alerts.append, f"{folder}/checkpoint"), close_windows=False)
+    job = tick_state.early_alert_job(replay.stream.rows, alerts.append, f"{folder}/checkpoint")
+    replay.run(job, close_windows=False)
     return alerts.read(spark)
 
 
@@ -80,7 +82,8 @@ def tick_with_last_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Each tick with its symbol's trend of the minute just closed, for a live feed."""
     folder, replay = scratch_folder(spark, "last-trend"), Replay(spark, FEED_TICKS, data_dir)
     ticks = BatchLog(f"{folder}/ticks", tick_state.ENRICHED_TICK)
-    replay.run(tick_state.last_trend_job(replay.stream.rows, ticks.append, f"{folder}/checkpoint"), close_windows=False)
+    job = tick_state.last_trend_job(replay.stream.rows, ticks.append, f"{folder}/checkpoint")
+    replay.run(job, close_windows=False)
     return ticks.read(spark)
 
 

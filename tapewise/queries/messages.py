@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise import schemas
+from tapewise.functions.columns import any_null
 from tapewise.operators import encoding, history, parsing, ticks
 from tapewise.sources.files import scratch_folder
 from tapewise.sources.tables import FEED_TICKS, TICK_MESSAGES
@@ -10,20 +11,20 @@ from tapewise.sources.tables import FEED_TICKS, TICK_MESSAGES
 
 def parse_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed tick in each acceptable raw message, with wrongly typed fields coerced."""
-    parsed = parsing.parse_tick_messages(TICK_MESSAGES.read(spark, data_dir), "partition_id", "msg_offset")
+    parsed = parsing.parse_tick_messages(TICK_MESSAGES.read_spread(spark, data_dir), "partition_id", "msg_offset")
     return parsing.accepted(parsed).select(schemas.names(schemas.PARSED_TICK))
 
 
 def rejected_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw messages that are no ticks, each with its whole payload and the reason."""
     quarantine = history.quarantine_table(scratch_folder(spark, "quarantine"))
-    history.quarantine_rejects(TICK_MESSAGES.read(spark, data_dir), quarantine)
+    history.quarantine_rejects(TICK_MESSAGES.read_spread(spark, data_dir), quarantine)
     return quarantine.read(spark).select(schemas.names(schemas.REJECT))
 
 
 def normalize_tick_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload's timestamp text with its UTC instant and zone offset, which are null if it is unusable."""
-    return parsing.payload_times(TICK_MESSAGES.read(spark, data_dir))
+    return parsing.payload_times(TICK_MESSAGES.read_spread(spark, data_dir))
 
 
 def deduplicate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,6 @@ def deduplicate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_console_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete feed tick as a line of text, for inspecting a feed by eye."""
-    complete = FEED_TICKS.read(spark, data_dir).select("tick_id", *encoding.TICK_FIELDS.values())
-    for column in complete.columns:
-        complete = complete.where(complete[column].isNotNull())
-    return complete.distinct().select("tick_id", encoding.tick_line().alias("line"))
+    complete = FEED_TICKS.read(spark, data_dir).where(~any_null(encoding.TICK_FIELDS.values()))
+    # The id alone would do, but with the symbol as a key too, Spark can merge the copies without sorting.
+    return complete.dropDuplicates(["tick_id", "symbol"]).select("tick_id", encoding.tick_line().alias("line"))

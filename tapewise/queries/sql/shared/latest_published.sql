@@ -13,7 +13,8 @@ WITH trends AS (
     GROUP BY ALL
 )
 SELECT symbol, window_end_ms, last(mean ORDER BY arrived_at, partition_id, msg_offset) AS average_price,
-       last(flag ORDER BY arrived_at, partition_id, msg_offset) AS is_volatility_anomaly, count(*) AS message_count
+       last(flag ORDER BY arrived_at, partition_id, msg_offset) AS is_volatility_anomaly,
+       count(*) AS message_count, min(arrived_at) AS first_arrival
 FROM trends
 WHERE symbol IS NOT NULL AND window_end_ms IS NOT NULL AND mean IS NOT NULL AND flag IS NOT NULL
 GROUP BY ALL

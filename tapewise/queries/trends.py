@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from tapewise.functions.prices import is_finite
 from tapewise.operators import clipping, history, trends, window_analysis
 from tapewise.operators.encoding import trend_line
+from tapewise.operators.parsing import accepted, parse_tick_messages
 from tapewise.operators.ticks import priced, tradable
 from tapewise.sources.files import scratch_folder
 from tapewise.sources.tables import FEED_TICKS, TICK_MESSAGES, TREND_MESSAGES
 
 
+def trend_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the main job publishes, computed in batch: the trends of the raw messages by minute of arrival."""
+    ticks = accepted(parse_tick_messages(TICK_MESSAGES.read_spread(spark, data_dir), "arrived_at"))
+    return trends.window_stats(ticks, "arrived_at").select(trends.TREND_COLUMNS)
+
+
 def window_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, sum, extremes and relative range behind each trend by minute of receipt, bad prices included."""
     ticks = FEED_TICKS.read(spark, data_dir).where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
@@ -40,29 +47,30 @@ def clipped_window_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_window_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks more than 2% from their minute's median, found by an analysis that the caller plugs in."""
-    ticks = tradable(FEED_TICKS.read(spark, data_dir)).select("tick_id", "symbol", "price", "tick_time").distinct()
-    return window_analysis.analyze_windows(ticks, window_analysis.far_from_median())
+    ticks = tradable(FEED_TICKS.read(spark, data_dir))
+    return window_analysis.analyze_windows(ticks, window_analysis.far_from_median(), distinct=True)
 
 
 def trend_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dated trend table from all raw messages, by the ticks' own times, and quarantine the rejects."""
     folder = scratch_folder(spark, "backfill")
     table = history.dated_trend_table(f"{folder}/trends")
-    history.backfill(TICK_MESSAGES.read(spark, data_dir), table, history.quarantine_table(f"{folder}/quarantine"))
+    quarantine = history.quarantine_table(f"{folder}/quarantine")
+    history.backfill(TICK_MESSAGES.read_spread(spark, data_dir), table, quarantine)
     return table.read(spark)
 
 
 def trend_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the published trends as history, merge the feed's trends into it, and show what became of each row."""
     table = history.history_table(scratch_folder(spark, "history"))
-    history.merge_trends(table, history.published_trends(TREND_MESSAGES.read(spark, data_dir)), merge_id=0)
+    history.merge_trends(table, history.published_trends(TREND_MESSAGES.read_spread(spark, data_dir)), merge_id=0)
     history.merge_trends(table, _feed_trends(spark, data_dir), merge_id=1)
     return table.read(spark).select(*trends.TREND_COLUMNS, history.merge_action(merge_id=1).alias("merge_action"))
 
 
 def trend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the result topic against trends recomputed from the feed: what is missing, unexpected or different."""
-    published = history.published_trends(TREND_MESSAGES.read(spark, data_dir))
+    published = history.published_trends(TREND_MESSAGES.read_spread(spark, data_dir))
     return history.reconcile(published, _feed_trends(spark, data_dir))
 
 

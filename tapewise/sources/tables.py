@@ -5,6 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise import schemas
+from tapewise.sources.files import size_in_bytes
+
+# Spark makes no input split smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,16 @@ class Table:
         """All of the table's rows."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All of the table's rows, ``spread`` over the cores."""
+        return self.spread(self.read(spark, data_dir), data_dir)
+
+    def spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        """Share out messages for parsing if their table is too small to give every core an input split."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        is_small = size_in_bytes(rows.sparkSession, self.path(data_dir)) < cores * _SMALLEST_SPLIT_BYTES
+        return rows.repartition(cores, "msg_offset") if is_small and "msg_offset" in rows.columns else rows
+
 
 FEED_TICKS = Table("feed_ticks", schemas.FEED_TICK, arrival="received_at")
 TICK_MESSAGES = Table("tick_messages", schemas.MESSAGE, arrival="arrived_at")

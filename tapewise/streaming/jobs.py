@@ -74,7 +74,8 @@ class Job:
     @classmethod
     def into_table(cls, rows: DataFrame, path: str, checkpoint: str) -> "Job":
         """The job that appends rows to a Parquet table, exactly once."""
-        return cls(rows.sparkSession, rows.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint))
+        writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
+        return cls(rows.sparkSession, writer)
 
     @classmethod
     def into_sink(cls, rows: DataFrame, sink: Sink, checkpoint: str) -> "Job":

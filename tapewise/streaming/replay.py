@@ -21,7 +21,7 @@ _END_OF_TIME = "9999-12-31T00:00:00Z"
 
 def stream_files(spark: SparkSession, table: Table, data_dir: str) -> DataFrame:
     """A recorded table as a stream of its files, for jobs to which the order of rows does not matter."""
-    return _in_place(spark, table, data_dir, maxBytesPerTrigger=_batch_bytes(spark))
+    return table.spread(_in_place(spark, table, data_dir, maxBytesPerTrigger=_batch_bytes(spark)), data_dir)
 
 
 class Replay:
@@ -46,7 +46,8 @@ class Replay:
         else:
             self._stretches = []
             rows = _in_place(spark, table, data_dir)
-        self.stream = Stream(rows, spark.readStream.schema("time timestamp").parquet(self._beats))
+        heartbeats = spark.readStream.schema("time timestamp").parquet(self._beats)
+        self.stream = Stream(table.spread(rows, data_dir), heartbeats)
 
     def run(self, *jobs: Job, close_windows: bool = True) -> None:
         """Play the table once through jobs, each of which reads ``stream`` or the output of a job before it.

@@ -1,5 +1,8 @@
 """Destinations for a stream of trends. A sink is any function of a micro-batch and its number."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +17,15 @@ _LOG_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 
 
 def fan_out(*sinks: Sink) -> Sink:
-    """Compute each batch once and give the same rows to every sink. Empty batches are not passed on."""
+    """Compute each batch once and give the same rows to all sinks, side by side. Empty batches are not passed on."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), ThreadPoolExecutor(len(sinks)) as pool:
             # The count also makes Spark save the query's state when every sink skips a repeated batch.
             if batch.count():
-                for sink in sinks:
-                    sink(batch, batch_id)
+                writers = (inheritable_thread_target(batch.sparkSession)(sink) for sink in sinks)
+                for write in [pool.submit(writer, batch, batch_id) for writer in writers]:
+                    write.result()
 
     return deliver
 

@@ -112,8 +112,8 @@ def restating_job(
         )
         table.upsert(totals.select("*", hour_slot()), restate, batch_id)
 
-    ticks = tradable(feed).select("symbol", window_end_ms("tick_time", size).alias("window_end_ms"), "price", "received_at")
-    return Job.into_sink(ticks, upsert, checkpoint)
+    ticks = tradable(feed).withColumn("window_end_ms", window_end_ms("tick_time", size))
+    return Job.into_sink(ticks.select(*TREND_KEY, "price", "received_at"), upsert, checkpoint)
 
 
 def _by_verdict(valid: Sink, rejects: Sink) -> Sink:

@@ -25,6 +25,7 @@ ENRICHED_TICK = (
     "tick_id bigint, symbol string, price double, previous_average double, previous_anomaly boolean, price_ratio double"
 )
 _WINDOW = ["symbol", "window_end_ms"]
+_RANGES = "symbol string, window_end_ms bigint, low double, high double"
 _TOTALS = "symbol string, window_end_ms bigint, tick_count bigint, price_sum double, min_price double, max_price double"
 
 
@@ -32,7 +33,7 @@ def early_alert_job(
     feed: DataFrame, sink: Sink, checkpoint: str, size: timedelta = MINUTE, threshold: float = ANOMALY_THRESHOLD
 ) -> Job:
     """Raise a window's alert once, with the batch that holds the first tick to make the window anomalous."""
-    open_windows = CarriedRows(f"{checkpoint}/open-windows", "symbol string, window_end_ms bigint, low double, high double")
+    open_windows = CarriedRows(f"{checkpoint}/open-windows", _RANGES)
 
     def deliver(ticks: DataFrame, batch_id: int) -> None:
         before = open_windows.load(ticks.sparkSession, before=batch_id)
@@ -67,7 +68,7 @@ def _triggers(candidates: DataFrame, threshold: float) -> DataFrame:
     order = ["received_at", "tick_id"]
     low, high = F.least("low_before", "low"), F.greatest("high_before", "high")
     return (
-        scan_in_order(candidates, _WINDOW, order, low=running_min("price"), high=running_max("price"))
+        scan_in_order(candidates, _WINDOW, order, distinct=True, low=running_min("price"), high=running_max("price"))
         .where(is_anomalous(low, high, threshold))
         .groupBy(_WINDOW)
         .agg(F.min(F.struct(*order, low.alias("low_price"), high.alias("high_price"))).alias("trigger"))
@@ -89,8 +90,8 @@ def last_trend_job(
         passed_on = last_instant.load(spark, before=batch_id)
         ticks = batch.distinct().join(passed_on, "tick_id", "left_anti")
         ticks = ticks.withColumn("window_end_ms", window_end_ms("received_at", size))
-        new_totals = ticks.groupBy(_WINDOW).agg(*price_totals())
-        totals = new_totals.unionByName(recent_windows.load(spark, before=batch_id)).groupBy(_WINDOW).agg(*merged_totals())
+        parts = ticks.groupBy(_WINDOW).agg(*price_totals()).unionByName(recent_windows.load(spark, before=batch_id))
+        totals = parts.groupBy(_WINDOW).agg(*merged_totals())
         with cached(ticks), cached(totals):
             trends = with_trend(totals, threshold).select(
                 "symbol",

@@ -21,7 +21,9 @@ from tapewise.streaming.jobs import Job, Sink
 from tapewise.streaming.sinks import fan_out
 
 ALERT_DECISION = "symbol string, window_end_ms bigint, volatility double, is_notified boolean, notified_end_ms bigint"
-SMOOTHED_TREND = "symbol string, window_end_ms bigint, average_price double, previous_average double, smoothed_price double"
+SMOOTHED_TREND = (
+    "symbol string, window_end_ms bigint, average_price double, previous_average double, smoothed_price double"
+)
 
 
 def alerts_with_cooldown(alerts: DataFrame, cooldown: timedelta = 5 * MINUTE) -> DataFrame:
@@ -43,7 +45,9 @@ def alerts_with_cooldown(alerts: DataFrame, cooldown: timedelta = 5 * MINUTE) ->
         yield rows.assign(is_notified=rows["window_end_ms"].to_numpy() == notified, notified_end_ms=notified)
 
     symbols = alerts.select("symbol", "window_end_ms", "volatility").groupBy("symbol")
-    return symbols.applyInPandasWithState(decide, ALERT_DECISION, "latest bigint", "append", GroupStateTimeout.NoTimeout)
+    return symbols.applyInPandasWithState(
+        decide, ALERT_DECISION, "latest bigint", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def smoothing_job(trends: DataFrame, sink: Sink, checkpoint: str, weight: float = 0.2) -> Job:

@@ -1,6 +1,6 @@
 """Processing time: windows that the real clock opens and closes."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tapewise.functions.clock import EPOCH
 from tapewise.streaming.jobs import Stream
 
 _BEATS_PER_BATCH = 1
+_POLL_SECONDS = 0.2
 
 
 def on_wall_clock(rows: DataFrame, time: str = "arrived_at") -> Stream:
@@ -23,18 +24,14 @@ def on_wall_clock(rows: DataFrame, time: str = "arrived_at") -> Stream:
 
 def stop_when_drained(query: StreamingQuery, size: timedelta) -> None:
     """Stop a query on the wall clock once its input has dried up and its windows of ``size`` are all emitted."""
-    last_window_end = None
+    last_input = datetime.now(timezone.utc)
     try:
-        while not query.awaitTermination(0.05):
-            progress = query.lastProgress
-            if progress is None:
-                continue
-            if progress.numInputRows > _BEATS_PER_BATCH:
-                last_window_end = None
-            if last_window_end is None:
-                now = datetime.fromisoformat(progress.timestamp)
-                last_window_end = now - (now - EPOCH) % size + size
-            if datetime.fromisoformat(progress.eventTime["watermark"]) >= last_window_end:
+        while not query.awaitTermination(_POLL_SECONDS):
+            batches = query.recentProgress
+            times = (datetime.fromisoformat(b.timestamp) for b in batches if b.numInputRows > _BEATS_PER_BATCH)
+            last_input = max([last_input, *times])
+            last_window_end = last_input - (last_input - EPOCH) % size + size
+            if batches and datetime.fromisoformat(batches[-1].eventTime["watermark"]) >= last_window_end:
                 return
     finally:
         query.stop()

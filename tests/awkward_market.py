@@ -19,7 +19,9 @@ _PEERS = ["P0", "P1", "P2", "P3", "P4", "FLAT"]
 _ODD_SYMBOLS = ["", " HOT", "hot", "null", "a,b", 'q"\\', "two\nlines%0A\r", "', averagePrice=1", "Ａ", "\U0001f4c8"]
 _ODD_PRICES = [None, 0.0, -3.0, math.nan, math.inf, -math.inf, 1.0, 1.02, 50.0, 51.0, 2e-4, 1.5e7]
 _LAGS = [0] * 12 + [1, 10, 30, 60, -60, 61, 120, 600, -600, 610, 3600, 86_400, -86_400]
-_ODD_TOKENS = ["null", "true", "false", '"true"', '" 12.5 "', '"NaN"', '"Infinity"', '"1d"', "[1]", '{"a":1,"a":2}', "12"]
+_ODD_TOKENS = [
+    "null", "true", "false", '"true"', '" 12.5 "', '"NaN"', '"Infinity"', '"1d"', "[1]", '{"a":1,"a":2}', "12"
+]
 _ODD_TIMES = ["2025-02-30T00:00:00Z", "2025-02-12T05:45+05:45", "2025-02-12T00:00:00", "2025-02-12T01:00:00+01:00[A/B]"]
 
 

@@ -21,7 +21,9 @@ def grouped(rows, key):
 
 def tradable_windows(ticks, minutes=1):
     """The tradable ticks of each (symbol, window end), with windows and ticks in time order."""
-    usable = (row for row in ticks if None not in (row["symbol"], row["tick_time"]) and 0 < (row["price"] or 0) < math.inf)
+    usable = (
+        row for row in ticks if None not in (row["symbol"], row["tick_time"]) and 0 < (row["price"] or 0) < math.inf
+    )
     ordered = sorted(usable, key=lambda row: (row["tick_time"], row["tick_id"]))
     return grouped(ordered, lambda row: (row["symbol"], window_end(row["tick_time"], minutes)))
 

@@ -26,7 +26,9 @@ SCHEMAS = {
             ("received_at", _TIME),
         ]
     ),
-    "tick_messages": pa.schema([*_POSITION, ("msg_key", pa.string()), ("msg_value", pa.binary()), ("arrived_at", _TIME)]),
+    "tick_messages": pa.schema(
+        [*_POSITION, ("msg_key", pa.string()), ("msg_value", pa.binary()), ("arrived_at", _TIME)]
+    ),
     "trend_messages": pa.schema([*_POSITION, ("msg_value", pa.binary()), ("arrived_at", _TIME)]),
     "tick_returns": pa.schema([("symbol", pa.string()), ("seq", pa.int64()), ("step_return", pa.float64())]),
     "instruments": pa.schema([("symbol", pa.string()), ("opening_price", pa.float64()), ("sector_id", pa.int64())]),

@@ -17,7 +17,8 @@ def test_publish_then_analyze_and_backfill(spark, tmp_path, capsys):
     outputs = [f"--trends={tmp_path}/trends", f"--alerts={tmp_path}/alerts", f"--work={tmp_path}/analysis"]
     main(["analyze", ticks, *outputs, "--clock=arrival", "--threshold=0.005", "--once"])
     assert len(capsys.readouterr().out.splitlines()) == FolderTopic(f"{tmp_path}/trends").read(spark).count() == 2
-    assert [json.loads(row["msg_value"])["symbol"] for row in records(FolderTopic(f"{tmp_path}/alerts").read(spark))] == ["A"]
+    (alert,) = records(FolderTopic(f"{tmp_path}/alerts").read(spark))
+    assert json.loads(alert["msg_value"])["symbol"] == "A"
 
     main(["analyze", ticks, f"--trends={tmp_path}/live", f"--work={tmp_path}/live-analysis", "--window=1", "--once"])
     assert "AnalyzedTrend{symbol='A', averagePrice=100.5, isVolatilityAnomaly=false" in capsys.readouterr().out

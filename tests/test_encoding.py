@@ -35,7 +35,8 @@ def test_doubles_get_their_shortest_text(spark):
     values = [0.0, -0.0, 42.0, 0.001, 2e-4, 1e7, 9999999.5, 0.1 + 0.2, 2e23, -1e23, 2.0**62, math.nan, -math.inf]
     values += [math.exp(rng.uniform(-20, 35)) for _ in range(3000)]
     values += [float(f"{rng.randrange(1, 10**6)}e{rng.randrange(-300, 300)}") for _ in range(3000)]
-    texts = spark.createDataFrame(list(enumerate(values)), "id int, value double").select("id", shortest_text(F.col("value")))
+    numbers = spark.createDataFrame(list(enumerate(values)), "id int, value double")
+    texts = numbers.select("id", shortest_text(F.col("value")))
     assert_rows(texts, list(enumerate(map(double_text, values))))
 
 
@@ -55,7 +56,9 @@ def test_tick_lines(spark, awkward):
 def test_times_are_written_in_utc_even_in_a_daylight_saving_gap(spark):
     times = [datetime(2025, 3, 9, 2, 30, 0, micros, timezone.utc) for micros in (0, 250_000, 250_100, 1)]
     ticks = frame(spark, "feed_ticks", [(0, "A", 1.5, 7, time, time) for time in times])
-    expected = [(f'{{"symbol":"A","price":1.5,"volume":7,"timestamp":"{time_text(time)}"}}'.encode(),) for time in times]
+    expected = [
+        (f'{{"symbol":"A","price":1.5,"volume":7,"timestamp":"{time_text(time)}"}}'.encode(),) for time in times
+    ]
     assert_rows(encoding.tick_messages(ticks).select("msg_value"), expected)
 
 
@@ -66,12 +69,15 @@ def test_a_year_beyond_four_digits_cannot_be_encoded(spark):
 
 def test_trend_lines_show_their_rows_exactly(spark, awkward):
     lines = trend_console_lines(spark, awkward)
-    ticks = [row for row in read_table(awkward, "feed_ticks") if row["price"] is not None and math.isfinite(row["price"])]
+    ticks = [
+        row for row in read_table(awkward, "feed_ticks") if row["price"] is not None and math.isfinite(row["price"])
+    ]
     assert_rows(lines.drop("line"), trends_by_receipt(row for row in ticks if row["symbol"] is not None))
     for row in records(lines):
         assert row["line"] == (
             f"AnalyzedTrend{{symbol='{row['symbol']}', averagePrice={double_text(row['average_price'])}, "
-            f"isVolatilityAnomaly={str(row['is_volatility_anomaly']).lower()}, windowEndTimestamp={row['window_end_ms']}}}"
+            f"isVolatilityAnomaly={str(row['is_volatility_anomaly']).lower()}, "
+            f"windowEndTimestamp={row['window_end_ms']}}}"
         )
 
 

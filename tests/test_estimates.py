@@ -35,7 +35,9 @@ def test_price_bands(spark, awkward):
 
 def test_price_bands_of_a_busy_symbol_merged_from_many_tasks(spark):
     ticks = spark.range(300_000, numPartitions=50).select(
-        F.lit("A").alias("symbol"), F.col("id").cast("double").alias("price"), F.timestamp_micros("id").alias("tick_time")
+        F.lit("A").alias("symbol"),
+        F.col("id").cast("double").alias("price"),
+        F.timestamp_micros("id").alias("tick_time"),
     )
     ((_, _, count, *estimates),) = tuples(hourly_price_bands(ticks).toArrow())
     assert_quantiles(range(300_000), count, estimates, (0.05, 0.5, 0.95), 0.001)
@@ -65,7 +67,9 @@ def test_few_active_symbols_are_counted_exactly_the_empty_key_included(spark, aw
 def test_many_active_symbols_count_once_in_their_hour(spark):
     minute = F.floor(F.col("id") / 100_000)
     messages = spark.range(300_000).select(
-        (F.col("id") - 50_000 * minute).cast("string").alias("msg_key"), F.timestamp_seconds(60 * minute).alias("arrived_at")
+        (F.col("id") - 50_000 * minute).cast("string").alias("msg_key"), F.timestamp_seconds(60 * minute).alias(
+            "arrived_at"
+        )
     )
     windows = active_keys(messages).collect()
     assert len(windows) == 5

@@ -34,7 +34,9 @@ from tests.helpers import (
 
 
 def encodable(data_dir):
-    return [row for row in read_table(data_dir, "feed_ticks") if None not in row.values() and math.isfinite(row["price"])]
+    return [
+        row for row in read_table(data_dir, "feed_ticks") if None not in row.values() and math.isfinite(row["price"])
+    ]
 
 
 @pytest.mark.parametrize("local", [True, False], ids=["local settings", "cluster settings"])
@@ -61,7 +63,9 @@ def test_windows_are_emitted_once_as_they_close_across_restarts(spark, tmp_path,
 
 def test_sinks_agree_after_one_of_them_failed(spark, tmp_path, capsys):
     inbox = Inbox(spark, tmp_path, "tick_messages")
-    inbox.deliver(*(message(payload(symbol, price)) for symbol, price in [("A", 50), ("A", 51), ("B", None)]), message("", 60))
+    inbox.deliver(
+        *(message(payload(symbol, price)) for symbol, price in [("A", 50), ("A", 51), ("B", None)]), message("", 60)
+    )
     trends, alerts, console = FolderTopic(f"{tmp_path}/t"), FolderTopic(f"{tmp_path}/a"), ConsoleLog(f"{tmp_path}/c")
 
     def broken(rows, batch_id):
@@ -105,11 +109,19 @@ def test_the_wall_clock_closes_a_window_without_further_input(spark, tmp_path):
 
 @pytest.mark.usefixtures("small_batches")
 def test_wall_clock_windows_add_up_to_all_ticks(spark, awkward):
-    expected = []
-    for symbol, ticks in grouped(run_sql(awkward, sql.statement("parse_ticks")).to_pylist(), lambda row: row["symbol"]).items():
+    parsed, expected = run_sql(awkward, sql.statement("parse_ticks")).to_pylist(), []
+    for symbol, ticks in grouped(parsed, lambda row: row["symbol"]).items():
         prices = [row["price"] for row in ticks]
         comparable = [price for price in prices if not math.isnan(price)]
-        expected.append((symbol, len(prices), min(comparable, default=None), max(comparable, default=None), sum(prices) / len(prices)))
+        expected.append(
+            (
+                symbol,
+                len(prices),
+                min(comparable, default=None),
+                max(comparable, default=None),
+                sum(prices) / len(prices),
+            )
+        )
     totals = topics.wall_clock_trend_stream(spark, awkward)
     assert_rows(totals.drop("window_count"), expected)
     assert all(1 <= row["window_count"] <= row["tick_count"] for row in records(totals))
@@ -119,14 +131,18 @@ def test_the_publisher_skips_what_json_cannot_carry_and_never_repeats_an_offset(
     inbox, topic = Inbox(spark, tmp_path, "feed_ticks"), FolderTopic(f"{tmp_path}/ticks")
     skipped = BatchLog(f"{tmp_path}/skipped", SKIPPED_TICK)
     job = publish_job(inbox.rows, topic, skipped.append, f"{tmp_path}/checkpoint", partitions=1)
-    for ticks in [[tick("A", 0.0, 2), tick("B", -1.0, 1), tick(None, 1.0, 3)], [tick("A", math.nan, 4)], [tick("A", 1.0, 5)]]:
+    for ticks in [
+        [tick("A", 0.0, 2), tick("B", -1.0, 1), tick(None, 1.0, 3)], [tick("A", math.nan, 4)], [tick("A", 1.0, 5)]
+    ]:
         inbox.deliver(*ticks)
         job.catch_up()
         forget_last_commit(tmp_path / "checkpoint")
         job.catch_up()
     messages = topic.read(spark).select("partition_id", "msg_offset", "msg_key", "arrived_at")
     assert_rows(messages, [(0, 0, "B", at(1)), (0, 1, "A", at(2)), (0, 2, "A", at(5))])
-    assert_rows(skipped.read(spark).select("received_at", "reason"), [(at(3), "null_field"), (at(4), "non_finite_price")])
+    assert_rows(
+        skipped.read(spark).select("received_at", "reason"), [(at(3), "null_field"), (at(4), "non_finite_price")]
+    )
 
 
 @pytest.mark.usefixtures("small_batches", "always_cut")

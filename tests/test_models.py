@@ -26,7 +26,10 @@ def data_dir(request):
 def minutes_by_symbol(data_dir, minutes=1):
     """For each symbol, its (window end, ticks) in time order."""
     windows = tradable_windows(read_table(data_dir, "feed_ticks"), minutes)
-    return {symbol: [(key[1], windows[key]) for key in keys] for symbol, keys in grouped(windows, lambda key: key[0]).items()}
+    return {
+        symbol: [(key[1], windows[key]) for key in keys]
+        for symbol, keys in grouped(windows, lambda key: key[0]).items()
+    }
 
 
 def ticks_and_instruments(spark, data_dir):
@@ -57,12 +60,16 @@ def test_volatility_forecast_is_least_squares(spark, data_dir):
 
 def test_outlier_scores_are_mahalanobis_distances(spark, data_dir):
     points = {
-        key: np.array([math.log(len(rows)), math.log1p(sum(max(row["volume"] or 0, 0) for row in rows)), min(swing(rows), 0.1)])
+        key: np.array(
+            [math.log(len(rows)), math.log1p(sum(max(row["volume"] or 0, 0) for row in rows)), min(swing(rows), 0.1)]
+        )
         for key, rows in tradable_windows(read_table(data_dir, "feed_ticks")).items()
     }
     training = np.array([point for (_, end), point in points.items() if end <= CUTOFF_MS])
     centre, precision = training.mean(axis=0), np.linalg.inv(np.cov(training.T, bias=True))
-    expected = [(*key, math.sqrt((x - centre) @ precision @ (x - centre))) for key, x in points.items() if key[1] > CUTOFF_MS]
+    expected = [
+        (*key, math.sqrt((x - centre) @ precision @ (x - centre))) for key, x in points.items() if key[1] > CUTOFF_MS
+    ]
     assert_rows(models.window_outlier_scores(spark, data_dir), expected)
 
 
@@ -139,7 +146,8 @@ def test_few_distinct_symbols_get_a_cluster_each(spark, kinds):
     lengths = [10] * 30 + list(range(10, 10 + kinds))
     rows = [tick(f"S{index}", 5.0, 60 * minute) for index, length in enumerate(lengths) for minute in range(length)]
     clustered = records(clusters.behaviour_clusters(frame(spark, "feed_ticks", rows)))
-    assert sorted(cluster for _, cluster in {(row["tick_count"], row["cluster_id"]) for row in clustered}) == [*range(kinds)]
+    assignments = {(row["tick_count"], row["cluster_id"]) for row in clustered}
+    assert sorted(cluster for _, cluster in assignments) == [*range(kinds)]
 
 
 def garch_path(squares, alpha, beta):
@@ -157,13 +165,16 @@ def test_garch_fits_are_consistent_and_no_worse_than_a_coarse_grid(spark, data_d
         for symbol, minutes in minutes_by_symbol(data_dir).items()
     }
     fits = tuples(models.conditional_variance_fit(spark, data_dir).toArrow())
-    assert sorted(fit[0] for fit in fits) == sorted(name for name, squares in series.items() if len(squares) >= 50 and any(squares))
+    assert sorted(fit[0] for fit in fits) == sorted(
+        name for name, squares in series.items() if len(squares) >= 50 and any(squares)
+    )
     for symbol, count, long_run, alpha, beta, likelihood, forecast in fits:
         squares = series[symbol]
         assert min(alpha, beta) >= 0 and alpha + beta <= 0.99
         expected = (len(squares), np.mean(squares), *garch_path(squares, alpha, beta))
         assert (count, long_run, likelihood, forecast) == pytest.approx(expected, rel=1e-9)
-        assert likelihood >= max(garch_path(squares, a / 10, b / 10)[0] for a in range(10) for b in range(10 - a)) - 1e-6
+        best_on_grid = max(garch_path(squares, a / 10, b / 10)[0] for a in range(10) for b in range(10 - a))
+        assert likelihood >= best_on_grid - 1e-6
 
 
 def leading_factor(data_dir):
@@ -177,7 +188,10 @@ def leading_factor(data_dir):
     symbols, ends = (sorted(set(labels)) for labels in zip(*returns))
     left, values, _ = np.linalg.svd([[returns.get((symbol, end), 0) for end in ends] for symbol in symbols])
     loadings, share = left[:, 0] * np.sign(left[:, 0].sum()), float(values[0] ** 2 / (values**2).sum())
-    return [(symbol, sum((symbol, end) in returns for end in ends), x, share) for symbol, x in zip(symbols, loadings.tolist())]
+    return [
+        (symbol, sum((symbol, end) in returns for end in ends), x, share)
+        for symbol, x in zip(symbols, loadings.tolist())
+    ]
 
 
 def test_factor_loadings_are_the_leading_singular_vector(spark, data_dir):
@@ -196,7 +210,10 @@ def test_a_market_that_never_moves_has_no_factor(spark):
 
 @pytest.mark.parametrize(
     ("operator", "query"),
-    [(correlations.sector_correlations, "sector_pair_correlations"), (correlations.comoving_groups, "comoving_symbol_groups")],
+    [
+        (correlations.sector_correlations, "sector_pair_correlations"),
+        (correlations.comoving_groups, "comoving_symbol_groups"),
+    ],
 )
 def test_sectors_split_into_tiles_give_the_same_result(spark, data_dir, operator, query):
     tiled = operator(*ticks_and_instruments(spark, data_dir), block_symbols=2)
@@ -226,6 +243,8 @@ def test_every_minute_gets_a_regime(spark, data_dir):
     assert sorted((row["symbol"], row["window_end_ms"]) for row in labels) == sorted(minutes)
     assert all(0 <= row["turbulent_probability"] <= 1 for row in labels)
     anomalous = {
-        regime: np.mean([row["volatility"] > 0.02 for row in rows]) for regime, rows in grouped(labels, lambda row: row["regime"]).items()
+        regime: np.mean([row["volatility"] > 0.02 for row in rows]) for regime, rows in grouped(
+            labels, lambda row: row["regime"]
+        ).items()
     }
     assert anomalous["turbulent"] > 3 * anomalous["calm"]

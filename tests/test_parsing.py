@@ -97,7 +97,9 @@ def test_timestamps_need_a_real_time_and_a_zone(spark):
     ]
     unusable = ["", "2024-01-01", "2024-01-01 00:00:05Z", " 2024-01-01T00:00:05Z", "2024-1-01T00:00:05Z"]
     unusable += [f"{day}T00:00:00Z" for day in ["2024-02-30", "2023-02-29", "2024-13-01", "2024-00-10", "2024-01-00"]]
-    unusable += [f"2024-01-01T{time}Z" for time in ["24:00:00", "23:60:00", "23:59:60", "00:00:05.", "00:00:05.1234567890"]]
+    unusable += [
+        f"2024-01-01T{time}Z" for time in ["24:00:00", "23:60:00", "23:59:60", "00:00:05.", "00:00:05.1234567890"]
+    ]
     unusable += [f"2024-01-01T00:00:05{zone}" for zone in ["", "z", "+0530", "+05", "+18:01", "+05:60", "Z\n", "Z[]"]]
     cases = [*usable, *((text, None, None) for text in unusable)]
     cases = [(spelt(TICK, timestamp=json.dumps(case[0])), *case) for case in cases]
@@ -125,7 +127,9 @@ def test_trends_are_never_coerced(spark):
 
 def mutated_payloads(count):
     rng = random.Random(3)
-    seeds = [spelt(TICK), spelt(TICK, price='" 7.5"', timestamp='"2024-02-29T23:59:59.5-03:30[A/B]"', x='[{"y":"\\""}]')]
+    seeds = [
+        spelt(TICK), spelt(TICK, price='" 7.5"', timestamp='"2024-02-29T23:59:59.5-03:30[A/B]"', x='[{"y":"\\""}]')
+    ]
     pieces = [bytes([byte]) for byte in b'{}[]",:\\ \n0159.-+eEZT\'\xff\xc3'] + [b"null", b"true", b',"price":3', b""]
     for _ in range(count):
         value = rng.choice(seeds).encode()
@@ -162,10 +166,17 @@ def plain_number(value):
         return 0.0
 
 
+def plain_fault(fields):
+    if fields is None:
+        return "malformed_json"
+    if TICK.keys() - fields.keys():
+        return "missing_field"
+    return None if plain_instant(fields["timestamp"]) else "bad_timestamp"
+
+
 def plain_tick(value):
     fields = leading_object(value)
-    if fields is None or TICK.keys() - fields.keys() or not plain_instant(fields["timestamp"]):
-        reason = "malformed_json" if fields is None else "missing_field" if TICK.keys() - fields.keys() else "bad_timestamp"
+    if reason := plain_fault(fields):
         return None, None, None, None, value.decode(errors="replace"), reason
     symbol, volume = fields["symbol"], plain_number(fields["volume"])
     return (
@@ -188,7 +199,9 @@ def test_drift_counts_the_last_value_of_each_name(spark):
     types = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
     values = [*mutated_payloads(5000), b'{"a":1,"a":null,"\\u0061":[],"":1e999}']
     expected = Counter(
-        (name, types.get(type(field), "null")) for value in values for name, field in (leading_object(value) or {}).items()
+        (name, types.get(type(field), "null")) for value in values for name, field in (
+            leading_object(value) or {}
+        ).items()
     )
     drift = schema_drift(frame(spark, "tick_messages", [message(value) for value in values]))
     assert_rows(drift.select("field_name", "json_type", "message_count"), [(*key, n) for key, n in expected.items()])

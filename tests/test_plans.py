@@ -27,13 +27,17 @@ def plan_of(rows, capsys):
 @pytest.mark.parametrize("copies", [0, 3, 2000])
 def test_ordered_scan_equals_a_loop(spark, copies):
     rng = random.Random(copies)
-    rows = [(rng.choice(["hot", "hot", "warm", f"cold{at % 90}"]), at // 7, at, rng.uniform(0.9, 1.1)) for at in range(3000)]
+    rows = [
+        (rng.choice(["hot", "hot", "warm", f"cold{at % 90}"]), at // 7, at, rng.uniform(0.9, 1.1)) for at in range(3000)
+    ]
     expected = []
     for series in grouped(rows, lambda row: row[0]).values():
         values = [row[3] for row in series]
         for at, row in enumerate(series):
             seen = values[: at + 1]
-            expected.append((*row, at + 1, values[at - 1] if at else None, math.prod(seen), max(seen), min(values[at:])))
+            expected.append(
+                (*row, at + 1, values[at - 1] if at else None, math.prod(seen), max(seen), min(values[at:]))
+            )
     rows += [rows[1500]] * copies
     rng.shuffle(rows)
 

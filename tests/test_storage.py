@@ -27,7 +27,9 @@ def folder_names(path):
 
 def session_like(master, shared_folder, spark):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={"spark.checkpoint.dir": shared_folder}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    return SimpleNamespace(
+        conf={"spark.checkpoint.dir": shared_folder}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc
+    )
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark, tmp_path):

@@ -114,7 +114,9 @@ def test_smoothing_remembers_a_symbol_through_batches_without_it(spark, tmp_path
     play(job, feed, tick("A", 100.0, 0), tick("B", 5.0, 60))
     play(job, feed, tick("A", 110.0, 6000))
     play(job, feed, tick("C", 1.0, 6060))
-    expected = [("A", end_ms(1), 100.0, None, 100.0), ("B", end_ms(2), 5.0, None, 5.0), ("A", end_ms(101), 110.0, 100.0, 102.0)]
+    expected = [
+        ("A", end_ms(1), 100.0, None, 100.0), ("B", end_ms(2), 5.0, None, 5.0), ("A", end_ms(101), 110.0, 100.0, 102.0)
+    ]
     assert_rows(smoothed.read(spark), expected)
 
 
@@ -158,7 +160,9 @@ def test_every_message_is_archived_or_rejected_once(spark, tmp_path, topic, chec
     play(job, topic, *sent[2:])
     assert_rows(archive.read(spark).select("msg_offset"), [(sent[0][1],), (sent[2][1],)])
     assert_rows(rejects.read(spark).select("msg_offset", "reason"), [(sent[1][1], "missing_field")])
-    assert {path.name for path in tmp_path.glob("archive/*/trade_date=*")} == {"trade_date=2025-02-11", "trade_date=2025-02-12"}
+    assert {path.name for path in tmp_path.glob("archive/*/trade_date=*")} == {
+        "trade_date=2025-02-11", "trade_date=2025-02-12"
+    }
 
 
 def test_starting_a_job_leaves_the_sessions_settings_alone(spark, tmp_path, feed, checkpoint):

@@ -41,4 +41,6 @@ def test_a_window_includes_its_start_but_not_its_end(spark):
 def test_size_and_threshold_are_parameters(spark):
     ticks = frame(spark, "feed_ticks", [tick("A", 100.0, 0), tick("A", 101.0, 9), tick("A", 200.0, 10)])
     trends = window_stats(ticks, "tick_time", timedelta(seconds=10), threshold=0.005)
-    assert_rows(trends.select("window_end_ms", "is_volatility_anomaly"), [(START_MS + 10_000, True), (START_MS + 20_000, False)])
+    assert_rows(
+        trends.select("window_end_ms", "is_volatility_anomaly"), [(START_MS + 10_000, True), (START_MS + 20_000, False)]
+    )

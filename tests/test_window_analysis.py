@@ -31,7 +31,9 @@ def clipped(ticks):
 
 
 def test_an_analysis_emits_any_number_of_rows(spark):
-    ticks = frame(spark, "feed_ticks", [tick("A", 11.0, 0), tick("A", 12.0, 59), tick("A", 1.0, 60), tick("B", 13.0, 61)])
+    ticks = frame(
+        spark, "feed_ticks", [tick("A", 11.0, 0), tick("A", 12.0, 59), tick("A", 1.0, 60), tick("B", 13.0, 61)]
+    )
     expected = [("A", end_ms(1), 11.0), ("A", end_ms(1), 12.0), ("B", end_ms(2), 13.0)]
     assert_rows(analyze_windows(ticks, PRICES_ABOVE_TEN), expected)
 
