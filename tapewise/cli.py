@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewise import schemas
-from tapewise.functions.clock import MINUTE, SECOND
+from tapewise.functions.clock import MILLISECOND, MINUTE, SECOND
 from tapewise.functions.prices import ANOMALY_THRESHOLD
 from tapewise.operators import history
 from tapewise.queries import catalog
@@ -102,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--ticks", type=open_topic, default=TICK_TOPIC, help="the tick topic (default: %(default)s)")
     stream.add_argument("--work", required=True, help="this job's own folder for its checkpoint and bad records")
     stream.add_argument("--once", action="store_true", help="stop when the available input is processed")
-    rule.add_argument("--window", type=_seconds, default=MINUTE, help="window size in seconds (default: 60)")
+    rule.add_argument("--window", type=_window, default=MINUTE, help="window size in seconds (default: 60)")
     rule.add_argument(
         "--threshold", type=float, default=ANOMALY_THRESHOLD, help="anomalous range (default: %(default)s)"
     )
@@ -139,6 +139,12 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _window(text: str) -> timedelta:
+    if _seconds(text) < MILLISECOND:
+        raise argparse.ArgumentTypeError("a window lasts at least a millisecond")
+    return _seconds(text)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("tapewise").config("spark.ui.enabled", "false").getOrCreate()
 

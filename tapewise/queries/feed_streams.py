@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapewise import schemas
 from tapewise.operators.trends import TREND_COLUMNS
@@ -61,7 +60,7 @@ def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     notifications = BatchLog(f"{folder}/notifications", trend_state.ALERT_DECISION)
     raised = windows.arrival_trends(replay.stream).where("is_volatility_anomaly")
     decided = trend_state.alerts_with_cooldown(alerts.read_stream(spark))
-    notify = fan_out(decisions.append, only(F.col("is_notified"), notifications.append))
+    notify = fan_out(decisions.append, only("is_notified", notifications.append))
     replay.run(
         Job.into_sink(raised, fan_out(alerts.append), f"{folder}/alert-checkpoint"),
         Job.into_sink(decided, notify, f"{folder}/notifier-checkpoint"),

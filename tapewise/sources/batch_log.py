@@ -7,14 +7,16 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapewise import schemas
 from tapewise.sources import files
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table."""
-    return spark.read.schema(schema).parquet()
+    """A table that the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ def fan_out(*sinks: Sink) -> Sink:
     return deliver
 
 
-def only(condition: Column, sink: Sink) -> Sink:
+def only(condition: Column | str, sink: Sink) -> Sink:
     """Give a sink just the rows that meet a condition."""
     return lambda batch, batch_id: sink(batch.where(condition), batch_id)
 
@@ -42,7 +42,7 @@ def to_topic(topic: Topic) -> Sink:
 
 def alerts_to_topic(topic: Topic) -> Sink:
     """Publish the anomalous trends as JSON."""
-    return only(F.col("is_volatility_anomaly"), to_topic(topic))
+    return only("is_volatility_anomaly", to_topic(topic))
 
 
 def print_trends(trends: DataFrame, batch_id: int) -> None:

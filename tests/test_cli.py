@@ -1,4 +1,6 @@
 import json
+import subprocess
+import sys
 
 from tapewise.cli import main
 from tapewise.operators.history import dated_trend_table
@@ -28,6 +30,11 @@ def test_publish_then_analyze_and_backfill(spark, tmp_path, capsys):
     assert_rows(trends, [("A", end_ms(2), 2), ("B", end_ms(2), 2)])
 
 
+def test_sinks_can_be_built_before_a_session_exists(pytestconfig):
+    script = "from tapewise.cli import *; alerts_to_topic(open_topic('alerts')); ConsoleLog('console')"
+    subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootpath, check=True, timeout=120)
+
+
 def test_a_query_is_written_to_parquet(spark, tmp_path):
     data = write_tables(tmp_path / "data", feed_ticks=TICKS)
     main(["query", "minute_bars", f"--data={data}", f"--output={tmp_path}/bars"])
