@@ -13,8 +13,9 @@ from tapewise.functions.clock import HOUR, MINUTE, SECOND, enclosing_end_ms, mic
 from tapewise.functions.columns import record
 from tapewise.functions.prices import ANOMALY_THRESHOLD, is_anomalous, volatility
 from tapewise.operators.bars import flagged_bars
-from tapewise.operators.trends import price_totals, totals_at_sizes, window_stats, with_trend
+from tapewise.operators.trends import WINDOW_KEY, price_totals, totals_at_sizes, window_stats, with_trend
 from tapewise.plans.lineage import materialize
+from tapewise.plans.lookup import lookup
 from tapewise.plans.ordered_scan import running_max, running_min, scan_in_order
 
 _BASIS_POINTS = 10_000
@@ -185,11 +186,10 @@ def trailing_swings(ticks: DataFrame, span: timedelta = MINUTE, threshold: float
         ticks.withColumn("is_expiry", F.explode(F.lit([False, True])))
         .where(~is_expiry | (F.pmod(now, F.lit(micros(span))) > 0))
         .select("symbol", window_end_ms(moment, span).alias("window_end_ms"), moment.alias("moment"), is_expiry, price)
-        .join(_swinging_windows(ticks, span, threshold), ["symbol", "window_end_ms"])
     )
     extremes = scan_in_order(
-        materialize(events),
-        ["symbol", "window_end_ms"],
+        materialize(lookup(events, _swinging_windows(ticks, span, threshold), WINDOW_KEY)),
+        WINDOW_KEY,
         ["moment", "is_expiry", "price"],
         distinct=True,
         seen_low=running_min(F.when(~is_expiry, price)),

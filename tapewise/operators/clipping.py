@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.clock import MINUTE
-from tapewise.operators.window_analysis import WINDOW_KEY, WindowAnalysis, analyze_windows
+from tapewise.operators.trends import WINDOW_KEY
+from tapewise.operators.window_analysis import WindowAnalysis, analyze_windows
 from tapewise.plans.groups import MAX_GROUP_ROWS, Columns
 from tapewise.plans.lineage import materialize
+from tapewise.plans.lookup import lookup
 
 # This share of the mean widens the bound, so that rounding alone never removes a price.
 _SLACK = 1e-9
@@ -74,4 +76,4 @@ def _clip_large_windows(sigmas: float, ticks: DataFrame) -> DataFrame:
         ranges = windows.where(~is_settled).select(*WINDOW_KEY, "tick_count", "lowest", "highest")
         if ranges.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        remaining = ticks.join(ranges, WINDOW_KEY).where(F.col("price").between(F.col("lowest"), F.col("highest")))
+        remaining = lookup(ticks, ranges, WINDOW_KEY).where(F.col("price").between(F.col("lowest"), F.col("highest")))

@@ -15,6 +15,7 @@ from tapewise.operators.market import MIN_RETURNS, return_series
 from tapewise.plans.components import smallest_connected
 from tapewise.plans.groups import Columns, GroupFunction, map_groups
 from tapewise.plans.lineage import materialize
+from tapewise.plans.lookup import lookup
 
 BLOCK_SYMBOLS = 256
 LINK_CORRELATION = 0.6
@@ -61,12 +62,10 @@ def comoving_groups(
     links = _map_tiles(ticks, instruments, min_windows, block_symbols, spanning_links, "symbol string, peer string")
     members = smallest_connected(links).toDF("symbol", "group_symbol")
     sizes = materialize(members.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size")))
-    return (
-        instruments.join(members, "symbol", "left")
-        .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
-        .join(sizes, "group_symbol", "left")
-        .select("symbol", "group_symbol", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    grouped = instruments.join(members, "symbol", "left")
+    grouped = grouped.withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
+    size = F.coalesce("group_size", F.lit(1)).alias("group_size")
+    return lookup(grouped, sizes, ["group_symbol"], "left").select("symbol", "group_symbol", size)
 
 
 def _map_tiles(

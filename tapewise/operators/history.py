@@ -9,11 +9,10 @@ from tapewise import schemas
 from tapewise.functions.clock import HOUR, MINUTE, millis, utc_date, window_end_ms
 from tapewise.functions.prices import ANOMALY_THRESHOLD, is_finite
 from tapewise.operators.parsing import accepted, parse_tick_messages, parse_trend_messages, rejected
-from tapewise.operators.trends import TREND_COLUMNS, price_totals, reject_keys, with_trend
+from tapewise.operators.trends import TREND_COLUMNS, WINDOW_KEY, price_totals, reject_keys, with_trend
 from tapewise.plans.lineage import cached, materialize
 from tapewise.sources.versioned_table import VersionedTable
 
-TREND_KEY = ["symbol", "window_end_ms"]
 # Of several messages, the greatest in these columns is the latest.
 MESSAGE_ORDER = ["arrived_at", "partition_id", "msg_offset"]
 
@@ -76,8 +75,8 @@ def backfill(
 def latest_trends(published: DataFrame) -> DataFrame:
     """The latest row per symbol and window, with the rows' ``message_count`` added up."""
     latest = F.max(F.struct(*MESSAGE_ORDER, "average_price", "is_volatility_anomaly")).alias("latest")
-    totals = published.groupBy(TREND_KEY).agg(latest, F.sum("message_count").alias("message_count"))
-    return totals.select(*TREND_KEY, "latest.*", "message_count")
+    totals = published.groupBy(WINDOW_KEY).agg(latest, F.sum("message_count").alias("message_count"))
+    return totals.select(*WINDOW_KEY, "latest.*", "message_count")
 
 
 def published_trends(messages: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def merge_trends(history: VersionedTable, trends: DataFrame, merge_id: int) -> N
     def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return (
             stored.unionByName(fresh)
-            .groupBy(*TREND_KEY, "slot")
+            .groupBy(*WINDOW_KEY, "slot")
             .agg(
                 *(F.max_by(name, "last_merge").alias(name) for name in ("average_price", "is_volatility_anomaly")),
                 F.min("first_merge").alias("first_merge"),
@@ -122,10 +121,10 @@ def reconcile(published: DataFrame, recomputed: DataFrame, tolerance: float = 0.
 
     def side(trends: DataFrame, name: str) -> DataFrame:
         price, flag = F.col("average_price"), F.col("is_volatility_anomaly")
-        return trends.select(*TREND_KEY, price.alias(f"{name}_price"), flag.alias(f"{name}_flag"))
+        return trends.select(*WINDOW_KEY, price.alias(f"{name}_price"), flag.alias(f"{name}_flag"))
 
     sent, truth = F.col("published_price"), F.col("recomputed_price")
-    both = materialize(side(published, "published").join(side(recomputed, "recomputed"), TREND_KEY, "full"))
+    both = materialize(side(published, "published").join(side(recomputed, "recomputed"), WINDOW_KEY, "full"))
     shared_windows = (
         both.groupBy("window_end_ms").agg(F.least(F.count(sent), F.count(truth)).alias("fewer")).where("fewer > 0")
     )
@@ -137,4 +136,4 @@ def reconcile(published: DataFrame, recomputed: DataFrame, tolerance: float = 0.
         .otherwise("agrees")
     )
     compared = both.join(shared_windows, "window_end_ms", "left_semi")
-    return compared.select(*TREND_KEY, sent, truth, status.alias("status"))
+    return compared.select(*WINDOW_KEY, sent, truth, status.alias("status"))

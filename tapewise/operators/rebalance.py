@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.plans.lineage import materialize
+from tapewise.plans.lookup import lookup
 from tapewise.plans.ordered_scan import row_number, running_sum, scan_in_order
 
 TARGETS = 12
@@ -30,7 +31,7 @@ def assign_targets(messages: DataFrame, targets: int = TARGETS, hot_one_in: int
     line = scan_in_order(others, ["line"], ["key"], end=running_sum("count"))
     start, length = F.col("end") - F.col("count"), max(1, total - sum(hot_counts.values()))
     homes = line.select("key", F.call_function("div", start * targets, F.lit(length)).alias("target"))
-    whole = keyed.where(~has_hot_key).join(materialize(homes), "key")
+    whole = lookup(keyed.where(~has_hot_key), materialize(homes), ["key"])
 
     hot = keyed.where(has_hot_key).withColumn("deck", F.lit(0))
     turns = scan_in_order(hot, ["deck"], ["msg_offset", "partition_id"], turn=row_number())

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.clock import MINUTE, window_end_ms
 from tapewise.functions.prices import ANOMALY_THRESHOLD
+from tapewise.operators.trends import WINDOW_KEY
 from tapewise.plans.groups import MAX_GROUP_ROWS, Columns, map_groups, split_by_group_size
 from tapewise.plans.lineage import materialize
+from tapewise.plans.lookup import lookup
 from tapewise.plans.ordered_scan import running_sum, scan_in_order
 
-WINDOW_KEY = ["symbol", "window_end_ms"]
-
 
 @dataclass(frozen=True)
 class WindowAnalysis:
@@ -78,7 +78,8 @@ def far_from_median(threshold: float = ANOMALY_THRESHOLD) -> WindowAnalysis:
 
     def large_windows(ticks: DataFrame) -> DataFrame:
         median = F.col("median_price")
-        return ticks.join(_lower_medians(ticks), WINDOW_KEY).where(F.abs(F.col("price") - median) / median > threshold)
+        is_far = F.abs(F.col("price") - median) / median > threshold
+        return lookup(ticks, _lower_medians(ticks), WINDOW_KEY).where(is_far)
 
     schema = "tick_id bigint, symbol string, window_end_ms bigint, price double, median_price double"
     return WindowAnalysis(("tick_id", "price"), schema, each_window, large_windows)
@@ -87,12 +88,8 @@ def far_from_median(threshold: float = ANOMALY_THRESHOLD) -> WindowAnalysis:
 def _lower_medians(ticks: DataFrame) -> DataFrame:
     """Per window, the lowest price that at least half of its ticks do not exceed."""
     levels = materialize(ticks.groupBy(*WINDOW_KEY, "price").count())
-    sizes = levels.groupBy(WINDOW_KEY).agg(F.sum("count").alias("ticks"))
-    medians = (
-        scan_in_order(levels, WINDOW_KEY, ["price"], at_or_below=running_sum(F.col("count")))
-        .join(sizes, WINDOW_KEY)
-        .where(2 * F.col("at_or_below") >= F.col("ticks"))
-        .groupBy(WINDOW_KEY)
-        .agg(F.min("price").alias("median_price"))
+    ranked = scan_in_order(
+        levels, WINDOW_KEY, ["price"], up_to=running_sum("count"), down_to=running_sum("count", backward=True)
     )
-    return materialize(medians)
+    upper_half = ranked.where(F.col("up_to") >= F.col("down_to") - F.col("count"))
+    return materialize(upper_half.groupBy(WINDOW_KEY).agg(F.min("price").alias("median_price")))

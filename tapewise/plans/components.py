@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.plans.lineage import materialize
+from tapewise.plans.lookup import lookup
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -36,15 +37,15 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node that it knows."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return lookup(edges, smallest, ["root"], "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_smallest_neighbours(edges), "node").select(moved.alias("node"), F.col("smallest").alias("root"))
+    with_smallest = lookup(edges, _smallest_neighbours(edges), ["node"])
+    return with_smallest.select(moved.alias("node"), F.col("smallest").alias("root"))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    # Joining a stored table, and not the aggregation itself, lets Spark split the partitions of hub nodes.
     return materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))

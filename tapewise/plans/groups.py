@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapewise.plans.lineage import materialize
+from tapewise.plans.lookup import lookup
 
 Columns = dict[str, np.ndarray]
 GroupFunction = Callable[[tuple, Columns], Iterable[tuple]]
@@ -24,11 +25,10 @@ _OUTPUT_BATCH_ROWS = 10_000
 
 def split_by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that have at most ``max_rows`` rows, and those of larger groups if there are any."""
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
-    large = materialize(large)
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys))
     if large.isEmpty():
         return rows, None
-    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
 
 
 def map_groups(

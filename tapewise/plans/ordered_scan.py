@@ -13,13 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# The cuts are broadcast, and there are never more than this many.
-MAX_CUTS = 65_535
-# An input with fewer rows is not worth cutting.
-MIN_ROWS_TO_CUT = 10_000
-_CUTS_PER_SHUFFLE_PARTITION = 64
-# A key stays whole if it fills less than this share of a shuffle partition.
-_SMALL_KEY_SHARE = 0.125
+from tapewise.plans.hot_keys import sample_hot_keys
 
 
 @dataclass(frozen=True)
@@ -43,9 +37,9 @@ class Running:
     ignores_repeats: bool = False
 
 
-def running_sum(value: Column | str) -> Running:
+def running_sum(value: Column | str, backward: bool = False) -> Running:
     """The sum so far of a value that is never null."""
-    return Running(value, F.sum, lambda carried, own: F.coalesce(carried + own, own))
+    return Running(value, F.sum, lambda carried, own: F.coalesce(carried + own, own), backward)
 
 
 def row_number() -> Running:
@@ -81,7 +75,7 @@ def scan_in_order(
     segment = [*keys, "_segment"]
 
     cuts = _sample_cuts(rows, keys, order, lags)
-    if distinct and cuts and any(cuts["_has_copies"].to_pylist()):
+    if distinct and cuts and sum(cuts["_sampled"].to_pylist()) > sum(map(len, cuts["_cuts"])):
         # No cut can part copies. A row that was sampled twice may have very many, so they are merged beforehand.
         rows, distinct = rows.distinct(), False
     segmented = _with_segments(rows, keys, order, lags, cuts)
@@ -117,28 +111,10 @@ def _without_copies(rows: DataFrame, segment: Sequence[str], order: Sequence[str
 def _sample_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, Previous]
 ) -> pa.Table | None:
-    """The sampled rows of each large key, in order, with the values that they pass to the rows after them.
-
-    Every row is equally likely to be sampled, so segments are about equally long whatever the keys' sizes.
-    The sample is fetched and fixed, because all stages and all retried tasks must see the same one.
-    """
-    count = rows.count()
-    if count < MIN_ROWS_TO_CUT:
-        return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(_CUTS_PER_SHUFFLE_PARTITION * partitions, MAX_CUTS // 2, count)
+    """The sampled rows of each hot key, in order, with the values that they pass to the rows after them."""
     values = (F.col(step.column).alias(name) for name, step in lags.items())
     cut = F.struct(F.struct(*order).alias("_position"), *values)
-    return (
-        rows.select(*keys, cut.alias("_cut"))
-        .sample(wanted / count, seed=0)
-        .limit(MAX_CUTS)
-        .groupBy(*keys, F.lit(True).alias("_is_cut"))
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_sampled"))
-        .where(F.col("_sampled") >= _SMALL_KEY_SHARE * wanted / partitions)
-        .select(*keys, "_is_cut", "_cuts", (F.col("_sampled") > F.size("_cuts")).alias("_has_copies"))
-        .toArrow()
-    )
+    return sample_hot_keys(rows, keys, F.sort_array(F.collect_set(cut)).alias("_cuts"))
 
 
 def _with_segments(
@@ -154,7 +130,8 @@ def _with_segments(
         bisected = f"if(try_element_at(_cuts, {further})._position < _position, {further}, _segment)"
         found = found.withColumn("_segment", F.expr(bisected))
     last_cut = F.get("_cuts", F.col("_segment") - 1)
-    return found.select(*rows.columns, "_segment", "_is_cut", *(last_cut[name].alias(name) for name in lags))
+    is_cut = F.col("_cuts").isNotNull().alias("_is_cut")
+    return found.select(*rows.columns, "_segment", is_cut, *(last_cut[name].alias(name) for name in lags))
 
 
 def _carried(cut_rows: DataFrame, keys: Sequence[str], running: Mapping[str, Running], distinct: bool) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tapewise import schemas
 from tapewise.functions.clock import MINUTE, micros, utc_date, window_end_ms
 from tapewise.functions.prices import ANOMALY_THRESHOLD
-from tapewise.operators.history import MESSAGE_ORDER, TREND_KEY, hour_slot, latest_trends
+from tapewise.operators.history import MESSAGE_ORDER, hour_slot, latest_trends
 from tapewise.operators.parsing import accepted, parse_tick_messages, parse_trend_messages
 from tapewise.operators.ticks import priced, tradable
-from tapewise.operators.trends import merged_totals, price_totals, with_trend
+from tapewise.operators.trends import WINDOW_KEY, merged_totals, price_totals, with_trend
 from tapewise.sources.batch_log import BatchLog
 from tapewise.sources.versioned_table import VersionedTable
 from tapewise.streaming.jobs import Job, Sink
@@ -98,14 +98,14 @@ def restating_job(
         totals = (
             stored.select(fresh.columns)
             .unionByName(fresh)
-            .groupBy(*TREND_KEY, "slot")
+            .groupBy(*WINDOW_KEY, "slot")
             .agg(*merged_totals(), *(F.sum(name).alias(name) for name in ("late_count", "on_time_sum")))
         )
         on_time_average = F.try_divide("on_time_sum", F.col("tick_count") - F.col("late_count"))
         return with_trend(totals, threshold).withColumn("on_time_average", on_time_average)
 
     def upsert(ticks: DataFrame, batch_id: int) -> None:
-        totals = ticks.groupBy(TREND_KEY).agg(
+        totals = ticks.groupBy(WINDOW_KEY).agg(
             *price_totals(),
             F.count_if(is_late).alias("late_count"),
             F.sum(F.when(~is_late, F.col("price"))).alias("on_time_sum"),
@@ -113,7 +113,7 @@ def restating_job(
         table.upsert(totals.select("*", hour_slot()), restate, batch_id)
 
     ticks = tradable(feed).withColumn("window_end_ms", window_end_ms("tick_time", size))
-    return Job.into_sink(ticks.select(*TREND_KEY, "price", "received_at"), upsert, checkpoint)
+    return Job.into_sink(ticks.select(*WINDOW_KEY, "price", "received_at"), upsert, checkpoint)
 
 
 def _by_verdict(valid: Sink, rejects: Sink) -> Sink:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tapewise.functions.clock import MINUTE, micros, millis, window_end_ms
 from tapewise.functions.prices import ANOMALY_THRESHOLD, is_anomalous
 from tapewise.operators.ticks import priced
-from tapewise.operators.trends import merged_totals, price_totals, with_trend
+from tapewise.operators.trends import WINDOW_KEY, merged_totals, price_totals, with_trend
 from tapewise.plans.lineage import cached
+from tapewise.plans.lookup import lookup
 from tapewise.plans.ordered_scan import running_max, running_min, scan_in_order
 from tapewise.sources.batch_log import BatchLog, CarriedRows
 from tapewise.streaming.jobs import Job, Sink
@@ -24,7 +25,6 @@ EARLY_ALERT = (
 ENRICHED_TICK = (
     "tick_id bigint, symbol string, price double, previous_average double, previous_anomaly boolean, price_ratio double"
 )
-_WINDOW = ["symbol", "window_end_ms"]
 _RANGES = "symbol string, window_end_ms bigint, low double, high double"
 _TOTALS = "symbol string, window_end_ms bigint, tick_count bigint, price_sum double, min_price double, max_price double"
 
@@ -39,7 +39,7 @@ def early_alert_job(
         before = open_windows.load(ticks.sparkSession, before=batch_id)
         ranges = (
             ticks.unionByName(before, allowMissingColumns=True)
-            .groupBy(_WINDOW)
+            .groupBy(WINDOW_KEY)
             .agg(
                 F.min("low").alias("low_before"),
                 F.max("high").alias("high_before"),
@@ -51,9 +51,8 @@ def early_alert_job(
             was_anomalous = is_anomalous(F.col("low_before"), F.col("high_before"), threshold)
             breaking = ranges.where(is_anomalous(F.col("low"), F.col("high"), threshold) & ~was_anomalous)
             with cached(breaking.drop("low", "high")) as windows:
-                # Counting also tells Spark their size, by which it decides whether to broadcast them.
-                if windows.count():
-                    with cached(ticks.join(windows, _WINDOW)) as candidates:
+                if not windows.isEmpty():
+                    with cached(lookup(ticks, windows, WINDOW_KEY)) as candidates:
                         sink(_triggers(candidates, threshold), batch_id)
             open_windows.save(_latest_windows(ranges, 1), batch_id)
 
@@ -68,11 +67,11 @@ def _triggers(candidates: DataFrame, threshold: float) -> DataFrame:
     order = ["received_at", "tick_id"]
     low, high = F.least("low_before", "low"), F.greatest("high_before", "high")
     return (
-        scan_in_order(candidates, _WINDOW, order, distinct=True, low=running_min("price"), high=running_max("price"))
+        scan_in_order(candidates, WINDOW_KEY, order, distinct=True, low=running_min("price"), high=running_max("price"))
         .where(is_anomalous(low, high, threshold))
-        .groupBy(_WINDOW)
+        .groupBy(WINDOW_KEY)
         .agg(F.min(F.struct(*order, low.alias("low_price"), high.alias("high_price"))).alias("trigger"))
-        .select(*_WINDOW, "trigger.*")
+        .select(*WINDOW_KEY, "trigger.*")
         .withColumnRenamed("received_at", "alerted_at")
     )
 
@@ -90,8 +89,8 @@ def last_trend_job(
         passed_on = last_instant.load(spark, before=batch_id)
         ticks = batch.distinct().join(passed_on, "tick_id", "left_anti")
         ticks = ticks.withColumn("window_end_ms", window_end_ms("received_at", size))
-        parts = ticks.groupBy(_WINDOW).agg(*price_totals()).unionByName(recent_windows.load(spark, before=batch_id))
-        totals = parts.groupBy(_WINDOW).agg(*merged_totals())
+        parts = ticks.groupBy(WINDOW_KEY).agg(*price_totals()).unionByName(recent_windows.load(spark, before=batch_id))
+        totals = parts.groupBy(WINDOW_KEY).agg(*merged_totals())
         with cached(ticks), cached(totals):
             trends = with_trend(totals, threshold).select(
                 "symbol",
@@ -99,7 +98,7 @@ def last_trend_job(
                 F.col("average_price").alias("previous_average"),
                 F.col("is_volatility_anomaly").alias("previous_anomaly"),
             )
-            enriched = ticks.join(trends, _WINDOW, "left")
+            enriched = lookup(ticks, trends, WINDOW_KEY, "left")
             sink(enriched.withColumn("price_ratio", F.col("price") / F.col("previous_average")), batch_id)
             recent_windows.save(_latest_windows(totals, 2), batch_id)
         receipts = batch.select(passed_on.columns).unionByName(passed_on)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tapewise.plans import ordered_scan
+from tapewise.plans import hot_keys, lookup
 from tapewise.streaming.replay import BATCH_BYTES_SETTING
 from tests import awkward_market
 
@@ -59,9 +59,10 @@ def settings(spark):
 
 
 @pytest.fixture
-def always_cut(monkeypatch):
-    """Ordered scans cut their keys into segments however small the input is."""
-    monkeypatch.setattr(ordered_scan, "MIN_ROWS_TO_CUT", 1)
+def large_data_plans(monkeypatch):
+    """However small the input, plans are those for large data: keys are split and facts are not broadcast."""
+    monkeypatch.setattr(hot_keys, "MIN_ROWS_TO_SPLIT", 1)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
 
 
 @pytest.fixture

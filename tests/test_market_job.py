@@ -145,7 +145,7 @@ def test_the_publisher_skips_what_json_cannot_carry_and_never_repeats_an_offset(
     )
 
 
-@pytest.mark.usefixtures("small_batches", "always_cut")
+@pytest.mark.usefixtures("small_batches", "large_data_plans")
 def test_published_ticks_read_back_exactly_and_in_order(spark, awkward):
     ticks = sorted(encodable(awkward), key=lambda row: (row["received_at"], row["tick_id"]))
     expected = [

@@ -11,6 +11,7 @@ from tapewise.operators.parsing import accepted, parse_tick_messages
 from tapewise.operators.ticks import priced
 from tapewise.plans.components import smallest_connected
 from tapewise.plans.groups import map_groups
+from tapewise.plans.lookup import lookup
 from tapewise.plans.ordered_scan import Previous, row_number, running_max, running_min, running_product, scan_in_order
 from tapewise.queries import alerts, prices, trends
 from tapewise.sources.tables import TICK_MESSAGES
@@ -23,7 +24,7 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.usefixtures("always_cut")
+@pytest.mark.usefixtures("large_data_plans")
 @pytest.mark.parametrize("copies", [0, 3, 2000])
 def test_ordered_scan_equals_a_loop(spark, copies):
     rng = random.Random(copies)
@@ -65,6 +66,26 @@ def test_ordered_scan_spreads_a_key_that_holds_all_rows_at_one_instant(spark, se
     assert max(sizes) < 1.5 * 200_000 / 8
 
 
+@pytest.mark.usefixtures("large_data_plans")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_join(spark, how):
+    rows = spark.createDataFrame(
+        [(key, at % 3) for at, key in enumerate([1, 1, 7, 2, None, 3] * 200)], "key int, x int"
+    )
+    facts = spark.createDataFrame([(1, "one"), (2, "two"), (9, "nine"), (None, "none")], "key int, name string")
+    assert_rows(lookup(rows, facts, ["key"], how), map(tuple, rows.join(facts, "key", how).collect()))
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_a_lookup_spreads_a_flood_of_copies(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(64_000, numPartitions=64).select((F.col("id") * 0).alias("id"))
+    tasks = lookup(rows, spark.range(10), ["id"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 64_000
+    assert max(task["count"] for task in tasks) <= 64_000 / 4
+
+
 def test_groups_reach_the_function_whole_and_sorted_across_arrow_batches(spark, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rows = [(f"key{value % 3}", int(value**0.3), value) for value in reversed(range(300))]

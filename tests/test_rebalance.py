@@ -33,7 +33,7 @@ def test_the_recorded_topic_is_balanced(spark, recorded):
     assert_balanced(spark, recorded)
 
 
-@pytest.mark.usefixtures("always_cut")
+@pytest.mark.usefixtures("large_data_plans")
 @pytest.mark.parametrize("load", LOADS)
 def test_hard_loads_are_balanced(spark, tmp_path, load):
     messages = [message("{}", key=key) for key, count in LOADS[load].items() for _ in range(count)]

@@ -44,7 +44,7 @@ def test_a_large_window_is_refused_rather_than_gathered_or_cut(spark):
         analyze_windows(ticks, PRICES_ABOVE_TEN, max_window_ticks=3)
 
 
-@pytest.mark.usefixtures("always_cut")
+@pytest.mark.usefixtures("large_data_plans")
 def test_large_windows_get_the_same_medians(spark, awkward):
     ticks = tradable(FEED_TICKS.read(spark, awkward)).distinct()
     expected = tuples(run_sql(awkward, sql.statement("custom_window_analysis")))
