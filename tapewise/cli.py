@@ -20,7 +20,7 @@ from tapewise.sources.topics import open_topic
 from tapewise.streaming.jobs import Stream
 from tapewise.streaming.market import trend_job
 from tapewise.streaming.publisher import PARTITIONS, SKIPPED_TICK, publish_job
-from tapewise.streaming.sinks import ConsoleLog, alerts_to_topic, print_trends, to_topic
+from tapewise.streaming.sinks import ConsoleLog, alerts_to_topic, fan_out, print_rejects, print_trends, to_topic
 from tapewise.streaming.wall_clock import on_wall_clock, stop_when_drained
 
 # The default topics.
@@ -47,12 +47,17 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 def _analyze(arguments: argparse.Namespace) -> None:
     """Turn the tick topic into trends and publish them."""
-    sinks = [to_topic(arguments.trends), ConsoleLog(arguments.console_log) if arguments.console_log else print_trends]
+    sinks, rejects = [to_topic(arguments.trends)], BatchLog(f"{arguments.work}/rejects", schemas.REJECT).append
     if arguments.alerts:
         sinks.append(alerts_to_topic(arguments.alerts))
+    if arguments.console_log:
+        sinks.append(ConsoleLog(arguments.console_log))
+    else:
+        sinks.append(print_trends)
+        rejects = fan_out(rejects, print_rejects)
+
     rows = arguments.ticks.read_stream(_session())
-    rejects = BatchLog(f"{arguments.work}/rejects", schemas.REJECT)
-    settings = (sinks, rejects.append, f"{arguments.work}/checkpoint", arguments.window, arguments.threshold)
+    settings = (sinks, rejects, f"{arguments.work}/checkpoint", arguments.window, arguments.threshold)
     if arguments.clock == "wall":
         job = trend_job(on_wall_clock(rows), *settings)
     else:
@@ -116,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         "--trends", type=open_topic, default=TREND_TOPIC, help="the result topic (default: %(default)s)"
     )
     analyze.add_argument("--alerts", type=open_topic, help="a further topic for the anomalous trends")
-    analyze.add_argument("--console-log", help="write the console lines to this folder instead of printing them")
+    analyze.add_argument("--console-log", help="print neither trends nor rejects; keep the trend lines in this folder")
     analyze.add_argument("--clock", choices=("wall", "arrival"), default="wall", help="what picks a tick's window")
     analyze.add_argument(
         "--delay", type=_seconds, default=5 * SECOND, help="disorder of the arrival clock (default: 5)"

@@ -1,6 +1,8 @@
 """Epoch-aligned windows and UTC dates, computed on integers."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
+from math import gcd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ def millis(duration: timedelta) -> int:
     return duration // MILLISECOND
 
 
+def common_step(sizes: Iterable[timedelta]) -> timedelta:
+    """The longest window from which windows of all these sizes can be put together."""
+    return gcd(*map(millis, sizes)) * MILLISECOND
+
+
 def epoch_ms(instant: datetime) -> int:
     """A zoned instant in epoch milliseconds."""
     return millis(instant - EPOCH)

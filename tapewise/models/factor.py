@@ -33,7 +33,7 @@ def factor_loadings(
     series = materialize(return_series(ticks).join(instruments, "symbol", "left_semi").withColumn("changes", limited))
     entries = series.select("symbol", F.inline(F.arrays_zip("windows", "changes"))).toDF("symbol", "window", "change")
     energies = entries.groupBy("window").agg(F.sum(F.col("change") ** 2).alias("energy"))
-    energies = energies.orderBy("window").limit(MAX_BASIS_CELLS + 1).toArrow()
+    energies = energies.limit(MAX_BASIS_CELLS + 1).toArrow().sort_by("window")
     if len(energies) > MAX_BASIS_CELLS:
         raise ValueError(f"the history has more than {MAX_BASIS_CELLS} windows; analyse it period by period")
     windows, total_energy = energies["window"].to_numpy(), float(energies["energy"].to_numpy().sum())

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
-from math import gcd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 from tapewise.functions.clock import (
     DAY,
     HOUR,
-    MILLISECOND,
     MINUTE,
     SECOND,
+    common_step,
     enclosing_end_ms,
     micros,
     millis,
@@ -203,7 +202,7 @@ def active_keys(messages: DataFrame, sizes: Sequence[timedelta] = (MINUTE, HOUR,
     sketch = F.hll_sketch_agg(F.xxhash64("msg_key"), _SKETCH_BITS)
     return (
         messages.where(F.col("msg_key").isNotNull())
-        .groupBy(window_end_ms("arrived_at", gcd(*sizes_ms) * MILLISECOND).alias("end_ms"))
+        .groupBy(window_end_ms("arrived_at", common_step(sizes)).alias("end_ms"))
         .agg(F.count("*").alias("messages"), sketch.alias("sketch"))
         .withColumn("size_ms", F.explode(F.lit(sizes_ms)))
         .groupBy(
@@ -217,7 +216,7 @@ def active_keys(messages: DataFrame, sizes: Sequence[timedelta] = (MINUTE, HOUR,
     )
 
 
-def hot_keys(messages: DataFrame, min_percent: float = 1) -> DataFrame:
+def busiest_keys(messages: DataFrame, min_percent: float = 1) -> DataFrame:
     """The keys with at least ``min_percent`` of an hour's keyed messages.
 
     The counts are exact. Tasks count their own messages first, which leaves too little to be worth a sketch.

@@ -1,6 +1,8 @@
 """Spreading a topic evenly over partitions while only its hottest keys are split."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.plans.lineage import materialize
@@ -10,6 +12,7 @@ from tapewise.plans.ordered_scan import row_number, running_sum, scan_in_order
 TARGETS = 12
 # A key is hot when it holds more than one in this many of all messages.
 HOT_ONE_IN = 50
+_SECTIONS = 16
 
 
 def assign_targets(messages: DataFrame, targets: int = TARGETS, hot_one_in: int = HOT_ONE_IN) -> DataFrame:
@@ -27,16 +30,10 @@ def assign_targets(messages: DataFrame, targets: int = TARGETS, hot_one_in: int
     hot_counts = dict(counts.where(is_hot).collect())
     has_hot_key = F.col("key").isin(list(hot_counts))
 
-    others = counts.where(~is_hot).withColumn("line", F.lit(0))
-    line = scan_in_order(others, ["line"], ["key"], end=running_sum("count"))
-    start, length = F.col("end") - F.col("count"), max(1, total - sum(hot_counts.values()))
-    homes = line.select("key", F.call_function("div", start * targets, F.lit(length)).alias("target"))
-    whole = lookup(keyed.where(~has_hot_key), materialize(homes), ["key"])
-
-    hot = keyed.where(has_hot_key).withColumn("deck", F.lit(0))
-    turns = scan_in_order(hot, ["deck"], ["msg_offset", "partition_id"], turn=row_number())
-    dealt = turns.withColumn("target", F.pmod("turn", F.lit(targets))).drop("deck", "turn")
-    return whole.unionByName(dealt).select(*messages.columns, F.col("target").cast("int"))
+    whole = lookup(keyed.where(~has_hot_key), _homes(counts.where(~is_hot), targets), ["key"])
+    turns = scan_in_order(keyed.where(has_hot_key), ["key"], ["msg_offset", "partition_id"], turn=row_number())
+    dealt = turns.withColumn("target", F.pmod(_start_of("key", hot_counts) + F.col("turn"), F.lit(targets)))
+    return whole.unionByName(dealt.drop("turn")).select(*messages.columns, F.col("target").cast("int"))
 
 
 def placement_report(placed: DataFrame, targets: int = TARGETS, hot_one_in: int = HOT_ONE_IN) -> DataFrame:
@@ -46,3 +43,20 @@ def placement_report(placed: DataFrame, targets: int = TARGETS, hot_one_in: int
         (F.count("*") * hot_one_in > placed.count()).alias("is_hot"),
         F.array(*(F.count_if(F.col("target") == target) for target in range(targets))).alias("target_counts"),
     )
+
+
+def _homes(counts: DataFrame, targets: int) -> DataFrame:
+    """The target of each key. Keys are lined up in hashed sections, and the sections one after the other."""
+    counts = counts.withColumn("section", F.pmod(F.hash("key"), F.lit(_SECTIONS)))
+    lengths = dict(counts.groupBy("section").sum("count").collect())
+    line = scan_in_order(counts, ["section"], ["key"], end=running_sum("count"))
+    start = _start_of("section", lengths) + F.col("end") - F.col("count")
+    target = F.call_function("div", start * targets, F.lit(max(1, sum(lengths.values()))))
+    return materialize(line.select("key", target.alias("target")))
+
+
+def _start_of(column: str, lengths: dict) -> Column:
+    """Where the row's group starts when groups of these lengths are laid end to end."""
+    groups = sorted(lengths)
+    starts = accumulate((lengths[group] for group in groups), initial=0)
+    return F.coalesce(*(F.when(F.col(column) == group, start) for group, start in zip(groups, starts)), F.lit(0))

@@ -6,13 +6,12 @@ before the shuffle, and the busiest symbol costs no more there than the quietest
 
 from collections.abc import Sequence
 from datetime import timedelta
-from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise import schemas
-from tapewise.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, enclosing_end_ms, millis, window_end_ms
+from tapewise.functions.clock import DAY, HOUR, MINUTE, common_step, enclosing_end_ms, millis, window_end_ms
 from tapewise.functions.prices import ANOMALY_THRESHOLD, is_anomalous, volatility
 
 WINDOW_KEY = ["symbol", "window_end_ms"]
@@ -72,7 +71,7 @@ def totals_at_sizes(ticks: DataFrame, sizes: Sequence[timedelta]) -> DataFrame:
     """Price totals per ``size_ms``, symbol and event-time window, all merged from one finest aggregation."""
     sizes_ms = [millis(size) for size in sizes]
     return (
-        window_stats(ticks, "tick_time", gcd(*sizes_ms) * MILLISECOND)
+        window_stats(ticks, "tick_time", common_step(sizes))
         .withColumn("size_ms", F.explode(F.lit(sizes_ms)))
         .groupBy("size_ms", "symbol", enclosing_end_ms(F.col("window_end_ms"), F.col("size_ms")).alias("window_end_ms"))
         .agg(*merged_totals())

@@ -55,7 +55,7 @@ def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols with at least 1% of an hour's messages: the candidates for splitting over partitions."""
-    return audits.hot_keys(TICK_MESSAGES.read(spark, data_dir))
+    return audits.busiest_keys(TICK_MESSAGES.read(spark, data_dir))
 
 
 def hot_symbol_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:

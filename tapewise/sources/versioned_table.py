@@ -37,20 +37,15 @@ class VersionedTable:
         """Make ``rows`` the whole content of the partitions in which they lie."""
         self._write(rows, self._next_version(rows.sparkSession))
 
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
         """Replace the partitions that ``changes`` touches by ``merge(their stored rows, changes)``.
 
-        A streaming job passes its ``batch_id``, and a batch that the table already holds is skipped. The
+        A version that the table has already reached is skipped, so a streaming job passes its batch number. The
         touched partitions are listed, so the partition column must have a bounded number of values.
         """
         spark = changes.sparkSession
-        version = self._next_version(spark)
-        if batch_id is not None:
-            if batch_id < version:
-                return
-            version = batch_id
+        if version < self._next_version(spark):
+            return
         versions = self._versions(spark)
         if not versions:
             self._write(merge(no_rows(spark, self.schema), changes), version)

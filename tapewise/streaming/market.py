@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewise import schemas
 from tapewise.functions.clock import MINUTE
 from tapewise.functions.prices import ANOMALY_THRESHOLD
-from tapewise.operators.parsing import parse_tick_messages
+from tapewise.operators.parsing import parse_tick_messages, rejected
 from tapewise.operators.trends import reject_keys
 from tapewise.streaming.jobs import NO_DELAY, Job, Sink, Stream
 from tapewise.streaming.sinks import fan_out, only
@@ -36,6 +38,9 @@ def trend_job(
     """
     parsed = messages.transform(parse_tick_messages, "partition_id", "msg_offset", "arrived_at")
     closed = tumbling_trends(parsed, "arrived_at", size, delay, threshold, reject_keys())
-    is_trend = F.col("reason").isNull()
-    routes = [only(~is_trend, rejects), *(only(is_trend, sink) for sink in sinks)]
-    return Job.into_sink(closed, fan_out(*routes), checkpoint)
+
+    def log_rejects(batch: DataFrame, batch_id: int) -> None:
+        rejects(rejected(batch).select(schemas.names(schemas.REJECT)), batch_id)
+
+    publishers = (only(F.col("reason").isNull(), sink) for sink in sinks)
+    return Job.into_sink(closed, fan_out(log_rejects, *publishers), checkpoint)

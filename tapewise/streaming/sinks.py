@@ -1,5 +1,6 @@
 """Destinations for a stream of trends. A sink is any function of a micro-batch and its number."""
 
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -23,8 +24,7 @@ def fan_out(*sinks: Sink) -> Sink:
         with cached(batch), ThreadPoolExecutor(len(sinks)) as pool:
             # The count also makes Spark save the query's state when every sink skips a repeated batch.
             if batch.count():
-                writers = (inheritable_thread_target(batch.sparkSession)(sink) for sink in sinks)
-                for write in [pool.submit(writer, batch, batch_id) for writer in writers]:
+                for write in [pool.submit(_within_query(batch, sink), batch, batch_id) for sink in sinks]:
                     write.result()
 
     return deliver
@@ -51,6 +51,12 @@ def print_trends(trends: DataFrame, batch_id: int) -> None:
         print(line, flush=True)
 
 
+def print_rejects(rejects: DataFrame, batch_id: int) -> None:
+    """Print every rejected message with its reason, as a JSON line on standard error."""
+    for (line,) in rejects.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(line, file=sys.stderr, flush=True)
+
+
 class ConsoleLog:
     """A sink that keeps the console lines in text files, written by the executors, once per batch."""
 
@@ -69,3 +75,9 @@ class ConsoleLog:
         for character, escape in reversed(_LOG_ESCAPES):
             line = F.replace(line, F.lit(escape), F.lit(character))
         return self._log.read(spark).select(*trend_from_line(line))
+
+
+def _within_query(batch: DataFrame, sink: Sink) -> Sink:
+    """The sink for another thread, whose Spark jobs are still cancelled when the query stops."""
+    inherit = inheritable_thread_target(batch.sparkSession)
+    return inherit(sink) if callable(inherit) else sink

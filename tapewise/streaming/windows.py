@@ -10,10 +10,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.functions.clock import MILLISECOND, MINUTE, SECOND, interval, micros
+from tapewise.functions.clock import MILLISECOND, MINUTE, SECOND, common_step, interval, micros
 from tapewise.functions.prices import ANOMALY_THRESHOLD
 from tapewise.operators.ticks import lag_us, priced
-from tapewise.operators.trends import price_totals, with_trend
+from tapewise.operators.trends import merged_totals, price_totals, with_trend
 from tapewise.streaming.jobs import NO_DELAY, Stream
 
 
@@ -68,9 +68,14 @@ def deduplicated_trends(
 def sliding_trends(
     feed: Stream, size: timedelta = 5 * MINUTE, step: timedelta = MINUTE, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
-    """Trends over overlapping windows of receipt, one of which starts every ``step``."""
+    """Trends over overlapping windows of receipt, one of which starts every ``step``.
+
+    Each tick is added to one short pane, and only the totals of closed panes go into every window that they lie in.
+    """
     ticks = feed.transform(priced).watermarked("received_at")
-    totals = ticks.groupBy(F.window("received_at", interval(size), interval(step)), "symbol").agg(*price_totals())
+    pane = F.window("received_at", interval(common_step([size, step])))
+    panes = ticks.groupBy(pane, "symbol").agg(*price_totals())
+    totals = panes.groupBy(F.window("window", interval(size), interval(step)), "symbol").agg(*merged_totals())
     return _closed_trends(totals, threshold)
 
 

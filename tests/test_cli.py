@@ -6,7 +6,7 @@ from tapewise.cli import main
 from tapewise.operators.history import dated_trend_table
 from tapewise.queries import catalog
 from tapewise.sources.topics import FolderTopic
-from tests.helpers import assert_rows, end_ms, records, tick, write_tables
+from tests.helpers import assert_rows, end_ms, frame, message, records, tick, write_tables
 
 TICKS = [tick("A", 100.0, 1), tick("A", 101.0, 2), tick("B", 7.0, 3), tick("B", 7.0, 70)]
 
@@ -30,6 +30,15 @@ def test_publish_then_analyze_and_backfill(spark, tmp_path, capsys):
     assert_rows(trends, [("A", end_ms(2), 2), ("B", end_ms(2), 2)])
 
 
+def test_rejects_are_printed_and_stored(spark, tmp_path, capsys):
+    # The payload is deliberately broken for the test.
+    FolderTopic(f"{tmp_path}/ticks").send(frame(spark, "tick_messages", [message("ping")]), 0)
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("ticks", "trends", "work")]
+    main(["analyze", *folders, "--window=1", "--once"])
+    assert '"payload":"ping","reason":"malformed_json"}' in capsys.readouterr().err
+    assert spark.read.parquet(f"{tmp_path}/work/rejects").count() == 1
+
+
 def test_sinks_can_be_built_before_a_session_exists(pytestconfig):
     script = "from tapewise.cli import *; alerts_to_topic(open_topic('alerts')); ConsoleLog('console')"
     subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootpath, check=True, timeout=120)
