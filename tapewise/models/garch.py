@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from tapewise.operators.bars import price_bars
 from tapewise.plans.groups import Columns, map_groups
 
+# The greatest alpha + beta allowed.
+_MAX_PERSISTENCE = 0.99
 # Parameters are searched in thousandths: on a grid of tenths, then on finer grids around the best point.
 _UNIT = 1000
-_MAX_PERSISTENCE = 990
 _GRID_STEPS = (100, 20, 5)
 _SCHEMA = (
     "symbol string, return_count bigint, long_run_variance double, alpha double, beta double, "
@@ -43,7 +44,7 @@ def _search(squares: np.ndarray) -> tuple[float, float, float, float]:
     alpha, beta, reach = 0, 0, _UNIT
     for step in _GRID_STEPS:
         offsets = np.arange(-reach, reach + 1, step)
-        alphas, betas = (np.unique((centre + offsets).clip(0, _MAX_PERSISTENCE)) for centre in (alpha, beta))
+        alphas, betas = (np.unique((centre + offsets).clip(0, _UNIT)) for centre in (alpha, beta))
         alpha, beta, likelihood, forecast = max(_best_per_beta(squares, alphas, betas), key=lambda fit: fit[2])
         reach = step
     return alpha / _UNIT, beta / _UNIT, likelihood, forecast
@@ -55,7 +56,7 @@ def _best_per_beta(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -
     for step, excess in enumerate(squares - variance):
         surprises[step + 1] = decays * surprises[step] + excess
     for beta, surprise in zip(betas, surprises.T, strict=True):
-        allowed = alphas[alphas + beta <= _MAX_PERSISTENCE]
+        allowed = alphas[alphas / _UNIT + beta / _UNIT <= _MAX_PERSISTENCE]
         if len(allowed):
             variances = variance + np.outer(allowed / _UNIT, surprise)
             likelihoods = -0.5 * (np.log(variances[:, :-1]) + squares / variances[:, :-1]).sum(axis=1)

@@ -55,7 +55,7 @@ def parse_trend_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """Read each ``msg_value`` as a published trend. Nothing is coerced: a wrongly typed field rejects it."""
     trends = _records(messages, keep, _trend_steps())
     values = tuple(TREND_FIELDS.values())
-    return _verdicts(trends, keep, values, F.when(any_null(map(F.col, values)), WRONG_TYPE))
+    return _verdicts(trends, keep, values, F.when(any_null(values), WRONG_TYPE))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -76,6 +76,7 @@ def payload_times(messages: DataFrame) -> DataFrame:
     return ticks.where(text.isNotNull()).select(*keep, text, "tick_time", offset)
 
 
+# Building these expressions takes hundreds of calls into the JVM, so it is done once.
 @cache
 def _tick_steps() -> dict[str, Column]:
     return _reading_steps(COMPACT_TICK, _tick_from_texts, _tick_from_tokens)

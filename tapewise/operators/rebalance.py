@@ -18,7 +18,7 @@ _SECTIONS = 16
 def assign_targets(messages: DataFrame, targets: int = TARGETS, hot_one_in: int = HOT_ONE_IN) -> DataFrame:
     """Give each message a ``target`` partition. A null key counts as the empty key.
 
-    The other keys are laid end to end and cut into equal stretches, each going whole to the stretch in which
+    Keys that are not hot are laid end to end and cut into equal stretches, each going whole to the one in which
     it starts. Messages of hot keys are dealt out in turn, in offset order, which also evens them over time.
     No target therefore exceeds its equal share by more than the largest key that is not hot.
     """

@@ -13,11 +13,17 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Table:
-    """A recorded table. ``arrival`` names the column that tells when each row came in, if there is one."""
+    """A recorded table.
+
+    Attributes:
+        arrival: The column that tells when each row came in, if there is one.
+        spread_by: For a table whose rows are costly to parse, a column with evenly spread values.
+    """
 
     name: str
     schema: str
     arrival: str | None = None
+    spread_by: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -32,14 +38,14 @@ class Table:
         return self.spread(self.read(spark, data_dir), data_dir)
 
     def spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        """Share out messages for parsing if their table is too small to give every core an input split."""
+        """Share out rows for parsing if the table is too small to give every core an input split."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
         is_small = size_in_bytes(rows.sparkSession, self.path(data_dir)) < cores * _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores, "msg_offset") if is_small and "msg_offset" in rows.columns else rows
+        return rows.repartition(cores, self.spread_by) if is_small and self.spread_by else rows
 
 
 FEED_TICKS = Table("feed_ticks", schemas.FEED_TICK, arrival="received_at")
-TICK_MESSAGES = Table("tick_messages", schemas.MESSAGE, arrival="arrived_at")
-TREND_MESSAGES = Table("trend_messages", schemas.KEYLESS_MESSAGE, arrival="arrived_at")
+TICK_MESSAGES = Table("tick_messages", schemas.MESSAGE, arrival="arrived_at", spread_by="msg_offset")
+TREND_MESSAGES = Table("trend_messages", schemas.KEYLESS_MESSAGE, arrival="arrived_at", spread_by="msg_offset")
 TICK_RETURNS = Table("tick_returns", schemas.STEP_RETURN)
 INSTRUMENTS = Table("instruments", schemas.INSTRUMENT)

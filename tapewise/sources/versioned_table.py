@@ -54,6 +54,15 @@ class VersionedTable:
             touched = {f"{self.partition}={value}" for (value,) in changes.select(self.partition).distinct().collect()}
             self._write(merge(self._read(spark, versions, touched & versions.keys()), changes), version)
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The version folders that are no longer needed. A writer removes its own; earlier runs' are only listed."""
+        in_use = self._in_use(spark)
+        return [folder for folder in files.matching(spark, f"{self.path}/version=*") if _number(folder) not in in_use]
+
+    def _in_use(self, spark: SparkSession) -> set[int]:
+        recent = {number for numbers in self._versions(spark).values() for number in numbers[-_VERSIONS_KEPT:]}
+        return recent | {self._next_version(spark) - 1}
+
     def _versions(self, spark: SparkSession) -> dict[str, list[int]]:
         """For each partition's folder name, the versions that hold it, oldest first."""
         versions = defaultdict(list)
@@ -77,8 +86,7 @@ class VersionedTable:
         sized = rows.select(schemas.names(self.schema)).hint("rebalance", self.partition)
         writer = sized.write.format("parquet").partitionBy(self.partition)
         self._folders.write(spark, writer, f"{self.path}/version={version}", version)
-        in_use = {number for numbers in self._versions(spark).values() for number in numbers[-_VERSIONS_KEPT:]}
-        self._folders.keep_only(spark, in_use | {version})
+        self._folders.keep_only(spark, self._in_use(spark))
 
 
 def _number(version_folder: str) -> int:

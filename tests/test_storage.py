@@ -71,6 +71,14 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
     assert [path.parent.name for path in tmp_path.glob("*/part=1")] == ["version=0"]
 
 
+def test_versions_of_earlier_runs_are_listed_but_never_removed(spark, tmp_path):
+    for value in range(3):
+        table = VersionedTable(str(tmp_path), ROW, "part")
+        table.replace(rows_of(spark, (value, 1)))
+    assert folder_names(tmp_path) == ["version=0", "version=1", "version=2"]
+    assert table.superseded(spark) == [f"file:{tmp_path}/version=0"]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(str(tmp_path), ROW, "part")
     table.replace(rows_of(spark, (1, 1)))
