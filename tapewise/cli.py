@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tapewise import schemas
 from tapewise.functions.clock import MILLISECOND, MINUTE, SECOND
@@ -17,7 +16,8 @@ from tapewise.operators import history
 from tapewise.queries import catalog
 from tapewise.sources.batch_log import BatchLog
 from tapewise.sources.topics import open_topic
-from tapewise.streaming.jobs import Stream
+from tapewise.streaming import tables
+from tapewise.streaming.jobs import Job, Stream
 from tapewise.streaming.market import trend_job
 from tapewise.streaming.publisher import PARTITIONS, SKIPPED_TICK, publish_job
 from tapewise.streaming.sinks import ConsoleLog, alerts_to_topic, fan_out, print_rejects, print_trends, to_topic
@@ -39,10 +39,7 @@ def _publish(arguments: argparse.Namespace) -> None:
     feed = _session().readStream.schema(schemas.FEED_TICK).parquet(arguments.feed)
     skipped = BatchLog(f"{arguments.work}/skipped", SKIPPED_TICK)
     job = publish_job(feed, arguments.ticks, skipped.append, f"{arguments.work}/checkpoint", arguments.partitions)
-    if arguments.once:
-        job.catch_up()
-    else:
-        _run_until_signalled(job.start())
+    _run(job, arguments.once)
 
 
 def _analyze(arguments: argparse.Namespace) -> None:
@@ -63,18 +60,29 @@ def _analyze(arguments: argparse.Namespace) -> None:
     else:
         job = trend_job(Stream(rows), *settings, delay=arguments.delay)
 
-    if not arguments.once:
-        _run_until_signalled(job.start())
-    elif arguments.clock == "wall":
+    if arguments.once and arguments.clock == "wall":
         stop_when_drained(job.start(), arguments.window)
     else:
-        job.catch_up()
+        _run(job, arguments.once)
+
+
+def _store(arguments: argparse.Namespace) -> None:
+    """Keep a table of all ticks, of each symbol's latest tick, or of the published trends up to date."""
+    messages, checkpoint = arguments.topic.read_stream(_session()), f"{arguments.work}/checkpoint"
+    rejects = BatchLog(f"{arguments.work}/rejects", schemas.REJECT).append
+    if arguments.content == "ticks":
+        job = tables.archive_job(messages, tables.tick_archive(arguments.table), rejects, checkpoint)
+    elif arguments.content == "latest-ticks":
+        job = tables.latest_tick_job(messages, tables.latest_tick_table(arguments.table), checkpoint)
+    else:
+        job = tables.published_trend_job(messages, tables.published_trend_table(arguments.table), rejects, checkpoint)
+    _run(job, arguments.once)
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
     """Rebuild a dated trend table from all retained ticks, by their own times."""
-    tables = history.dated_trend_table(arguments.table), history.quarantine_table(arguments.quarantine)
-    history.backfill(arguments.ticks.read(_session()), *tables, arguments.window, arguments.threshold)
+    trends, quarantine = history.dated_trend_table(arguments.table), history.quarantine_table(arguments.quarantine)
+    history.backfill(arguments.ticks.read(_session()), trends, quarantine, arguments.window, arguments.threshold)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -127,6 +135,11 @@ def _parser() -> argparse.ArgumentParser:
         "--delay", type=_seconds, default=5 * SECOND, help="disorder of the arrival clock (default: 5)"
     )
 
+    store = command("store", _store, stream)
+    store.add_argument("content", choices=("ticks", "latest-ticks", "trends"))
+    store.add_argument("--topic", type=open_topic, required=True, help="the tick topic, or the result topic for trends")
+    store.add_argument("--table", required=True, help="folder of the table")
+
     backfill = command("backfill", _backfill, topic, rule)
     backfill.add_argument("--table", required=True, help="folder of the trend table")
     backfill.add_argument("--quarantine", required=True, help="folder of the table of rejected messages")
@@ -154,9 +167,12 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("tapewise").config("spark.ui.enabled", "false").getOrCreate()
 
 
-def _run_until_signalled(query: StreamingQuery) -> None:
-    """Run until SIGINT or SIGTERM. A batch that is cut short is done again by the next run."""
-    stopping = threading.Event()
+def _run(job: Job, once: bool) -> None:
+    """Catch up, or run until SIGINT or SIGTERM. A batch that is cut short is done again by the next run."""
+    if once:
+        job.catch_up()
+        return
+    query, stopping = job.start(), threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stopping.set())
     while not query.awaitTermination(1):

@@ -1,4 +1,4 @@
-"""Models with a closed form: each learns what is usual before a cutoff and judges the minutes after it."""
+"""Models with a closed form: each learns what is usual before a cutoff and scores the minutes after it."""
 
 from datetime import datetime
 
@@ -15,7 +15,7 @@ from tapewise.plans.lineage import materialize
 def learned_thresholds(
     ticks: DataFrame, cutoff: datetime, percentile: int = 95, min_minutes: int = 20, default: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
-    """Judge later minutes against a percentile of the symbol's own earlier, non-zero volatilities.
+    """Test later minutes against a percentile of the symbol's own earlier, non-zero volatilities.
 
     A symbol with fewer than ``min_minutes`` of those keeps the ``default`` threshold.
     """

@@ -73,10 +73,11 @@ def _map_tiles(
 ) -> DataFrame:
     members = instruments.where(F.col("sector_id").isNotNull()).select("symbol", "sector_id")
     blocks = members.groupBy("sector_id").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
+    members = members.join(blocks.where("blocks > 1"), "sector_id", "left").fillna(1, "blocks")
     tiles = (
         return_series(ticks)
         .where(F.size("windows") >= min_windows)
-        .join(members.join(blocks, "sector_id"), "symbol")
+        .join(members, "symbol")
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")})

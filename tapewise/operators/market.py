@@ -40,7 +40,7 @@ def return_series(ticks: DataFrame, size: timedelta = RETURN_WINDOW) -> DataFram
 def sector_breadth(ticks: DataFrame, instruments: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Active, anomalous, rising and falling symbols per sector and minute, beside the market's counts."""
     opening, closing = F.col("open_price"), F.col("close_price")
-    sectors = (
+    sectors = materialize(
         flagged_bars(ticks, threshold)
         .join(instruments.select("symbol", "sector_id"), "symbol")
         .groupBy("sector_id", "window_end_ms")
@@ -51,7 +51,6 @@ def sector_breadth(ticks: DataFrame, instruments: DataFrame, threshold: float =
             F.count_if(closing < opening).alias("falling_symbols"),
         )
     )
-    sectors = materialize(sectors)
     market = sectors.groupBy("window_end_ms").agg(
         F.sum("active_symbols").alias("market_active"), F.sum("anomalous_symbols").alias("market_anomalous")
     )

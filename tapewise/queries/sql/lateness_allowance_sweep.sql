@@ -1,13 +1,13 @@
 WITH settings AS (
     SELECT unnest([0, 1, 5, 30, 60, 120, 300, 600]) AS allowance_seconds
-), judged AS (
+), marked AS (
     SELECT *, received_us < (event_end_ms + allowance_seconds * 1000) * 1000 AS is_kept
     FROM (SELECT *, unnest([0, 1, 5, 30, 60, 120, 300, 600]) AS allowance_seconds FROM tradable_ticks)
 ), minutes AS (
     SELECT allowance_seconds, count(*) FILTER (is_kept) AS kept, count(*) FILTER (NOT is_kept) AS dropped,
            (max(price) - min(price)) / min(price) > 0.02 AS is_alert,
            min(price) FILTER (is_kept) AS low, max(price) FILTER (is_kept) AS high
-    FROM judged
+    FROM marked
     GROUP BY allowance_seconds, symbol, event_end_ms
 )
 SELECT allowance_seconds, coalesce(sum(dropped), 0)::BIGINT AS dropped_ticks,

@@ -33,8 +33,9 @@ _ON_ONE_MACHINE = {
 def stream_settings(local: bool, cores: int) -> dict[str, str]:
     """The settings with which jobs start unless the session says otherwise."""
     settings = _EVERYWHERE | (_ON_ONE_MACHINE if local else _ON_A_CLUSTER)
-    # Adaptive execution cannot merge state partitions, so Spark's fixed default of 200 rarely fits.
-    partitions = {"spark.sql.shuffle.partitions": str(cores)}
+    # Adaptive execution cannot merge state partitions, so Spark's default of 200 is too many for one machine.
+    # A checkpoint keeps its first number for good, so a cluster that has yet to grow gets no fewer than that.
+    partitions = {"spark.sql.shuffle.partitions": str(cores if local else max(cores, 200))}
     return partitions | {f"spark.sql.streaming.{name}": value for name, value in settings.items()}
 
 

@@ -16,6 +16,8 @@ from tapewise.streaming.jobs import Job, Stream
 # How many bytes of a recorded table make one micro-batch. By default, one full input split per core.
 BATCH_BYTES_SETTING = "spark.tapewise.replay.batchBytes"
 _BYTES_PER_CORE = 128 * 2**20
+# Beyond this many, stretches get longer instead, or splitting would write too many small files.
+_MAX_STRETCHES = 1000
 _END_OF_TIME = "9999-12-31T00:00:00Z"
 
 
@@ -85,7 +87,7 @@ def _in_place(spark: SparkSession, table: Table, data_dir: str, **options) -> Da
 
 
 def _even_stops_us(spark: SparkSession, table: Table, data_dir: str) -> list[int]:
-    batches = math.ceil(files.size_in_bytes(spark, table.path(data_dir)) / _batch_bytes(spark))
+    batches = min(math.ceil(files.size_in_bytes(spark, table.path(data_dir)) / _batch_bytes(spark)), _MAX_STRETCHES)
     if batches <= 1:
         return []
     stops = F.percentile_approx(F.unix_micros(table.arrival), [index / batches for index in range(1, batches)])

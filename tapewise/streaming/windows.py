@@ -27,7 +27,7 @@ def tumbling_trends(
 ) -> DataFrame:
     """Price totals and trend of each symbol's closed tumbling windows of ``time``."""
     totals = (
-        ticks.transform(DataFrame.withColumn, "is_input", F.lit(True))
+        ticks.transform(lambda rows: rows.withColumn("is_input", F.lit(True)))
         .watermarked(time, delay)
         .groupBy(F.window(time, interval(size)), "symbol", *more_keys)
         .agg(*price_totals(), F.bool_or("is_input").alias("has_input"))
@@ -45,7 +45,7 @@ def event_time_trends(
 ) -> DataFrame:
     """Trends by the ticks' own times, without the ticks timed more than ``allowed_delay`` from their receipt.
 
-    Each tick is judged by its own two times, so a replay gives the same rows however it is batched. The watermark
+    Only a tick's own two times decide this, so a replay gives the same rows however it is batched. The watermark
     trails by twice the allowance: one tick may be that far ahead of its receipt and the next that far behind.
     """
     return tumbling_trends(feed.transform(_timely, allowed_delay), "tick_time", size, 2 * allowed_delay, threshold)

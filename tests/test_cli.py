@@ -2,11 +2,14 @@ import json
 import subprocess
 import sys
 
+import pytest
+
 from tapewise.cli import main
 from tapewise.operators.history import dated_trend_table
 from tapewise.queries import catalog
 from tapewise.sources.topics import FolderTopic
-from tests.helpers import assert_rows, end_ms, frame, message, records, tick, write_tables
+from tapewise.streaming import tables
+from tests.helpers import assert_rows, end_ms, frame, message, payload, records, tick, write_tables
 
 TICKS = [tick("A", 100.0, 1), tick("A", 101.0, 2), tick("B", 7.0, 3), tick("B", 7.0, 70)]
 
@@ -30,6 +33,22 @@ def test_publish_then_analyze_and_backfill(spark, tmp_path, capsys):
     assert_rows(trends, [("A", end_ms(2), 2), ("B", end_ms(2), 2)])
 
 
+@pytest.mark.parametrize(
+    ("content", "table", "rows"),
+    [
+        ("ticks", tables.tick_archive, 3),
+        ("latest-ticks", tables.latest_tick_table, 2),
+        ("trends", tables.published_trend_table, 1),
+    ],
+)
+def test_a_topic_is_stored_as_a_table(spark, tmp_path, content, table, rows):
+    trend = '{"symbol":"A","averagePrice":1.5,"isVolatilityAnomaly":false,"windowEndTimestamp":60000}'
+    messages = [message(value) for value in (payload("A"), payload("A"), payload("B"), trend)]
+    FolderTopic(f"{tmp_path}/topic").send(frame(spark, "tick_messages", messages), 0)
+    main(["store", content, *(f"--{name}={tmp_path}/{name}" for name in ("topic", "table", "work")), "--once"])
+    assert table(f"{tmp_path}/table").read(spark).count() == rows
+
+
 def test_rejects_are_printed_and_stored(spark, tmp_path, capsys):
     # The payload is deliberately broken for the test.
     FolderTopic(f"{tmp_path}/ticks").send(frame(spark, "tick_messages", [message("ping")]), 0)

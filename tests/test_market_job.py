@@ -41,7 +41,7 @@ def encodable(data_dir):
 
 @pytest.mark.parametrize("local", [True, False], ids=["local settings", "cluster settings"])
 def test_windows_are_emitted_once_as_they_close_across_restarts(spark, tmp_path, settings, local):
-    for name, value in stream_settings(local, cores=2).items():
+    for name, value in (stream_settings(local, cores=2) | {"spark.sql.shuffle.partitions": "2"}).items():
         settings(name, value)
     inbox = Inbox(spark, tmp_path, "tick_messages")
     trends, rejects = BatchLog(f"{tmp_path}/trends", schemas.TREND), BatchLog(f"{tmp_path}/rejects", schemas.REJECT)

@@ -8,7 +8,7 @@ import pytest
 from tapewise import schemas
 from tapewise.sources.batch_log import BatchLog
 from tapewise.streaming import tables, tick_state, trend_state, windows
-from tapewise.streaming.jobs import Job, Stream
+from tapewise.streaming.jobs import Job, Stream, stream_settings
 from tapewise.streaming.sinks import fan_out
 from tests.helpers import Inbox, assert_rows, at, end_ms, forget_last_commit, message, payload, tick
 
@@ -165,6 +165,11 @@ def test_every_message_is_archived_or_rejected_once(spark, tmp_path, topic, chec
     }
 
 
+@pytest.mark.parametrize(("local", "cores", "partitions"), [(True, 8, "8"), (False, 2, "200"), (False, 4000, "4000")])
+def test_state_partitions_suit_the_machine(local, cores, partitions):
+    assert stream_settings(local, cores)["spark.sql.shuffle.partitions"] == partitions
+
+
 def test_starting_a_job_leaves_the_sessions_settings_alone(spark, tmp_path, feed, checkpoint):
     before = spark.conf.getAll
     Job.into_table(feed.rows, f"{tmp_path}/table", checkpoint).catch_up()
