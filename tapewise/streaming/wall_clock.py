@@ -28,8 +28,9 @@ def stop_when_drained(query: StreamingQuery, size: timedelta) -> None:
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             batches = query.recentProgress
-            times = (datetime.fromisoformat(b.timestamp) for b in batches if b.numInputRows > _BEATS_PER_BATCH)
-            last_input = max([last_input, *times])
+            # Rows are stamped a moment after their trigger fires, which may already be in the next window.
+            stamps = (batch.eventTime["max"] for batch in batches if batch.numInputRows > _BEATS_PER_BATCH)
+            last_input = max([last_input, *map(datetime.fromisoformat, stamps)])
             last_window_end = last_input - (last_input - EPOCH) % size + size
             if batches and datetime.fromisoformat(batches[-1].eventTime["watermark"]) >= last_window_end:
                 return

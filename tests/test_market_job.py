@@ -3,7 +3,8 @@
 import json
 import math
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -107,6 +108,24 @@ def test_the_wall_clock_closes_a_window_without_further_input(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].numRowsTotal <= 2, "only the heartbeat's windows are still open"
 
 
+def test_draining_waits_for_rows_stamped_in_a_later_window_than_their_trigger():
+    def stamp(seconds):
+        return (datetime(2999, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=seconds)).isoformat()
+
+    to_come = [
+        SimpleNamespace(
+            numInputRows=rows,
+            timestamp=stamp(trigger),
+            eventTime={"max": stamp(trigger + 0.2), "watermark": stamp(mark)},
+        )
+        for rows, trigger, mark in [(9, 1.9, 0), (1, 2.9, 2.1), (1, 3.9, 3.1), (1, 4.9, 4.1)]
+    ]
+    query = SimpleNamespace(recentProgress=[], stop=lambda: None)
+    query.awaitTermination = lambda seconds: query.recentProgress.append(to_come.pop(0))
+    stop_when_drained(query, timedelta(seconds=2))
+    assert not to_come
+
+
 @pytest.mark.usefixtures("small_batches")
 def test_wall_clock_windows_add_up_to_all_ticks(spark, awkward):
     parsed, expected = run_sql(awkward, sql.statement("parse_ticks")).to_pylist(), []
