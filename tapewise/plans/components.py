@@ -1,51 +1,49 @@
 """Connected components by joins and aggregations.
 
-The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-and Beyond" (2014). It needs few passes even for long chains and never gathers a node's neighbours in one row.
+Each pass connects, shortcuts and alters edges as in Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
+Connected Components" (2019). It needs few passes even for long chains and never gathers a node's neighbours in
+one row.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.plans.lineage import materialize
+from tapewise.plans.lineage import LoopTable
 from tapewise.plans.lookup import lookup
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def smallest_connected(links: DataFrame) -> DataFrame:
     """For a table of two-column links, each ``node`` with the smallest node of its component as ``root``.
 
     The roots themselves get no row.
     """
-    ends = links.columns
-    edges = _settle(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
-    while not _are_stars(edges):
-        edges = _settle(_small_star(_settle(_large_star(edges))))
+    spark = links.sparkSession
+    stored_edges, stored_parents = LoopTable(spark), LoopTable(spark)
+    edges = stored_edges.replace(_pointing_down(links))
+    # The session's partitions are sized for the data behind the links, which is usually far larger.
+    tasks = max(spark.sparkContext.defaultParallelism, edges.count() // _EDGES_PER_TASK)
+    while not _are_stars(edges, tasks):
+        parents = stored_parents.replace(edges.groupBy("node").agg(F.min("root").alias("parent")).coalesce(tasks))
+        edges = stored_edges.replace(_pointing_down(_moved_to_parents(edges, parents)).coalesce(tasks))
     return edges
 
 
-def _settle(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("node") != F.col("root")).distinct())
+def _pointing_down(links: DataFrame) -> DataFrame:
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    return edges.where(F.col("node") != F.col("root")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
     """Whether every node that points at a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points_down", "end"))
     degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), F.max("points_down").alias("points_down"))
-    return degrees.where((F.col("points_down") == 1) & (F.col("degree") > 1)).isEmpty()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at the smallest node that it knows."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return lookup(edges, smallest, ["root"], "left").select("node", F.coalesce("smallest", "root").alias("root"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the smallest of them."""
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    with_smallest = lookup(edges, _smallest_neighbours(edges), ["node"])
-    return with_smallest.select(moved.alias("node"), F.col("smallest").alias("root"))
+    return degrees.where((F.col("points_down") == 1) & (F.col("degree") > 1)).coalesce(tasks).isEmpty()
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+def _moved_to_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Point each node at its grandparent, and move every other edge to the parents of its two ends."""
+    both = lookup(lookup(edges, parents, ["node"]), parents.toDF("root", "root_parent"), ["root"], "left")
+    start = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+    return both.select(start.alias("node"), F.coalesce("root_parent", "root").alias("root"))

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +14,24 @@ _SAMPLES_PER_SHUFFLE_PARTITION = 64
 _HOT_SHARE = 0.125
 
 
-def sample_hot_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> pa.Table | None:
-    """One row per hot key, with its number of ``_sampled`` rows and ``aggregates`` of them; None if no key is hot.
+def sample_hot_keys(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, count: int | None = None
+) -> DataFrame | None:
+    """One row per hot key, with its number of ``_sampled`` rows and ``aggregates`` of them; None for few rows.
 
-    The sample only ever decides how work is divided, never a result. It is fetched and thereby fixed, because
-    all stages and all retried tasks must divide the work in the same way.
+    The sample only ever decides how work is divided, never a result. Fetch or store it before use, because all
+    stages and all retried tasks must divide the work in the same way. Passing the rough ``count`` of the rows,
+    if it is known, saves a pass over them.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     if count < MIN_ROWS_TO_SPLIT:
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(_SAMPLES_PER_SHUFFLE_PARTITION * partitions, MAX_SAMPLE_ROWS // 2, count)
-    hot = (
+    return (
         rows.sample(wanted / count, seed=0)
         .limit(MAX_SAMPLE_ROWS)
         .groupBy(*keys)
         .agg(F.count("*").alias("_sampled"), *aggregates)
         .where(F.col("_sampled") >= _HOT_SHARE * wanted / partitions)
-        .toArrow()
     )
-    return hot if hot.num_rows else None

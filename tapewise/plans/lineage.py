@@ -3,9 +3,9 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tapewise.sources.files import scratch_folder
+from tapewise.sources.files import OwnFolders, scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,6 +18,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class LoopTable:
+    """The table that a loop carries from pass to pass, of which only the latest takes up space."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder = spark, scratch_folder(spark, "loop")
+        self._own, self._passes = OwnFolders(), 0
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows, which may read the table before them, and then remove that table."""
+        self._passes += 1
+        path = f"{self._folder}/{self._passes}"
+        self._own.write(self._spark, rows.write.format("parquet"), path, self._passes)
+        self._own.keep_only(self._spark, {self._passes})
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the actions inside the block. Lost blocks are computed again."""

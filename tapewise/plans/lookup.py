@@ -8,25 +8,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tapewise.plans.hot_keys import sample_hot_keys
+from tapewise.plans.lineage import materialize
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with ``facts``, which should be stored or cached.
 
-    Few facts are broadcast. Otherwise each hot key's rows are dealt to several pieces, and its fact is repeated
-    for each piece.
+    Facts that are few and small are broadcast. Otherwise each hot key's rows are dealt to several pieces, and its
+    fact is repeated for each piece.
     """
-    if facts.count() <= MAX_BROADCAST_ROWS:
+    if _fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
     hot = sample_hot_keys(rows, keys)
-    if hot is None:
+    if hot is None or (hot := materialize(hot)).isEmpty():
         return rows.join(facts, list(keys), how)
 
-    sizes = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    sizes = F.broadcast(hot)
     pieces = F.coalesce("_sampled", F.lit(1))
     # The task's number parts copies of a row. Unlike a random number, it is the same when a task is run again.
     piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
@@ -34,3 +37,10 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     dealt = rows.join(sizes, list(keys), "left").select(*rows.columns, piece.alias("_piece"))
     repeated = facts.join(sizes, list(keys), "left").select(*facts.columns, every_piece.alias("_piece"))
     return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
+
+
+def _fits_broadcast(facts: DataFrame) -> bool:
+    varying = [facts[field.name].cast("string") for field in facts.schema if not isinstance(field.dataType, NumericType)]
+    row_bytes = 8 * len(facts.columns) + F.octet_length(F.concat_ws("", *varying))
+    count, size = facts.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES

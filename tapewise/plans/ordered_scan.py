@@ -63,18 +63,25 @@ def running_max(value: Column | str, backward: bool = False) -> Running:
 
 
 def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False, **steps: Running | Previous
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    distinct: bool = False,
+    count: int | None = None,
+    **steps: Running | Previous,
 ) -> DataFrame:
     """Add one column per step, computed along each key's rows in ascending ``order``.
 
     Key and order columns must not be null. Rows that tie in both must be copies, of which ``distinct`` keeps
-    one. ``rows`` is evaluated several times, so materialize it first if it is costly.
+    one. ``rows`` is evaluated several times, so materialize it first if it is costly, and pass its rough ``count``
+    if that is known.
     """
     lags = {name: step for name, step in steps.items() if isinstance(step, Previous)}
     running = {name: step for name, step in steps.items() if isinstance(step, Running)}
     segment = [*keys, "_segment"]
 
-    cuts = _sample_cuts(rows, keys, order, lags)
+    cuts = _sample_cuts(rows, keys, order, lags, count)
     if distinct and cuts and sum(cuts["_sampled"].to_pylist()) > sum(map(len, cuts["_cuts"])):
         # No cut can part copies. A row that was sampled twice may have very many, so they are merged beforehand.
         rows, distinct = rows.distinct(), False
@@ -109,12 +116,13 @@ def _without_copies(rows: DataFrame, segment: Sequence[str], order: Sequence[str
 
 
 def _sample_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, Previous]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, Previous], count: int | None
 ) -> pa.Table | None:
     """The sampled rows of each hot key, in order, with the values that they pass to the rows after them."""
     values = (F.col(step.column).alias(name) for name, step in lags.items())
     cut = F.struct(F.struct(*order).alias("_position"), *values)
-    return sample_hot_keys(rows, keys, F.sort_array(F.collect_set(cut)).alias("_cuts"))
+    hot = sample_hot_keys(rows, keys, F.sort_array(F.collect_set(cut)).alias("_cuts"), count=count)
+    return None if hot is None else hot.toArrow()
 
 
 def _with_segments(
@@ -129,6 +137,8 @@ def _with_segments(
         further = f"_segment + {1 << bit}"
         bisected = f"if(try_element_at(_cuts, {further})._position < _position, {further}, _segment)"
         found = found.withColumn("_segment", F.expr(bisected))
+    # Behind a generator, the optimizer cannot expand the segment through all steps, which would take 3^steps nodes.
+    found = found.withColumn("_segment", F.explode(F.array("_segment")))
     last_cut = F.get("_cuts", F.col("_segment") - 1)
     is_cut = F.col("_cuts").isNotNull().alias("_is_cut")
     return found.select(*rows.columns, "_segment", is_cut, *(last_cut[name].alias(name) for name in lags))
