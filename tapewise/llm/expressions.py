@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewise.functions.columns import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -24,11 +26,6 @@ def count_of(pattern: str, text: Column) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, even if it is named many times or inside a loop over an array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def computed_once(rows: DataFrame, value: Column) -> tuple[DataFrame, str]:
     """Add a value under a name that no column has, behind a generator, so that the optimizer cannot inline it."""
     name = f"_{uuid.uuid4().hex}"
@@ -45,4 +42,4 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def scan(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, doubled)
 
-    return bind(values, scan)
+    return let(values, scan)

@@ -6,7 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.llm.expressions import WORD, bind, computed_once, count_of, whole_text, words_of
+from tapewise.functions.columns import let, record
+from tapewise.llm.expressions import WORD, computed_once, count_of, whole_text, words_of
+
+# No array has this many elements.
+_PLACES = 2**31
 
 
 def _lines(text: Column) -> Column:
@@ -14,18 +18,34 @@ def _lines(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the three-word windows brings equal ones together. Each of those covers three places."""
+    """Sorting three-word windows brings equal ones together. Each of those covers three places."""
+
+    def sorted_windows(starts: Column) -> Column:
+        return F.sort_array(F.transform(starts, lambda at: record(text=F.concat_ws(" ", *_window(words, at)), at=at)))
 
     def covered(windows: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (window["0"] == F.get(windows, at - 1)["0"]) | (window["0"] == F.get(windows, at + 1)["0"])
+            return window["text"].isin(F.get(windows, at - 1)["text"], F.get(windows, at + 1)["text"])
 
-        places = F.transform(F.filter(windows, has_twin), lambda window: F.sequence(window["1"], window["1"] + 2))
+        places = F.transform(F.filter(windows, has_twin)["at"], lambda at: F.array(at, at + 1, at + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
+    return F.when(F.size(words) > 3, let(sorted_windows(_suspect_starts(words)), covered)).otherwise(0)
+
+
+def _suspect_starts(words: Column) -> Column:
+    """The starts of the few windows that may share their hash. Numbers sort far faster than the windows would."""
+
+    def with_close_neighbours(keys: Column) -> Column:
+        return F.filter(keys, lambda key, at: F.least(key - F.get(keys, at - 1), F.get(keys, at + 1) - key) < _PLACES)
+
     starts = F.sequence(F.lit(0), F.size(words) - 3)
-    joined = F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2]))
-    return F.when(F.size(words) > 3, bind(F.sort_array(F.arrays_zip(joined, starts)), covered)).otherwise(0)
+    keys = F.sort_array(F.transform(starts, lambda at: F.hash(*_window(words, at)).cast("long") * _PLACES + at))
+    return F.transform(let(keys, with_close_neighbours), lambda key: F.pmod(key, _PLACES).cast("int"))
+
+
+def _window(words: Column, at: Column) -> list[Column]:
+    return [F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)]
 
 
 MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
@@ -40,7 +60,7 @@ MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
     "n_sentence_ends": lambda text, words: count_of("[.!?。]", text),
     # Lines with a word, and those of them that equal an earlier one.
     "n_lines": lambda text, words: F.size(_lines(text)),
-    "n_dup_lines": lambda text, words: bind(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+    "n_dup_lines": lambda text, words: let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
     # Words inside a three-word window that occurs more than once, its first occurrence included.
     "n_repeat_words": lambda text, words: _repeat_words(words),
 }

@@ -11,7 +11,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewise.llm.expressions import bind, count_of, running
+from tapewise.functions.columns import let, record
+from tapewise.llm.expressions import count_of, running
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -106,7 +107,7 @@ def candidates(text: Column) -> Column:
     def search(is_present: Column) -> Column:
         return F.array(*(F.when(is_present[needs.index(g.needs)], _matches(text, g)) for g in GENERATORS))
 
-    found = bind(F.array(*map(text.rlike, needs)), search)
+    found = let(F.array(*map(text.rlike, needs)), search)
     return F.flatten(F.transform(F.filter(found, lambda matches: matches.isNotNull()), _located))
 
 
@@ -145,15 +146,15 @@ def _matches(text: Column, generator: Generator) -> Column:
     is_strict = generator.is_strict or (lambda value: F.lit(False))
 
     def with_gaps(values: Column) -> Column:
-        fields = {
-            "kind": F.lit(generator.kind),
-            "values": values,
-            "are_strict": F.transform(values, is_strict),
-            "gaps": F.split(text, generator.pattern),
-        }
-        return F.when(F.size(values) > 0, F.struct(*(value.alias(name) for name, value in fields.items())))
+        matches = record(
+            kind=F.lit(generator.kind),
+            values=values,
+            are_strict=F.transform(values, is_strict),
+            gaps=F.split(text, generator.pattern),
+        )
+        return F.when(F.size(values) > 0, matches)
 
-    return bind(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
+    return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
 
 
 def _located(matches: Column) -> Column:
@@ -164,18 +165,17 @@ def _located(matches: Column) -> Column:
         return running(F.transform(values, lambda value, at: length(gaps[at]) + length(value)), add)
 
     def span(value: Column, at: Column, ends: Column) -> Column:
-        fields = {
-            "kind": matches["kind"],
-            "start": ends[0][at] - F.length(value),
-            "end": ends[0][at],
-            "start_byte": ends[1][at] - F.octet_length(value),
-            "end_byte": ends[1][at],
-            "value": value,
-            "before": F.right(gaps[at], F.lit(_CONTEXT_CHARS)),
-            "after": F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)),
-            "is_strict": matches["are_strict"][at],
-        }
-        return F.struct(*(field.alias(name) for name, field in fields.items()))
+        return record(
+            kind=matches["kind"],
+            start=ends[0][at] - F.length(value),
+            end=ends[0][at],
+            start_byte=ends[1][at] - F.octet_length(value),
+            end_byte=ends[1][at],
+            value=value,
+            before=F.right(gaps[at], F.lit(_CONTEXT_CHARS)),
+            after=F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)),
+            is_strict=matches["are_strict"][at],
+        )
 
     both_ends = F.array(ends_by(F.length), ends_by(F.octet_length))
-    return bind(both_ends, lambda ends: F.transform(values, lambda value, at: span(value, at, ends)))
+    return let(both_ends, lambda ends: F.transform(values, lambda value, at: span(value, at, ends)))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.llm.expressions import bind, computed_once, running, whole_text
+from tapewise.functions.columns import let, record
+from tapewise.llm.expressions import computed_once, running, whole_text
 from tapewise.llm.pii.candidates import candidates
 from tapewise.llm.pii.model import SpanModel
 
@@ -21,7 +22,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text: str = "text")
     rows, whole = computed_once(docs, whole_text(text))
     rows, chosen = computed_once(rows, _chosen(candidates(F.col(whole)), model))
     shown = ("kind", "start", "end", "is_strict", "probability")
-    spans = F.transform(chosen, lambda span: F.struct(*(span[name].alias(name) for name in shown)))
+    spans = F.transform(chosen, lambda span: record(**{name: span[name] for name in shown}))
     redacted = F.when(F.size(chosen) > 0, _redacted(F.col(whole), F.col(chosen))).otherwise(F.col(text))
     return rows.withColumns({"spans": spans, "redacted": redacted}).drop(whole, chosen)
 
@@ -39,9 +40,9 @@ def _chosen(proposed: Column, model: SpanModel) -> Column:
         def reaching_further(reach: Column) -> Column:
             return F.filter(spans, lambda span, at: span["is_strict"] | (span["end"] > _before(reach, at)))
 
-        return bind(running(spans["end"], F.greatest), reaching_further)
+        return let(running(spans["end"], F.greatest), reaching_further)
 
-    return bind(F.sort_array(F.filter(F.transform(proposed, scored), is_selected)), outermost)
+    return let(F.sort_array(F.filter(F.transform(proposed, scored), is_selected)), outermost)
 
 
 def _redacted(text: Column, spans: Column) -> Column:
@@ -57,7 +58,7 @@ def _redacted(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     reach = running(spans["end_byte"], F.greatest)
-    return bind(text.cast("binary"), lambda data: bind(reach, lambda ends: rebuilt(data, ends)))
+    return let(text.cast("binary"), lambda data: let(reach, lambda ends: rebuilt(data, ends)))
 
 
 def _before(reach: Column, at: Column) -> Column:
