@@ -59,13 +59,16 @@ def compare_in_cells(
 
 
 def duplicate_groups(nodes: DataFrame, compared: DataFrame) -> DataFrame:
-    """The nodes that have links or several ``copies``, with the least ``first_id`` in reach as ``component_id``."""
+    """The nodes that have links or several ``copies``.
+
+    Each gets the least node in its reach as ``root``, and the least ``first_id`` as ``component_id``.
+    """
     stars = smallest_connected(compared.select("node", "peer"))
     roots = stars.union(stars.select("root", "root").distinct())
     grouped = nodes.join(roots, "node", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
     grouped = materialize(grouped.withColumn("root", F.coalesce("root", "node")))
     names = materialize(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return lookup(grouped, names, ["root"]).drop("root")
+    return lookup(grouped, names, ["root"])
 
 
 def _tiles(members: DataFrame, cell: Sequence[str], block_rows: int) -> DataFrame:

@@ -25,6 +25,7 @@ from tapewise.plans.groups import Columns
 from tapewise.plans.lineage import materialize
 from tapewise.plans.lookup import lookup
 
+SEGMENTS = 2
 _HASH_SEED = 42
 _BATCH_BYTES = 2**20
 _SHINGLES_AT_ONCE = 2**15
@@ -50,7 +51,7 @@ def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 3,
-    segments: int = 2,
+    segments: int = SEGMENTS,
     block_rows: int = BLOCK_ROWS,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -61,22 +62,8 @@ def near_duplicates(
     have the fingerprint 0 and link like any others. Repeated rows come back as often as they occur. A row with a null
     id links too, but never names its component, which is null if it has no other. Other columns are ignored.
     """
-    if not 2 <= segments <= 64:
-        raise ValueError("a fingerprint has from 2 to 64 segments")
-    prints = materialize(docs.select(doc_id, fingerprint(text, shingle_words)).toDF("doc_id", "node"))
-    nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    entries = nodes.select("node", "copies", F.explode(_segment_keys(F.col("node"), segments)).alias("key"))
-    routes = _routes(entries, _ball(-(-64 // segments), max_distance // segments))
-    members = lookup(entries, routes, ["key"]).withColumn("is_home", F.col("key") == F.col("cell")).drop("key")
-
-    def comparer(tile: Columns) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        bits = tile["node"].view(np.uint64)
-        return lambda left, right: np.bitwise_count(bits[left, None] ^ bits[right]) <= max_distance
-
-    groups = duplicate_groups(nodes, compare_in_cells(materialize(members), ["cell"], comparer, block_rows))
-    named = lookup(prints, materialize(groups.select("node", "component_id")), ["node"], "left")
-    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-    return named.select("doc_id", F.col("node").alias("fingerprint"), component_id)
+    groups = _groups(docs.select(doc_id, fingerprint(text, shingle_words)), max_distance, segments, block_rows)
+    return groups.drop("root")
 
 
 def drop_near_duplicates(
@@ -87,7 +74,7 @@ def drop_near_duplicates(
     Rows that share an id, null included, are told apart by their fingerprints, and of repeated rows one stays. All
     columns pass through. Texts are shuffled only if the ids to drop are too many to broadcast.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance, doc_id=doc_id, text=text)
+    groups = _groups(docs.select(doc_id, fingerprint(text, shingle_words)), max_distance, SEGMENTS, BLOCK_ROWS)
     # Structs are equal even if their fields are null.
     groups = materialize(groups.withColumn("key", F.struct("doc_id")))
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -99,9 +86,7 @@ def drop_near_duplicates(
     shared = doubtful.where("is_shared")
     if not shared.isEmpty():
         firsts = lookup(groups.where(is_first), shared, ["key"], "left_semi")
-        # Groups without any id are all called null, so each of their fingerprints stands for itself.
-        nameless = F.when(F.isnull("doc_id"), F.col("fingerprint")).alias("nameless")
-        winners = materialize(firsts.groupBy("key", nameless).agg(F.min("fingerprint").alias("fingerprint")))
+        winners = firsts.groupBy("root").agg(F.min(F.struct("key", "fingerprint")).alias("first")).select("first.*")
         rivals = lookup(rows, shared, ["key"], "left_semi")
         rivals = rivals.withColumn("fingerprint", fingerprint(F.col("row")[text], shingle_words))
         distinct = rivals.dropDuplicates(["key", "fingerprint"])
@@ -109,6 +94,30 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def _groups(fingerprinted: DataFrame, max_distance: int, segments: int, block_rows: int) -> DataFrame:
+    """Rows of an id and a fingerprint with their ``component_id``, and its least fingerprint as ``root``."""
+    if not 2 <= segments <= 64:
+        raise ValueError("a fingerprint has from 2 to 64 segments")
+    prints = materialize(fingerprinted.toDF("doc_id", "node"))
+    nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    entries = nodes.select("node", "copies", F.explode(_segment_keys(F.col("node"), segments)).alias("key"))
+    routes = _routes(entries, _ball(-(-64 // segments), max_distance // segments))
+    members = lookup(entries, routes, ["key"]).withColumn("is_home", F.col("key") == F.col("cell")).drop("key")
+
+    def comparer(tile: Columns) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        bits = tile["node"].view(np.uint64)
+        return lambda left, right: np.bitwise_count(bits[left, None] ^ bits[right]) <= max_distance
+
+    groups = duplicate_groups(nodes, compare_in_cells(materialize(members), ["cell"], comparer, block_rows))
+    named = lookup(prints, materialize(groups.select("node", "root", "component_id")), ["node"], "left")
+    return named.select(
+        "doc_id",
+        F.col("node").alias("fingerprint"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("root", "node").alias("root"),
+    )
+
+
 def _fingerprint(data: bytes, shingle_words: int) -> int:
     words = data.lower().split()
     shingles = zip(*(islice(words, at, None) for at in range(min(shingle_words, len(words)))))

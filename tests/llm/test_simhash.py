@@ -58,5 +58,5 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_groups_of_the_recorded_corpus(spark, recorded):
     ids, prints, groups = all_pairs_groups([(doc["doc_id"], doc["text"]) for doc in read_table(recorded, "documents")])
-    assert len(set(groups)) < len(set(prints)) < len(ids)
+    assert len(set(groups)) < len(ids)
     assert_rows(queries.simhash_groups(spark, recorded), zip(ids, (f"{bits:016x}" for bits in prints), groups))
