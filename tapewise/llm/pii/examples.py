@@ -27,6 +27,7 @@ _MAILING = ("Email: ", "write to ", "Contact ", "correo: ")
 _CONNECTING = ("IP address ", "login from ", "client ")
 _PAYING = ("Card number: ", "Visa ", "my credit card is ", "Amex ", "carte ", "Tarjeta: ")
 _CALLING = ("Phone: ", "call ", "Tel. ", "call me on ", "my mobile is ", "Fax ", "Telefon: ", "téléphone : ")
+_AFTER_NUMBERS = ("row 20240131120000 ", "row 7 1200 450 ", "12.50 ", "90210 ")
 _CLOSINGS = ("", ".", ", and so on", " is what it said", "\nNext", "!", " | two", ". Und dann")
 
 _CARDS = ("4##############!", "5### #### #### ###!", "4###-####-####-###!", "37############!", "34## ###### ####!")
@@ -45,6 +46,7 @@ _SCENES = (
     _Scene(None, ("1#:##:##", "#:##:##:##", "9##.##.3##.#", "#.#.1####.##", "#.4##.###.###"), _PLAIN + ("version ",)),
     _Scene("card", _CARDS, _PLAIN + _PAYING),
     _Scene("card", _MISTYPED_CARDS, _PLAIN + _PAYING),
+    _Scene("card", _CARDS + _MISTYPED_CARDS, _AFTER_NUMBERS),
     _Scene(None, _MISTYPED_CARDS + _PHONES[1:3] + _BARE_NUMBERS, _BUSINESS),
     _Scene(None, ("978##########", "978-#-###-#####-#", "1############", "20############", "#" * 18, "#" * 22), _PLAIN),
     _Scene(None, ("0." + "#" * 16, "#." + "#" * 15, "%%~" + "#" * 16 + "~%%", "#" * 16 + "~%%", "#######~%%%"), _PLAIN),
