@@ -50,7 +50,8 @@ def _window(words: Column, at: Column) -> list[Column]:
 
 MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words),
-    "n_distinct_words": lambda text, words: F.size(F.array_distinct(words)),
+    # Words that equal the word before.
+    "n_stutters": lambda text, words: F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     # Code points in words.
     "word_chars": lambda text, words: F.length(F.array_join(words, "")),
     "n_symbols": lambda text, words: count_of("[#*$%&|<>]", text),

@@ -31,7 +31,8 @@ STATISTICS: Mapping[str, Callable[[Measures], Column]] = {
     "words": lambda measures: measures["n_words"].cast("double"),
     "word_length": _ratio("word_chars", "n_words"),
     "words_per_line": _ratio("n_words", "n_lines"),
-    "distinct_word_share": _ratio("n_distinct_words", "n_words"),
+    "stutter_share": _ratio("n_stutters", "n_words"),
+    "repeated_phrase_share": _ratio("n_repeat_words", "n_words"),
     "repeated_line_share": _ratio("n_dup_lines", "n_lines"),
     "symbols_per_word": _ratio("n_symbols", "n_words"),
     "sentence_ends_per_word": _ratio("n_sentence_ends", "n_words"),
@@ -65,7 +66,7 @@ def fit_rule_ensemble(
     labels: DataFrame,
     label: str = "quality",
     max_examples: int = MAX_EXAMPLES,
-    sparsity: float = 0.1,
+    sparsity: float = 0.03,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> RuleEnsemble:

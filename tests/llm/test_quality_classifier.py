@@ -17,14 +17,16 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
-def test_held_out_labels_are_predicted(spark, recorded):
+@pytest.mark.parametrize(("scale", "least_recall"), [("sf0.01", 0.9), ("sf0.1", 0.97)])
+def test_held_out_labels_are_predicted(spark, data_root, scale, least_recall):
+    recorded = str(data_root / scale)
     labels = {label["doc_id"]: label["quality"] for label in read_table(recorded, "labels")}
     rows = records(queries.quality_scores(spark, recorded))
     assert all(row["held_out"] == is_held_out(row["doc_id"]) for row in rows)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in rows)
     for label in 0, 1:
         held_out = [row for row in rows if row["held_out"] and labels.get(row["doc_id"]) == label]
-        assert np.mean([row["predicted"] == label for row in held_out]) >= 0.9
+        assert np.mean([row["predicted"] == label for row in held_out]) >= least_recall
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path):
