@@ -1,6 +1,6 @@
 """Mixing sources to target weights by weighted fair queueing, in DataFrame operations alone.
 
-Each source is a queue of its shuffled documents, which it goes through up to ``max_epochs`` times. An entry's virtual
+Each source is a queue of its shuffled documents, which it repeats until it has met its target. An entry's virtual
 finish time is the source's words up to and including it, divided by the source's target. Sorting all entries by that
 time interleaves the sources so that every prefix of the mix has the target proportions, and the mix is the prefix that
 fits the budget.
@@ -75,8 +75,8 @@ def plan_mix(
     """Plan a mix of whole documents that holds at most ``budget_share`` of all words.
 
     Sources share the budget by weight. No target exceeds ``max_epochs`` times its source's size, and what a source
-    cannot supply is shared out again. Each source ends within one of its documents of its share of the mix's virtual
-    time. The plan depends on the rows and the seed alone.
+    cannot supply is shared out again. Each source ends less than one of its own documents from its target.
+    The plan depends on the rows and the seed alone.
 
     A null source is a source of its own. Documents without words, null texts included, are never taken. Ties in
     finish time go to the smaller id. Rows that agree in id, source and text all count, and are taken together. Null
@@ -128,14 +128,13 @@ def _targets(sources: DataFrame, weight: Column, budget_share: float, max_epochs
 
 def _schedule(queues: DataFrame, budget: int, max_epochs: int, n_ranges: int) -> DataFrame:
     """All turns in order of finish time, cut off at the budget. A source meets its target at time 1."""
-    waiting = queues.where((F.col("words") > 0) & (F.col("target") > 0))
+    waiting = queues.where(F.col("words") > 0)
     turns = waiting.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    finish = (F.col("epoch") * F.col("source_size") + F.col("position") + F.col("words")) / F.col("target")
-    turns = turns.select("key", "words", finish.alias("finish"))
-    # Late ranges are wider, which bounds their number. Those that start beyond the budget are never sorted.
-    turns = turns.withColumn("range", F.floor(-2 * n_ranges / (1 + F.col("finish"))))
-    offsets = _range_offsets(turns, []).where(F.col("offset") < budget)
-    placed = _with_position(turns, offsets, [], ["finish", "key"])
+    start = F.col("epoch") * F.col("source_size") + F.col("position")
+    finish = ((start + F.col("words")) / F.col("target")).alias("finish")
+    turns = turns.where(start < F.col("target")).select("key", "words", finish)
+    turns = turns.withColumn("range", F.floor(F.least("finish", F.lit(1.0)) * n_ranges))
+    placed = _with_position(turns, _range_offsets(turns, []), [], ["finish", "key"])
     return placed.where(F.col("position") + F.col("words") <= budget).select("key", "position")
 
 

@@ -39,7 +39,7 @@ def assert_sources_meet_their_targets(rows, slack_docs):
     for source, target in targets_by_resharing(sizes).items():
         own = by_source[source]
         assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(target)) for row in own)
-        assert abs(sum(row["taken"] for row in own) - target) <= slack_docs * longest
+        assert abs(sum(row["taken"] for row in own) - target) <= slack_docs * max(row["size"] for row in own)
         epochs = {row["taken"] / row["size"] for row in own if row["size"]}
         assert epochs <= {0, 1, 2, 3} and max(epochs, default=0) - min(epochs, default=0) <= 1
     assert 0 <= sum(sizes.values()) - sum(row["taken"] for row in rows) < slack_docs * longest
@@ -53,7 +53,7 @@ def test_the_mix_equals_a_sort_of_all_finish_times(spark):
         so_far = 0
         for entry in sorted(queue, key=lambda entry: entry["lot"]) * 3:
             so_far += entry["size"]
-            if entry["size"]:
+            if entry["size"] and so_far - entry["size"] < entry["target"]:
                 doc_id = entry["key"]["doc_id"]
                 turns.append((so_far / entry["target"], doc_id is not None, doc_id, entry["size"]))
     expected, left = [], sum(entry["size"] for entry in queues)
