@@ -21,6 +21,7 @@ from tapewise.llm.expressions import whole_text
 from tapewise.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, parse_page
 
 _BATCH_BYTES = 2**20
+_FORMATTING = frozenset("abbr b br cite code em i mark q small span strong sub sup u".split())
 # The density is undefined for a page without links, so at least this share of its text is taken to be links.
 _LEAST_PAGE_LINK_SHARE = 0.05
 _DECLARED_WEIGHT = 4.0
@@ -63,7 +64,7 @@ class _Node:
         self.runs = [len(child.strip()) for child in element.children if isinstance(child, str)]
         self.chars, self.tags, self.link_chars, self.link_tags = sum(self.runs), 0, 0, 0
         self.has_landmark = element.tag in ("h1", "main")
-        self.is_furniture, self.weight = False, 1.0
+        self.is_furniture = self.is_declared = self.is_titled = False
         self.density = self.density_sum = 0.0
         self.densest = element
 
@@ -86,7 +87,8 @@ class _Page:
         for element in reversed(self._elements[1:]):
             node, parent = self._nodes[element], self._nodes[element.parent]
             parent.chars += node.chars
-            parent.tags += node.tags + 1
+            # Mere formatting does not thin a text out.
+            parent.tags += node.tags + (element.tag not in _FORMATTING)
             parent.has_landmark |= node.has_landmark
 
     def _apply_markup(self) -> None:
@@ -97,8 +99,8 @@ class _Page:
             # Some pages wrap everything in a form, or in a layout that is named after its sidebar.
             wraps_page = element.tag in CONTAINERS and node.has_landmark and 2 * node.chars > page_chars
             node.is_furniture = parent.is_furniture or (element.is_furniture and not wraps_page)
-            is_declared = element.tag in ("article", "main") or element in titled
-            node.weight = _DECLARED_WEIGHT if is_declared else parent.weight
+            node.is_declared = parent.is_declared or element.tag in ("article", "main")
+            node.is_titled = parent.is_titled or element in titled
 
     def _sum_densities(self) -> None:
         for element in reversed(self._elements[1:]):
@@ -116,7 +118,8 @@ class _Page:
             if node.density:
                 children = [self._nodes[child] for child in _child_elements(element)]
                 of_runs = sum(composite_density(chars, 0, 0, 0, share) for chars in node.runs)
-                node.density_sum = node.weight * (of_runs + sum(child.density for child in children))
+                weight = _DECLARED_WEIGHT ** (node.is_declared + node.is_titled)
+                node.density_sum = weight * (of_runs + sum(child.density for child in children))
                 node.densest = max([*(child.densest for child in children), element], key=self._sum_of)
 
     def _sum_of(self, element: Element) -> float:
@@ -131,7 +134,8 @@ class _Page:
         if articles := [element for element in path if element.tag == "article"]:
             return {articles[-1]}
 
-        main, around = path[0], set(_upwards(path[0]))
+        main = self._widened(path)
+        around = set(_upwards(main))
         threshold = min(self._nodes[element].density for element in around)
         chosen, waiting = {main}, [self._body]
         while waiting:
@@ -143,6 +147,19 @@ class _Page:
                     chosen.add(node.densest)
         return chosen | self._continuations(main)
 
+    def _widened(self, containers: list[Element]) -> Element:
+        """The innermost container, unless that only wraps one paragraph among others."""
+        inner = self._nodes[containers[0]]
+        outer = next((element for element in containers[:-1] if self._nodes[element].chars > inner.chars), None)
+        is_lone_paragraph = inner.tags - inner.link_tags <= 1
+        if outer and is_lone_paragraph and all(map(self._is_prose, _child_elements(outer))):
+            return outer
+        return containers[0]
+
+    def _is_prose(self, element: Element) -> bool:
+        node = self._nodes[element]
+        return node.link_chars <= _MENU_LINK_SHARE * node.chars
+
     def _continuations(self, main: Element) -> set[Element]:
         """What belongs to a container however short it is: its title, and its siblings of the same kind."""
         before = self._elements[: self._elements.index(main)]
@@ -179,7 +196,7 @@ class _Page:
     def _is_menu(self, element: Element) -> bool:
         node = self._nodes[element]
         is_list = element.tag in ("div", "ol", "ul") and not node.has_landmark
-        return is_list and node.link_tags > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars
+        return is_list and node.link_tags > 1 and not self._is_prose(element)
 
 
 def _child_elements(element: Element) -> list[Element]:
