@@ -5,16 +5,24 @@ exactly that. Fields are therefore read as *tokens*: text whose first character
 its unescaped content after an apostrophe, any other value is its JSON text, and an absent field is SQL null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapewise.functions.columns import let, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 
 # Read as text, "true" and true look alike. This mark, put inside every JSON string first, keeps them apart.
 _MARK = "'"
 _JSON_STRING = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
+# A null that is a value, with all text since the one before it.
+_NULL_VALUE = r'(?s)\G((?:[^"n]++|"(?:[^"\\]++|\\.)*+")*+)null(?![ \t\r\n]*+:)'
+# The parser has no option for its limit on names, so valid names that are far longer than any field's are emptied.
+_LONG_NAME = rf'(?<!\\)"{_MARK}(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{1000,}}+"(?=[ \t\r\n]*+:)'
+_NAME_LIMIT = 50_000
 
 # A decimal number or a non-finite value, possibly padded with white space.
 _NUMERIC_TEXT = r"\A[\x00- ]*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)[\x00- ]*+\z"
@@ -26,7 +34,7 @@ def utf8_text(value: Column) -> Column:
 
 
 def marked_text(value: Column) -> Column:
-    """A payload as the text that ``object_entries`` takes."""
+    """A payload as the text that ``object_entries`` and ``field_tokens`` take."""
     return F.regexp_replace(utf8_text(value), _JSON_STRING, f'"{_MARK}$1')
 
 
@@ -35,13 +43,26 @@ def object_entries(marked: Column) -> Column:
 
     Text after the object is ignored.
     """
-    return F.from_json(marked, "map<string,string>", _STRICT)
+    return F.from_json(marked, "map<string,string>", _STRICT | _UNLIMITED)
+
 
+def field_tokens(marked: Column, names: Sequence[str]) -> Column:
+    """An array with the tokens of some fields of such an object, or null if there is no object.
 
-def field_token(entries: Column, name: str) -> Column:
-    """The token of a field. The last of repeated names wins."""
-    from_end = F.array_position(F.reverse(F.map_keys(entries)), _MARK + name).cast("int")
-    return F.when(from_end > 0, _token(F.element_at(F.map_values(entries), -from_end)))
+    The last of repeated names wins. Other fields must be valid, but may be of any size and depth.
+    """
+    is_long = F.octet_length(marked) > _NAME_LIMIT
+    shortened = F.when(is_long, F.regexp_replace(marked, _LONG_NAME, '""')).otherwise(marked)
+    # The parser reads null like an absent field, but the unmarked string "null" as the right token.
+    text = F.regexp_replace(shortened, _NULL_VALUE, '$1"null"')
+    schema = ", ".join([*(f"`{_MARK}{name}` string" for name in names), "broken string"])
+    parsed = F.from_json(text, schema, _STRICT | _UNLIMITED | {"columnNameOfCorruptRecord": "broken"})
+
+    def tokens(fields: Column) -> Column:
+        is_object = fields.isNotNull() & fields["broken"].isNull()
+        return F.when(is_object, F.array(*(fields[_MARK + name] for name in names)))
+
+    return let(parsed, tokens)
 
 
 def field_types(value: Column) -> Column:

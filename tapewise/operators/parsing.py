@@ -10,12 +10,11 @@ from tapewise.functions.columns import any_null, let, record
 from tapewise.functions.compact_json import BIGINT, BOOLEAN, INT, NUMBER, STRING, compact_members, member_values
 from tapewise.functions.json_tokens import (
     boolean_value,
-    field_token,
+    field_tokens,
     is_nested,
     marked_text,
     number_value,
     numeric_value,
-    object_entries,
     string_value,
     utf8_text,
 )
@@ -58,6 +57,12 @@ def parse_trend_messages(messages: DataFrame, *keep: str) -> DataFrame:
     return _verdicts(trends, keep, values, F.when(any_null(values), WRONG_TYPE))
 
 
+def salvaged_prices(rejects: DataFrame, *keep: str) -> DataFrame:
+    """Each reject's ``keep`` columns with ``symbol`` and ``price``, coerced as in a tick, or null if it lacks them."""
+    messages = rejects.withColumn("msg_value", F.col("payload").cast("binary"))
+    return _records(messages, keep, _tick_steps()).select(*keep, "symbol", "price")
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed messages that were not rejected."""
     return parsed.where(F.col("reason").isNull()).drop("reason", "payload")
@@ -140,15 +145,14 @@ def _reading_steps(
 
     A compact payload takes the shortcut, and the JSON parser and all steps after it then see only null.
     """
-    value, members, shortcut, entries = map(F.col, ("msg_value", "_members", "_shortcut", "_entries"))
-    tokens = {f"_{name}_token": field_token(entries, name) for name in layout}
+    value, members, shortcut, tokens = map(F.col, ("msg_value", "_members", "_shortcut", "_tokens"))
+    from_parser = from_tokens(*(F.get(tokens, index) for index in range(len(layout))))
     return {
         "_members": compact_members(value, layout),
         "_shortcut": F.when(members.isNotNull(), from_texts(*member_values(members, layout))),
         "_marked": F.when(shortcut.isNull(), marked_text(value)),
-        "_entries": object_entries(F.col("_marked")),
-        **tokens,
-        "_record": F.coalesce(shortcut, F.when(entries.isNotNull(), from_tokens(*map(F.col, tokens)))),
+        "_tokens": field_tokens(F.col("_marked"), list(layout)),
+        "_record": F.coalesce(shortcut, F.when(tokens.isNotNull(), from_parser)),
     }
 
 

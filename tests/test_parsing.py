@@ -84,6 +84,16 @@ def test_the_first_fault_is_the_reason(spark):
     assert_cases(spark, as_ticks, ["reason"], cases)
 
 
+def test_other_fields_may_be_of_any_size_but_must_be_valid(spark):
+    name = "n" * 50_001
+    valid = [{"x": "[" * 20_000 + "]" * 20_000}, {"x": '{"a":' * 1001 + "null" + "}" * 1001}, {"x": "9" * 1001}]
+    valid += [{name: "1"}, {"x": f'{{"{name}\\n" :null}}'}, {"x": f'"{name}"'}, {"volume": "0." + "1" * 1001}]
+    broken = [{"x": "[" * 1002 + "]" * 1001}, {"x": "0" + "9" * 1001}, {f"{name}\\x": "1"}, {"x": "{null:1}"}]
+    cases = [(spelt(TICK, **extra), 150.25, None) for extra in valid]
+    cases += [(spelt(TICK, **extra), None, "malformed_json") for extra in broken]
+    assert_cases(spark, as_ticks, ["price", "reason"], cases)
+
+
 def test_timestamps_need_a_real_time_and_a_zone(spark):
     usable = [
         ("2024-01-01T00:00:05Z", FIVE_PAST, 0),
