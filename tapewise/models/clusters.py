@@ -12,6 +12,7 @@ from tapewise.plans.lineage import cached, materialize
 # Features are rounded, because their last digits depend on the order in which tasks finish.
 _FEATURE_DECIMALS = 9
 _SEEDING_STEPS = (2, 8, 32)
+_POINTS_PER_TASK = 100_000
 
 
 def behaviour_clusters(
@@ -49,9 +50,9 @@ def behaviour_clusters(
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """Fit k-means, and seed it more thoroughly if it leaves a cluster empty although points differ within others."""
-    # A seed fixes the start only together with the layout of the rows.
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    with cached(points.repartition(cores, "symbol").sortWithinPartitions("symbol").select("features")) as laid_out:
+    # A seed fixes the start only together with the layout of the rows, so that depends on the rows alone.
+    tasks = 1 + points.count() // _POINTS_PER_TASK
+    with cached(points.repartition(tasks, "symbol").sortWithinPartitions("symbol").select("features")) as laid_out:
         for steps in _SEEDING_STEPS:
             model = KMeans(k=clusters, seed=0, initSteps=steps, maxIter=100, predictionCol="cluster_id").fit(laid_out)
             if model.summary.trainingCost < 10**-_FEATURE_DECIMALS or all(model.summary.clusterSizes):

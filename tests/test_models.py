@@ -6,6 +6,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tapewise.models import baselines, clusters, early_warning, factor, regimes
 from tapewise.operators import correlations
@@ -141,6 +142,14 @@ def test_clusters_do_not_depend_on_the_layout_of_the_input(spark, recorded):
     assert_rows(clusters.behaviour_clusters(ticks.repartition(5)), tuples(clusters.behaviour_clusters(ticks).toArrow()))
 
 
+def test_clusters_do_not_depend_on_the_number_of_cores(spark, data_root, monkeypatch):
+    def clustered(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return models.symbol_behaviour_clusters(spark, str(data_root / "sf0.1"))
+
+    assert_rows(clustered(4), tuples(clustered(8).toArrow()))
+
+
 @pytest.mark.parametrize("kinds", [1, 2, 4])
 def test_few_distinct_symbols_get_a_cluster_each(spark, kinds):
     lengths = [10] * 30 + list(range(10, 10 + kinds))
@@ -237,11 +246,44 @@ def test_regimes_recover_planted_spells_at_any_level_of_volatility(spark):
         assert np.mean([row["regime"] == regime for row in minutes]) > 0.93
 
 
+def test_forward_backward_equals_a_sum_over_all_paths():
+    model = regimes.RegimeModel(
+        np.array([0.7, 0.3]), np.array([[0.9, 0.1], [0.4, 0.6]]), np.array([0.5, 2.0]), np.array([0.2, 0.5])
+    )
+    sequences = [[0.4, 1.2, 2.5, 0.9, 1.1], [1.3], [2.0, 0.1]]
+    posteriors, changes, likelihood = [], np.zeros((2, 2)), 0.0
+    for values in sequences:
+        densities = np.exp(-((np.array(values)[:, None] - model.means) ** 2) / (2 * model.variances))
+        chances = {
+            path: model.start[path[0]]
+            * math.prod(model.transitions[step] for step in pairwise(path))
+            * math.prod(densities[step] / model.variances[step[1]] ** 0.5 for step in enumerate(path))
+            for path in product((0, 1), repeat=len(values))
+        }
+        total = sum(chances.values())
+        likelihood += math.log(total)
+        posteriors.extend(sum(chance * np.array(path) for path, chance in chances.items()) / total)
+        for path, chance in chances.items():
+            for step in pairwise(path):
+                changes[step] += chance / total
+    found = regimes._forward_backward(model, np.concatenate(sequences), np.array([5, 1, 2]))
+    assert [found[0][:, 1], *found[1:]] == list(map(pytest.approx, (posteriors, changes, likelihood)))
+
+
+def test_a_long_history_is_one_chain_and_an_unfinished_fit_says_so(spark):
+    rows = [tick("A", 100.0 + minute % 2, 60 * minute) for minute in range(3000)]
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        labels = records(regimes.label_regimes(frame(spark, "feed_ticks", rows), max_passes=1).orderBy("window_end_ms"))
+    steady = [row["turbulent_probability"] for row in labels[100:-100]]
+    assert steady == pytest.approx(steady[:1] * 2800, rel=1e-9)
+    assert not any(row["is_converged"] for row in labels)
+
+
 def test_every_minute_gets_a_regime(spark, data_dir):
     labels = records(models.volatility_regimes(spark, data_dir))
     minutes = tradable_windows(read_table(data_dir, "feed_ticks"))
     assert sorted((row["symbol"], row["window_end_ms"]) for row in labels) == sorted(minutes)
-    assert all(0 <= row["turbulent_probability"] <= 1 for row in labels)
+    assert all(0 <= row["turbulent_probability"] <= 1 and row["is_converged"] for row in labels)
     anomalous = {
         regime: np.mean([row["volatility"] > 0.02 for row in rows]) for regime, rows in grouped(
             labels, lambda row: row["regime"]
