@@ -7,33 +7,38 @@ from pyspark.sql import functions as F
 
 from tapewise.plans.lineage import materialize
 from tapewise.plans.lookup import lookup
-from tapewise.plans.ordered_scan import row_number, running_sum, scan_in_order
+from tapewise.plans.ordered_scan import running_sum, scan_in_order
 
 TARGETS = 12
 # A key is hot when it holds more than one in this many of all messages.
 HOT_ONE_IN = 50
 _SECTIONS = 16
+# Into how many pieces a hot key is hashed. The first number does unless the topic is tiny.
+_PIECE_COUNTS = (2**10, 2**20, 2**60)
 
 
 def assign_targets(messages: DataFrame, targets: int = TARGETS, hot_one_in: int = HOT_ONE_IN) -> DataFrame:
     """Give each message a ``target`` partition. A null key counts as the empty key.
 
-    Keys that are not hot are laid end to end and cut into equal stretches, each going whole to the one in which
-    it starts. Messages of hot keys are dealt out in turn, in offset order, which also evens them over time.
-    No target therefore exceeds its equal share by more than the largest key that is not hot.
+    A hot key is hashed into pieces by its messages' positions, and any other key is one piece. Pieces are laid end to
+    end and cut into equal stretches, each going whole to the one in which it starts. No target therefore exceeds its
+    equal share by more than the largest key that is not hot could. Only counts are shuffled and sorted.
     """
     keyed = messages.withColumn("key", F.coalesce("msg_key", F.lit("")))
     counts = materialize(keyed.groupBy("key").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
-    is_hot = F.col("count") * hot_one_in > total
+    is_hot = (F.col("count") * hot_one_in > total) & (F.col("count") > 1)
     # By their definition there are fewer than hot_one_in hot keys.
-    hot_counts = dict(counts.where(is_hot).collect())
-    has_hot_key = F.col("key").isin(list(hot_counts))
+    has_hot_key = F.col("key").isin([key for key, _ in counts.where(is_hot).collect()])
 
-    whole = lookup(keyed.where(~has_hot_key), _homes(counts.where(~is_hot), targets), ["key"])
-    turns = scan_in_order(keyed.where(has_hot_key), ["key"], ["msg_offset", "partition_id"], turn=row_number())
-    dealt = turns.withColumn("target", F.pmod(_start_of("key", hot_counts) + F.col("turn"), F.lit(targets)))
-    return whole.unionByName(dealt.drop("turn")).select(*messages.columns, F.col("target").cast("int"))
+    for piece_count in _PIECE_COUNTS:
+        piece = F.when(has_hot_key, F.pmod(F.xxhash64("partition_id", "msg_offset"), F.lit(piece_count))).otherwise(0)
+        pieces = keyed.withColumn("piece", piece)
+        sizes = materialize(pieces.groupBy("key", "piece").count())
+        if sizes.where(is_hot).isEmpty():
+            break
+    placed = lookup(pieces, _homes(sizes, targets), ["key", "piece"])
+    return placed.select(*messages.columns, F.col("target").cast("int"))
 
 
 def placement_report(placed: DataFrame, targets: int = TARGETS, hot_one_in: int = HOT_ONE_IN) -> DataFrame:
@@ -46,13 +51,13 @@ def placement_report(placed: DataFrame, targets: int = TARGETS, hot_one_in: int
 
 
 def _homes(counts: DataFrame, targets: int) -> DataFrame:
-    """The target of each key. Keys are lined up in hashed sections, and the sections one after the other."""
-    counts = counts.withColumn("section", F.pmod(F.hash("key"), F.lit(_SECTIONS)))
+    """The target of each piece. Pieces are lined up in hashed sections, and the sections one after the other."""
+    counts = counts.withColumn("section", F.pmod(F.hash("key", "piece"), F.lit(_SECTIONS)))
     lengths = dict(counts.groupBy("section").sum("count").collect())
-    line = scan_in_order(counts, ["section"], ["key"], end=running_sum("count"))
+    line = scan_in_order(counts, ["section"], ["key", "piece"], end=running_sum("count"))
     start = _start_of("section", lengths) + F.col("end") - F.col("count")
     target = F.call_function("div", start * targets, F.lit(max(1, sum(lengths.values()))))
-    return materialize(line.select("key", target.alias("target")))
+    return materialize(line.select("key", "piece", target.alias("target")))
 
 
 def _start_of(column: str, lengths: dict) -> Column:
