@@ -8,17 +8,20 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tapewise import schemas
-from tapewise.functions.clock import MILLISECOND, MINUTE, SECOND
+from tapewise.functions.clock import MILLISECOND, MINUTE, SECOND, millis
 from tapewise.functions.prices import ANOMALY_THRESHOLD
 from tapewise.operators import history
 from tapewise.queries import catalog
-from tapewise.sources.batch_log import BatchLog
-from tapewise.sources.topics import open_topic
+from tapewise.sources.batch_log import BatchLog, batch_bytes
+from tapewise.sources.tick_archive import TickArchive
+from tapewise.sources.topics import DEFAULT_GROUP, open_topic
 from tapewise.streaming import tables
-from tapewise.streaming.jobs import Job, Stream
-from tapewise.streaming.market import trend_job
+from tapewise.streaming.consumer_groups import consume, with_lag
+from tapewise.streaming.jobs import Heartbeats, Job, Stream, stop_between_batches
+from tapewise.streaming.market import open_windows, trend_job
 from tapewise.streaming.publisher import PARTITIONS, SKIPPED_TICK, publish_job
 from tapewise.streaming.sinks import ConsoleLog, alerts_to_topic, fan_out, print_rejects, print_trends, to_topic
 from tapewise.streaming.wall_clock import on_wall_clock, stop_when_drained
@@ -30,13 +33,17 @@ TREND_TOPIC = "kafka://localhost:9092/analyzed_market_trends"
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if getattr(arguments, "flush", False) and not arguments.once:
+        parser.error("--flush needs --once")
     arguments.run(arguments)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
     """Publish a folder of feed ticks, and what is added to it, to the tick topic."""
-    feed = _session().readStream.schema(schemas.FEED_TICK).parquet(arguments.feed)
+    reader = _session().readStream.schema(schemas.FEED_TICK).option("maxBytesPerTrigger", batch_bytes(_session()))
+    feed = reader.parquet(arguments.feed)
     skipped = BatchLog(f"{arguments.work}/skipped", SKIPPED_TICK)
     job = publish_job(feed, arguments.ticks, skipped.append, f"{arguments.work}/checkpoint", arguments.partitions)
     _run(job, arguments.once)
@@ -44,7 +51,7 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 def _analyze(arguments: argparse.Namespace) -> None:
     """Turn the tick topic into trends and publish them."""
-    sinks, rejects = [to_topic(arguments.trends)], BatchLog(f"{arguments.work}/rejects", schemas.REJECT).append
+    sinks, rejects = [to_topic(arguments.trends)], BatchLog(f"{arguments.work}/rejects", schemas.TIMED_REJECT).append
     if arguments.alerts:
         sinks.append(alerts_to_topic(arguments.alerts))
     if arguments.console_log:
@@ -53,25 +60,29 @@ def _analyze(arguments: argparse.Namespace) -> None:
         sinks.append(print_trends)
         rejects = fan_out(rejects, print_rejects)
 
-    rows = arguments.ticks.read_stream(_session())
-    settings = (sinks, rejects, f"{arguments.work}/checkpoint", arguments.window, arguments.threshold)
-    if arguments.clock == "wall":
-        job = trend_job(on_wall_clock(rows), *settings)
-    else:
-        job = trend_job(Stream(rows), *settings, delay=arguments.delay)
-
-    if arguments.once and arguments.clock == "wall":
-        stop_when_drained(job.start(), arguments.window)
-    else:
+    spark, checkpoint = _session(), f"{arguments.work}/checkpoint"
+    rows = arguments.ticks.read_stream(spark, arguments.group)
+    settings = (sinks, rejects, checkpoint, arguments.window, arguments.threshold)
+    if arguments.clock == "arrival":
+        heartbeats = Heartbeats(spark, f"{arguments.work}/heartbeats")
+        job = trend_job(Stream(rows, heartbeats.stream), *settings, delay=arguments.delay)
         _run(job, arguments.once)
+        if arguments.flush and (last := open_windows(spark, checkpoint).orderBy(F.desc("window_end_ms")).first()):
+            heartbeats.send(last.window_end_ms + millis(arguments.delay))
+            job.catch_up()
+    elif arguments.once:
+        stop_when_drained(trend_job(on_wall_clock(rows), *settings).start(), arguments.window)
+    else:
+        _run(trend_job(on_wall_clock(rows), *settings), once=False)
 
 
 def _store(arguments: argparse.Namespace) -> None:
     """Keep a table of all ticks, of each symbol's latest tick, or of the published trends up to date."""
-    messages, checkpoint = arguments.topic.read_stream(_session()), f"{arguments.work}/checkpoint"
+    group = arguments.group or f"{arguments.content}-store"
+    messages, checkpoint = arguments.topic.read_stream(_session(), group), f"{arguments.work}/checkpoint"
     rejects = BatchLog(f"{arguments.work}/rejects", schemas.REJECT).append
     if arguments.content == "ticks":
-        job = tables.archive_job(messages, tables.tick_archive(arguments.table), rejects, checkpoint)
+        job = tables.archive_job(messages, TickArchive(arguments.table), rejects, checkpoint)
     elif arguments.content == "latest-ticks":
         job = tables.latest_tick_job(messages, tables.latest_tick_table(arguments.table), checkpoint)
     else:
@@ -79,6 +90,21 @@ def _store(arguments: argparse.Namespace) -> None:
     _run(job, arguments.once)
 
 
+def _consume(arguments: argparse.Namespace) -> None:
+    """Read what a consumer group has not yet read of the tick topic, and print its progress per partition."""
+    progress = consume(_session(), arguments.ticks, arguments.work, arguments.group)
+    report = with_lag(progress, arguments.ticks.read(_session()).groupBy("partition_id").count())
+    print(report.orderBy("partition_id").toPandas().to_string(index=False))
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite a tick archive's small files as few ordered ones, and print the folders that are no longer needed."""
+    archive = TickArchive(arguments.table)
+    archive.compact(_session(), arguments.file_ticks)
+    for folder in archive.superseded(_session()):
+        print(folder)
+
+
 def _backfill(arguments: argparse.Namespace) -> None:
     """Rebuild a dated trend table from all retained ticks, by their own times."""
     trends, quarantine = history.dated_trend_table(arguments.table), history.quarantine_table(arguments.quarantine)
@@ -111,8 +137,9 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    topic, stream, rule = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    topic, group, stream, rule = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     topic.add_argument("--ticks", type=open_topic, default=TICK_TOPIC, help="the tick topic (default: %(default)s)")
+    group.add_argument("--group", default=DEFAULT_GROUP, help="the consumer group (default: %(default)s)")
     stream.add_argument("--work", required=True, help="this job's own folder for its checkpoint and bad records")
     stream.add_argument("--once", action="store_true", help="stop when the available input is processed")
     rule.add_argument("--window", type=_window, default=MINUTE, help="window size in seconds (default: 60)")
@@ -124,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--feed", required=True, help="folder of Parquet files with feed ticks")
     publish.add_argument("--partitions", type=int, default=PARTITIONS, help="topic partitions (default: %(default)s)")
 
-    analyze = command("analyze", _analyze, topic, stream, rule)
+    analyze = command("analyze", _analyze, topic, group, stream, rule)
     analyze.add_argument(
         "--trends", type=open_topic, default=TREND_TOPIC, help="the result topic (default: %(default)s)"
     )
@@ -134,11 +161,20 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument(
         "--delay", type=_seconds, default=5 * SECOND, help="disorder of the arrival clock (default: 5)"
     )
+    analyze.add_argument("--flush", action="store_true", help="with --once, emit the windows that are still open")
 
     store = command("store", _store, stream)
     store.add_argument("content", choices=("ticks", "latest-ticks", "trends"))
     store.add_argument("--topic", type=open_topic, required=True, help="the tick topic, or the result topic for trends")
     store.add_argument("--table", required=True, help="folder of the table")
+    store.add_argument("--group", help="the consumer group (default: <content>-store)")
+
+    consuming = command("consume", _consume, topic, group)
+    consuming.add_argument("--work", required=True, help="folder in which each group keeps its progress")
+
+    compact = command("compact", _compact)
+    compact.add_argument("--table", required=True, help="folder of the tick archive")
+    compact.add_argument("--file-ticks", type=int, default=10_000_000, help="ticks per file (default: %(default)s)")
 
     backfill = command("backfill", _backfill, topic, rule)
     backfill.add_argument("--table", required=True, help="folder of the trend table")
@@ -168,7 +204,7 @@ def _session() -> SparkSession:
 
 
 def _run(job: Job, once: bool) -> None:
-    """Catch up, or run until SIGINT or SIGTERM. A batch that is cut short is done again by the next run."""
+    """Catch up, or run until SIGINT or SIGTERM and then finish the running batch."""
     if once:
         job.catch_up()
         return
@@ -177,4 +213,4 @@ def _run(job: Job, once: bool) -> None:
         signal.signal(number, lambda *_: stopping.set())
     while not query.awaitTermination(1):
         if stopping.is_set():
-            query.stop()
+            stop_between_batches(query)

@@ -100,23 +100,21 @@ def time_weighted_averages(ticks: DataFrame, size: timedelta = MINUTE) -> DataFr
 
 def crossovers(ticks: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
     """The minutes in which the mean of a symbol's last ``fast`` minute means crosses that of its last ``slow``."""
+    signals = with_crossings(window_stats(ticks, "tick_time"), fast, slow).dropna(subset="direction")
+    return signals.select("symbol", "window_end_ms", "direction", "fast_average", "slow_average")
+
+
+def with_crossings(minutes: DataFrame, fast: int, slow: int) -> DataFrame:
+    """Add both moving means of ``average_price``, and the ``direction`` in which they cross, or null."""
     series = Window.partitionBy("symbol").orderBy("window_end_ms")
     is_up = F.col("fast_average") > F.col("slow_average") * _CROSSING_MARGIN
-    return (
-        window_stats(ticks, "tick_time")
-        .withColumns(
-            {
-                "entry": F.row_number().over(series),
-                "fast_average": F.avg("average_price").over(series.rowsBetween(1 - fast, 0)),
-                "slow_average": F.avg("average_price").over(series.rowsBetween(1 - slow, 0)),
-            }
-        )
-        .where(F.col("entry") >= slow)
-        .withColumn("direction", F.when(is_up, "up").otherwise("down"))
-        .withColumn("previous_direction", F.lag("direction").over(series))
-        .where(F.col("direction") != F.col("previous_direction"))
-        .select("symbol", "window_end_ms", "direction", "fast_average", "slow_average")
-    )
+    crosses = (F.row_number().over(series) > slow) & (is_up != F.lag(is_up).over(series))
+    return minutes.withColumns(
+        {
+            "fast_average": F.avg("average_price").over(series.rowsBetween(1 - fast, 0)),
+            "slow_average": F.avg("average_price").over(series.rowsBetween(1 - slow, 0)),
+        }
+    ).withColumn("direction", F.when(crosses, F.when(is_up, "up").otherwise("down")))
 
 
 def hourly_price_bands(ticks: DataFrame, accuracy: int = 1000) -> DataFrame:

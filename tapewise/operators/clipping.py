@@ -2,20 +2,21 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.functions.clock import MINUTE
+from tapewise.functions.clock import MINUTE, window_end_ms
 from tapewise.operators.trends import WINDOW_KEY
-from tapewise.operators.window_analysis import WindowAnalysis, analyze_windows
-from tapewise.plans.groups import MAX_GROUP_ROWS, Columns
-from tapewise.plans.lineage import materialize
+from tapewise.plans.groups import MAX_GROUP_ROWS, Columns, map_groups, split_by_group_size
+from tapewise.plans.lineage import LoopTable, materialize
 from tapewise.plans.lookup import lookup
 
+Numbers = Column | np.ndarray | float
+
 # This share of the mean widens the bound, so that rounding alone never removes a price.
 _SLACK = 1e-9
 _SCHEMA = (
@@ -27,53 +28,58 @@ _SCHEMA = (
 def clipped_trends(
     ticks: DataFrame, size: timedelta = 15 * MINUTE, sigmas: float = 3, max_window_ticks: int = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """Per symbol and event-time window, the prices that stay within ``sigmas`` standard deviations of their mean."""
+    """Per symbol and event-time window, the prices that stay within ``sigmas`` standard deviations of their mean.
+
+    A window of up to ``max_window_ticks`` makes all its passes inside one task, and a larger one takes a Spark job
+    for each. That chooses only the plan: both apply the same test.
+    """
     if sigmas < 1:
         raise ValueError("with sigmas below 1, clipping can remove every price")
-    analysis = WindowAnalysis(("price",), _SCHEMA, partial(_clip_window, sigmas), partial(_clip_large_windows, sigmas))
-    return analyze_windows(ticks, analysis, size=size, max_window_ticks=max_window_ticks)
+    prices = ticks.select("symbol", window_end_ms("tick_time", size).alias("window_end_ms"), "price")
+    small, large = split_by_group_size(prices, WINDOW_KEY, max_window_ticks)
+    rows = map_groups(small, WINDOW_KEY, partial(_clip_in_task, sigmas), _SCHEMA)
+    return rows if large is None else rows.unionByName(_clip_in_jobs(sigmas, large).to(rows.schema))
+
+
+def _is_outlier(price: Numbers, mean: Numbers, deviation: Numbers, sigmas: float) -> Numbers:
+    bound = sigmas * deviation + _SLACK * mean
+    return (price - mean > bound) | (mean - price > bound)
 
 
-def _clip_window(sigmas: float, symbol: str, end_ms: int, ticks: Columns) -> Iterator[tuple]:
+def _clip_in_task(sigmas: float, key: tuple, ticks: Columns) -> Iterator[tuple]:
     kept = np.sort(ticks["price"])
     for passes in count():
         mean = kept.sum() / len(kept)
-        distances = np.abs(kept - mean)
-        bound = sigmas * (distances @ distances / len(kept)) ** 0.5 + _SLACK * mean
-        if max(distances[0], distances[-1]) <= bound:
-            yield symbol, end_ms, len(ticks["price"]), len(kept), passes, mean, kept[0], kept[-1]
+        distances = kept - mean
+        is_outlier = _is_outlier(kept, mean, (distances @ distances / len(kept)) ** 0.5, sigmas)
+        if not (is_outlier[0] or is_outlier[-1]):
+            yield *key, len(ticks["price"]), len(kept), passes, mean, kept[0], kept[-1]
             return
-        kept = kept[distances <= bound]
+        kept = kept[~is_outlier]
 
 
-def _clip_large_windows(sigmas: float, ticks: DataFrame) -> DataFrame:
-    """Clip with one aggregation per pass. What remains of a window is a price range, so only ranges are stored."""
-    ticks = materialize(ticks)
-    mean = F.col("average_price")
-    bound = sigmas * F.col("deviation") + _SLACK * mean
-    is_settled = (F.col("lowest") <= F.col("min_price")) & (F.col("max_price") <= F.col("highest"))
-    remaining, settled = ticks.withColumn("tick_count", F.lit(None).cast("bigint")), []
-    for passes in count():
-        windows = materialize(
-            remaining.groupBy(WINDOW_KEY)
-            .agg(
-                F.coalesce(F.max("tick_count"), F.count("*")).alias("tick_count"),
-                F.count("*").alias("kept_count"),
-                F.avg("price").alias("average_price"),
-                F.stddev_pop("price").alias("deviation"),
-                F.min("price").alias("min_price"),
-                F.max("price").alias("max_price"),
-            )
-            .withColumns(
-                {
-                    "round_count": F.lit(passes),
-                    "lowest": F.greatest(F.nanvl(mean - bound, "min_price"), "min_price"),
-                    "highest": F.least(mean + bound, "max_price"),
-                }
-            )
+def _clip_in_jobs(sigmas: float, ticks: DataFrame) -> DataFrame:
+    """What remains of a window is a range of prices, so a pass stores only one row for it."""
+
+    def is_outlier(price: str) -> Column:
+        return _is_outlier(F.col(price), F.col("average_price"), F.col("deviation"), sigmas)
+
+    def summary(remaining: DataFrame, passes: int) -> DataFrame:
+        return remaining.groupBy(WINDOW_KEY).agg(
+            (F.max("tick_count") if passes else F.count("*")).alias("tick_count"),
+            F.count("*").alias("kept_count"),
+            F.lit(passes).alias("round_count"),
+            F.avg("price").alias("average_price"),
+            F.stddev_pop("price").alias("deviation"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
         )
-        settled.append(windows.where(is_settled))
-        ranges = windows.where(~is_settled).select(*WINDOW_KEY, "tick_count", "lowest", "highest")
-        if ranges.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        remaining = lookup(ticks, ranges, WINDOW_KEY).where(F.col("price").between(F.col("lowest"), F.col("highest")))
+
+    ticks, stored = materialize(ticks), LoopTable(ticks.sparkSession)
+    windows, has_outlier = stored.replace(summary(ticks, 0)), is_outlier("min_price") | is_outlier("max_price")
+    stays = F.col("price").between(F.col("min_price"), F.col("max_price")) & ~is_outlier("price")
+    for passes in count(1):
+        if windows.where(has_outlier).isEmpty():
+            return windows
+        remaining = lookup(ticks, windows.where(has_outlier), WINDOW_KEY).where(stays)
+        windows = stored.replace(windows.where(~has_outlier).unionByName(summary(remaining, passes)))

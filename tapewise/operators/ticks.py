@@ -20,12 +20,12 @@ def tradable(ticks: DataFrame) -> DataFrame:
     return priced(ticks).where(F.col("tick_time").isNotNull())
 
 
-def tick_order() -> Column:
-    """One number that sorts like ``(tick_time, tick_id)``.
+def tick_order(time: str = "tick_time") -> Column:
+    """One number that sorts like ``(time, tick_id)``.
 
     With a struct as their key, ``min_by`` and ``max_by`` would make Spark sort all ticks before aggregating.
     """
-    return F.unix_micros("tick_time").cast("decimal(18,0)") * F.lit(str(2**64)).cast("decimal(20,0)") + F.col("tick_id")
+    return F.unix_micros(time).cast("decimal(18,0)") * F.lit(str(2**64)).cast("decimal(20,0)") + F.col("tick_id")
 
 
 def along_ticks(ticks: DataFrame, **steps: Running | Previous) -> DataFrame:

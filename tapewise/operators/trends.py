@@ -29,6 +29,13 @@ def price_totals() -> list[Column]:
     ]
 
 
+def as_totals(ticks: DataFrame, *more: Column | str) -> DataFrame:
+    """Each tick, which has a price and a ``window_end_ms``, as price totals of its own that merge with stored ones."""
+    comparable = F.nanvl("price", F.lit(None))
+    totals = {"tick_count": F.lit(1), "price_sum": F.col("price"), "min_price": comparable, "max_price": comparable}
+    return ticks.withColumns(totals).select(*WINDOW_KEY, *totals, *more)
+
+
 def merged_totals() -> list[Column]:
     """Aggregates that merge several rows of price totals into one."""
     return [

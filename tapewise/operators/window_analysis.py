@@ -1,20 +1,59 @@
-"""Running your own analysis on all ticks of each symbol and window."""
+"""Running your own analysis on all ticks of each symbol and window.
 
-from collections.abc import Callable, Iterable, Iterator
+An analysis is written once, as DataFrame operations on ``Windows``, and runs the same way on windows of any size.
+No window is ever gathered in one task.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapewise.functions.clock import MINUTE, window_end_ms
-from tapewise.functions.prices import ANOMALY_THRESHOLD
+from tapewise.functions.prices import ANOMALY_THRESHOLD, is_anomalous
 from tapewise.operators.trends import WINDOW_KEY
-from tapewise.plans.groups import MAX_GROUP_ROWS, Columns, map_groups, split_by_group_size
 from tapewise.plans.lineage import materialize
 from tapewise.plans.lookup import lookup
-from tapewise.plans.ordered_scan import running_sum, scan_in_order
+from tapewise.plans.ordered_scan import Previous, Running, running_sum, scan_in_order
+
+
+@dataclass(frozen=True)
+class Windows:
+    """The ``ticks`` of many windows, each with its ``symbol`` and ``window_end_ms``, and steps that work per window."""
+
+    ticks: DataFrame
+
+    def aggregate(self, *aggregates: Column) -> DataFrame:
+        """One row per window, with these aggregates of its ticks."""
+        return self.ticks.groupBy(WINDOW_KEY).agg(*aggregates)
+
+    def quantile(self, column: str, fraction: float, name: str) -> DataFrame:
+        """Per window, as ``name``, the least value that ``fraction`` of its non-null values do not exceed."""
+        levels = materialize(self.ticks.where(F.col(column).isNotNull()).groupBy(*WINDOW_KEY, column).count())
+        ranked = scan_in_order(
+            levels, WINDOW_KEY, [column], up_to=running_sum("count"), down_to=running_sum("count", backward=True)
+        )
+        total = F.col("up_to") + F.col("down_to") - F.col("count")
+        return ranked.where(F.col("up_to") >= fraction * total).groupBy(WINDOW_KEY).agg(F.min(column).alias(name))
+
+    def join(self, facts: DataFrame) -> "Windows":
+        """The windows that have a row in ``facts``, with that row's columns on each of their ticks."""
+        return Windows(lookup(self.ticks, materialize(facts), WINDOW_KEY))
+
+    def having(self, condition: Column) -> "Windows":
+        """The windows whose aggregates meet a condition."""
+        return self.join(self.aggregate(condition.alias("is_wanted")).where("is_wanted").drop("is_wanted"))
+
+    def distinct(self) -> "Windows":
+        """The windows with equal ticks counted once."""
+        return Windows(materialize(self.ticks.distinct()))
+
+    def scan(self, order: Sequence[str], **steps: Running | Previous) -> "Windows":
+        """The windows with running aggregates or lags along their ticks, as in ``scan_in_order``."""
+        return Windows(scan_in_order(self.ticks, WINDOW_KEY, order, **steps))
 
 
 @dataclass(frozen=True)
@@ -24,72 +63,30 @@ class WindowAnalysis:
     Attributes:
         columns: The tick columns that the analysis reads.
         schema: The schema of the rows that it emits.
-        each_window: Gets the symbol, the window's end and its ticks as one NumPy array per column, in no
-            particular order and with NaN for null numbers, and yields rows as tuples.
-        large_windows: The same analysis as DataFrame operations, for windows with too many ticks for one task.
-            It gets the ticks of all such windows, with ``symbol`` and ``window_end_ms``.
+        run: Turns the windows into those rows. Columns beyond the schema are dropped.
     """
 
     columns: tuple[str, ...]
     schema: str
-    each_window: Callable[[str, int, Columns], Iterable[tuple]]
-    large_windows: Callable[[DataFrame], DataFrame] | None = None
+    run: Callable[[Windows], DataFrame]
 
 
 def analyze_windows(
-    ticks: DataFrame,
-    analysis: WindowAnalysis,
-    time: str = "tick_time",
-    size: timedelta = MINUTE,
-    max_window_ticks: int = MAX_GROUP_ROWS,
-    distinct: bool = False,
+    ticks: DataFrame, analysis: WindowAnalysis, time: str = "tick_time", size: timedelta = MINUTE
 ) -> DataFrame:
-    """Apply an analysis to every symbol's tumbling windows of the ``time`` column.
-
-    Windows are counted first, and none with more than ``max_window_ticks`` is ever gathered in a task.
-    With ``distinct``, ticks of a window that are equal in all columns that the analysis reads count once.
-
-    Raises:
-        ValueError: If there is such a window and the analysis has no ``large_windows``.
-    """
-    windowed = ticks.select("symbol", window_end_ms(time, size).alias("window_end_ms"), *analysis.columns)
-    small, large = split_by_group_size(windowed, WINDOW_KEY, max_window_ticks)
-    if distinct:
-        small = small.repartition(*WINDOW_KEY).distinct()
-        large = None if large is None else large.distinct()
-    each_window = analysis.each_window
-    rows = map_groups(small, WINDOW_KEY, lambda key, columns: each_window(*key, columns), analysis.schema)
-    if large is None:
-        return rows
-    if analysis.large_windows is None:
-        raise ValueError(f"a window holds more than {max_window_ticks} ticks, so the analysis needs large_windows")
-    return rows.unionByName(analysis.large_windows(large).to(rows.schema))
+    """Apply an analysis to every symbol's tumbling windows of the ``time`` column."""
+    windows = Windows(ticks.select("symbol", window_end_ms(time, size).alias("window_end_ms"), *analysis.columns))
+    return analysis.run(windows).to(StructType.fromDDL(analysis.schema))
 
 
 def far_from_median(threshold: float = ANOMALY_THRESHOLD) -> WindowAnalysis:
-    """The analysis that reports ticks whose price is more than ``threshold`` away from the window's lower median."""
-
-    def each_window(symbol: str, end_ms: int, ticks: Columns) -> Iterator[tuple]:
-        prices = ticks["price"]
-        if len(prices) > 1:
-            median = np.sort(prices)[(len(prices) - 1) // 2]
-            for row in np.flatnonzero(np.abs(prices - median) / median > threshold):
-                yield ticks["tick_id"][row], symbol, end_ms, prices[row], median
+    """The analysis that reports tradable ticks more than ``threshold`` away from their window's lower median."""
 
-    def large_windows(ticks: DataFrame) -> DataFrame:
-        median = F.col("median_price")
-        is_far = F.abs(F.col("price") - median) / median > threshold
-        return lookup(ticks, _lower_medians(ticks), WINDOW_KEY).where(is_far)
+    def run(windows: Windows) -> DataFrame:
+        # No price is farther from the median than the extremes are from each other, so few windows need sorting.
+        swinging = windows.having(is_anomalous(F.min("price"), F.max("price"), threshold)).distinct()
+        ticks, median = swinging.join(swinging.quantile("price", 0.5, "median_price")).ticks, F.col("median_price")
+        return ticks.where(F.abs(F.col("price") - median) / median > threshold)
 
     schema = "tick_id bigint, symbol string, window_end_ms bigint, price double, median_price double"
-    return WindowAnalysis(("tick_id", "price"), schema, each_window, large_windows)
-
-
-def _lower_medians(ticks: DataFrame) -> DataFrame:
-    """Per window, the lowest price that at least half of its ticks do not exceed."""
-    levels = materialize(ticks.groupBy(*WINDOW_KEY, "price").count())
-    ranked = scan_in_order(
-        levels, WINDOW_KEY, ["price"], up_to=running_sum("count"), down_to=running_sum("count", backward=True)
-    )
-    upper_half = ranked.where(F.col("up_to") >= F.col("down_to") - F.col("count"))
-    return materialize(upper_half.groupBy(WINDOW_KEY).agg(F.min("price").alias("median_price")))
+    return WindowAnalysis(("tick_id", "price"), schema, run)

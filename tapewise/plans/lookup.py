@@ -40,7 +40,7 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def _fits_broadcast(facts: DataFrame) -> bool:
-    varying = [facts[field.name].cast("string") for field in facts.schema if not isinstance(field.dataType, NumericType)]
+    varying = (facts[own.name].cast("string") for own in facts.schema if not isinstance(own.dataType, NumericType))
     row_bytes = 8 * len(facts.columns) + F.octet_length(F.concat_ws("", *varying))
     count, size = facts.agg(F.count("*"), F.sum(row_bytes)).first()
     return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES

@@ -8,44 +8,47 @@ from tapewise import schemas
 from tapewise.operators.trends import TREND_COLUMNS
 from tapewise.sources.batch_log import BatchLog
 from tapewise.sources.files import scratch_folder
-from tapewise.sources.tables import FEED_TICKS
-from tapewise.streaming import tables, tick_state, trend_state, windows
+from tapewise.sources.tables import FEED_TICKS, INSTRUMENTS
+from tapewise.streaming import sector_index, tables, tick_state, trend_state, windows
 from tapewise.streaming.jobs import Job, Stream
 from tapewise.streaming.replay import Replay
-from tapewise.streaming.sinks import fan_out, only
+from tapewise.streaming.sinks import fan_out
 
 _COUNTED_TREND = [*TREND_COLUMNS, "tick_count"]
+_PRICE = ("symbol", "price")
 
 
 def event_time_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute trends by the ticks' own times, waiting a bounded while for stragglers. Open minutes are absent."""
-    return _replayed(spark, data_dir, windows.event_time_trends, _COUNTED_TREND, close_windows=False)
+    replay = _feed(spark, data_dir, *_PRICE, "tick_time")
+    return _replayed(spark, replay, windows.event_time_trends, _COUNTED_TREND, close_windows=False)
 
 
 def deduplicated_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute event-time trends in which resent ticks count once, without remembering ticks for ever."""
-    return _replayed(spark, data_dir, windows.deduplicated_trends, _COUNTED_TREND)
+    replay = _feed(spark, data_dir, *_PRICE, "volume", "tick_time")
+    return _replayed(spark, replay, windows.deduplicated_trends, _COUNTED_TREND)
 
 
 def sliding_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute trends refreshed every minute, which also catch swings across a minute's edge."""
-    return _replayed(spark, data_dir, windows.sliding_trends, _COUNTED_TREND)
+    return _replayed(spark, _feed(spark, data_dir, *_PRICE), windows.sliding_trends, _COUNTED_TREND)
 
 
 def trading_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trends over bursts of trading instead of fixed minutes, which suits thinly traded symbols."""
     columns = ["symbol", "burst_start", "burst_end", "tick_count", "average_price", "is_volatility_anomaly"]
-    return _replayed(spark, data_dir, windows.burst_trends, columns)
+    return _replayed(spark, _feed(spark, data_dir, *_PRICE), windows.burst_trends, columns)
 
 
 def approx_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's estimated median and tail delivery delay, minute by minute."""
-    return _replayed(spark, data_dir, windows.latency_quantiles, ["*"])
+    return _replayed(spark, _feed(spark, data_dir, "tick_time"), windows.latency_quantiles, ["*"])
 
 
 def smoothed_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's mean with the symbol's previous mean and an exponentially smoothed price."""
-    folder, replay = scratch_folder(spark, "smoothed"), Replay(spark, FEED_TICKS, data_dir)
+    folder, replay = scratch_folder(spark, "smoothed"), _feed(spark, data_dir, *_PRICE)
     smoothed = BatchLog(f"{folder}/smoothed", trend_state.SMOOTHED_TREND)
     trends = windows.arrival_trends(replay.stream)
     replay.run(trend_state.smoothing_job(trends, smoothed.append, f"{folder}/checkpoint"))
@@ -54,23 +57,23 @@ def smoothed_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notify about a symbol at most every five minutes, and return every alert with that decision."""
-    folder, replay = scratch_folder(spark, "cooldown"), Replay(spark, FEED_TICKS, data_dir)
+    folder, replay = scratch_folder(spark, "cooldown"), _feed(spark, data_dir, *_PRICE)
     alerts = BatchLog(f"{folder}/alerts", schemas.WINDOW_STATS)
     decisions = BatchLog(f"{folder}/decisions", trend_state.ALERT_DECISION)
     notifications = BatchLog(f"{folder}/notifications", trend_state.ALERT_DECISION)
     raised = windows.arrival_trends(replay.stream).where("is_volatility_anomaly")
-    decided = trend_state.alerts_with_cooldown(alerts.read_stream(spark))
-    notify = fan_out(decisions.append, only("is_notified", notifications.append))
     replay.run(
         Job.into_sink(raised, fan_out(alerts.append), f"{folder}/alert-checkpoint"),
-        Job.into_sink(decided, notify, f"{folder}/notifier-checkpoint"),
+        trend_state.notifying_job(
+            alerts.read_stream(spark), decisions.append, notifications.append, f"{folder}/notifier-checkpoint"
+        ),
     )
     return decisions.read(spark)
 
 
 def early_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise each alert at the very tick that breaks 2%, without waiting for the minute to close."""
-    folder, replay = scratch_folder(spark, "early-alerts"), Replay(spark, FEED_TICKS, data_dir)
+    folder, replay = scratch_folder(spark, "early-alerts"), _feed(spark, data_dir, *_PRICE, "tick_id")
     alerts = BatchLog(f"{folder}/alerts", tick_state.EARLY_ALERT)
     job = tick_state.early_alert_job(replay.stream.rows, alerts.append, f"{folder}/checkpoint")
     replay.run(job, close_windows=False)
@@ -79,7 +82,7 @@ def early_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_with_last_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick with its symbol's trend of the minute just closed, for a live feed."""
-    folder, replay = scratch_folder(spark, "last-trend"), Replay(spark, FEED_TICKS, data_dir)
+    folder, replay = scratch_folder(spark, "last-trend"), _feed(spark, data_dir, *_PRICE, "tick_id")
     ticks = BatchLog(f"{folder}/ticks", tick_state.ENRICHED_TICK)
     job = tick_state.last_trend_job(replay.stream.rows, ticks.append, f"{folder}/checkpoint")
     replay.run(job, close_windows=False)
@@ -88,7 +91,7 @@ def tick_with_last_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def silent_symbol_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols whose ticks stop for over five minutes, which no trend shows because empty windows emit none."""
-    replay = Replay(spark, FEED_TICKS, data_dir)
+    replay = _feed(spark, data_dir, "symbol")
     monitor = tick_state.SilenceMonitor(scratch_folder(spark, "silences"))
     replay.run(monitor.job(replay.stream.rows), close_windows=False)
     return monitor.silences(spark)
@@ -96,21 +99,33 @@ def silent_symbol_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_tick_trend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an event-time trend table right by restating a minute whenever late ticks for it arrive."""
-    folder, replay = scratch_folder(spark, "restated"), Replay(spark, FEED_TICKS, data_dir)
+    folder, replay = scratch_folder(spark, "restated"), _feed(spark, data_dir, *_PRICE, "tick_time")
     table = tables.restated_trend_table(f"{folder}/table")
     replay.run(tables.restating_job(replay.stream.rows, table, f"{folder}/checkpoint"), close_windows=False)
     return table.read(spark).select(*_COUNTED_TREND, "late_count", "on_time_average")
 
 
+def sector_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A live, equally weighted price index per sector and minute, in which silent members keep their last price."""
+    folder, replay = scratch_folder(spark, "sector-index"), _feed(spark, data_dir, *_PRICE, "tick_id")
+    levels, instruments = BatchLog(f"{folder}/levels", sector_index.INDEX_LEVEL), INSTRUMENTS.read(spark, data_dir)
+    replay.run(sector_index.sector_index_job(replay.stream, instruments, levels.append, f"{folder}/checkpoint"))
+    return levels.read(spark)
+
+
+def _feed(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
+    return Replay(spark, FEED_TICKS, data_dir, [*columns, "received_at"])
+
+
 def _replayed(
     spark: SparkSession,
-    data_dir: str,
+    replay: Replay,
     operator: Callable[[Stream], DataFrame],
     columns: list[str],
     close_windows: bool = True,
 ) -> DataFrame:
     """Play the feed through a streaming operator into a table, and return that table."""
-    folder, replay = scratch_folder(spark, operator.__name__), Replay(spark, FEED_TICKS, data_dir)
+    folder = scratch_folder(spark, operator.__name__)
     rows = operator(replay.stream).select(columns)
     replay.run(Job.into_table(rows, f"{folder}/table", f"{folder}/checkpoint"), close_windows=close_windows)
     return spark.read.schema(rows.schema).parquet(f"{folder}/table")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewise.operators import bars, returns
+from tapewise.operators import backtest, bars, returns
 from tapewise.operators.ticks import tradable
 from tapewise.sources.tables import FEED_TICKS, INSTRUMENTS, TICK_RETURNS
 
@@ -32,6 +32,11 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.crossovers(tradable(FEED_TICKS.read(spark, data_dir)))
 
 
+def trend_following_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of buying and selling at the tick after a trend reversal, with each symbol's compounded result."""
+    return backtest.crossover_trades(tradable(FEED_TICKS.read(spark, data_dir)))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's estimated hourly median and price band, which single bad prints do not distort."""
     return bars.hourly_price_bands(tradable(FEED_TICKS.read(spark, data_dir)))

@@ -13,6 +13,7 @@ _SHARED = (
     "tradable_ticks",
     "arrival_minutes",
     "event_minutes",
+    "crossings",
     "five_minute_returns",
     "peer_correlations",
     "payload_objects",

@@ -1,22 +1,27 @@
 """The publisher, the main job and their consumers, run on recorded tables with folders as topics."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise import schemas
 from tapewise.functions.clock import SECOND
 from tapewise.operators.parsing import parse_tick_messages, parse_trend_messages
 from tapewise.operators.trends import TREND_COLUMNS, merged_totals, with_trend
+from tapewise.plans.lineage import materialize
+from tapewise.plans.lookup import lookup
 from tapewise.plans.ordered_scan import row_number, scan_in_order
 from tapewise.sources.batch_log import BatchLog
 from tapewise.sources.files import scratch_folder
 from tapewise.sources.tables import FEED_TICKS, TICK_MESSAGES, TREND_MESSAGES
-from tapewise.sources.topics import FolderTopic, Topic
+from tapewise.sources.tick_archive import TickArchive
+from tapewise.sources.topics import DEFAULT_GROUP, FolderTopic, Topic
 from tapewise.streaming import tables
+from tapewise.streaming.consumer_groups import consume, with_lag
 from tapewise.streaming.jobs import Job, Sink, Stream
 from tapewise.streaming.market import trend_job
 from tapewise.streaming.publisher import SKIPPED_TICK, publish_job
@@ -26,11 +31,14 @@ from tapewise.streaming.wall_clock import on_wall_clock, stop_when_drained
 from tapewise.streaming.windows import arrival_trends
 
 DEFAULT_STOP = datetime(2025, 2, 12, 0, 0, 30, tzinfo=timezone.utc)
+DEFAULT_PAUSE = datetime(2025, 2, 11, 23, 30, 50, tzinfo=timezone.utc)
+
+_POSITION = ["partition_id", "msg_offset"]
 
 
 def market_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: stream raw ticks into one-minute trends, publish them, and return what the topic holds."""
-    folder, replay = scratch_folder(spark, "market-trends"), Replay(spark, TICK_MESSAGES, data_dir)
+    folder, replay = scratch_folder(spark, "market-trends"), _tick_replay(spark, data_dir)
     trends = FolderTopic(f"{folder}/trends")
     replay.run(_analysis(replay.stream, [to_topic(trends), ConsoleLog(f"{folder}/console")], folder))
     return _trends_in(spark, trends)
@@ -38,7 +46,7 @@ def market_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job with an alerts topic beside the result topic, and return the alerts."""
-    folder, replay = scratch_folder(spark, "alerts"), Replay(spark, TICK_MESSAGES, data_dir)
+    folder, replay = scratch_folder(spark, "alerts"), _tick_replay(spark, data_dir)
     trends, alerts = FolderTopic(f"{folder}/trends"), FolderTopic(f"{folder}/alerts")
     replay.run(_analysis(replay.stream, [to_topic(trends), alerts_to_topic(alerts)], folder))
     return _trends_in(spark, alerts)
@@ -46,14 +54,48 @@ def volatility_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_trend_restart(spark: SparkSession, data_dir: str, stop: datetime = DEFAULT_STOP) -> DataFrame:
     """A recovery drill: stop the main job inside a window, resume it, start it once more, and return all it wrote."""
-    folder, replay = scratch_folder(spark, "restart"), Replay(spark, TICK_MESSAGES, data_dir, stops=[stop])
+    folder, replay = scratch_folder(spark, "restart"), _tick_replay(spark, data_dir, held_back=_arrives_from(stop))
     trends = BatchLog(f"{folder}/trends", f"{schemas.TREND}, tick_count bigint")
     job = _analysis(replay.stream, [trends.append], folder)
+    replay.run_until_pause(job)
     replay.run(job)
     job.catch_up()
     return trends.read(spark)
 
 
+def immediate_reject_stream(spark: SparkSession, data_dir: str, pause: datetime = DEFAULT_PAUSE) -> DataFrame:
+    """A drill with a lagging partition and a pause: the main job's reject log, and what it held during the pause."""
+    lagging = TICK_MESSAGES.read(spark, data_dir).agg(F.min("partition_id")).first()[0]
+    replay = _tick_replay(spark, data_dir, held_back=_arrives_from(pause) | (F.col("partition_id") == lagging))
+    folder = scratch_folder(spark, "immediate-rejects")
+    rejects, late = (BatchLog(f"{folder}/{name}", schemas.TIMED_REJECT) for name in ("rejects", "late"))
+    publish = to_topic(FolderTopic(f"{folder}/trends"))
+    job = trend_job(replay.stream, [publish], rejects.append, f"{folder}/checkpoint", late=late.append)
+    replay.run_until_pause(job)
+    at_pause = materialize(rejects.read(spark).select(*_POSITION, F.lit(True).alias("logged_at_pause")))
+    replay.run(job)
+    return rejects.read(spark).join(at_pause, _POSITION, "left").fillna(False, "logged_at_pause")
+
+
+def consumer_group_progress(spark: SparkSession, data_dir: str, stop: datetime = DEFAULT_STOP) -> DataFrame:
+    """Progress and lag per partition as one consumer group reads in part, a second reads all, and the first resumes."""
+    folder, messages = scratch_folder(spark, "consumer-groups"), TICK_MESSAGES.read_spread(spark, data_dir)
+    first_later = F.min(F.when(_arrives_from(stop), F.col("msg_offset"))).alias("first_later")
+    partitions = materialize(messages.groupBy("partition_id").agg(F.count("*").alias("count"), first_later))
+    is_later = F.coalesce(F.col("msg_offset") >= F.col("first_later"), F.lit(False))
+    topic, messages = FolderTopic(f"{folder}/ticks"), lookup(messages, partitions, ["partition_id"])
+
+    def run(number: int, group: str) -> DataFrame:
+        progress = with_lag(consume(spark, topic, folder, group), partitions)
+        labels = F.lit(number).alias("run_number"), "partition_id", F.lit(group).alias("group_name")
+        return progress.select(*labels, *progress.columns[1:])
+
+    topic.restore(messages.where(~is_later), batch_id=0)
+    first = run(1, DEFAULT_GROUP)
+    topic.restore(messages.where(is_later), batch_id=1)
+    return first.union(run(2, "serving")).union(run(3, DEFAULT_GROUP))
+
+
 def wall_clock_trend_stream(spark: SparkSession, data_dir: str, size: timedelta = 2 * SECOND) -> DataFrame:
     """Run the main job on the real clock until its last window has closed, and total each symbol's windows."""
     folder = scratch_folder(spark, "wall-clock")
@@ -78,7 +120,7 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_trends_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole system: publish the feed, analyse that topic as a stream, and return the result topic."""
     folder, replay = scratch_folder(spark, "end-to-end"), Replay(spark, FEED_TICKS, data_dir)
-    ticks, trends = FolderTopic(f"{folder}/ticks"), FolderTopic(f"{folder}/trends")
+    ticks, trends = FolderTopic(f"{folder}/ticks", whole_batches=True), FolderTopic(f"{folder}/trends")
     messages = Stream(ticks.read_stream(spark), replay.stream.heartbeats)
     replay.run(_publisher(replay.stream, ticks, folder), _analysis(messages, [to_topic(trends)], folder))
     parsed = parse_trend_messages(trends.read(spark), "msg_key", "msg_value")
@@ -99,7 +141,7 @@ def trend_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw topic in a typed table split by date, with rejects set aside, and summarise that table."""
     folder = scratch_folder(spark, "archive")
-    archive = tables.tick_archive(f"{folder}/ticks")
+    archive = TickArchive(f"{folder}/ticks")
     messages = stream_files(spark, TICK_MESSAGES, data_dir)
     tables.archive_job(messages, archive, _reject_log(folder), f"{folder}/checkpoint").catch_up()
     days = archive.read(spark).groupBy("symbol", "trade_date")
@@ -111,6 +153,16 @@ def tick_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tick_archive_compaction(spark: SparkSession, data_dir: str, files: int = 200, min_ticks: int = 10_000) -> DataFrame:
+    """Archive the raw topic in several batches, compact the small files into few ordered ones, and list those."""
+    folder, replay = scratch_folder(spark, "compaction"), _tick_replay(spark, data_dir, min_stretches=3)
+    archive = TickArchive(f"{folder}/ticks")
+    job = tables.archive_job(replay.stream.rows, archive, _reject_log(folder), f"{folder}/checkpoint")
+    replay.run(job, close_windows=False)
+    archive.compact(spark, max_file_ticks=max(min_ticks, math.ceil(archive.read(spark).count() / files)))
+    return archive.file_report(spark)
+
+
 def latest_tick_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each symbol's current price from the raw stream, for serving and dashboards."""
     folder = scratch_folder(spark, "latest-ticks")
@@ -128,6 +180,14 @@ def trend_topic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark).select(*TREND_COLUMNS, "message_count")
 
 
+def _tick_replay(spark: SparkSession, data_dir: str, **settings) -> Replay:
+    return Replay(spark, TICK_MESSAGES, data_dir, schemas.names(schemas.KEYLESS_MESSAGE), **settings)
+
+
+def _arrives_from(instant: datetime) -> Column:
+    return F.col("arrived_at") >= F.lit(instant)
+
+
 def _analysis(messages: Stream, sinks: Sequence[Sink], folder: str, **settings) -> Job:
     return trend_job(messages, sinks, _reject_log(folder), f"{folder}/analysis-checkpoint", **settings)
 

@@ -7,6 +7,7 @@ from tapewise.functions.prices import is_finite
 from tapewise.operators import clipping, history, trends, window_analysis
 from tapewise.operators.encoding import trend_line
 from tapewise.operators.parsing import accepted, parse_tick_messages
+from tapewise.operators.recovery import TrendStore
 from tapewise.operators.ticks import priced, tradable
 from tapewise.sources.files import scratch_folder
 from tapewise.sources.tables import FEED_TICKS, TICK_MESSAGES, TREND_MESSAGES
@@ -48,7 +49,7 @@ def clipped_window_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_window_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks more than 2% from their minute's median, found by an analysis that the caller plugs in."""
     ticks = tradable(FEED_TICKS.read(spark, data_dir))
-    return window_analysis.analyze_windows(ticks, window_analysis.far_from_median(), distinct=True)
+    return window_analysis.analyze_windows(ticks, window_analysis.far_from_median())
 
 
 def trend_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,13 @@ def trend_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover quarantined messages that lack only a volume or a usable time, and show the trends that they restate."""
+    store = TrendStore(scratch_folder(spark, "recovery"))
+    store.load(TICK_MESSAGES.read_spread(spark, data_dir))
+    return store.replay(spark)
+
+
 def trend_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the published trends as history, merge the feed's trends into it, and show what became of each row."""
     table = history.history_table(scratch_folder(spark, "history"))

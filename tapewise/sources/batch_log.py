@@ -13,6 +13,15 @@ from pyspark.sql.types import StructType
 from tapewise import schemas
 from tapewise.sources import files
 
+# How many bytes of waiting files make one micro-batch of a live job.
+LIVE_BATCH_BYTES_SETTING = "spark.tapewise.live.batchBytes"
+_BYTES_PER_CORE = 128 * 2**20
+
+
+def batch_bytes(spark: SparkSession, setting: str = LIVE_BATCH_BYTES_SETTING) -> int:
+    """The size of a micro-batch as a setting gives it, and otherwise one full input split per core."""
+    return int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism * _BYTES_PER_CORE)
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty."""
@@ -41,10 +50,14 @@ class BatchLog:
             return no_rows(spark, self.schema)
         return spark.read.load(self.path, self.format, self.schema).select(schemas.names(self.schema))
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The rows of a log that is not split, as a stream that starts at the first batch."""
+    def read_stream(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+        """The rows of a log that is not split, as a stream that starts at the first batch.
+
+        Files beyond ``max_bytes`` wait for the next micro-batch. Without it, stored batches always come whole.
+        """
         files.make_folder(spark, self.path)
-        return spark.readStream.load(self.path, self.format, self.schema, recursiveFileLookup=True)
+        limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+        return spark.readStream.load(self.path, self.format, self.schema, recursiveFileLookup=True, **limit)
 
 
 class CarriedRows:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Hashable, Set
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -57,13 +58,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def write_whole(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
-    """Write a new folder that readers see complete or not at all.
+def write_whole(
+    spark: SparkSession, writer: DataFrameWriter, folder: str, verify: Callable[[str], None] | None = None
+) -> None:
+    """Write a new folder that readers see complete or not at all, and not at all if ``verify`` raises an error for it.
 
     Like Spark's own checkpoints, this needs a file system that renames folders atomically.
     """
     pending = f"{folder.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
     writer.save(pending)
+    if verify:
+        verify(pending)
     rename(spark, pending, folder)
 
 
@@ -71,17 +76,17 @@ class OwnFolders:
     """The folders that one writer has made since it was created, which are the only ones it can remove."""
 
     def __init__(self) -> None:
-        self._made: dict[int, str] = {}
+        self._made: dict[Hashable, str] = {}
 
-    def write(self, spark: SparkSession, writer: DataFrameWriter, folder: str, number: int) -> None:
-        """Write a new folder whole and remember it by a number."""
+    def write(self, spark: SparkSession, writer: DataFrameWriter, folder: str, label: Hashable) -> None:
+        """Write a new folder whole and remember it by a label."""
         write_whole(spark, writer, folder)
-        self._made[number] = folder
+        self._made[label] = folder
 
-    def keep_only(self, spark: SparkSession, numbers: set[int]) -> None:
-        """Remove the remembered folders whose numbers are not listed."""
-        for number in self._made.keys() - numbers:
-            system, path = _locate(spark, self._made.pop(number))
+    def keep_only(self, spark: SparkSession, labels: Set[Hashable]) -> None:
+        """Remove the remembered folders whose labels are not listed."""
+        for label in self._made.keys() - labels:
+            system, path = _locate(spark, self._made.pop(label))
             system.delete(path, True)
 
 

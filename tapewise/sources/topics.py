@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tapewise import schemas
 from tapewise.plans.ordered_scan import row_number, scan_in_order
-from tapewise.sources.batch_log import BatchLog, CarriedRows
+from tapewise.sources.batch_log import BatchLog, CarriedRows, batch_bytes
+
+DEFAULT_GROUP = "market-analyzer"
 
 # The low bits of monotonically_increasing_id count the rows of one task.
 _ROWS_PER_TASK = 2**33
+_KAFKA_MESSAGES_PER_CORE = 1_000_000
 
 
 class Topic(Protocol):
@@ -22,8 +25,8 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest."""
+    def read_stream(self, spark: SparkSession, group: str = DEFAULT_GROUP) -> DataFrame:
+        """The messages from the earliest, for a consumer group. A backlog comes in micro-batches of bounded size."""
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
         """Send rows of ``msg_key`` and ``msg_value`` in any order, and return when all are written."""
@@ -33,17 +36,25 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. It has one sender, and a batch that is sent again is stored once."""
+    """A topic kept as Parquet files. It has one sender, and a batch that is sent again is stored once.
+
+    With ``whole_batches``, a stream takes all that is waiting, so it never parts what was sent together.
+    """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, whole_batches: bool = False) -> None:
+        self._whole_batches = whole_batches
         self._log = BatchLog(f"{path}/messages", schemas.MESSAGE)
         self._lengths = CarriedRows(f"{path}/lengths", "partition_id bigint, length bigint")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._log.read(spark)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._log.read_stream(spark)
+    def read_stream(self, spark: SparkSession, group: str = DEFAULT_GROUP) -> DataFrame:
+        return self._log.read_stream(spark, None if self._whole_batches else batch_bytes(spark))
+
+    def restore(self, messages: DataFrame, batch_id: int) -> None:
+        """Add recorded messages, which keep their partitions, offsets and times of arrival."""
+        self._log.append(messages, batch_id)
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
         """Each task writes a partition of its own. Offsets rise, with a gap between batches."""
@@ -56,14 +67,16 @@ class FolderTopic:
 
     def send_in_order(self, messages: DataFrame, order: Sequence[str], batch_id: int) -> None:
         """Gapless offsets carry the order, so many tasks can write one partition, or one key, side by side."""
-        lengths = self._lengths.load(messages.sparkSession, before=batch_id)
+        spark = messages.sparkSession
+        lengths = self._lengths.load(spark, before=batch_id)
+        added = messages.groupBy("partition_id").agg(F.count("*").alias("length")).toArrow()
         numbered = (
-            scan_in_order(messages, ["partition_id"], order, place=row_number())
+            scan_in_order(messages, ["partition_id"], order, count=sum(added["length"].to_pylist()), place=row_number())
             .join(F.broadcast(lengths), "partition_id", "left")
             .withColumn("msg_offset", F.zeroifnull("length") + F.col("place") - 1)
         )
         self._log.append(numbered, batch_id)
-        grown = messages.select("partition_id", F.lit(1).alias("length")).unionByName(lengths)
+        grown = spark.createDataFrame(added).unionByName(lengths).coalesce(1)
         self._lengths.save(grown.groupBy("partition_id").agg(F.sum("length").alias("length")), batch_id)
 
 
@@ -81,8 +94,8 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.load(format="kafka", **self.source_options(spark)))
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.load(format="kafka", **self.source_options(spark)))
+    def read_stream(self, spark: SparkSession, group: str = DEFAULT_GROUP) -> DataFrame:
+        return from_kafka_records(spark.readStream.load(format="kafka", **self.stream_options(spark, group)))
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
         to_kafka_records(messages).write.save(format="kafka", mode="append", **self.sink_options())
@@ -101,6 +114,11 @@ class KafkaTopic:
             **self.options,
         }
 
+    def stream_options(self, spark: SparkSession, group: str = DEFAULT_GROUP) -> dict[str, str]:
+        """The options for a stream. Jobs that run side by side need different groups."""
+        batch_size = _KAFKA_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        return {"kafka.group.id": group, "maxOffsetsPerTrigger": str(batch_size), **self.source_options(spark)}
+
     def sink_options(self) -> dict[str, str]:
         """The connector's options for writing."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.linger.ms": "100", **self.options}

@@ -6,14 +6,16 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapewise.functions.clock import SECOND, interval
-from tapewise.sources.files import is_local
+from tapewise.sources.files import is_local, make_folder
 
 Sink = Callable[[DataFrame, int], None]
 
 NO_DELAY = timedelta(0)
+_STOP_POLL_SECONDS = 0.002
 
 # Defaults for streaming queries, under "spark.sql.streaming.". Whatever the session sets itself takes precedence.
 _ENGINE = "org.apache.spark.sql.execution.streaming"
@@ -53,16 +55,25 @@ class Stream:
         """The stream with ``function(rows, *arguments)`` as its rows."""
         return replace(self, rows=function(self.rows, *arguments))
 
-    def watermarked(self, time: str, delay: timedelta = NO_DELAY) -> DataFrame:
-        """Rows and heartbeats under one watermark on ``time``. A heartbeat is null in all other columns.
+    def with_heartbeats(self, time: str) -> DataFrame:
+        """Rows and heartbeats together. A heartbeat has a value in ``time`` and is null in all other columns."""
+        if self.heartbeats is None:
+            return self.rows
+        return self.rows.unionByName(self.heartbeats.toDF(time), allowMissingColumns=True)
 
-        Drop heartbeats only after aggregating, by a count of zero. Spark would move a filter on a plain column
-        in front of the watermark, which would then never see them.
-        """
-        rows = self.rows
-        if self.heartbeats is not None:
-            rows = rows.unionByName(self.heartbeats.toDF(time), allowMissingColumns=True)
-        return rows.withWatermark(time, interval(delay))
+
+class Heartbeats:
+    """A ``stream`` of the heartbeats that are sent to a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        make_folder(spark, folder)
+        self._spark, self._folder = spark, folder
+        self.stream = spark.readStream.schema("time timestamp").parquet(folder)
+
+    def send(self, instant_ms: int) -> None:
+        """Say that time has reached an instant."""
+        beat = self._spark.range(1, numPartitions=1).select(F.timestamp_millis(F.lit(instant_ms)).alias("time"))
+        beat.write.parquet(self._folder, mode="append")
 
 
 @dataclass(frozen=True)
@@ -84,7 +95,7 @@ class Job:
         return cls(rows.sparkSession, rows.writeStream.foreachBatch(sink).options(checkpointLocation=checkpoint))
 
     def start(self, every: timedelta = SECOND) -> StreamingQuery:
-        """Run live until the returned query is stopped."""
+        """Run live until the returned query is stopped, best with ``stop_between_batches``."""
         return self._start(processingTime=interval(every))
 
     def catch_up(self) -> StreamingQuery:
@@ -101,6 +112,23 @@ class Job:
             return self.writer.trigger(**trigger).start()
 
 
+def stop_between_batches(query: StreamingQuery) -> None:
+    """Let the running micro-batch commit, and stop before the next one reaches its sinks."""
+
+    def last_batch() -> int | None:
+        # The Python property copies the whole report, which can take longer than the pause between two batches.
+        progress = query._jsq.lastProgress()
+        return None if progress is None else progress.batchId()
+
+    finished = last_batch()
+    try:
+        while query.status["isTriggerActive"] and last_batch() == finished:
+            if query.awaitTermination(_STOP_POLL_SECONDS):
+                break
+    finally:
+        query.stop()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for the moment in which a starting query copies them."""

@@ -1,19 +1,30 @@
-"""The main job: from raw JSON ticks to published trends."""
+"""The main job: from raw JSON ticks to published trends.
+
+Every message ends in exactly one place: in a trend, among the rejects, or among the late ticks. Spark's windowed
+aggregation has no output for the last two, so each micro-batch is parsed once and then divided. The state between
+batches is one row of totals for each open window, and one row without a symbol that says which windows are closed.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise import schemas
-from tapewise.functions.clock import MINUTE
+from tapewise.functions.clock import MINUTE, interval, millis, window_end_ms
+from tapewise.functions.json_tokens import utf8_text
 from tapewise.functions.prices import ANOMALY_THRESHOLD
-from tapewise.operators.parsing import parse_tick_messages, rejected
-from tapewise.operators.trends import reject_keys
+from tapewise.operators.parsing import parse_tick_messages
+from tapewise.operators.trends import WINDOW_KEY, as_totals, merged_totals, with_trend
+from tapewise.plans.lineage import cached
+from tapewise.sources.batch_log import CarriedRows
 from tapewise.streaming.jobs import NO_DELAY, Job, Sink, Stream
-from tapewise.streaming.sinks import fan_out, only
-from tapewise.streaming.windows import tumbling_trends
+from tapewise.streaming.sinks import side_by_side
+
+WINDOW_CLOSED = "window_closed"
+_BEFORE_ALL_WINDOWS_MS = -(2**63)
 
 
 def trend_job(
@@ -24,23 +35,78 @@ def trend_job(
     size: timedelta = MINUTE,
     threshold: float = ANOMALY_THRESHOLD,
     delay: timedelta = NO_DELAY,
+    late: Sink | None = None,
 ) -> Job:
     """Compute each symbol's trend per tumbling window of arrival, and emit it once, when the window closes.
 
     Args:
         messages: Raw messages. Their ``arrived_at`` is the clock; ``on_wall_clock`` sets it to processing time.
         sinks: Each gets every trend, with the columns of ``schemas.WINDOW_STATS``.
-        rejects: Gets every message that is no tick, with the columns of ``schemas.REJECT``, as its window closes.
+        rejects: Gets every message that is no tick, as ``schemas.TIMED_REJECT``, with the batch that read it.
         checkpoint: The folder in which read progress and open windows are saved.
         size: The length of a window.
         threshold: The relative price range above which a trend is an anomaly.
         delay: How far ``arrived_at`` may be out of order, as it is between the partitions of a topic.
+        late: Gets the ticks that come after their window was emitted, in the form of rejects with the reason
+            ``window_closed``. Without it they go to ``rejects``.
     """
-    parsed = messages.transform(parse_tick_messages, "partition_id", "msg_offset", "arrived_at")
-    closed = tumbling_trends(parsed, "arrived_at", size, delay, threshold, reject_keys())
+    state = _state(checkpoint)
+    is_late = F.col("reason") == WINDOW_CLOSED
+    routes = [(rejects, ~is_late), (late, is_late)] if late else [(rejects, F.col("reason").isNotNull())]
+
+    def advance(ticks: DataFrame, open_totals: DataFrame, closed_ms: int, batch_id: int) -> None:
+        spark, is_closed = ticks.sparkSession, F.col("window_end_ms") <= closed_ms
+        totals = as_totals(ticks).unionByName(open_totals).groupBy(WINDOW_KEY).agg(*merged_totals())
+        clock = spark.range(1, numPartitions=1).select(F.lit(closed_ms).cast("bigint").alias("window_end_ms"))
+        with cached(totals):
+            trends = with_trend(totals.where(is_closed), threshold)
+            writes = [partial(sink, trends, batch_id) for sink in sinks] if trends.count() else []
+            left_open = totals.where(~is_closed).unionByName(clock, allowMissingColumns=True)
+            side_by_side(spark, *writes, partial(state.save, left_open, batch_id))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        before = state.load(batch.sparkSession, before=batch_id)
+        clocks = before.where(F.isnull("symbol")).collect()
+        was_closed_ms = clocks[0].window_end_ms if clocks else _BEFORE_ALL_WINDOWS_MS
+        with cached(_with_late_reason(batch, was_closed_ms)) as rows:
+            counts = (F.count_if(condition) for _, condition in routes)
+            summary = rows.agg(F.max(F.unix_millis("arrived_at")), F.count("symbol"), *counts)
+            latest_ms, tick_count, *route_counts = summary.first()
+            if latest_ms is None:
+                return
+            writes = [
+                partial(sink, rows.where(condition).select(schemas.names(schemas.TIMED_REJECT)), batch_id)
+                for (sink, condition), count in zip(routes, route_counts, strict=True)
+                if count
+            ]
+            closed_ms = max(was_closed_ms, (latest_ms - millis(delay)) // millis(size) * millis(size))
+            if tick_count or closed_ms > was_closed_ms:
+                ticks, open_totals = (part.dropna(subset="symbol") for part in (rows.where("reason is null"), before))
+                writes.append(partial(advance, ticks, open_totals, closed_ms, batch_id))
+            if writes:
+                side_by_side(batch.sparkSession, *writes)
+
+    parsed = messages.transform(parse_tick_messages, "partition_id", "msg_offset", "arrived_at", "msg_value")
+    windowed = parsed.with_heartbeats("arrived_at").withColumn("window_end_ms", window_end_ms("arrived_at", size))
+    # Nothing is dropped by this watermark. It shows the job's clock in Spark's progress reports.
+    return Job.into_sink(windowed.withWatermark("arrived_at", interval(delay)), deliver, checkpoint)
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The totals of the windows that the main job has begun but not yet emitted."""
+    return _state(checkpoint).load(spark).dropna(subset="symbol")
+
+
+def _state(checkpoint: str) -> CarriedRows:
+    return CarriedRows(f"{checkpoint}/open-windows", schemas.WINDOW_TOTALS)
 
-    def log_rejects(batch: DataFrame, batch_id: int) -> None:
-        rejects(rejected(batch).select(schemas.names(schemas.REJECT)), batch_id)
 
-    publishers = (only(F.col("reason").isNull(), sink) for sink in sinks)
-    return Job.into_sink(closed, fan_out(log_rejects, *publishers), checkpoint)
+def _with_late_reason(batch: DataFrame, closed_ms: int) -> DataFrame:
+    is_late = F.col("symbol").isNotNull() & (F.col("window_end_ms") <= closed_ms)
+    marked = batch.withColumns(
+        {
+            "reason": F.when(is_late, WINDOW_CLOSED).otherwise(F.col("reason")),
+            "payload": F.when(is_late, utf8_text(F.col("msg_value"))).otherwise(F.col("payload")),
+        }
+    )
+    return marked.select(*WINDOW_KEY, "price", *schemas.names(schemas.TIMED_REJECT))

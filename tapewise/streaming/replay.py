@@ -2,82 +2,107 @@
 
 import math
 from collections.abc import Sequence
-from datetime import datetime
+from contextlib import ExitStack
+from datetime import datetime, timezone
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tapewise.functions.clock import EPOCH, micros
+from tapewise.functions.clock import epoch_ms
 from tapewise.sources import files
+from tapewise.sources.batch_log import batch_bytes
 from tapewise.sources.tables import Table
-from tapewise.streaming.jobs import Job, Stream
+from tapewise.streaming.jobs import NO_DELAY, Heartbeats, Job, Stream
 
 # How many bytes of a recorded table make one micro-batch. By default, one full input split per core.
 BATCH_BYTES_SETTING = "spark.tapewise.replay.batchBytes"
-_BYTES_PER_CORE = 128 * 2**20
-# Beyond this many, stretches get longer instead, or splitting would write too many small files.
+# Beyond this many, stretches get longer instead.
 _MAX_STRETCHES = 1000
-_END_OF_TIME = "9999-12-31T00:00:00Z"
+_END_OF_TIME_MS = epoch_ms(datetime(9999, 12, 31, tzinfo=timezone.utc))
 
 
 def stream_files(spark: SparkSession, table: Table, data_dir: str) -> DataFrame:
     """A recorded table as a stream of its files, for jobs to which the order of rows does not matter."""
-    return table.spread(_in_place(spark, table, data_dir, maxBytesPerTrigger=_batch_bytes(spark)), data_dir)
+    rows = _in_place(spark, table, data_dir, maxBytesPerTrigger=batch_bytes(spark, BATCH_BYTES_SETTING))
+    return table.spread(rows, data_dir)
 
 
 class Replay:
     """A recorded table as a ``stream`` in order of arrival.
 
-    A table that fits in one micro-batch is read where it lies. A larger one is first split, in one pass without
-    a shuffle, into stretches of arrival time of about a batch each, so that windows close and free their state
-    as they would live. ``stops`` are further instants at which to split.
+    A table that fits in one micro-batch is read where it lies. A larger one is first split into stretches of
+    arrival time of about a batch each, so that windows close and free their state as they would live.
+
+    Args:
+        columns: The columns that the jobs read. No others are copied.
+        held_back: Picks the rows that come only after a pause, again in order of arrival.
+        min_stretches: Split even a small table into about this many stretches.
     """
 
-    def __init__(self, spark: SparkSession, table: Table, data_dir: str, stops: Sequence[datetime] = ()) -> None:
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: Table,
+        data_dir: str,
+        columns: Sequence[str] = ("*",),
+        held_back: Column | None = None,
+        min_stretches: int = 1,
+    ) -> None:
         folder = files.scratch_folder(spark, "replay")
-        self._inbox, self._beats = f"{folder}/inbox", f"{folder}/heartbeats"
-        files.make_folder(spark, self._inbox)
-        files.make_folder(spark, self._beats)
-
-        stops_us = sorted({*_even_stops_us(spark, table, data_dir), *(micros(stop - EPOCH) for stop in stops)})
-        if stops_us:
-            self._stretches = _split(table.read(spark, data_dir), table.arrival, stops_us, f"{folder}/stretches")
+        self._spark, self._inbox, self._waiting = spark, f"{folder}/inbox", f"{folder}/stretches"
+        self._heartbeats = Heartbeats(spark, f"{folder}/heartbeats")
+
+        stops_us = _even_stops_us(spark, table, data_dir, min_stretches)
+        if stops_us or held_back is not None:
+            copied = table.read(spark, data_dir).select(*columns)
+            _split(copied, table.arrival, stops_us, F.lit(False) if held_back is None else held_back, self._waiting)
+            files.make_folder(spark, self._inbox)
             rows = spark.readStream.schema(table.schema).parquet(self._inbox, recursiveFileLookup=True)
         else:
-            self._stretches = []
             rows = _in_place(spark, table, data_dir)
-        heartbeats = spark.readStream.schema("time timestamp").parquet(self._beats)
-        self.stream = Stream(table.spread(rows, data_dir), heartbeats)
+        self.stream = Stream(table.spread(rows.select(*columns), data_dir), self._heartbeats.stream)
+
+    def run_until_pause(self, *jobs: Job) -> None:
+        """Play the rows that are not held back, and stop the jobs with their windows open."""
+        self._play(jobs, [number for number in self._stretches() if number < _MAX_STRETCHES], close_windows=False)
 
     def run(self, *jobs: Job, close_windows: bool = True) -> None:
-        """Play the table once through jobs, each of which reads ``stream`` or the output of a job before it.
+        """Play all remaining rows through jobs, each of which reads ``stream`` or the output of a job before it.
 
-        The jobs stop after every stretch and resume from their checkpoints. With ``close_windows``, a heartbeat
-        from the end of time comes with the last stretch, so that all open windows are emitted.
+        Each job is started once. With ``close_windows``, a heartbeat from the end of time follows the last rows,
+        so that all open windows are emitted.
         """
-        for stretch in self._stretches[:-1]:
-            self._release(stretch)
-            _catch_up(jobs)
-        if self._stretches:
-            self._release(self._stretches[-1])
-        if close_windows:
-            beat = self._spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME).cast("timestamp").alias("time"))
-            beat.write.parquet(self._beats, mode="append")
-        _catch_up(jobs)
-
-    def _release(self, stretch: str) -> None:
-        files.rename(self._spark, stretch, f"{self._inbox}/{stretch.rpartition('/')[2]}")
-
-
-def _catch_up(jobs: Sequence[Job]) -> None:
-    for job in jobs:
-        job.catch_up()
-
-
-def _batch_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or spark.sparkContext.defaultParallelism * _BYTES_PER_CORE)
+        self._play(jobs, self._stretches(), close_windows)
+
+    def _play(self, jobs: Sequence[Job], stretches: Sequence[int], close_windows: bool) -> None:
+        with ExitStack() as running:
+            queries = []
+            # A single stretch needs no pacing, so the jobs can catch up on it and its heartbeat together.
+            for job in jobs if len(stretches) > 1 else ():
+                queries.append(job.start(every=NO_DELAY))
+                running.callback(queries[-1].stop)
+            for number in stretches:
+                files.rename(self._spark, f"{self._waiting}/stretch={number}", f"{self._inbox}/{number}")
+                _drain(queries)
+            if close_windows:
+                self._heartbeats.send(_END_OF_TIME_MS)
+                _drain(queries)
+        if not queries:
+            for job in jobs:
+                job.catch_up()
+
+    def _stretches(self) -> list[int]:
+        folders = files.matching(self._spark, f"{self._waiting}/stretch=*")
+        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+
+
+def _drain(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        # The first call can be answered by a trigger that listed its folder before the new files came.
+        query.processAllAvailable()
+        query.processAllAvailable()
 
 
 def _in_place(spark: SparkSession, table: Table, data_dir: str, **options) -> DataFrame:
@@ -86,18 +111,21 @@ def _in_place(spark: SparkSession, table: Table, data_dir: str, **options) -> Da
     return spark.readStream.schema(table.schema).options(**options).parquet(f"{folder}/{{{name}}}")
 
 
-def _even_stops_us(spark: SparkSession, table: Table, data_dir: str) -> list[int]:
-    batches = min(math.ceil(files.size_in_bytes(spark, table.path(data_dir)) / _batch_bytes(spark)), _MAX_STRETCHES)
+def _even_stops_us(spark: SparkSession, table: Table, data_dir: str, min_stretches: int) -> list[int]:
+    needed = math.ceil(files.size_in_bytes(spark, table.path(data_dir)) / batch_bytes(spark, BATCH_BYTES_SETTING))
+    batches = min(max(needed, min_stretches), _MAX_STRETCHES)
     if batches <= 1:
         return []
     stops = F.percentile_approx(F.unix_micros(table.arrival), [index / batches for index in range(1, batches)])
-    return table.read(spark, data_dir).agg(stops).first()[0] or []
-
-
-def _split(rows: DataFrame, time: str, stops_us: Sequence[int], folder: str) -> list[str]:
-    """Write the rows between successive stops to folders of their own, and list those in time order."""
-    stretch_of = Bucketizer(splits=[-math.inf, *stops_us, math.inf], inputCol="_time_us", outputCol="stretch")
-    numbered = stretch_of.transform(rows.withColumn("_time_us", F.unix_micros(time)))
-    numbered.select(*rows.columns, F.col("stretch").cast("int")).write.partitionBy("stretch").parquet(folder)
-    stretches = (f"{folder}/stretch={index}" for index in range(len(stops_us) + 1))
-    return [stretch for stretch in stretches if files.exists(rows.sparkSession, stretch)]
+    return sorted(set(table.read(spark, data_dir).agg(stops).first()[0] or ()))
+
+
+def _split(rows: DataFrame, time: str, stops_us: Sequence[int], held_back: Column, folder: str) -> None:
+    """Write the rows between successive stops to numbered folders. Rows that are held back get the higher numbers."""
+    if stops_us:
+        stretch_of = Bucketizer(splits=[-math.inf, *stops_us, math.inf], inputCol="_time_us", outputCol="stretch")
+        numbered = stretch_of.transform(rows.withColumn("_time_us", F.unix_micros(time)))
+    else:
+        numbered = rows.withColumn("stretch", F.lit(0))
+    stretch = (F.col("stretch").cast("int") + _MAX_STRETCHES * held_back.cast("int")).alias("stretch")
+    numbered.select(*rows.columns, stretch).hint("rebalance", "stretch").write.partitionBy("stretch").parquet(folder)

@@ -1,7 +1,10 @@
 """Destinations for a stream of trends. A sink is any function of a micro-batch and its number."""
 
 import sys
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TextIO
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,21 +18,29 @@ from tapewise.streaming.jobs import Sink
 
 # A line break in a symbol must not start a new line of the log.
 _LOG_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+# What a terminal shows of one batch. Topics and logs get everything.
+_PRINTED_LINES, _PRINTED_CHARACTERS = 1_000, 2_000
 
 
 def fan_out(*sinks: Sink) -> Sink:
     """Compute each batch once and give the same rows to all sinks, side by side. Empty batches are not passed on."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), ThreadPoolExecutor(len(sinks)) as pool:
+        with cached(batch):
             # The count also makes Spark save the query's state when every sink skips a repeated batch.
             if batch.count():
-                for write in [pool.submit(_within_query(batch, sink), batch, batch_id) for sink in sinks]:
-                    write.result()
+                side_by_side(batch.sparkSession, *(partial(sink, batch, batch_id) for sink in sinks))
 
     return deliver
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run actions in threads and wait for all. Their Spark jobs are still cancelled when the calling query stops."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for running in [pool.submit(_within_query(spark, action)) for action in actions]:
+            running.result()
+
+
 def only(condition: Column | str, sink: Sink) -> Sink:
     """Give a sink just the rows that meet a condition."""
     return lambda batch, batch_id: sink(batch.where(condition), batch_id)
@@ -46,15 +57,13 @@ def alerts_to_topic(topic: Topic) -> Sink:
 
 
 def print_trends(trends: DataFrame, batch_id: int) -> None:
-    """Print every trend in the terminal, for a person to watch. For a whole market, use a ``ConsoleLog``."""
-    for (line,) in trends.select(trend_line()).toLocalIterator():
-        print(line, flush=True)
+    """Print a batch's trends for a person to watch, as many as a terminal can show. A ``ConsoleLog`` keeps all."""
+    _print(trends, trend_line(), sys.stdout)
 
 
 def print_rejects(rejects: DataFrame, batch_id: int) -> None:
-    """Print every rejected message with its reason, as a JSON line on standard error."""
-    for (line,) in rejects.select(F.to_json(F.struct("*"))).toLocalIterator():
-        print(line, file=sys.stderr, flush=True)
+    """Print rejected messages likewise, as JSON lines on standard error."""
+    _print(rejects, F.to_json(F.struct("*")), sys.stderr)
 
 
 class ConsoleLog:
@@ -77,7 +86,14 @@ class ConsoleLog:
         return self._log.read(spark).select(*trend_from_line(line))
 
 
-def _within_query(batch: DataFrame, sink: Sink) -> Sink:
-    """The sink for another thread, whose Spark jobs are still cancelled when the query stops."""
-    inherit = inheritable_thread_target(batch.sparkSession)
-    return inherit(sink) if callable(inherit) else sink
+def _print(rows: DataFrame, line: Column, terminal: TextIO) -> None:
+    lines = rows.select(F.left(line, F.lit(_PRINTED_CHARACTERS))).take(_PRINTED_LINES + 1)
+    for (text,) in lines[:_PRINTED_LINES]:
+        print(text, file=terminal, flush=True)
+    if len(lines) > _PRINTED_LINES:
+        print(f"... and {rows.count() - _PRINTED_LINES} more", file=terminal, flush=True)
+
+
+def _within_query(spark: SparkSession, action: Callable[[], None]) -> Callable[[], None]:
+    inherit = inheritable_thread_target(spark)
+    return inherit(action) if callable(inherit) else action

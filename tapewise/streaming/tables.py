@@ -8,112 +8,75 @@ from pyspark.sql import functions as F
 from tapewise import schemas
 from tapewise.functions.clock import MINUTE, micros, utc_date, window_end_ms
 from tapewise.functions.prices import ANOMALY_THRESHOLD
-from tapewise.operators.history import MESSAGE_ORDER, hour_slot, latest_trends
+from tapewise.operators.history import MESSAGE_ORDER, latest_trends
 from tapewise.operators.parsing import accepted, parse_tick_messages, parse_trend_messages
 from tapewise.operators.ticks import priced, tradable
-from tapewise.operators.trends import WINDOW_KEY, merged_totals, price_totals, with_trend
-from tapewise.sources.batch_log import BatchLog
-from tapewise.sources.versioned_table import VersionedTable
+from tapewise.operators.trends import WINDOW_KEY, as_totals, merged_totals, with_trend
+from tapewise.sources.merging_table import MergingTable
+from tapewise.sources.tick_archive import TickArchive
 from tapewise.streaming.jobs import Job, Sink
 from tapewise.streaming.sinks import fan_out, only
 
-_SYMBOL_SLOTS = 4
 
-
-def tick_archive(path: str) -> BatchLog:
-    """The table that ``archive_job`` appends to, split by the UTC date of the ticks' own times."""
-    return BatchLog(path, f"{schemas.PARSED_TICK}, trade_date date", split_by=("trade_date",))
-
-
-def archive_job(messages: DataFrame, archive: BatchLog, rejects: Sink, checkpoint: str) -> Job:
+def archive_job(messages: DataFrame, archive: TickArchive, rejects: Sink, checkpoint: str) -> Job:
     """Store each raw message once: as a typed tick in the archive, or with its reason among the rejects."""
     parsed = parse_tick_messages(messages, "partition_id", "msg_offset")
     dated = parsed.withColumn("trade_date", utc_date(F.unix_millis("tick_time")))
     return Job.into_sink(dated, _by_verdict(archive.append, rejects), checkpoint)
 
 
-def latest_tick_table(path: str) -> VersionedTable:
+def latest_tick_table(path: str) -> MergingTable:
     """The table that ``latest_tick_job`` maintains, with one row per symbol."""
-    return VersionedTable(path, f"{schemas.PARSED_TICK}, arrived_at timestamp, slot int", "slot")
 
+    def newest(ticks: DataFrame) -> DataFrame:
+        tick = F.max(F.struct("tick_time", *MESSAGE_ORDER, "price", "volume")).alias("tick")
+        return ticks.groupBy("symbol").agg(tick).select("symbol", "tick.*")
 
-def latest_tick_job(messages: DataFrame, table: VersionedTable, checkpoint: str, max_lead: timedelta = MINUTE) -> Job:
+    return MergingTable(path, f"{schemas.PARSED_TICK}, arrived_at timestamp", newest)
+
+
+def latest_tick_job(messages: DataFrame, table: MergingTable, checkpoint: str, max_lead: timedelta = MINUTE) -> Job:
     """Keep each symbol's newest priced tick.
 
     Ticks stamped more than ``max_lead`` after their arrival are ignored, as they would hide all real ones.
     """
-
-    def newest(ticks: DataFrame) -> DataFrame:
-        tick = F.max(F.struct("tick_time", *MESSAGE_ORDER, "price", "volume")).alias("tick")
-        slot = F.pmod(F.hash("symbol"), F.lit(_SYMBOL_SLOTS)).alias("slot")
-        return ticks.groupBy("symbol").agg(tick).select("symbol", "tick.*", slot)
-
-    def upsert(ticks: DataFrame, batch_id: int) -> None:
-        table.upsert(newest(ticks), lambda stored, fresh: newest(stored.unionByName(fresh)), batch_id)
-
     lead_us = F.unix_micros("tick_time") - F.unix_micros("arrived_at")
     ticks = priced(accepted(parse_tick_messages(messages, *MESSAGE_ORDER))).where(lead_us <= micros(max_lead))
-    return Job.into_sink(ticks, upsert, checkpoint)
+    return Job.into_sink(ticks, table.upsert, checkpoint)
 
 
-def published_trend_table(path: str) -> VersionedTable:
+def published_trend_table(path: str) -> MergingTable:
     """The table that ``published_trend_job`` maintains, with one row per symbol and window."""
     origin = "arrived_at timestamp, partition_id bigint, msg_offset bigint"
-    return VersionedTable(path, f"{schemas.TREND}, message_count bigint, {origin}, slot int", "slot")
+    return MergingTable(path, f"{schemas.TREND}, message_count bigint, {origin}", latest_trends)
 
 
-def published_trend_job(messages: DataFrame, table: VersionedTable, rejects: Sink, checkpoint: str) -> Job:
+def published_trend_job(messages: DataFrame, table: MergingTable, rejects: Sink, checkpoint: str) -> Job:
     """Consume a result topic: keep the latest valid trend per symbol and window, and count its messages."""
+    trends = parse_trend_messages(messages, *MESSAGE_ORDER).withColumn("message_count", F.lit(1))
+    return Job.into_sink(trends, _by_verdict(table.upsert, rejects), checkpoint)
 
-    def latest(trends: DataFrame) -> DataFrame:
-        return latest_trends(trends).select("*", hour_slot())
-
-    def upsert(trends: DataFrame, batch_id: int) -> None:
-        changes = latest(trends.withColumn("message_count", F.lit(1)))
-        table.upsert(changes, lambda stored, fresh: latest(stored.unionByName(fresh)), batch_id)
 
-    return Job.into_sink(parse_trend_messages(messages, *MESSAGE_ORDER), _by_verdict(upsert, rejects), checkpoint)
+def restated_trend_table(path: str, threshold: float = ANOMALY_THRESHOLD) -> MergingTable:
+    """The table that ``restating_job`` maintains, with one row per symbol and window."""
 
+    def restate(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("late_count", "on_time_sum"))
+        trends = with_trend(parts.groupBy(WINDOW_KEY).agg(*merged_totals(), *sums), threshold)
+        return trends.withColumn("on_time_average", F.try_divide("on_time_sum", F.expr("tick_count - late_count")))
 
-def restated_trend_table(path: str) -> VersionedTable:
-    """The table that ``restating_job`` maintains, with one row per symbol and window."""
-    on_time = "late_count bigint, on_time_sum double, on_time_average double"
-    return VersionedTable(path, f"{schemas.WINDOW_STATS}, {on_time}, slot int", "slot")
+    return MergingTable(path, f"{schemas.WINDOW_TOTALS}, late_count bigint, on_time_sum double", restate)
 
 
-def restating_job(
-    feed: DataFrame,
-    table: VersionedTable,
-    checkpoint: str,
-    size: timedelta = MINUTE,
-    threshold: float = ANOMALY_THRESHOLD,
-) -> Job:
+def restating_job(feed: DataFrame, table: MergingTable, checkpoint: str, size: timedelta = MINUTE) -> Job:
     """Keep event-time trends right however late their ticks come.
 
     The table holds each window's totals, so a late tick is added to them and the job needs no state of its own.
     """
     is_late = F.unix_millis("received_at") >= F.col("window_end_ms")
-
-    def restate(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        totals = (
-            stored.select(fresh.columns)
-            .unionByName(fresh)
-            .groupBy(*WINDOW_KEY, "slot")
-            .agg(*merged_totals(), *(F.sum(name).alias(name) for name in ("late_count", "on_time_sum")))
-        )
-        on_time_average = F.try_divide("on_time_sum", F.col("tick_count") - F.col("late_count"))
-        return with_trend(totals, threshold).withColumn("on_time_average", on_time_average)
-
-    def upsert(ticks: DataFrame, batch_id: int) -> None:
-        totals = ticks.groupBy(WINDOW_KEY).agg(
-            *price_totals(),
-            F.count_if(is_late).alias("late_count"),
-            F.sum(F.when(~is_late, F.col("price"))).alias("on_time_sum"),
-        )
-        table.upsert(totals.select("*", hour_slot()), restate, batch_id)
-
     ticks = tradable(feed).withColumn("window_end_ms", window_end_ms("tick_time", size))
-    return Job.into_sink(ticks.select(*WINDOW_KEY, "price", "received_at"), upsert, checkpoint)
+    lateness = is_late.cast("int").alias("late_count"), F.when(~is_late, F.col("price")).alias("on_time_sum")
+    return Job.into_sink(as_totals(ticks, *lateness), table.upsert, checkpoint)
 
 
 def _by_verdict(valid: Sink, rejects: Sink) -> Sink:

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapewise import schemas
 from tapewise.functions.clock import MINUTE, micros, millis, window_end_ms
 from tapewise.functions.prices import ANOMALY_THRESHOLD, is_anomalous
 from tapewise.operators.ticks import priced
@@ -26,7 +27,6 @@ ENRICHED_TICK = (
     "tick_id bigint, symbol string, price double, previous_average double, previous_anomaly boolean, price_ratio double"
 )
 _RANGES = "symbol string, window_end_ms bigint, low double, high double"
-_TOTALS = "symbol string, window_end_ms bigint, tick_count bigint, price_sum double, min_price double, max_price double"
 
 
 def early_alert_job(
@@ -80,7 +80,7 @@ def last_trend_job(
     feed: DataFrame, sink: Sink, checkpoint: str, size: timedelta = MINUTE, threshold: float = ANOMALY_THRESHOLD
 ) -> Job:
     """Pass on each tick once, without delay, together with its symbol's trend of the window just before."""
-    recent_windows = CarriedRows(f"{checkpoint}/recent-windows", _TOTALS)
+    recent_windows = CarriedRows(f"{checkpoint}/recent-windows", schemas.WINDOW_TOTALS)
     # Copies of a tick share their time of receipt, so only those of a batch's last instant can come again.
     last_instant = CarriedRows(f"{checkpoint}/last-instant", "tick_id bigint, received_at timestamp")
 

@@ -18,7 +18,7 @@ from tapewise.plans.groups import Columns, map_groups
 from tapewise.plans.lineage import cached
 from tapewise.sources.batch_log import CarriedRows
 from tapewise.streaming.jobs import Job, Sink
-from tapewise.streaming.sinks import fan_out
+from tapewise.streaming.sinks import fan_out, only
 
 ALERT_DECISION = "symbol string, window_end_ms bigint, volatility double, is_notified boolean, notified_end_ms bigint"
 SMOOTHED_TREND = (
@@ -50,6 +50,14 @@ def alerts_with_cooldown(alerts: DataFrame, cooldown: timedelta = 5 * MINUTE) ->
     )
 
 
+def notifying_job(
+    alerts: DataFrame, decisions: Sink, notifications: Sink, checkpoint: str, cooldown: timedelta = 5 * MINUTE
+) -> Job:
+    """Give every alert with its decision to ``decisions``, and those that are not held back to ``notifications``."""
+    sinks = fan_out(decisions, only("is_notified", notifications))
+    return Job.into_sink(alerts_with_cooldown(alerts, cooldown), sinks, checkpoint)
+
+
 def smoothing_job(trends: DataFrame, sink: Sink, checkpoint: str, weight: float = 0.2) -> Job:
     """Give each trend its symbol's previous mean and a smoothed price, in which the newest mean has ``weight``.
 

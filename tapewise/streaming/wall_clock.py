@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewise.functions.clock import EPOCH
-from tapewise.streaming.jobs import Stream
+from tapewise.streaming.jobs import Stream, stop_between_batches
 
 _BEATS_PER_BATCH = 1
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.1
 
 
 def on_wall_clock(rows: DataFrame, time: str = "arrived_at") -> Stream:
@@ -23,7 +23,7 @@ def on_wall_clock(rows: DataFrame, time: str = "arrived_at") -> Stream:
 
 
 def stop_when_drained(query: StreamingQuery, size: timedelta) -> None:
-    """Stop a query on the wall clock once its input has dried up and its windows of ``size`` are all emitted."""
+    """Stop the main job on the wall clock once its input has dried up and its windows of ``size`` are all emitted."""
     last_input = datetime.now(timezone.utc)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
@@ -35,4 +35,4 @@ def stop_when_drained(query: StreamingQuery, size: timedelta) -> None:
             if batches and datetime.fromisoformat(batches[-1].eventTime["watermark"]) >= last_window_end:
                 return
     finally:
-        query.stop()
+        stop_between_batches(query)

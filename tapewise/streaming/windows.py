@@ -4,18 +4,20 @@ All are Spark's own stateful aggregations in append mode: tasks reduce their tic
 state of a window is a handful of numbers, and it is emitted once and freed when the watermark passes its end.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.functions.clock import MILLISECOND, MINUTE, SECOND, common_step, interval, micros
+from tapewise.functions.clock import DAY, MILLISECOND, MINUTE, SECOND, common_step, interval, micros, millis
 from tapewise.functions.prices import ANOMALY_THRESHOLD
-from tapewise.operators.ticks import lag_us, priced
+from tapewise.operators.ticks import lag_us, priced, tick_order
 from tapewise.operators.trends import merged_totals, price_totals, with_trend
 from tapewise.streaming.jobs import NO_DELAY, Stream
 
+# Spark's watermark starts at 1970 and drops all that is earlier, so windows run on a clock that is 2,000 years ahead.
+_CLOCK_LEAD = 730_485 * DAY
+
 
 def tumbling_trends(
     ticks: Stream,
@@ -23,16 +25,10 @@ def tumbling_trends(
     size: timedelta = MINUTE,
     delay: timedelta = NO_DELAY,
     threshold: float = ANOMALY_THRESHOLD,
-    more_keys: Sequence[Column] = (),
 ) -> DataFrame:
     """Price totals and trend of each symbol's closed tumbling windows of ``time``."""
-    totals = (
-        ticks.transform(lambda rows: rows.withColumn("is_input", F.lit(True)))
-        .watermarked(time, delay)
-        .groupBy(F.window(time, interval(size)), "symbol", *more_keys)
-        .agg(*price_totals(), F.bool_or("is_input").alias("has_input"))
-    )
-    return _with_window_end(with_trend(totals.where("has_input").drop("has_input"), threshold))
+    totals = _watermarked(ticks, time, delay).groupBy(_window(size), "symbol").agg(*price_totals())
+    return _closed_trends(totals, threshold)
 
 
 def arrival_trends(feed: Stream, size: timedelta = MINUTE, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -40,6 +36,13 @@ def arrival_trends(feed: Stream, size: timedelta = MINUTE, threshold: float = AN
     return tumbling_trends(feed.transform(priced), "received_at", size, threshold=threshold)
 
 
+def closing_prices(feed: Stream, size: timedelta = MINUTE) -> DataFrame:
+    """The price of each symbol's last priced tick in each window of receipt. Ids break ties."""
+    windows = _watermarked(feed.transform(priced), "received_at").groupBy(_window(size), "symbol")
+    closes = windows.agg(F.max_by("price", tick_order("received_at")).alias("price"))
+    return _with_window_end(closes.where(F.col("price").isNotNull()))
+
+
 def event_time_trends(
     feed: Stream, size: timedelta = MINUTE, allowed_delay: timedelta = MINUTE, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
@@ -57,9 +60,8 @@ def deduplicated_trends(
     """Event-time trends in which resent ticks count once. A tick is forgotten when its window closes."""
     # Unlike dropDuplicates on a stream, an aggregation merges copies before it shuffles them.
     distinct = (
-        feed.transform(_timely, allowed_delay)
-        .watermarked("tick_time", 2 * allowed_delay)
-        .groupBy(F.window("tick_time", interval(size)), "symbol", "price", "volume", F.unix_micros("tick_time"))
+        _watermarked(feed.transform(_timely, allowed_delay), "tick_time", 2 * allowed_delay)
+        .groupBy(_window(size), "symbol", "price", "volume", F.unix_micros("tick_time"))
         .count()
     )
     return _closed_trends(distinct.groupBy("window", "symbol").agg(*price_totals()), threshold)
@@ -72,10 +74,9 @@ def sliding_trends(
 
     Each tick is added to one short pane, and only the totals of closed panes go into every window that they lie in.
     """
-    ticks = feed.transform(priced).watermarked("received_at")
-    pane = F.window("received_at", interval(common_step([size, step])))
-    panes = ticks.groupBy(pane, "symbol").agg(*price_totals())
-    totals = panes.groupBy(F.window("window", interval(size), interval(step)), "symbol").agg(*merged_totals())
+    ticks = _watermarked(feed.transform(priced), "received_at")
+    panes = ticks.groupBy(_window(common_step([size, step])), "symbol").agg(*price_totals())
+    totals = panes.groupBy(_window(size, step, of="window"), "symbol").agg(*merged_totals())
     return _closed_trends(totals, threshold)
 
 
@@ -83,9 +84,8 @@ def burst_trends(feed: Stream, max_pause: timedelta = 30 * SECOND, threshold: fl
     """Trends over runs of a symbol's ticks that are received at most ``max_pause`` apart."""
     # The watermark trails a little so that a tick after exactly the longest pause still finds its burst open.
     totals = (
-        feed.transform(priced)
-        .watermarked("received_at", MILLISECOND)
-        .groupBy("symbol", F.session_window("received_at", interval(max_pause)))
+        _watermarked(feed.transform(priced), "received_at", MILLISECOND)
+        .groupBy("symbol", F.session_window("clock", interval(max_pause)))
         .agg(F.min("received_at").alias("burst_start"), F.max("received_at").alias("burst_end"), *price_totals())
     )
     return with_trend(totals.where(F.col("tick_count") > 0), threshold).drop("session_window")
@@ -96,13 +96,28 @@ def latency_quantiles(feed: Stream, size: timedelta = MINUTE, accuracy: int = 20
     levels = {"p50_lag_us": 0.5, "p95_lag_us": 0.95, "p99_lag_us": 0.99}
     lags = F.percentile_approx(lag_us(), list(levels.values()), accuracy)
     windows = (
-        feed.watermarked("received_at")
-        .groupBy(F.window("received_at", interval(size)))
+        _watermarked(feed, "received_at")
+        .groupBy(_window(size))
         .agg(F.count("tick_time").alias("tick_count"), *(lags[index].alias(name) for index, name in enumerate(levels)))
     )
     return _with_window_end(windows.where(F.col("tick_count") > 0)).select("window_end_ms", "tick_count", *levels)
 
 
+def _watermarked(stream: Stream, time: str, delay: timedelta = NO_DELAY) -> DataFrame:
+    """Rows and heartbeats under one watermark on their ``clock``.
+
+    Drop heartbeats only after aggregating, by a count of zero. Spark would move a filter on a plain column
+    in front of the watermark, which would then never see them.
+    """
+    clock = F.timestamp_micros(F.unix_micros(time) + micros(_CLOCK_LEAD))
+    return stream.with_heartbeats(time).withColumn("clock", clock).withWatermark("clock", interval(delay))
+
+
+def _window(size: timedelta, step: timedelta | None = None, of: str = "clock") -> Column:
+    step = step or size
+    return F.window(of, interval(size), interval(step), interval(_CLOCK_LEAD % step))
+
+
 def _timely(ticks: DataFrame, allowed_delay: timedelta) -> DataFrame:
     return priced(ticks).where(F.abs(lag_us()) <= micros(allowed_delay))
 
@@ -112,4 +127,4 @@ def _closed_trends(totals: DataFrame, threshold: float) -> DataFrame:
 
 
 def _with_window_end(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window_end_ms", F.unix_millis("window.end")).drop("window")
+    return windows.withColumn("window_end_ms", F.unix_millis("window.end") - millis(_CLOCK_LEAD)).drop("window")

@@ -7,6 +7,7 @@ import pytest
 from tapewise.cli import main
 from tapewise.operators.history import dated_trend_table
 from tapewise.queries import catalog
+from tapewise.sources.tick_archive import TickArchive
 from tapewise.sources.topics import FolderTopic
 from tapewise.streaming import tables
 from tests.helpers import assert_rows, end_ms, frame, message, payload, records, tick, write_tables
@@ -24,6 +25,9 @@ def test_publish_then_analyze_and_backfill(spark, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == FolderTopic(f"{tmp_path}/trends").read(spark).count() == 2
     (alert,) = records(FolderTopic(f"{tmp_path}/alerts").read(spark))
     assert json.loads(alert["msg_value"])["symbol"] == "A"
+    main(["analyze", ticks, *outputs, "--clock=arrival", "--threshold=0.005", "--once", "--flush"])
+    (flushed,) = capsys.readouterr().out.splitlines()
+    assert "symbol='B'" in flushed and str(end_ms(2)) in flushed
 
     main(["analyze", ticks, f"--trends={tmp_path}/live", f"--work={tmp_path}/live-analysis", "--window=1", "--once"])
     assert "AnalyzedTrend{symbol='A', averagePrice=100.5, isVolatilityAnomaly=false" in capsys.readouterr().out
@@ -36,7 +40,7 @@ def test_publish_then_analyze_and_backfill(spark, tmp_path, capsys):
 @pytest.mark.parametrize(
     ("content", "table", "rows"),
     [
-        ("ticks", tables.tick_archive, 3),
+        ("ticks", TickArchive, 3),
         ("latest-ticks", tables.latest_tick_table, 2),
         ("trends", tables.published_trend_table, 1),
     ],
@@ -49,6 +53,17 @@ def test_a_topic_is_stored_as_a_table(spark, tmp_path, content, table, rows):
     assert table(f"{tmp_path}/table").read(spark).count() == rows
 
 
+def test_a_group_resumes_and_an_archive_is_compacted(spark, tmp_path, capsys):
+    sent = [message(payload("B")), message(payload("A"))]
+    FolderTopic(f"{tmp_path}/topic").restore(frame(spark, "tick_messages", sent), 0)
+    for read in "2", "0":
+        main(["consume", f"--ticks={tmp_path}/topic", f"--work={tmp_path}/groups", "--group=../a b"])
+        assert capsys.readouterr().out.splitlines()[1].split() == ["0", read, read, str(sent[1][1]), "0"]
+    main(["store", "ticks", *(f"--{name}={tmp_path}/{name}" for name in ("topic", "table", "work")), "--once"])
+    main(["compact", f"--table={tmp_path}/table"])
+    assert capsys.readouterr().out == f"file:{tmp_path}/table/batch=0/trade_date=2025-02-11\n"
+
+
 def test_rejects_are_printed_and_stored(spark, tmp_path, capsys):
     # The payload is deliberately broken for the test.
     FolderTopic(f"{tmp_path}/ticks").send(frame(spark, "tick_messages", [message("ping")]), 0)

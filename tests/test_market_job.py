@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 import time
 from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
@@ -12,14 +13,17 @@ from pyspark.errors import StreamingQueryException
 from tapewise import schemas
 from tapewise.queries import sql, topics
 from tapewise.sources.batch_log import BatchLog
+from tapewise.sources.tables import TICK_MESSAGES
 from tapewise.sources.topics import FolderTopic
-from tapewise.streaming.jobs import Stream, stream_settings
-from tapewise.streaming.market import trend_job
+from tapewise.streaming.jobs import Job, Stream, stop_between_batches, stream_settings
+from tapewise.streaming.market import open_windows, trend_job
 from tapewise.streaming.publisher import SKIPPED_TICK, publish_job
+from tapewise.streaming.replay import Replay
 from tapewise.streaming.sinks import ConsoleLog, alerts_to_topic, print_trends, to_topic
 from tapewise.streaming.wall_clock import on_wall_clock, stop_when_drained
 from tests.brute_force import grouped, trends_by_receipt
 from tests.helpers import (
+    START_MS,
     Inbox,
     assert_rows,
     at,
@@ -31,6 +35,7 @@ from tests.helpers import (
     records,
     run_sql,
     tick,
+    write_tables,
 )
 
 
@@ -54,6 +59,8 @@ def test_windows_are_emitted_once_as_they_close_across_restarts(spark, tmp_path,
     inbox.deliver(message(payload(price=100), 5), message("{", 6), message(None, 7))
     assert rows_read_by_a_new_run() == 3
     assert_rows(trends.read(spark), [])
+    assert rejects.read(spark).count() == 2
+    assert_rows(open_windows(spark, f"{tmp_path}/checkpoint"), [("A", end_ms(1), 1, 100.0, 100.0, 100.0)])
 
     inbox.deliver(message(payload(price=103, seconds=9999), 59), message(payload(price=200), 60))
     assert rows_read_by_a_new_run() == 2
@@ -62,6 +69,46 @@ def test_windows_are_emitted_once_as_they_close_across_restarts(spark, tmp_path,
     assert_rows(rejects.read(spark).select("payload", "reason"), [("{", "malformed_json"), (None, "malformed_json")])
 
 
+def test_counted_and_reported_messages_add_up_with_a_lagging_partition_before_1970(spark, tmp_path):
+    inbox, checkpoint = Inbox(spark, tmp_path, "tick_messages"), f"{tmp_path}/checkpoint"
+    in_1969 = -START_MS // 1000 - 600
+    trends = BatchLog(f"{tmp_path}/trends", schemas.WINDOW_STATS)
+    reported = BatchLog(f"{tmp_path}/rejects", schemas.TIMED_REJECT)
+    job = trend_job(Stream(inbox.rows), [trends.append], reported.append, checkpoint)
+    prompt = [message(payload(), in_1969 + seconds) for seconds in (0, 59, 60)]
+    delayed = [(payload(), 59), ("{", 1), (payload(), 60)]
+    lagging = [message(value, in_1969 + seconds, partition=1) for value, seconds in delayed]
+    for messages in prompt, lagging:
+        inbox.deliver(*messages)
+        job.catch_up()
+        forget_last_commit(checkpoint)
+        job.catch_up()
+    assert_rows(trends.read(spark).select("window_end_ms", "tick_count"), [(-540_000, 2)])
+    assert_rows(open_windows(spark, checkpoint).select("window_end_ms", "tick_count"), [(-480_000, 2)])
+    expected = [(lagging[0][1], payload(), "window_closed"), (lagging[1][1], "{", "malformed_json")]
+    assert_rows(reported.read(spark).select("msg_offset", "payload", "reason"), expected)
+
+
+def test_a_replay_feeds_eight_stretches_to_one_running_query(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", tick_messages=[message("", 7 * second % 80) for second in range(80)])
+    replay = Replay(spark, TICK_MESSAGES, data_dir, ["msg_offset", "arrived_at"], min_stretches=8)
+    runs, batches = set(), []
+
+    def note(batch, batch_id):
+        runs.update(query.runId for query in spark.streams.active)
+        batches.append(sorted(row["arrived_at"] for row in records(batch)))
+
+    replay.run(Job.into_sink(replay.stream.rows, note, f"{tmp_path}/checkpoint"))
+    assert len(runs) == 1 and len(batches) == 8
+    assert sum(batches, []) == list(map(at, range(80)))
+
+
+def test_a_terminal_gets_a_bounded_part_of_a_large_batch(spark, capsys):
+    print_trends(spark.createDataFrame([("A", end, 1.0, False) for end in range(1005)], schemas.TREND), 0)
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == 1001 and lines[-1] == "... and 5 more"
+
+
 def test_sinks_agree_after_one_of_them_failed(spark, tmp_path, capsys):
     inbox = Inbox(spark, tmp_path, "tick_messages")
     inbox.deliver(
@@ -105,10 +152,27 @@ def test_the_wall_clock_closes_a_window_without_further_input(spark, tmp_path):
     ((trend, emitted_ms),) = emitted
     assert (trend.average_price, trend.tick_count, trend.window_end_ms % 2000) == (101.5, 2, 0)
     assert started_ms < trend.window_end_ms <= emitted_ms
-    assert query.lastProgress.stateOperators[0].numRowsTotal <= 2, "only the heartbeat's windows are still open"
+    assert open_windows(spark, f"{tmp_path}/checkpoint").isEmpty()
+
+
+def test_a_stop_waits_for_the_running_batch(spark, tmp_path):
+    began, events = threading.Event(), []
+
+    def slow(batch, batch_id):
+        events.append("began")
+        began.set()
+        batch.count()
+        time.sleep(1)
+        events.append("ended")
+
+    query = Job.into_sink(on_wall_clock(spark.range(0)).heartbeats, slow, f"{tmp_path}/checkpoint").start()
+    assert began.wait(60)
+    stop_between_batches(query)
+    assert events == ["began", "ended"] and (tmp_path / "checkpoint/commits/0").exists()
+    assert not query.isActive and query.exception() is None
 
 
-def test_draining_waits_for_rows_stamped_in_a_later_window_than_their_trigger():
+def test_draining_waits_for_rows_stamped_in_a_later_window_than_their_trigger(monkeypatch):
     def stamp(seconds):
         return (datetime(2999, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=seconds)).isoformat()
 
@@ -122,6 +186,7 @@ def test_draining_waits_for_rows_stamped_in_a_later_window_than_their_trigger():
     ]
     query = SimpleNamespace(recentProgress=[], stop=lambda: None)
     query.awaitTermination = lambda seconds: query.recentProgress.append(to_come.pop(0))
+    monkeypatch.setattr("tapewise.streaming.wall_clock.stop_between_batches", lambda stopped: stopped.stop())
     stop_when_drained(query, timedelta(seconds=2))
     assert not to_come
 

@@ -2,7 +2,10 @@
 
 import math
 import random
+import time
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from tapewise.operators.parsing import accepted, parse_tick_messages
 from tapewise.operators.ticks import priced
 from tapewise.plans.components import smallest_connected
 from tapewise.plans.groups import map_groups
+from tapewise.plans.lineage import LoopTable
 from tapewise.plans.lookup import lookup
 from tapewise.plans.ordered_scan import Previous, row_number, running_max, running_min, running_product, scan_in_order
 from tapewise.queries import alerts, prices, trends
@@ -66,6 +70,32 @@ def test_ordered_scan_spreads_a_key_that_holds_all_rows_at_one_instant(spark, se
     assert max(sizes) < 1.5 * 200_000 / 8
 
 
+@pytest.mark.parametrize("partitions", ["200", "2000"])
+def test_ordered_scan_is_planned_quickly_with_many_partitions(spark, settings, capsys, partitions):
+    settings("spark.sql.shuffle.partitions", partitions)
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
+    rows = spark.range(300_000, numPartitions=2).withColumn("key", key)
+    scanned = scan_in_order(rows, ["key"], ["id"], place=row_number(), before=Previous("id"))
+    started = time.perf_counter()
+    plan_of(scanned, capsys)
+    assert time.perf_counter() - started < 2
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    stored, rows = LoopTable(spark), spark.range(2)
+    for _ in range(3):
+        rows = stored.replace(rows.withColumn("id", F.col("id") + 1))
+    assert_rows(rows, [(3,), (4,)])
+    assert len(list(Path(urlsplit(rows.inputFiles()[0]).path).parents[1].iterdir())) == 1
+
+
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (2**20, False)])
+def test_few_facts_are_broadcast_only_if_they_are_small(spark, settings, capsys, width, is_broadcast):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = spark.range(20).withColumn("name", F.repeat(F.col("id").cast("string"), width))
+    assert ("Broadcast" in plan_of(lookup(spark.range(100), facts, ["id"]), capsys)) == is_broadcast
+
+
 @pytest.mark.usefixtures("large_data_plans")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join(spark, how):

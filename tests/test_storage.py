@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tapewise import schemas
 from tapewise.operators import history
-from tapewise.sources import files
-from tapewise.sources.batch_log import BatchLog, CarriedRows
+from tapewise.operators.recovery import TrendStore
+from tapewise.sources import files, merging_table
+from tapewise.sources.batch_log import LIVE_BATCH_BYTES_SETTING, BatchLog, CarriedRows
+from tapewise.sources.merging_table import MergingTable
 from tapewise.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
 from tapewise.sources.versioned_table import VersionedTable
+from tapewise.streaming.jobs import Job
 from tests.helpers import assert_rows, at, end_ms, frame, message, payload
 
 ROW = "value int, part int"
@@ -87,6 +91,68 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(spark), [(1, 1)])
 
 
+def summed(rows):
+    return rows.groupBy("part").agg(F.sum("value").cast("int").alias("value"))
+
+
+@pytest.mark.parametrize("batches", [16, 64])
+def test_upserts_write_about_three_times_what_they_change(spark, tmp_path, monkeypatch, batches):
+    write_whole, written = files.write_whole, []
+
+    def counting(session, writer, folder):
+        write_whole(session, writer, folder)
+        written.append(ds.dataset(folder).count_rows())
+
+    monkeypatch.setattr(files, "write_whole", counting)
+    table = MergingTable(str(tmp_path), ROW, summed)
+    for batch_id in [*range(batches), batches - 1, 0]:
+        # Each batch brings nine new keys and restates the oldest.
+        part = F.when(F.col("id") > 0, 9 * batch_id + F.col("id")).otherwise(0).cast("int")
+        table.upsert(spark.range(10, numPartitions=1).select(F.lit(1).alias("value"), part.alias("part")), batch_id)
+    assert sum(written) <= 3 * 10 * batches
+    assert_rows(table.read(spark), [(0, batches), *((part, 1) for part in range(1, 9 * batches + 1))])
+
+
+def test_small_upserts_into_a_large_table_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging_table, "_MAX_RUNS", 3)
+    MergingTable(str(tmp_path), ROW, summed).upsert(rows_of(spark, *((1, part) for part in range(50))), 0)
+    MergingTable(str(tmp_path), ROW, summed).upsert(rows_of(spark, (1, 0)), 1)
+    table = MergingTable(str(tmp_path), ROW, summed)
+    for batch_id in range(2, 7):
+        table.upsert(rows_of(spark, (1, 0)), batch_id)
+    assert folder_names(tmp_path) == ["batches=0-0", "batches=1-1", "batches=1-5", "batches=6-6"]
+    assert table.superseded(spark) == [f"{tmp_path}/batches=1-1"]
+    assert_rows(table.read(spark).where("part < 2"), [(0, 7), (1, 1)])
+
+
+def test_quarantined_ticks_are_recovered_once_even_if_a_replay_fails_halfway(spark, tmp_path, monkeypatch):
+    def broken(table, rows):
+        raise OSError("the store is down")
+
+    # The payloads are made up, and lack fields on purpose.
+    lacking = ['{"symbol":"A","price":110}', '{"symbol":"B","price":null,"volume":1,"timestamp":5}']
+    hopeless = {'{"symbol":"A"}': "missing_field", "{": "malformed_json"}
+    lacking += hopeless
+    store = TrendStore(str(tmp_path))
+    store.load(frame(spark, "tick_messages", [message(value) for value in (payload("A"), payload("C"), *lacking)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="is down"):
+        patch.setattr(VersionedTable, "replace", broken)
+        store.replay(spark)
+    assert [store.replay(spark).count() for _ in range(2)] == [2, 0]
+    trends = store.trends.read(spark).select("symbol", "tick_count", "average_price")
+    assert_rows(trends, [("A", 2, 105.0), ("B", 1, 0.0), ("C", 1, 100.0)])
+    assert_rows(store.quarantined(spark).select("payload", "reason"), hopeless.items())
+
+
+def test_a_backlog_is_read_in_bounded_batches_and_whole(spark, tmp_path, settings):
+    settings(LIVE_BATCH_BYTES_SETTING, "1")
+    topic, sizes = FolderTopic(f"{tmp_path}/topic"), []
+    for batch_id in range(3):
+        topic.send(frame(spark, "tick_messages", [message("a"), message("b")]).coalesce(1), batch_id)
+    Job.into_sink(topic.read_stream(spark), lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/job").catch_up()
+    assert sizes == [2, 2, 2]
+
+
 def test_a_backfill_replaces_the_dates_that_it_computes(spark, tmp_path):
     def backfill(*sent):
         table, quarantine = history.dated_trend_table(f"{tmp_path}/trends"), history.quarantine_table(f"{tmp_path}/bad")
@@ -116,6 +182,15 @@ def test_topic_addresses(spark):
     assert topic.sink_options() == common | {"topic": "ticks", "kafka.linger.ms": "100"}
 
 
+def test_kafka_streams_name_their_group_and_bound_their_batches(spark):
+    topic = open_topic("kafka://one:9092/ticks")
+    assert topic.stream_options(spark)["kafka.group.id"] == "market-analyzer"
+    assert topic.stream_options(spark, "serving")["kafka.group.id"] == "serving"
+    assert int(topic.stream_options(spark)["maxOffsetsPerTrigger"]) > 0
+    limited = open_topic("kafka://one:9092/ticks?maxOffsetsPerTrigger=9")
+    assert limited.stream_options(spark)["maxOffsetsPerTrigger"] == "9"
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     source = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = from_kafka_records(spark.createDataFrame([(b"A", b"{}", "ticks", 2, 7, at(0))], source))

@@ -7,10 +7,11 @@ import pytest
 
 from tapewise import schemas
 from tapewise.sources.batch_log import BatchLog
-from tapewise.streaming import tables, tick_state, trend_state, windows
+from tapewise.sources.tick_archive import TickArchive
+from tapewise.streaming import sector_index, tables, tick_state, trend_state, windows
 from tapewise.streaming.jobs import Job, Stream, stream_settings
 from tapewise.streaming.sinks import fan_out
-from tests.helpers import Inbox, assert_rows, at, end_ms, forget_last_commit, message, payload, tick
+from tests.helpers import START_MS, Inbox, assert_rows, at, end_ms, forget_last_commit, frame, message, payload, tick
 
 
 @pytest.fixture(autouse=True)
@@ -57,6 +58,38 @@ def test_event_time_windows_wait_for_stragglers_and_then_close(spark, tmp_path,
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_windows_before_1970_close_like_any_others(spark, tmp_path, feed, checkpoint):
+    trends = windows.arrival_trends(Stream(feed.rows), size=timedelta(seconds=11))
+    feed.deliver(*(tick("A", 1.0, seconds - START_MS // 1000) for seconds in (-23, -22, -12, -11)))
+    Job.into_table(trends, f"{tmp_path}/trends", checkpoint).catch_up()
+    closed = spark.read.parquet(f"{tmp_path}/trends").select("window_end_ms", "tick_count")
+    assert_rows(closed, [(-22_000, 1), (-11_000, 2)])
+
+
+def test_each_notification_is_sent_once_and_held_alerts_do_not_extend_the_wait(spark, tmp_path, checkpoint):
+    alerts = BatchLog(f"{tmp_path}/alerts", "symbol string, window_end_ms bigint, volatility double")
+    decisions, sent = (BatchLog(f"{tmp_path}/{name}", trend_state.ALERT_DECISION) for name in ("decisions", "sent"))
+    job = trend_state.notifying_job(alerts.read_stream(spark), decisions.append, sent.append, checkpoint)
+    for batch_id, minutes in enumerate([(1, 5), (6, 10)]):
+        raised = [("A", end_ms(minute), 0.5) for minute in minutes]
+        alerts.append(spark.createDataFrame(raised, alerts.schema), batch_id)
+        job.catch_up()
+        forget_last_commit(checkpoint)
+        job.catch_up()
+    assert_rows(sent.read(spark).select("window_end_ms"), [(end_ms(1),), (end_ms(6),)])
+    assert decisions.read(spark).count() == 4
+
+
+def test_silent_members_keep_their_price_in_a_sector_index(spark, tmp_path, feed, checkpoint, play):
+    listed = frame(spark, "instruments", [("A", 10.0, 1), ("B", 50.0, 1), ("FREE", 0.0, 1), ("FUND", 1.0, None)])
+    levels = BatchLog(f"{tmp_path}/levels", sector_index.INDEX_LEVEL)
+    job = sector_index.sector_index_job(Stream(feed.rows), listed, levels.append, checkpoint)
+    play(job, feed, tick("A", 1e300, 0), tick("A", 9.0, 60), tick("A", 12.0, 60), tick("FREE", 1.0, 120))
+    play(job, feed, tick("B", 25.0, 6000), tick("FUND", 1.0, 6060))
+    expected = [(1, end_ms(1), 5e300, 2, 1), (1, end_ms(2), 110.0, 2, 1), (1, end_ms(101), 85.0, 2, 1)]
+    assert_rows(levels.read(spark), expected)
+
+
 def test_resends_count_once_and_ticks_are_forgotten(spark, tmp_path, feed, checkpoint, play):
     job = Job.into_table(windows.deduplicated_trends(Stream(feed.rows)), f"{tmp_path}/trends", checkpoint)
     play(job, feed, tick("A", 100.0, 5, volume=None), tick("A", 101.0, 5))
@@ -153,7 +186,7 @@ def test_republished_trends_replace_each_other_and_are_counted_once(spark, tmp_p
 
 
 def test_every_message_is_archived_or_rejected_once(spark, tmp_path, topic, checkpoint, play):
-    archive, rejects = tables.tick_archive(f"{tmp_path}/archive"), BatchLog(f"{tmp_path}/rejects", schemas.REJECT)
+    archive, rejects = TickArchive(f"{tmp_path}/archive"), BatchLog(f"{tmp_path}/rejects", schemas.REJECT)
     job = tables.archive_job(topic.rows, archive, rejects.append, checkpoint)
     sent = [message(payload(seconds=3599)), message("{}"), message(payload(seconds=3600))]
     play(job, topic, *sent[:2])

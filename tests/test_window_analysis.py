@@ -1,20 +1,21 @@
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapewise.operators.clipping import clipped_trends
 from tapewise.operators.ticks import tradable
 from tapewise.operators.window_analysis import WindowAnalysis, analyze_windows, far_from_median
-from tapewise.queries import sql
+from tapewise.plans.ordered_scan import running_max
 from tapewise.queries.trends import clipped_window_trends
 from tapewise.sources.tables import FEED_TICKS
 from tests.brute_force import prices, tradable_windows
-from tests.helpers import arrow_table, assert_rows, end_ms, frame, read_table, run_sql, tick, tuples
+from tests.helpers import arrow_table, assert_rows, at, end_ms, frame, read_table, tick, tuples
 
 PRICES_ABOVE_TEN = WindowAnalysis(
     columns=("price",),
     schema="symbol string, window_end_ms bigint, price double",
-    each_window=lambda symbol, end, ticks: ((symbol, end, price) for price in ticks["price"] if price > 10),
+    run=lambda windows: windows.ticks.where("price > 10"),
 )
 
 
@@ -38,17 +39,31 @@ def test_an_analysis_emits_any_number_of_rows(spark):
     assert_rows(analyze_windows(ticks, PRICES_ABOVE_TEN), expected)
 
 
-def test_a_large_window_is_refused_rather_than_gathered_or_cut(spark):
-    ticks = frame(spark, "feed_ticks", [tick("A", 11.0, second) for second in range(4)])
-    with pytest.raises(ValueError, match="more than 3 ticks"):
-        analyze_windows(ticks, PRICES_ABOVE_TEN, max_window_ticks=3)
+def test_steps_work_within_each_window(spark):
+    def new_highs(windows):
+        busy = windows.having(F.count("*") > 1).scan(["tick_id"], high=running_max("price"))
+        return busy.join(windows.quantile("price", 0.75, "upper")).ticks.where("price = high")
 
+    sent = [("A", 2.0, 0), ("A", 1.0, 1), ("A", 4.0, 2), ("A", 3.0, 3), ("A", 1.5, 60), ("A", None, 61), ("B", 9.0, 0)]
+    analysis = WindowAnalysis(("tick_id", "price"), "price double, upper double", new_highs)
+    found = analyze_windows(frame(spark, "feed_ticks", [tick(*row) for row in sent]), analysis)
+    assert_rows(found, [(2.0, 3.0), (4.0, 3.0), (1.5, 1.5)])
 
-@pytest.mark.usefixtures("large_data_plans")
-def test_large_windows_get_the_same_medians(spark, awkward):
-    ticks = tradable(FEED_TICKS.read(spark, awkward)).distinct()
-    expected = tuples(run_sql(awkward, sql.statement("custom_window_analysis")))
-    assert_rows(analyze_windows(ticks, far_from_median(), max_window_ticks=4), expected)
+
+def test_one_analysis_serves_windows_of_ten_and_of_300_000_ticks(spark):
+    # Prices rise evenly from 100 to below 101, but each window's first tick is far above them.
+    def window(symbol, count):
+        price = F.when(F.col("id") == 0, 200.0).otherwise(100 + F.col("id") / count)
+        return spark.range(count).select(F.lit(symbol), "id", price, F.lit(at(0)))
+
+    ticks = window("THIN", 10).union(window("FUND", 300_000)).toDF("symbol", "tick_id", "price", "tick_time")
+    expected = [(0, "THIN", end_ms(1), 200.0, 100.5), (0, "FUND", end_ms(1), 200.0, 100.5)]
+    assert_rows(analyze_windows(ticks, far_from_median()), expected)
+
+
+def test_clipping_gives_equal_rows_however_windows_are_routed(spark, recorded):
+    in_jobs = clipped_trends(tradable(FEED_TICKS.read(spark, recorded)), max_window_ticks=0)
+    assert_rows(in_jobs, tuples(clipped_window_trends(spark, recorded).toArrow()))
 
 
 @pytest.mark.parametrize("market", ["recorded", "awkward"])
