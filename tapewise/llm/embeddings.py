@@ -72,7 +72,8 @@ def near_duplicate_vectors(
     compared = materialize(compare_in_cells(members, ["group", "length", "cell"], comparer, cell_rows))
 
     linked = compared.groupBy("node").agg(F.sum("linked_copies").alias("linked_copies"))
-    groups = duplicate_groups(nodes.select("node", "digest", "first_id", "copies"), compared).join(linked, "node", "left")
+    groups = duplicate_groups(nodes.select("node", "digest", "first_id", "copies"), compared)
+    groups = groups.join(linked, "node", "left")
     n_links = F.col("copies") - 1 + F.coalesce("linked_copies", F.lit(0))
     facts = materialize(groups.select("digest", "component_id", n_links.alias("n_links")))
     named = lookup(rows.select("vec_id", "digest"), facts, ["digest"], "left").select(
@@ -98,9 +99,11 @@ def _placed_nodes(rows: DataFrame, min_cosine: float, cell_rows: int, max_pivots
     sample = bounded_sample(usable, "vec_id", _SAMPLES_PER_PIVOT * n_pivots, count).select("vector").toArrow()
     pivots = _far_apart(sample["vector"].to_numpy(zero_copy_only=False), n_pivots)
 
-    nodes = usable.groupBy("group", "digest", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    alike = usable.groupBy("group", "digest", "vector")
+    nodes = alike.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     cells = _cells(pivots, math.sqrt(max(2 - 2 * min_cosine, 0)), F.col("vector"), F.col("n_pivots"))
-    return lookup(nodes, sizes, ["group"]).withColumn("cells", cells).withColumn("node", F.monotonically_increasing_id())
+    placed = lookup(nodes, sizes, ["group"]).withColumn("cells", cells)
+    return placed.withColumn("node", F.monotonically_increasing_id())
 
 
 def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:

@@ -89,8 +89,12 @@ GENERATORS = (
     # IPv6.
     Generator("ip", "[0-9]", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     # Card and North American phone numbers, also where other digits follow and spoil the strict match.
-    Generator("card", "[0-9]", r"(?<![0-9])[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"),
-    Generator("phone", "[0-9]", r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    Generator(
+        "card", "[0-9]", r"(?<![0-9])[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
+    ),
+    Generator(
+        "phone", "[0-9]", r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+    ),
     # Any short row of digits, for national phone numbers.
     Generator("phone", "[0-9]", r"(?<![\w+(])(?<![0-9][ ./-])\(?[0-9][0-9 ()./-]{5,16}[0-9](?![ ./-]?[0-9])"),
 )

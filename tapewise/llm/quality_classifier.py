@@ -103,7 +103,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, text: str = "text") -> D
 def _fit(features: np.ndarray, labels: np.ndarray, sparsity: float) -> RuleEnsemble:
     min_leaf_rows = max(2, len(labels) // 500)
     forest = boost(features, labels, n_trees=30, depth=3, rate=0.2, min_leaf_rows=min_leaf_rows, feature_share=0.7)
-    candidates = sorted({rule for tree in forest.trees for rule in _paths(tree, {})}, key=lambda rule: (len(rule), rule))
+    paths = {rule for tree in forest.trees for rule in _paths(tree, {})}
+    candidates = sorted(paths, key=lambda rule: (len(rule), rule))
 
     # Of rules that hold for the same examples, the shortest stands for all.
     columns, by_examples = dict(zip(STATISTICS, features.T)), {}
@@ -111,7 +112,8 @@ def _fit(features: np.ndarray, labels: np.ndarray, sparsity: float) -> RuleEnsem
         by_examples.setdefault(_holds(rule, columns).tobytes(), rule)
     holding = np.frombuffer(b"".join(by_examples), bool).reshape(len(by_examples), len(labels)).T
     intercept, weights = fit_logistic(holding, labels, lasso=sparsity / math.sqrt(max(len(labels), 1)))
-    return RuleEnsemble(intercept, {rule: float(weight) for rule, weight in zip(by_examples.values(), weights) if weight})
+    weighted = zip(by_examples.values(), weights.tolist(), strict=True)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in weighted if weight})
 
 
 def _paths(tree: Tree, so_far: Mapping[str, Condition]) -> Iterator[Rule]:

@@ -109,5 +109,6 @@ def run_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] =
     rows, measures = measurable(docs, text)
     rows = rows.withColumns({name: measures[name] for name in report})
     measures = replace(measures, known={name: F.col(name) for name in report})
-    first_reason = F.coalesce(*(F.when(rule.rejects(measures), rule.name) for rule in rules), F.lit(None).cast("string"))
+    reasons = (F.when(rule.rejects(measures), rule.name) for rule in rules)
+    first_reason = F.coalesce(*reasons, F.lit(None).cast("string"))
     return measures.tidy(rows.withColumn("rejected_by", first_reason)).withColumn("kept", F.isnull("rejected_by"))

@@ -39,9 +39,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-_CLASHING = """block candidate cell component_id copies count decoded digest fingerprint group id key kept label lang_pred
-    n_bytes n_tokens n_words node position range redacted rejected_by root row score size spans target token_ends
-    token_ids vector words""".split()
+_CLASHING = """block candidate cell component_id copies count decoded digest fingerprint group id key kept label
+    lang_pred lot n_bytes n_tokens n_words node position queue range redacted rejected_by root row score size spans
+    target token_ends token_ids vector words""".split()
 
 
 def words(text):

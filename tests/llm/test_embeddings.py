@@ -32,7 +32,8 @@ def scattered(dimensions, count):
     crowd = rng.normal(size=dimensions) + 0.05 * rng.normal(size=(count // 3, dimensions))
     points = np.vstack([rng.normal(size=(count, dimensions)), crowd]) * rng.uniform(0.1, 9, (count + len(crowd), 1))
     vectors = [*points.tolist(), *[points[0].tolist()] * 60, *ODD_VECTORS * 4]
-    rows = [(int(vec_id), vector, [0, 0, 1, None][at % 7 % 4]) for at, (vec_id, vector) in enumerate(zip(rng.permutation(len(vectors)), vectors))]
+    ids = rng.permutation(len(vectors)).tolist()
+    rows = [(ids[at], vector, [0, 0, 1, None][at % 7 % 4]) for at, vector in enumerate(vectors)]
     return [*rows, rows[1], (None, *rows[2][1:])]
 
 

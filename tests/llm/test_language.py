@@ -44,8 +44,10 @@ def naive_bayes(text):
 
 
 def test_predictions_equal_plain_naive_bayes(spark):
-    texts = ["e", "S", "n!", "c 1 c", "This is THE north", "schön", "лиса", "zzz", "語", "der " * 9 + "the way " * 200_000]
-    rows = in_order(identify_languages(with_clashes(frame(spark, numbered(texts))), fit_languages(training_docs(spark))))
+    turning = "der " * 9 + "the way " * 200_000
+    texts = ["e", "S", "n!", "c 1 c", "This is THE north", "schön", "лиса", "zzz", "語", turning]
+    model = fit_languages(training_docs(spark))
+    rows = in_order(identify_languages(with_clashes(frame(spark, numbered(texts))), model))
     for row, text in zip(rows, texts, strict=True):
         lang, score = naive_bayes(text)
         assert (row["lang_pred"], row["score"]) == (lang, pytest.approx(score, rel=1e-4))

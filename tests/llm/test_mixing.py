@@ -16,7 +16,8 @@ def targets_by_resharing(sizes):
     weights = {source: (5, 2, 1)[at % 3] for at, source in enumerate(ordered)}
     capped = {}
     while True:
-        level = (sum(sizes.values()) - sum(capped.values())) / sum(weights[name] for name in sizes if name not in capped)
+        open_weight = sum(weights[source] for source in sizes if source not in capped)
+        level = (sum(sizes.values()) - sum(capped.values())) / open_weight
         targets = {source: level * weights[source] for source in sizes} | capped
         over = {source: 3 * sizes[source] for source in sizes if targets[source] > 3 * sizes[source]}
         if not over:

@@ -70,7 +70,8 @@ def model(spark):
 
 def test_strict_spans_equal_those_of_plain_patterns(spark, tmp_path, recorded):
     rng = random.Random(0)
-    parts = [*"0189..  -+(@_é😀\n", "a", "b.c", "255.", "256", "00000000000001.", "4111111111111111", "4111 ", "+1 5550134"]
+    parts = [*"0189..  -+(@_é😀\n", "a", "b.c", "255.", "256", "00000000000001."]
+    parts += ["4111111111111111", "4111 ", "+1 5550134"]
     jumbles = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2_000)]
     real = [doc["text"] for doc in read_table(recorded, "documents")]
     texts = [*REDACTIONS, *HARMLESS, *jumbles, *real, "a@b.c_d@e.f", "999.1.1.1.1", "1.2.3.4.5.6.7.8"]
@@ -78,7 +79,7 @@ def test_strict_spans_equal_those_of_plain_patterns(spark, tmp_path, recorded):
     for row, text in zip(rows, texts, strict=True):
         spans = strict_spans(text)
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest(), text
-        assert [row[f"n_{kind}"] for kind in STRICT] == [sum(span.startswith(kind) for span in spans) for kind in STRICT]
+        assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind in STRICT)
         assert [span for span in row["spans"].split(",") if span in spans] == spans
 
 
@@ -98,7 +99,8 @@ def test_unseen_examples_are_told_apart(spark, model):
 
 
 def test_long_runs_and_floods_of_spans_take_neither_deep_stacks_nor_square_time(spark, model):
-    runs = ["a" * 500_000 + " x@y.example", "7" * 300_000, "1 " * 150_000, "+1" + " " * 200_000, "x@" + "y." * 99_999 + "z"]
+    runs = ["a" * 500_000 + " x@y.example", "7" * 300_000, "1 " * 150_000, "+1" + " " * 200_000]
+    runs.append("x@" + "y." * 99_999 + "z")
     found = redact_personal_data(frame(spark, numbered([*runs, "é u@v.example " * 10_000])), model)
     rows = in_order(found.select("doc_id", F.size("spans").alias("count"), "redacted"))
     assert [row["count"] for row in rows] == [1, 0, 0, 0, 1, 10_000]

@@ -52,7 +52,8 @@ def test_measures_equal_a_loop(spark, tmp_path, recorded):
 
 
 def test_each_rule_rejects_its_junk_and_limits_pass(spark):
-    half_repeated = " ".join([*(f"wa{at}x" for at in range(15)), *words(prose(7, 30)), *(f"wa{at}x" for at in range(15))])
+    phrase = [f"wa{at}x" for at in range(15)]
+    half_repeated = " ".join([*phrase, *words(prose(7, 30)), *phrase])
     texts = [*JUNK.values(), None, prose(8, 50), half_repeated]
     judged = run_cascade(with_clashes(frame(spark, numbered(texts))), RULES, report=["n_words"])
     expected = [*((name, False) for name in JUNK), ("too_short", False), (None, True), (None, True)]

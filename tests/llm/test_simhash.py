@@ -48,8 +48,9 @@ def test_one_shingle_has_the_hash_that_spark_gives_it(spark):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    kept = [document(1, prose(1)), document(2, prose(2)), document(2, prose(3)), document(None, prose(4)), document(5, None)]
-    dropped = [document(9, prose(1).upper()), kept[0], kept[3], document(None, prose(2)), document(6, " "), document(5, prose(1))]
+    kept = [document(*row) for row in [(1, prose(1)), (2, prose(2)), (2, prose(3)), (None, prose(4)), (5, None)]]
+    copies = [(9, prose(1).upper()), (None, prose(2)), (6, " "), (5, prose(1))]
+    dropped = [kept[0], kept[3], *(document(*row) for row in copies)]
     docs = with_clashes(frame(spark, kept + dropped))
     deduplicated = drop_near_duplicates(docs)
     assert deduplicated.dtypes == docs.dtypes

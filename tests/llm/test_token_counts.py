@@ -59,5 +59,6 @@ def test_an_unknown_kind_of_file_is_refused():
 
 def test_counts_of_the_recorded_corpus(spark, recorded):
     count = library_count(queries.COUNTING_TOKENIZER)
-    sized = [(doc["doc_id"], len(doc["text"].encode()), count(doc["text"])) for doc in read_table(recorded, "documents")]
+    docs = read_table(recorded, "documents")
+    sized = [(doc["doc_id"], len(doc["text"].encode()), count(doc["text"])) for doc in docs]
     assert_rows(queries.token_counts(spark, recorded), [(*row, row[2] > 1024) for row in sized])
