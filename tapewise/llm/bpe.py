@@ -5,10 +5,7 @@ Neither direction shuffles. A task works on a few megabytes of text at a time, o
 
 import base64
 import hashlib
-import struct
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache, partial
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,14 +17,11 @@ from pyspark.sql import functions as F
 
 from tapewise.llm.batches import balanced, by_bytes, flat_bytes, from_flat_bytes, offsets_of
 from tapewise.llm.expressions import whole_text
+from tapewise.llm.merging import PairMerger, Ranks
 from tapewise.llm.pretokenizer import PreTokenizer
 
-Ranks = Mapping[bytes, int]
-
 _BATCH_BYTES = 2 * 2**20
 _BATCH_TOKENS = 2**19
-_CACHED_PIECES = 2**18
-_MAX_CACHED_PIECE_BYTES = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,19 +37,14 @@ def encode(docs: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
     one is merged first. Time grows as n log n even if a text is one long word. Every row is encoded by itself,
     repeated or not, and columns with the names of the outputs are replaced.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary must have a token for every byte")
-    pretokenizer, token_sizes = PreTokenizer(), _sizes(_vocabulary(ranks))
+    pretokenizer, merger, token_sizes = PreTokenizer(), PairMerger(ranks), _sizes(_vocabulary(ranks))
 
     @F.arrow_udf("token_ids array<int>, token_ends array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merged = _cached_merging(ranks)
         for batch in batches:
             for texts in by_bytes(batch, _BATCH_BYTES):
                 pieces, text_offsets = pretokenizer.split(texts)
-                distinct = pieces.dictionary_encode()
-                packed = pa.array(map(merged, distinct.dictionary.to_pylist()), pa.large_binary())
-                data, piece_offsets = flat_bytes(packed.take(distinct.indices))
+                data, piece_offsets = flat_bytes(merger.merge(pieces))
                 ids, offsets = data.view("<i4"), (piece_offsets[text_offsets] // 4).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (ids, _ends(token_sizes[ids], offsets))]
                 yield pa.StructArray.from_arrays(lists, ["token_ids", "token_ends"])
@@ -99,34 +88,6 @@ def ids_sha256(ids: Column | str) -> Column:
     return digests(ids)
 
 
-def _cached_merging(ranks: Ranks) -> Callable[[bytes], bytes]:
-    """``_merge`` with a memory of bounded size, which holds the short pieces that were used last."""
-    remembered = lru_cache(_CACHED_PIECES)(partial(_merge, ranks))
-    return lambda piece: remembered(piece) if len(piece) <= _MAX_CACHED_PIECE_BYTES else _merge(ranks, piece)
-
-
-def _merge(ranks: Ranks, piece: bytes) -> bytes:
-    """A piece's ids, packed, after joining again and again the two neighbours whose union has the lowest rank."""
-    rank_of, size = ranks.get, len(piece)
-    if (whole := rank_of(piece)) is not None:
-        return struct.pack("<i", whole)
-    # Tokens form a linked list over their offsets. Zero marks an offset at which no token starts any more.
-    end_of, start_of = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapify(pairs)
-    while pairs:
-        _, start, middle, end = heappop(pairs)
-        if end_of[start] != middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_of[end] = end, 0, start
-        if start and (rank := rank_of(piece[start_of[start] : end])) is not None:
-            heappush(pairs, (rank, start_of[start], start, end))
-        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-            heappush(pairs, (rank, start, end, end_of[end]))
-    ids = [ranks[piece[start:end]] for start, end in enumerate(end_of[:size]) if end]
-    return struct.pack(f"<{len(ids)}i", *ids)
-
-
 def _decode_batch(vocabulary: pa.Array, id_lists: pa.Array, end_lists: pa.Array | None = None) -> pa.Array:
     offsets, unknown = offsets_of(_list_sizes(id_lists)), len(vocabulary) - 1
     ids = id_lists.flatten().fill_null(-1).to_numpy()

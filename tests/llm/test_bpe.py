@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tapewise.llm import bpe, queries
+from tapewise.llm.merging import PairMerger
 from tapewise.llm.pretokenizer import PreTokenizer
 from tests.helpers import assert_rows, read_table
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, numbered, prose, tokenizer_file, with_clashes
@@ -49,10 +50,20 @@ def test_every_code_point_has_the_class_that_tiktoken_gives_it(pretokenizer, pat
     bytewise = {bytes([byte]): byte for byte in range(256)}
     matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=bytewise, special_tokens={})
     _, offsets = pretokenizer.split(pa.array([member + character for character in characters]))
-    joining = [character for character, (start, stop) in zip(characters, pairwise(offsets.tolist())) if stop - start == 1]
+    piece_counts = (offsets[1:] - offsets[:-1]).tolist()
+    joining = [character for character, count in zip(characters, piece_counts) if count == 1]
     assert "".join(joining) == bytes(matcher.encode_ordinary("".join(characters))).decode()
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 2**30])
+def test_merging_equals_the_librarys_whatever_the_cache_forgets(ranks, library, cache_bytes):
+    rng, merger = random.Random(0), PairMerger(ranks, cache_bytes)
+    for _ in range(3):
+        pieces = ["".join(rng.choices("aethé語", k=rng.choice([1, 2, 4, 6, 20, 25, 60]))) for _ in range(2_000)]
+        merged = merger.merge(pa.array([piece.encode() for piece in pieces], pa.large_binary())).to_pylist()
+        assert [memoryview(ids).cast("i").tolist() for ids in merged] == list(map(library.encode_ordinary, pieces))
+
+
 def test_ids_and_offsets_equal_the_librarys_and_decode_to_the_text(spark, ranks, library):
     one_word = "".join(random.Random(0).choices("abcé", k=30_000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 20_001, one_word, " " * 5_000 + "x", prose(0, 2_000) * 200]
@@ -65,12 +76,13 @@ def test_ids_and_offsets_equal_the_librarys_and_decode_to_the_text(spark, ranks,
 
 def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark, ranks):
     docs = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert bpe.decode(bpe.encode(docs, ranks), ranks).first().decoded == "a�b".encode()
+    assert bpe.decode(bpe.encode(docs, ranks), ranks).first().decoded == "a\ufffdb".encode()
 
 
 def test_unsound_ids_decode_to_null(spark, ranks):
     a, lone_byte = ranks[b"a"], ranks[b"\xc3"]
-    cases = [([], []), (None, None), ([a, None], [1, 2]), ([10**6], [1]), ([-1], [1]), ([a], [2]), ([a], []), ([lone_byte], [1])]
+    unsound = [(None, None), ([a, None], [1, 2]), ([10**6], [1]), ([-1], [1])]
+    cases = [([], []), *unsound, ([a], [2]), ([a], []), ([lone_byte], [1])]
     rows = spark.createDataFrame(cases, "token_ids array<int>, token_ends array<int>")
     assert [row.decoded for row in bpe.decode(rows, ranks).collect()] == [b"", *[None] * 4, b"a", b"a", b"\xc3"]
     assert [row.decoded for row in bpe.decode(rows, ranks, ends="token_ends").collect()] == [b"", *[None] * 6, b"\xc3"]
