@@ -6,6 +6,9 @@ and ignores any others, allows nulls in all of them, takes texts whole, and give
 but the last return those same columns.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from tapewise.llm.quality_rules import judge_quality
 from tapewise.llm.queries import ENCODING_RANKS, SOURCE_WEIGHTS, tokenizer_path
 from tapewise.llm.simhash import drop_near_duplicates
 from tapewise.llm.tables import DOCUMENTS
-from tapewise.plans.lineage import materialize
+from tapewise.plans.lineage import LoopTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,8 +70,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. Their results lie under ``spark.checkpoint.dir``."""
-    docs = DOCUMENTS.read_spread(spark, data_dir)
+    """Apply all stages to a folder's ``documents``. The latest result is kept under ``spark.checkpoint.dir``."""
+    docs, stored = DOCUMENTS.read_spread(spark, data_dir), LoopTable(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        docs = stored.replace(stage(spark, docs, data_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn the documents of a data folder into token ids for training."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token ids")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -52,6 +52,13 @@ def test_the_decisions_of_each_stage_reach_the_next(spark):
     assert all(row["round_trips"] for row in encoded)
 
 
+def test_the_command_writes_token_ids(spark, tmp_path):
+    data_dir = write_corpus(tmp_path / "data", documents=[document(1, prose(1)), document(2, prose(1))])
+    corpus_pipeline.main([f"--data={data_dir}", f"--output={tmp_path}/ids"])
+    (row,) = records(spark.read.parquet(f"{tmp_path}/ids"))
+    assert (row["doc_id"], row["round_trips"]) == (1, True)
+
+
 @pytest.mark.parametrize("query", QUERY_COLUMNS, ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     result = query(spark, write_corpus(tmp_path))
