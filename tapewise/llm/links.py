@@ -46,11 +46,12 @@ def compare_in_cells(
         for start in range(0, len(lefts), _ROWS_PER_COMPARISON):
             some = lefts[start : start + _ROWS_PER_COMPARISON]
             is_new_pair = ~tile["is_left"][rights] | (some[:, None] < rights)
-            left_at, right_at = np.nonzero(are_linked(some, rights) & is_new_pair)
-            left, right = some[left_at], rights[right_at]
-            np.add.at(linked_copies, left, copies[right])
-            np.add.at(linked_copies, right, copies[left])
-            roots = _united(roots, left, right)
+            links = are_linked(some, rights) & is_new_pair
+            has_left, has_right = links.any(axis=1), links.any(axis=0)
+            left, right, links = some[has_left], rights[has_right], links[has_left][:, has_right]
+            linked_copies[left] += np.einsum("lr,r->l", links, copies[right])
+            linked_copies[right] += np.einsum("lr,l->r", links, copies[left])
+            roots = _united(roots, left, right, links)
         found = np.flatnonzero(linked_copies)
         return zip(nodes[found].tolist(), linked_copies[found].tolist(), nodes[roots[found]].tolist())
 
@@ -97,11 +98,17 @@ def _tiles(members: DataFrame, cell: Sequence[str], block_rows: int) -> DataFram
     ).drop("is_home", "block", "partner")
 
 
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The smallest row in reach of each row, once these links are added to those behind ``roots``."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The smallest row in reach of each row, once a matrix of links is added to those behind ``roots``.
+
+    Each pass takes one link of every row, so a crowd in which all are linked needs only one or two.
+    """
+    while (apart := links & (roots[left, None] != roots[right])).any():
+        of_left, of_right = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        left_at = np.append(of_left, apart.argmax(axis=0)[of_right])
+        right_at = np.append(apart.argmax(axis=1)[of_left], of_right)
+        ends = roots[left[left_at]], roots[right[right_at]]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
         while (roots[roots] != roots).any():
             roots = roots[roots]
     return roots
