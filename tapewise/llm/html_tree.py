@@ -38,6 +38,8 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
     "tr": ({"tr"}, {"table"}),
 }
+# Python refuses to convert very long numbers, and none of them names a character.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -47,13 +49,14 @@ class Element:
 
     def __init__(self, tag: str, parent: "Element | None", classes: str = "", is_furniture: bool = False) -> None:
         self.tag, self.parent, self.classes, self.is_furniture = tag, parent, classes, is_furniture
+        self.is_link = False
         self.children: list[Element | str] = []
 
 
 def parse_page(html: str) -> list[Element]:
     """The body and all visible elements in page order. Character references are decoded, and any input is accepted."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     # What is left over starts a tag or a comment if the page was cut off inside one.
     if not re.match("<[a-zA-Z/!?]", builder.rawdata):
         builder.close()
@@ -74,6 +77,7 @@ class _TreeBuilder(HTMLParser):
         self._end_implied(tag)
         attributes = {name: value or "" for name, value in attrs}
         element = Element(tag, self._open[-1], attributes.get("class", ""), self._is_furniture(tag, attributes))
+        element.is_link = tag == "a" and "href" in attributes
         is_hidden = tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if not (is_hidden or self._hidden):
             element.parent.children.append(element)
@@ -101,7 +105,7 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def _end_implied(self, tag: str) -> None:
-        if tag in BLOCKS and not self._hidden:
+        if tag in BLOCKS and not (self._hidden and self._hidden.tag in _UNSEEN):
             self.handle_endtag("p")
         ended, limits = _IMPLIED_ENDS.get(tag, ((), ()))
         if any(self._open_tags[name] for name in ended):

@@ -105,10 +105,10 @@ class _Page:
     def _sum_densities(self) -> None:
         for element in reversed(self._elements[1:]):
             node, parent = self._nodes[element], self._nodes[element.parent]
-            if node.is_furniture or element.tag == "a":
+            if node.is_furniture or element.is_link:
                 node.link_chars = node.chars
             parent.link_chars += node.link_chars
-            parent.link_tags += node.link_tags + (element.tag == "a")
+            parent.link_tags += node.link_tags + element.is_link
 
         body = self._nodes[self._body]
         share = max(body.link_chars / max(body.chars, 1), _LEAST_PAGE_LINK_SHARE)
