@@ -28,9 +28,9 @@ ODD_TEXTS = [
     "Two words",
     "It's we'll they'RE 'tis ''s !'s x'",
     "  lead and trail  \n\n",
-    "no break em\x1cunit\x85next line",
-    "ÉCOLE école İ ß ǅ é ﻿",
-    "日本語のテキスト、そして中文。😀 👩‍👩‍👧 𝒳",
+    "no\u00a0break\u2003em\x1cunit\x85next\u2028line",
+    "ÉCOLE école İ ß ǅ e\u0301 \ufeff",
+    "日本語のテキスト、そして中文。😀 👩\u200d👩\u200d👧 𝒳",
     "<|endoftext|> a<|endoftext|>, <s> </s> ▁x ▁ y",
     "1234567 ½ Ⅷ 3.14 #*$%&|<>",
     "nul \x00 inside",

@@ -54,7 +54,7 @@ def test_predictions_equal_plain_naive_bayes(spark):
 
 
 def test_texts_without_a_letter_are_undetermined(spark):
-    docs = frame(spark, numbered([None, "", " \n", "12 + 3 = 15", "😀", "́"]))
+    docs = frame(spark, numbered([None, "", " \n", "12 + 3 = 15", "😀", "\u0301"]))
     rows = records(identify_languages(docs, fit_languages(training_docs(spark))))
     assert {(row["lang_pred"], row["score"]) for row in rows} == {("und", 0.0)}
 

@@ -27,7 +27,7 @@ def targets_by_resharing(sizes):
 
 def skewed_corpus():
     rng = random.Random(0)
-    counts = {"hot": 700, "Z": 4, "a": 150, "b": 25, "😀": 60, "￮": 90, None: 100}
+    counts = {"hot": 700, "Z": 4, "a": 150, "b": 25, "😀": 60, "\uffee": 90, None: 100}
     sources = [source for source, count in counts.items() for _ in range(count)]
     docs = [document(at, "w " * rng.randint(1, 30), source=source) for at, source in enumerate(sources)]
     return [*docs, document(-1, None, source="mute"), document(-2, "", source="hot"), document(None, "w", source="a")]

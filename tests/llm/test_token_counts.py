@@ -23,7 +23,7 @@ def library_count(name):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_equal_the_librarys_for_the_whole_text(spark, name):
-    rng, parts = random.Random(0), [*"  \n\t,.'s1é語。▁\xa0́", "the", "ll", "<|endoftext|>"]
+    rng, parts = random.Random(0), [*"  \n\t,.'s1é語。▁\xa0\u0301", "the", "ll", "<|endoftext|>"]
     jumbles = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3_000)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *jumbles, "ab" * 30_000, prose(1, 2_000) * 90]
     counted = count_tokens(with_clashes(frame(spark, numbered(texts))), read_tokenizer(tokenizer_file(name)))
