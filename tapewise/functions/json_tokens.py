@@ -22,7 +22,9 @@ _JSON_STRING = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 _NULL_VALUE = r'(?s)\G((?:[^"n]++|"(?:[^"\\]++|\\.)*+")*+)null(?![ \t\r\n]*+:)'
 # The parser has no option for its limit on names, so valid names that are far longer than any field's are emptied.
 _LONG_NAME = rf'(?<!\\)"{_MARK}(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{1000,}}+"(?=[ \t\r\n]*+:)'
-_NAME_LIMIT = 50_000
+_NAME_LIMIT, _DEPTH_LIMIT = 50_000, 1_000
+# A string, a bracket, a colon, or a run of anything else.
+_LEXEME = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"\[\]{}:]++|.'
 
 # A decimal number or a non-finite value, possibly padded with white space.
 _NUMERIC_TEXT = r"\A[\x00- ]*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)[\x00- ]*+\z"
@@ -76,7 +78,10 @@ def field_types(value: Column) -> Column:
     def described(entry: Column) -> Column:
         return record(field_name=string_value(entry["key"]), json_type=json_type(_token(entry["value"])))
 
-    return F.transform(let(F.map_entries(object_entries(marked_text(value))), last_of_each_name), described)
+    def entries_of(marked: Column) -> Column:
+        return F.coalesce(F.map_entries(object_entries(marked)), _oversized_entries(marked))
+
+    return F.transform(let(let(marked_text(value), entries_of), last_of_each_name), described)
 
 
 def json_type(token: Column) -> Column:
@@ -118,5 +123,28 @@ def numeric_value(token: Column) -> Column:
     return F.coalesce(number_value(token), F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double")))
 
 
+def _oversized_entries(marked: Column) -> Column:
+    """The entries of a valid object that ``object_entries`` refuses for its depth or for a long name.
+
+    Nested values are emptied, and names and values are then read as the items of one array, which has no such limits.
+    """
+
+    def outlined(so_far: Column, lexeme: Column) -> Column:
+        before, text = so_far["depth"], so_far["text"]
+        after = before + lexeme.isin("[", "{").cast("int") - lexeme.isin("]", "}").cast("int")
+        longer = F.concat(text, F.when(lexeme == ":", ",").otherwise(lexeme))
+        advanced = record(depth=after, text=F.when(F.least(before, after) == 1, longer).otherwise(text))
+        return F.when(before > 0, advanced).otherwise(so_far)
+
+    def paired(items: Column) -> Column:
+        pairs = F.transform(items, lambda name, at: record(key=name, value=F.get(items, at + 1)))
+        return F.filter(pairs, lambda pair, at: at % 2 == 0)
+
+    lexemes = F.regexp_extract_all(F.substr(marked, F.instr(marked, "{") + 1), F.lit(_LEXEME), 0)
+    outline = F.aggregate(lexemes, record(depth=F.lit(1), text=F.lit("[")), outlined)["text"]
+    items = F.from_json(F.concat(outline, F.lit("]")), "array<string>", _STRICT | _UNLIMITED)
+    return F.when((F.octet_length(marked) > _DEPTH_LIMIT) & field_tokens(marked, [""]).isNotNull(), let(items, paired))
+
+
 def _token(value: Column) -> Column:
     return F.coalesce(value, F.lit("null"))

@@ -215,3 +215,12 @@ def test_drift_counts_the_last_value_of_each_name(spark):
     )
     drift = schema_drift(frame(spark, "tick_messages", [message(value) for value in values]))
     assert_rows(drift.select("field_name", "json_type", "message_count"), [(*key, n) for key, n in expected.items()])
+
+
+def test_drift_sees_fields_of_any_size(spark):
+    deep, name = "[" * 1001 + '":]"' + "]" * 1001, "n" * 50_001
+    values = [f' {{"a":{deep},"b":null,"c":":"}} {{"d":1}}', f'{{"{name}":{{"a":1}},"b":{"9" * 1001}}}']
+    values.append(f'{{"e":{deep},}}')
+    drift = schema_drift(frame(spark, "tick_messages", [message(value) for value in values]))
+    expected = [("a", "array"), ("b", "null"), ("c", "string"), (name, "object"), ("b", "number")]
+    assert_rows(drift.select("field_name", "json_type"), expected)
