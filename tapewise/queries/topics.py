@@ -129,7 +129,8 @@ def feed_to_trends_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed one trend stream to the result topic, a console log and the alerts topic, and return what each holds."""
-    folder, replay = scratch_folder(spark, "fan-out"), Replay(spark, FEED_TICKS, data_dir)
+    folder = scratch_folder(spark, "fan-out")
+    replay = Replay(spark, FEED_TICKS, data_dir, ["symbol", "price", "received_at"])
     trends, alerts = FolderTopic(f"{folder}/trends"), FolderTopic(f"{folder}/alerts")
     console = ConsoleLog(f"{folder}/console")
     sinks = fan_out(to_topic(trends), console, alerts_to_topic(alerts))
