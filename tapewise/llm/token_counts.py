@@ -7,6 +7,7 @@ them in batches that are balanced by bytes, not by rows. Nothing is shuffled.
 """
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -54,6 +55,8 @@ class JsonTokenizer:
 
     def load(self) -> Lengths:
         """A function that gives the number of tokens of each text in a list."""
+        # A task has one core, and each of the library's own threads would keep a cache for as long as the worker lives.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
@@ -120,7 +123,8 @@ def count_tokens(docs: DataFrame, tokenizer: JsonTokenizer | PieceTokenizer, tex
             for texts in by_bytes(batch, _SHARING_BYTES):
                 parts = [splitter.split(part) for part in by_bytes(texts, _SPLIT_BYTES)]
                 distinct = pa.concat_arrays([segments for segments, _ in parts]).dictionary_encode()
-                lengths = [n for part in by_bytes(distinct.dictionary, _ENCODING_BYTES) for n in lengths_of(part.tolist())]
+                for_library = by_bytes(distinct.dictionary, _ENCODING_BYTES)
+                lengths = [length for segments in for_library for length in lengths_of(segments.to_pylist())]
                 tokens_before = offsets_of(np.array(lengths, np.int32)[distinct.indices.to_numpy()])
                 yield pa.array(np.diff(tokens_before[offsets_of(np.concatenate([counts for _, counts in parts]))]))
 
