@@ -50,7 +50,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give every row, repeated or not, its token ids and whether they decode to its text. A null text has none."""
     ranks = bpe.read_ranks(tokenizer_path(ENCODING_RANKS))
-    return bpe.decode(bpe.encode(docs, ranks), ranks, ends="token_ends").select(
+    return bpe.encode_and_decode(docs, ranks).select(
         "doc_id",
         "lang",
         "source",

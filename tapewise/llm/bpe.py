@@ -37,17 +37,12 @@ def encode(docs: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
     one is merged first. Time grows as n log n even if a text is one long word. Every row is encoded by itself,
     repeated or not, and columns with the names of the outputs are replaced.
     """
-    pretokenizer, merger, token_sizes = PreTokenizer(), PairMerger(ranks), _sizes(_vocabulary(ranks))
+    encoder = _Encoder(ranks)
 
     @F.arrow_udf("token_ids array<int>, token_ends array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in by_bytes(batch, _BATCH_BYTES):
-                pieces, text_offsets = pretokenizer.split(texts)
-                data, piece_offsets = flat_bytes(merger.merge(pieces))
-                ids, offsets = data.view("<i4"), (piece_offsets[text_offsets] // 4).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (ids, _ends(token_sizes[ids], offsets))]
-                yield pa.StructArray.from_arrays(lists, ["token_ids", "token_ends"])
+        for ids_and_ends in encoder.encode(batches):
+            yield pa.StructArray.from_arrays(ids_and_ends, ["token_ids", "token_ends"])
 
     tokens = encoded(whole_text(text))
     return docs.withColumns({"token_ids": tokens["token_ids"], "token_ends": tokens["token_ends"]})
@@ -76,6 +71,23 @@ def decode(rows: DataFrame, ranks: Ranks, ids: str = "token_ids", ends: str | No
     return rows.withColumn("decoded", decoded(*(F.when(are_aligned, F.col(name)) for name in (ids, ends))))
 
 
+def encode_and_decode(docs: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` as ``encode`` does, and the ``decoded`` bytes that ``decode`` makes of them and their offsets.
+
+    Both happen in one Python worker, which saves a second one and the passage of the offsets through Spark.
+    """
+    encoder = _Encoder(ranks)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, ends in encoder.encode(batches):
+            decoded = _decode_batch(encoder.vocabulary, ids, ends)
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    both = there_and_back(whole_text(text))
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+
+
 def ids_sha256(ids: Column | str) -> Column:
     """The SHA-256, in hex, of token ids as a training shard stores them: unsigned, little-endian, 32 bits each."""
 
@@ -88,6 +100,22 @@ def ids_sha256(ids: Column | str) -> Column:
     return digests(ids)
 
 
+class _Encoder:
+    def __init__(self, ranks: Ranks) -> None:
+        self._pretokenizer, self._merger = PreTokenizer(), PairMerger(ranks)
+        self.vocabulary = _vocabulary(ranks)
+
+    def encode(self, batches: Iterator[pa.Array]) -> Iterator[list[pa.ListArray]]:
+        """The lists of ids and the lists of ends, for a few megabytes of text at a time."""
+        token_sizes = pc.binary_length(self.vocabulary).fill_null(0).to_numpy()
+        for batch in batches:
+            for texts in by_bytes(batch, _BATCH_BYTES):
+                pieces, text_offsets = self._pretokenizer.split(texts)
+                data, piece_offsets = flat_bytes(self._merger.merge(pieces))
+                ids, offsets = data.view("<i4"), (piece_offsets[text_offsets] // 4).astype(np.int32)
+                yield [pa.ListArray.from_arrays(offsets, flat) for flat in (ids, _ends(token_sizes[ids], offsets))]
+
+
 def _decode_batch(vocabulary: pa.Array, id_lists: pa.Array, end_lists: pa.Array | None = None) -> pa.Array:
     offsets, unknown = offsets_of(_list_sizes(id_lists)), len(vocabulary) - 1
     ids = id_lists.flatten().fill_null(-1).to_numpy()
@@ -112,9 +140,5 @@ def _vocabulary(ranks: Ranks) -> pa.Array:
     return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.large_binary())
 
 
-def _sizes(tokens: pa.Array) -> np.ndarray:
-    return pc.binary_length(tokens).fill_null(0).to_numpy()
-
-
 def _list_sizes(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -39,8 +39,7 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and give its number of tokens and digests of both results."""
     ranks = bpe.read_ranks(tokenizer_path(ENCODING_RANKS, tokenizer_dir))
-    encoded = bpe.encode(DOCUMENTS.read_spread(spark, data_dir), ranks)
-    return bpe.decode(encoded, ranks, ends="token_ends").select(
+    return bpe.encode_and_decode(DOCUMENTS.read_spread(spark, data_dir), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         bpe.ids_sha256("token_ids").alias("ids_sha256"),

@@ -74,6 +74,12 @@ def test_ids_and_offsets_equal_the_librarys_and_decode_to_the_text(spark, ranks,
         assert (row["decoded"], row["score"]) == ((text or "").encode(), "extra")
 
 
+def test_one_pass_gives_what_encoding_and_decoding_give(spark, ranks):
+    docs = with_clashes(frame(spark, numbered(ODD_TEXTS)))
+    in_two_steps = bpe.decode(bpe.encode(docs, ranks), ranks).drop("token_ends")
+    assert in_order(bpe.encode_and_decode(docs, ranks).drop("token_ends")) == in_order(in_two_steps)
+
+
 def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark, ranks):
     docs = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     assert bpe.decode(bpe.encode(docs, ranks), ranks).first().decoded == "a\ufffdb".encode()
