@@ -57,6 +57,8 @@ def trend_job(
     def advance(ticks: DataFrame, open_totals: DataFrame, closed_ms: int, batch_id: int) -> None:
         spark, is_closed = ticks.sparkSession, F.col("window_end_ms") <= closed_ms
         totals = as_totals(ticks).unionByName(open_totals).groupBy(WINDOW_KEY).agg(*merged_totals())
+        # Batches are sized by the cores, and every further partition would be one more small file in each sink.
+        totals = totals.coalesce(spark.sparkContext.defaultParallelism)
         clock = spark.range(1, numPartitions=1).select(F.lit(closed_ms).cast("bigint").alias("window_end_ms"))
         with cached(totals):
             trends = with_trend(totals.where(is_closed), threshold)
