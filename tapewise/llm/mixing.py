@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tapewise.llm.expressions import WORD, count_of, whole_text
 from tapewise.plans.lineage import materialize
+from tapewise.plans.lookup import lookup
 
 _RANGES_PER_SHUFFLE_PARTITION = 16
 
@@ -41,8 +42,8 @@ class Mix:
 
     Attributes:
         rows: The documents, each as a struct ``row`` beside its ``key``.
-        queues: Per key, its number of ``copies`` among the rows, their ``size``, ``source_size`` and ``target``.
-        schedule: A key for each time that it is taken, with the words before it in the mix as its ``position``.
+        queues: Per row, its key, which ``copy`` of that key it is, and its ``size``, ``source_size`` and ``target``.
+        schedule: A key and copy for each time that it is taken, with the words before it in the mix as ``position``.
     """
 
     rows: DataFrame
@@ -51,14 +52,22 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The mix itself: whole rows in their order, each as often as it is taken. This shuffles the texts."""
-        return self.rows.join(self.schedule, "key").orderBy("position").select("row.*")
+        turns = self.schedule.select("key", "position")
+        repeated = materialize(self.queues.where(F.col("copy") == 1).select("key"))
+        if repeated.isEmpty():
+            mixed = self.rows.join(turns, "key")
+        else:
+            copies = lookup(self.rows, repeated, ["key"], "left_semi").groupBy("key")
+            originals = copies.agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+            singles, turns = lookup(self.rows, repeated, ["key"], "left_anti"), materialize(turns)
+            mixed = singles.join(turns, "key").unionByName(lookup(turns, originals, ["key"]))
+        return mixed.orderBy("position").select("row.*")
 
     def report(self) -> DataFrame:
         """For each input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
-        epochs = self.schedule.groupBy("key").agg(F.count("*").alias("epochs"))
-        each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+        epochs = self.schedule.groupBy("key", "copy").agg(F.count("*").alias("epochs"))
         taken = (F.col("size") * F.coalesce("epochs", F.lit(0))).alias("taken")
-        rows = self.queues.join(epochs, "key", "left").withColumn("copy", each_copy)
+        rows = self.queues.join(epochs, ["key", "copy"], "left")
         return rows.select("key.doc_id", "key.source", "size", "source_size", "target", taken)
 
 
@@ -79,8 +88,8 @@ def plan_mix(
     The plan depends on the rows and the seed alone.
 
     A null source is a source of its own. Documents without words, null texts included, are never taken. Ties in
-    finish time go to the smaller id. Rows that agree in id, source and text all count, and are taken together. Null
-    ids are allowed, and other columns are only passed through.
+    finish time go to the smaller id. Null ids are allowed, and other columns are only passed through. Rows that agree
+    in id, source and text are copies: each queues by itself, and if they differ elsewhere, one stands for all.
 
     Args:
         weight: A source's weight, as an expression over ``source`` and ``source_size``: ``named_weights``,
@@ -90,25 +99,28 @@ def plan_mix(
     # Structs are equal even if their fields are null.
     key = F.struct(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.xxhash64(text).alias("text_hash"))
     sized = docs.select(key.alias("key"), count_of(WORD, whole_text(text)).cast("long").alias("size"))
-    entries = sized.groupBy("key", "size").agg(F.count("*").alias("copies"))
-    entries = entries.withColumns(
-        {
-            "queue": F.struct("key.source"),
-            "words": F.col("size") * F.col("copies"),
-            "lot": F.xxhash64(F.lit(seed), "key"),
-        }
-    )
+    lot = F.xxhash64(F.lit(seed), "key", "copy")
+    entries = _numbered_copies(sized).withColumns({"queue": F.struct("key.source"), "lot": lot})
     entries = materialize(entries.withColumn("range", F.floor(F.col("lot") / 2.0**64 * n_ranges)))
 
-    sources = entries.groupBy("queue").agg(F.sum("words").alias("source_size"))
+    sources = entries.groupBy("queue").agg(F.sum("size").alias("source_size"))
     targets = materialize(_targets(sources, weight, budget_share, max_epochs))
     budget = round(targets.agg(F.sum("target")).first()[0] or 0)
     offsets = _range_offsets(entries, ["queue"]).join(targets, "queue")
-    queues = materialize(_with_position(entries, offsets, ["queue"], ["lot", "key"]))
+    queues = materialize(_with_position(entries, offsets, ["queue"], ["lot", "key", "copy"]))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return Mix(rows, queues, _schedule(queues, budget, max_epochs, n_ranges))
 
 
+def _numbered_copies(sized: DataFrame) -> DataFrame:
+    """Number the rows of each key from 0 as ``copy``. Only the tasks' counts of a key meet, never its rows."""
+    counts = sized.withColumn("task", F.spark_partition_id()).groupBy("key", "size", "task").count()
+    so_far = F.sum("count").over(Window.partitionBy("key").orderBy("task"))
+    spread = counts.withColumn("so_far", so_far).repartition("key", "task")
+    numbers = F.sequence(F.col("so_far") - F.col("count"), F.col("so_far") - 1)
+    return spread.select("key", "size", F.explode(numbers).alias("copy"))
+
+
 def _targets(sources: DataFrame, weight: Column, budget_share: float, max_epochs: int) -> DataFrame:
     """Water-filling in one pass.
 
@@ -128,19 +140,19 @@ def _targets(sources: DataFrame, weight: Column, budget_share: float, max_epochs
 
 def _schedule(queues: DataFrame, budget: int, max_epochs: int, n_ranges: int) -> DataFrame:
     """All turns in order of finish time, cut off at the budget. A source meets its target at time 1."""
-    waiting = queues.where(F.col("words") > 0)
+    waiting = queues.where(F.col("size") > 0)
     turns = waiting.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     start = F.col("epoch") * F.col("source_size") + F.col("position")
-    finish = ((start + F.col("words")) / F.col("target")).alias("finish")
-    turns = turns.where(start < F.col("target")).select("key", "words", finish)
+    finish = ((start + F.col("size")) / F.col("target")).alias("finish")
+    turns = turns.where(start < F.col("target")).select("key", "copy", "size", finish)
     turns = turns.withColumn("range", F.floor(F.least("finish", F.lit(1.0)) * n_ranges))
-    placed = _with_position(turns, _range_offsets(turns, []), [], ["finish", "key"])
-    return placed.where(F.col("position") + F.col("words") <= budget).select("key", "position")
+    placed = _with_position(turns, _range_offsets(turns, []), [], ["finish", "key", "copy"])
+    return placed.where(F.col("position") + F.col("size") <= budget).select("key", "copy", "position")
 
 
 def _range_offsets(rows: DataFrame, queue: Sequence[str]) -> DataFrame:
-    """For each ``range`` of a queue, the ``words`` in the ranges before it."""
-    totals = rows.groupBy(*queue, "range").agg(F.sum("words").alias("words"))
+    """For each ``range`` of a queue, the words in the ranges before it."""
+    totals = rows.groupBy(*queue, "range").agg(F.sum("size").alias("size"))
     return totals.select(*queue, "range", _words_before(queue, ["range"]).alias("offset"))
 
 
@@ -152,4 +164,4 @@ def _with_position(rows: DataFrame, offsets: DataFrame, queue: Sequence[str], or
 
 def _words_before(partition: Sequence[str], order: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("words").over(earlier), F.lit(0))
+    return F.coalesce(F.sum("size").over(earlier), F.lit(0))

@@ -33,17 +33,17 @@ def skewed_corpus():
     return [*docs, document(-1, None, source="mute"), document(-2, "", source="hot"), document(None, "w", source="a")]
 
 
-def assert_sources_meet_their_targets(rows, slack_docs):
+def assert_sources_meet_their_targets(rows):
     by_source = grouped(rows, lambda row: row["source"])
     sizes = {source: sum(row["size"] for row in own) for source, own in by_source.items()}
     longest = max(row["size"] for row in rows)
     for source, target in targets_by_resharing(sizes).items():
         own = by_source[source]
         assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(target)) for row in own)
-        assert abs(sum(row["taken"] for row in own) - target) <= slack_docs * max(row["size"] for row in own)
+        assert abs(sum(row["taken"] for row in own) - target) <= max(row["size"] for row in own)
         epochs = {row["taken"] / row["size"] for row in own if row["size"]}
         assert epochs <= {0, 1, 2, 3} and max(epochs, default=0) - min(epochs, default=0) <= 1
-    assert 0 <= sum(sizes.values()) - sum(row["taken"] for row in rows) < slack_docs * longest
+    assert 0 <= sum(sizes.values()) - sum(row["taken"] for row in rows) < longest
 
 
 def test_the_mix_equals_a_sort_of_all_finish_times(spark):
@@ -62,7 +62,7 @@ def test_the_mix_equals_a_sort_of_all_finish_times(spark):
         if (left := left - size) >= 0:
             expected.append(doc_id)
     assert [row["doc_id"] for row in records(mix.documents())] == expected
-    assert_sources_meet_their_targets(records(mix.report()), slack_docs=1)
+    assert_sources_meet_their_targets(records(mix.report()))
 
 
 def test_repeated_rows_and_extra_columns_pass_through(spark, capsys):
@@ -71,7 +71,7 @@ def test_repeated_rows_and_extra_columns_pass_through(spark, capsys):
     mix = plan_mix(docs, cycling_weights((5, 2, 1)))
     report, taken, mixed = records(mix.report()), Counter(), Counter()
     assert len(report) == docs.count() and mix.documents().dtypes == docs.dtypes
-    assert_sources_meet_their_targets(report, slack_docs=2)
+    assert_sources_meet_their_targets(report)
     for row in report:
         taken[row["doc_id"]] += row["taken"]
     for row in records(mix.documents()):
@@ -81,12 +81,26 @@ def test_repeated_rows_and_extra_columns_pass_through(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
-def test_the_plan_depends_on_the_seed_but_not_on_partitions(spark, settings):
-    docs, weights = frame(spark, skewed_corpus()), F.pow("source_size", 0.5)
-    first = in_order(plan_mix(docs, weights).report())
+@pytest.mark.usefixtures("large_data_plans")
+def test_a_row_that_is_a_third_of_the_table_is_taken_copy_by_copy(spark):
+    crowd = [document(None, "the same words again", lang, "copied") for lang in ["en", None] * 300]
+    mix = plan_mix(frame(spark, skewed_corpus() + crowd).repartition(5), cycling_weights((5, 2, 1)))
+    report = records(mix.report())
+    assert_sources_meet_their_targets(report)
+    times_taken = sum(row["taken"] // 4 for row in report if row["source"] == "copied")
+    mixed = [tuple(row) for row in mix.documents().collect() if tuple(row) in crowd]
+    assert len(mixed) == times_taken and times_taken % len(crowd) and len(set(mixed)) == 1
+
+
+def test_the_plan_depends_on_the_seed_but_not_on_partitions_or_other_columns(spark, settings):
+    def planned(rows, seed=0):
+        return Counter(plan_mix(rows, F.pow("source_size", 0.5), seed=seed).report().collect())
+
+    docs = frame(spark, skewed_corpus() + skewed_corpus()[::9] * 4)
+    first = planned(docs)
     settings("spark.sql.shuffle.partitions", "3")
-    assert in_order(plan_mix(docs.repartition(5), weights).report()) == first
-    assert in_order(plan_mix(docs, weights, seed=1).report()) != first
+    assert planned(with_clashes(docs).repartition(5)) == first
+    assert planned(docs, seed=1) != first
 
 
 def test_a_budget_beyond_the_supply_takes_all_of_the_named_sources(spark):
@@ -98,4 +112,4 @@ def test_a_budget_beyond_the_supply_takes_all_of_the_named_sources(spark):
 def test_the_mix_of_the_recorded_corpus(spark, recorded):
     rows = in_order(queries.source_mix(spark, recorded))
     assert [row["size"] for row in rows] == [len(words(doc["text"])) for doc in read_table(recorded, "documents")]
-    assert_sources_meet_their_targets(rows, slack_docs=1)
+    assert_sources_meet_their_targets(rows)
