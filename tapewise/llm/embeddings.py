@@ -1,17 +1,19 @@
 """Near-duplicate vectors by an exact range join in a metric space.
 
 On the unit sphere, a least cosine is a greatest Euclidean distance. Pivots divide the space into cells, and each vector
-is at home in the cell of its nearest pivot. A neighbour in another cell lies beyond the plane halfway between the two
-pivots, so by the triangle inequality a vector need visit only those cells whose plane is within range. It visits only
-the later ones, which makes each pair meet once. Cells are then joined independently of each other.
+is at home in the cell of its nearest pivot. Neighbours in different cells lie on either side of the plane halfway
+between the two pivots. By the triangle inequality their distances to that plane add up to no more than the range, so
+one of them is within *half* the range of it. A vector therefore visits only the cells whose plane is that near. If two
+visit each other, the earlier cell counts their link. Cells are then joined independently of each other.
 
 The pivots decide how much work is saved, never the result. They save most where vectors form clusters. Vectors that
-fill many dimensions evenly are near most planes, and then the work nears the square of a group's size, as it does for
+fill many dimensions evenly are near many planes, and then the work nears the square of a group's size, as it does for
 every exact method. It is still done in tiles of bounded size.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,14 +64,8 @@ def near_duplicate_vectors(
     rows = rows.withColumn("digest", F.when(F.col("group").isNotNull() & _has_direction(F.col("vector")), digest))
     nodes = materialize(_placed_nodes(rows, min_cosine, cell_rows, max_pivots))
 
-    def comparer(tile: Columns) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        points = _scaled(np.stack(tile["vector"]))
-        squares = np.einsum("ij,ij->i", points, points)
-        return lambda a, b: points[a] @ points[b].T / np.sqrt(np.outer(squares[a], squares[b])) >= min_cosine
-
-    members = nodes.select("group", "node", "copies", "vector", F.posexplode("cells").alias("place", "cell"))
-    members = members.withColumns({"length": F.size("vector"), "is_home": F.col("place") == 0}).drop("place")
-    compared = materialize(compare_in_cells(members, ["group", "length", "cell"], comparer, cell_rows))
+    comparer = partial(_cosine_comparer, min_cosine)
+    compared = materialize(compare_in_cells(_members(nodes), ["group", "length", "cell"], comparer, cell_rows))
 
     linked = compared.groupBy("node").agg(F.sum("linked_copies").alias("linked_copies"))
     groups = duplicate_groups(nodes.select("node", "digest", "first_id", "copies"), compared)
@@ -106,6 +102,45 @@ def _placed_nodes(rows: DataFrame, min_cosine: float, cell_rows: int, max_pivots
     return placed.withColumn("node", F.monotonically_increasing_id())
 
 
+def _members(nodes: DataFrame) -> DataFrame:
+    """Each node in each of its cells. At home it tells which earlier cells it has ``visited``."""
+    home, is_home = F.col("cells")[0], F.col("cell") == F.col("cells")[0]
+    return nodes.withColumn("cell", F.explode("cells")).select(
+        "group",
+        F.size("vector").alias("length"),
+        "cell",
+        "node",
+        "copies",
+        "vector",
+        home.alias("home"),
+        is_home.alias("is_home"),
+        F.filter("cells", lambda cell: is_home & (cell < home)).alias("visited"),
+    )
+
+
+def _cosine_comparer(min_cosine: float, tile: Columns) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Single precision rules out the rows that are clearly without a partner, and double precision decides the rest."""
+    points = _scaled(np.stack(tile["vector"]))
+    squares = np.einsum("ij,ij->i", points, points)
+    rough = (points / np.sqrt(squares[:, None])).astype(np.float32)
+    # Twice what rounding can change in a product of unit vectors.
+    rough_limit = min_cosine - (points.shape[1] + 3) * float(np.finfo(np.float32).eps)
+
+    visited = np.concatenate(tile["visited"])
+    has_visited = np.zeros((len(points), tile["home"].max() + 1), bool)
+    has_visited[np.repeat(np.arange(len(points)), list(map(len, tile["visited"]))), visited] = True
+
+    def are_linked(hosts: np.ndarray, others: np.ndarray) -> np.ndarray:
+        links = rough[hosts] @ rough[others].T >= rough_limit
+        is_candidate = links.any(axis=1)
+        hosts = hosts[is_candidate]
+        cosines = points[hosts] @ points[others].T / np.sqrt(np.outer(squares[hosts], squares[others]))
+        links[is_candidate] = (cosines >= min_cosine) & ~has_visited[hosts][:, tile["home"][others]]
+        return links
+
+    return are_linked
+
+
 def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
     """Pivots of which each is the sampled vector farthest from those before it, so that every prefix is well spread."""
     points = np.zeros((max(len(sample), 1), max(map(len, sample), default=1)))
@@ -121,7 +156,7 @@ def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def _cells(pivots: np.ndarray, radius: float, vector: Column, n_pivots: Column) -> Column:
-    """A vector's home among the first ``n_pivots`` cells, and then the later cells that it must visit."""
+    """A vector's home among the first ``n_pivots`` cells, and then the other cells that it must visit."""
 
     @F.arrow_udf("array<int>")
     def placed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -131,9 +166,9 @@ def _cells(pivots: np.ndarray, radius: float, vector: Column, n_pivots: Column)
             for length in np.unique(lengths):
                 voronoi, alike = _Voronoi(pivots, length), np.flatnonzero(lengths == length)
                 for rows in np.array_split(alike, -(-len(alike) // _VECTORS_AT_ONCE)):
-                    in_reach = voronoi.in_reach(_unit(np.stack(vectors[rows])), counts.to_numpy()[rows], radius)
-                    for row, of_cells in zip(rows, in_reach):
-                        cells[row] = np.flatnonzero(of_cells).astype(np.int32)
+                    homes, visits = voronoi.place(_unit(np.stack(vectors[rows])), counts.to_numpy()[rows], radius)
+                    for row, home, is_visited in zip(rows, homes, visits):
+                        cells[row] = np.append(home, np.flatnonzero(is_visited)).astype(np.int32)
             yield pa.array(cells, pa.list_(pa.int32()))
 
     return placed(vector, n_pivots)
@@ -147,14 +182,14 @@ class _Voronoi:
         self._squares = np.einsum("ij,ij->i", self._pivots, self._pivots)
         self._gaps = np.sqrt(np.maximum(self._squares[:, None] + self._squares - 2 * self._pivots @ self._pivots.T, 0))
 
-    def in_reach(self, points: np.ndarray, n_pivots: np.ndarray, radius: float) -> np.ndarray:
-        """For each unit vector and cell, whether that is its home or a later cell whose border is within the radius."""
+    def place(self, points: np.ndarray, n_pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each unit vector's home, and for each other cell whether their border is within half the radius of it."""
         cells = np.arange(len(self._pivots))
         squared = np.where(cells < n_pivots[:, None], 1 + self._squares - 2 * points @ self._pivots.T, np.inf)
         homes = squared.argmin(axis=1)
         # The distance to a border is the difference of the squared distances, over twice the gap between the pivots.
-        is_near = squared - squared.min(axis=1, keepdims=True) <= 2 * radius * self._gaps[homes] + _SLACK
-        return is_near & (cells >= homes[:, None])
+        is_near = squared - squared.min(axis=1, keepdims=True) <= radius * self._gaps[homes] + _SLACK
+        return homes, is_near & (cells != homes[:, None])
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:

@@ -51,6 +51,16 @@ def test_the_threshold_itself_links_and_extreme_doubles_do_not_overflow(spark):
     assert_rows(found, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)])
 
 
+def test_links_across_borders_are_counted_once_and_decided_in_double_precision(spark):
+    step, count = 2 * math.pi / 240, 240
+    ring = [(at, [math.cos(at * step), math.sin(at * step)], 0) for at in range(count)]
+    limit = 10 * step + 1e-9
+    just_apart = [(-1, [1.0, 0.0], 1), (-2, [math.cos(limit + 1e-9), math.sin(limit + 1e-9)], 1)]
+    vectors = spark.createDataFrame(ring + just_apart, "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_vectors(vectors, math.cos(limit), "label", cell_rows=15)
+    assert_rows(found, [*((at, 20, 0, at == 0) for at in range(count)), (-1, 0, -1, True), (-2, 0, -2, True)])
+
+
 def test_the_query_links_within_labels(spark, tmp_path):
     rows = scattered(64, 150)
     assert_rows(queries.embedding_groups(spark, write_corpus(tmp_path, embeddings=rows)), all_pairs_groups(rows, 0.98))
