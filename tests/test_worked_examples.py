@@ -5,7 +5,8 @@ import math
 
 import pytest
 
-from tapewise.operators import alerts, audits, backtest, bars, market, returns, trends
+from tapewise import schemas
+from tapewise.operators import alerts, audits, backtest, bars, history, market, returns, trends
 from tapewise.operators.parsing import accepted, parse_tick_messages
 from tapewise.operators.ticks import first_receipts
 from tests.helpers import assert_rows, at, end_ms, frame, message, payload, tick
@@ -161,3 +162,59 @@ def test_a_trend_is_prompt_if_its_first_copy_comes_within_a_second(spark):
 
     messages = frame(spark, "trend_messages", [published(0, "A", 60.998), published(1, "B", 61), published(2, "A", 90)])
     assert_rows(audits.publication_delays(messages), [(end_ms(1), 2, 1, 1, 999.0, 1000)])
+
+
+def test_a_coerced_price_is_accepted_and_a_reject_counts_in_the_minute_of_its_arrival(spark):
+    sent = [message(payload(), 0), message(payload(price=None), 59.999), message("not JSON", 60)]
+    counted = audits.quality_by_minute(frame(spark, "tick_messages", sent))
+    shown = ("window_end_ms", "message_count", "accepted_count", "malformed_json_count", "coerced_price_count")
+    assert_rows(counted.select(*shown), [(end_ms(1), 2, 2, 0, 1), (end_ms(2), 1, 0, 1, 0)])
+
+
+def test_a_quoted_price_is_drift_from_its_first_arrival_on(spark):
+    sent = [message(payload(), 0), message(payload(price="7"), 9), message(payload(price="8"), 5), message("[]", 1)]
+    drift = audits.schema_drift(frame(spark, "tick_messages", sent)).where("field_name = 'price'")
+    assert_rows(drift, [("price", "number", 1, at(0), at(0), True), ("price", "string", 2, at(5), at(9), False)])
+
+
+def test_offsets_are_missing_only_between_messages_of_one_partition_and_topic(spark):
+    positions = [(0, 5, 0), (0, 6, 1), (0, 8, 2), (0, 2**40, 3), (1, 7, 4)]
+    ticks = frame(spark, "tick_messages", [(part, offset, "A", b"", at(second)) for part, offset, second in positions])
+    gaps = audits.offset_gaps({"ticks": ticks, "trends": frame(spark, "trend_messages", [(0, 7, b"", at(0))])})
+    assert_rows(gaps, [("ticks", 0, 7, 7, 1, at(1), at(2)), ("ticks", 0, 9, 2**40 - 1, 2**40 - 9, at(2), at(3))])
+
+
+def test_a_tick_is_out_of_order_only_if_it_is_older_than_its_neighbour_in_the_partition(spark):
+    in_one_partition = [message(payload(seconds=second)) for second in (5, 5, 3, 4)]
+    strays = [message(payload(seconds=0), key=key, partition=1) for key in (None, "a")]
+    assert_rows(audits.symbol_order(frame(spark, "tick_messages", in_one_partition + strays)), [("A", 6, 2, 2, 1)])
+
+
+def test_the_first_of_equally_heavy_keys_is_on_top_and_a_null_key_never_is(spark):
+    sent = [message("é", key="B"), message("x", key="A"), message(None, key=None), message("yz", key=None, partition=1)]
+    expected = [(0, end_ms(1), 3, 3, 0.75, "A", 1), (1, end_ms(1), 1, 2, 0.25, None, 0)]
+    assert_rows(audits.partition_load(frame(spark, "tick_messages", sent)), expected)
+
+
+def test_a_lag_on_a_limit_belongs_to_the_slower_class(feed):
+    ticks = feed(*(("A", 1, second, 60) for second in (60.000001, 60, 59.000001, 59, 0)), ("A", 1, 61, 61))
+    assert_rows(audits.rate_and_latency(ticks), [(end_ms(2), 6, 5, 1, 3, 1, 1, 0, 60_000_000)])
+
+
+def test_a_key_with_exactly_the_least_share_of_the_keyed_messages_is_busy(spark):
+    messages = frame(spark, "tick_messages", [message("", key=key) for key in [*"AAAAABBC", None]])
+    assert_rows(audits.busiest_keys(messages, min_percent=25), [(end_ms(60), "A", 8, 5), (end_ms(60), "B", 8, 2)])
+
+
+def test_trends_are_reconciled_only_in_shared_windows_and_a_flag_outranks_a_price(spark):
+    def table(*rows):
+        trend_rows = [(name, end_ms(minute), float(price), flag) for name, minute, price, flag in rows]
+        return spark.createDataFrame(trend_rows, schemas.TREND)
+
+    prices = {"on the limit": 125, "beyond": 126, "no number": math.nan, "extra": 100}
+    published = table(*((name, 1, price, False) for name, price in prices.items()), ("flagged", 1, 200, True))
+    names = ("on the limit", "beyond", "no number", "flagged", "lost")
+    recomputed = table(*((name, 1, 100, False) for name in names), ("later", 2, 100, False))
+    statuses = ("agrees", "price_differs", "price_differs", "flag_differs", "missing")
+    compared = history.reconcile(published, recomputed, tolerance=0.25).select("symbol", "status")
+    assert_rows(compared, [*zip(names, statuses), ("extra", "unexpected")])
