@@ -2,8 +2,8 @@
 
 The libraries run inside an Arrow function that hands only lengths back to Spark. They need about a hundred bytes
 for every byte that they encode, so texts are first split at *safe boundaries*: places that no token of the given
-tokenizer can span and where a cut changes no token. Equal segments of a batch are encoded once, and the library gets
-them in batches that are balanced by bytes, not by rows. Nothing is shuffled.
+tokenizer can span and where a cut changes no token. A task remembers the lengths of a bounded number of segments, and
+the library gets the others in batches that are balanced by bytes, not by rows. Nothing is shuffled.
 """
 
 import json
@@ -29,6 +29,7 @@ Lengths = Callable[[list[str]], list[int]]
 _SPLIT_BYTES = 2**20
 _SHARING_BYTES = 16 * 2**20
 _ENCODING_BYTES = 2**15
+_REMEMBERED_BYTES = 8 * 2**20
 # Line breaks and punctuation that end a run of letters, also in scripts that use no spaces.
 _CLAUSE_ENDS = "\n,.、。，"
 _SENTENCEPIECE_SPACE = "▁"
@@ -118,20 +119,43 @@ def count_tokens(docs: DataFrame, tokenizer: JsonTokenizer | PieceTokenizer, tex
 
     @F.arrow_udf("long")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lengths_of = tokenizer.load()
+        known = SegmentLengths(tokenizer.load())
         for batch in batches:
             for texts in by_bytes(batch, _SHARING_BYTES):
                 parts = [splitter.split(part) for part in by_bytes(texts, _SPLIT_BYTES)]
-                distinct = pa.concat_arrays([segments for segments, _ in parts]).dictionary_encode()
-                for_library = by_bytes(distinct.dictionary, _ENCODING_BYTES)
-                lengths = [length for segments in for_library for length in lengths_of(segments.to_pylist())]
-                tokens_before = offsets_of(np.array(lengths, np.int32)[distinct.indices.to_numpy()])
+                tokens_before = offsets_of(known.of(*(segments for segments, _ in parts)))
                 yield pa.array(np.diff(tokens_before[offsets_of(np.concatenate([counts for _, counts in parts]))]))
 
     whole = whole_text(text)
     return docs.withColumns({"n_bytes": F.octet_length(whole).cast("long"), "n_tokens": counted(whole)})
 
 
+class SegmentLengths:
+    """Numbers of tokens, of which those of the first ``max_bytes`` of distinct segments are remembered.
+
+    Frequent segments come early, so keeping the first needs no counting and no eviction.
+    """
+
+    def __init__(self, lengths_of: Lengths, max_bytes: int = _REMEMBERED_BYTES) -> None:
+        self._lengths_of, self._max_bytes = lengths_of, max_bytes
+        self._segments, self._lengths = pa.array([], pa.large_string()), np.zeros(0, np.int32)
+
+    def of(self, *segments: pa.Array) -> np.ndarray:
+        """The length of every segment of these arrays. Each that is not remembered is encoded once."""
+        n_known = len(self._segments)
+        # A dictionary is in order of first appearance, so it starts with the remembered segments.
+        distinct = pa.concat_arrays([self._segments, *segments]).dictionary_encode()
+        for_library = by_bytes(distinct.dictionary[n_known:], _ENCODING_BYTES)
+        new_lengths = [length for batch in for_library for length in self._lengths_of(batch.to_pylist())]
+        lengths = np.append(self._lengths, np.array(new_lengths, np.int32))
+
+        sizes = pc.binary_length(distinct.dictionary).to_numpy()
+        is_short = sizes <= _ENCODING_BYTES
+        stays = is_short & (np.cumsum(sizes * is_short) <= self._max_bytes)
+        self._segments, self._lengths = distinct.dictionary.filter(stays), lengths[stays]
+        return lengths[distinct.indices.to_numpy()[n_known:]]
+
+
 class _Splitter:
     def __init__(self, boundaries: SafeBoundaries, drops_space: bool) -> None:
         self._boundaries, self._drops_space = boundaries, drops_space

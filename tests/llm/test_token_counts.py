@@ -2,13 +2,14 @@ import json
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tapewise.llm import queries
 from tapewise.llm.batches import balanced
-from tapewise.llm.token_counts import JsonTokenizer, SafeBoundaries, count_tokens, read_tokenizer
+from tapewise.llm.token_counts import JsonTokenizer, SafeBoundaries, SegmentLengths, count_tokens, read_tokenizer
 from tests.helpers import assert_rows, read_table
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, numbered, prose, tokenizer_file, with_clashes
 
@@ -22,8 +23,9 @@ def library_count(name):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
-def test_counts_equal_the_librarys_for_the_whole_text(spark, name):
-    rng, parts = random.Random(0), [*"  \n\t,.'s1é語。▁\xa0\u0301", "the", "ll", "<|endoftext|>"]
+def test_counts_equal_the_librarys_for_the_whole_text(spark, settings, name):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    rng, parts = random.Random(0), [*"  \n\n\r\t,.!?:;'s1é語。▁\xa0\u0301", "the", "ll", "<|endoftext|>"]
     jumbles = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3_000)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *jumbles, "ab" * 30_000, prose(1, 2_000) * 90]
     counted = count_tokens(with_clashes(frame(spark, numbered(texts))), read_tokenizer(tokenizer_file(name)))
@@ -47,6 +49,19 @@ def test_boundaries_follow_the_tokenizers_definition():
     assert read_tokenizer(tokenizer_file("piece_bpe_32k.model")).boundaries().at_spaces
 
 
+def test_lengths_are_remembered_up_to_a_bound():
+    encoded = []
+
+    def lengths_of(texts):
+        encoded.extend(texts)
+        return list(map(len, texts))
+
+    known = SegmentLengths(lengths_of, max_bytes=5)
+    for texts in (["aa", "bbb", "aa", "cccc", "cccc"], [], ["bbb", "aa"], ["cccc", "aa", "d"]):
+        assert known.of(pa.array(texts, pa.large_string())).tolist() == list(map(len, texts))
+    assert encoded == ["aa", "bbb", "cccc", "cccc", "d"]
+
+
 def test_batches_are_balanced_by_size():
     batches = balanced(np.array([4, 4, 4, 50, 0, 9, 1]), 10)
     assert [(batch.start, batch.stop) for batch in batches] == [(0, 2), (2, 3), (3, 4), (4, 6), (6, 7)]
