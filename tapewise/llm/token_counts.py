@@ -6,8 +6,10 @@ tokenizer can span and where a cut changes no token. A task remembers the length
 the library gets the others in batches that are balanced by bytes, not by rows. Nothing is shuffled.
 """
 
+import codecs
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -33,6 +35,14 @@ _REMEMBERED_BYTES = 8 * 2**20
 # Line breaks and punctuation that end a run of letters, also in scripts that use no spaces.
 _CLAUSE_ENDS = "\n,.、。，"
 _SENTENCEPIECE_SPACE = "▁"
+# What a byte-level tokenizer takes as one piece in every Unicode version: an optional space, and then Latin, Greek,
+# Cyrillic, kana, Han or Hangul letters.
+_ONE_PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁぁ-ゖァ-ヺ一-龥가-힣]*")
+# A byte-level model spells visible Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(0x100)
+)
 
 
 @dataclass(frozen=True)
@@ -61,7 +71,21 @@ class JsonTokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+        added = tokenizer.get_added_tokens_decoder().values()
+        tokenize = tokenizer.model.tokenize
+
+        def in_full(texts: list[str]) -> list[int]:
+            return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+        def words_directly(texts: list[str]) -> list[int]:
+            """Looking for the pieces of a text costs more than encoding them, so single words skip that step."""
+            are_words = list(map(_ONE_PIECE.fullmatch, texts))
+            others = iter(in_full([text for text, is_word in zip(texts, are_words) if not is_word]))
+            return [len(tokenize(_spelt(text))) if is_word else next(others) for text, is_word in zip(texts, are_words)]
+
+        has_added_words = any(_ONE_PIECE.fullmatch(token.content) for token in added)
+        # Clause ends are safe only for a byte-level tokenizer that neither normalises nor adds a space.
+        return words_directly if self.boundaries().at_clause_ends and not has_added_words else in_full
 
     def boundaries(self) -> SafeBoundaries:
         """The cuts that the definition proves safe. A tokenizer of an unfamiliar design gets whole texts."""
@@ -180,3 +204,8 @@ class _Splitter:
             starts_text = np.isin(np.arange(len(segments)), offsets)
             segments = pc.if_else(starts_text, segments, pc.utf8_slice_codeunits(segments, 1))
         return segments, np.diff(offsets)
+
+
+def _spelt(text: str) -> str:
+    """A text's UTF-8 bytes in the alphabet of a byte-level model."""
+    return codecs.charmap_decode(text.encode(), "strict", _BYTE_SPELLINGS)[0]

@@ -49,6 +49,16 @@ def test_boundaries_follow_the_tokenizers_definition():
     assert read_tokenizer(tokenizer_file("piece_bpe_32k.model")).boundaries().at_spaces
 
 
+@pytest.mark.parametrize("added", ["<|endoftext|>", "York", " "])
+def test_single_words_count_as_in_the_full_tokenizer(added):
+    config = json.loads(read_tokenizer(tokenizer_file("byte_bpe_50k.json")).definition)
+    config["added_tokens"][0]["content"] = added
+    definition = json.dumps(config)
+    texts = ["", " ", " NewYorker", "it's", *(f" th{chr(point)}e" for point in range(0xD800))]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert JsonTokenizer(definition).load()(texts) == list(map(len, expected))
+
+
 def test_lengths_are_remembered_up_to_a_bound():
     encoded = []
 
