Decide cooldowns for many symbols in each Python call

Symptom: alert_cooldown_stream took 568 CPU seconds per GB on 2.2 million ticks, 254 of them in Python, to decide only 18,060 alerts.
Evidence: The applyInPandasWithState stage was the costliest (12 task seconds, 1 in the JVM), because it builds pandas frames and pickles state for each of 3,951 symbols.
Fix: Alerts are sorted by symbol and decided in one pass over Arrow batches. Each symbol's latest notification is carried as a table, as in smoothing, and alerts_with_cooldown takes that table. A running notifier needs a new checkpoint.
Effect: at 1 GB of input CPU 602 -> 516 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2776 -> 1818 s, shuffle 3.37 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.50 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 608 -> 491 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -1,7 +1,8 @@
 """State that a symbol carries from one closed window to the next.
 
 The input is a stream of closed trends, not of ticks. A symbol therefore brings at most one row per window of a
-micro-batch's time span, however heavily it trades.
+micro-batch's time span, however heavily it trades. A call into Spark's keyed state for each symbol would cost
+far more than the work on those few rows, so the state is one row per symbol, carried as a table.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,7 +12,6 @@ from functools import partial
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tapewise.functions.clock import MINUTE, millis
 from tapewise.plans.groups import Columns, map_groups
@@ -26,44 +26,51 @@ SMOOTHED_TREND = (
 )
 
 
-def alerts_with_cooldown(alerts: DataFrame, cooldown: timedelta = 5 * MINUTE) -> DataFrame:
-    """Decide for each alert of a stream whether to notify. Alerts that are held back do not extend the wait.
+def alerts_with_cooldown(alerts: DataFrame, last_notified: DataFrame, cooldown: timedelta = 5 * MINUTE) -> DataFrame:
+    """Decide for each alert of a micro-batch whether to notify. Alerts that are held back do not extend the wait.
 
-    Spark allows no keyed state after an aggregation, so this reads the stored output of the job that raises alerts.
+    ``last_notified`` has the ``symbol`` and ``window_end_ms`` of each symbol's latest notification so far.
     """
     cooldown_ms = millis(cooldown)
 
-    def decide(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(chunks).sort_values("window_end_ms")
-        (latest,) = state.getOption or (None,)
-        notified = []
-        for end_ms in rows["window_end_ms"].tolist():
-            if latest is None or end_ms - latest >= cooldown_ms:
-                latest = end_ms
-            notified.append(latest)
-        state.update((latest,))
-        yield rows.assign(is_notified=rows["window_end_ms"].to_numpy() == notified, notified_end_ms=notified)
+    def decide(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = latest = None
+        for rows in chunks:
+            notified = []
+            for symbol, end_ms in zip(rows["symbol"].tolist(), rows["window_end_ms"].tolist(), strict=True):
+                if (symbol,) != key or end_ms - latest >= cooldown_ms:
+                    key, latest = (symbol,), end_ms
+                notified.append(latest)
+            decided = rows.assign(is_notified=rows["window_end_ms"].to_numpy() == notified, notified_end_ms=notified)
+            yield decided[rows["is_new"]].drop(columns="is_new")
 
-    symbols = alerts.select("symbol", "window_end_ms", "volatility").groupBy("symbol")
-    return symbols.applyInPandasWithState(
-        decide, ALERT_DECISION, "latest bigint", "append", GroupStateTimeout.NoTimeout
-    )
+    new = alerts.select("symbol", "window_end_ms", "volatility", F.lit(True).alias("is_new"))
+    both = new.unionByName(last_notified.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    # A symbol's earlier notification sorts before its new alerts, and so starts their wait.
+    in_order = both.repartition("symbol").sortWithinPartitions("symbol", "is_new", F.asc_nulls_last("window_end_ms"))
+    return in_order.mapInPandas(decide, ALERT_DECISION)
 
 
 def notifying_job(
     alerts: DataFrame, decisions: Sink, notifications: Sink, checkpoint: str, cooldown: timedelta = 5 * MINUTE
 ) -> Job:
     """Give every alert with its decision to ``decisions``, and those that are not held back to ``notifications``."""
-    sinks = fan_out(decisions, only("is_notified", notifications))
-    return Job.into_sink(alerts_with_cooldown(alerts, cooldown), sinks, checkpoint)
+    last_notified = CarriedRows(f"{checkpoint}/last-notified", "symbol string, window_end_ms bigint")
 
+    def remember(before: DataFrame, decided: DataFrame, batch_id: int) -> None:
+        notified = decided.where("is_notified").select(before.columns).unionByName(before)
+        last_notified.save(notified.groupBy("symbol").agg(F.max("window_end_ms").alias("window_end_ms")), batch_id)
 
-def smoothing_job(trends: DataFrame, sink: Sink, checkpoint: str, weight: float = 0.2) -> Job:
-    """Give each trend its symbol's previous mean and a smoothed price, in which the newest mean has ``weight``.
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        before = last_notified.load(batch.sparkSession, before=batch_id)
+        sinks = fan_out(decisions, only("is_notified", notifications), partial(remember, before))
+        sinks(alerts_with_cooldown(batch, before, cooldown), batch_id)
 
-    Unlike alerts, trends come for nearly every symbol in every batch. A call into keyed state for each would
-    cost more than the whole aggregation before it, so the state is each symbol's last row, carried as a table.
-    """
+    return Job.into_sink(alerts.select("symbol", "window_end_ms", "volatility"), deliver, checkpoint)
+
+
+def smoothing_job(trends: DataFrame, sink: Sink, checkpoint: str, weight: float = 0.2) -> Job:
+    """Give each trend its symbol's previous mean and a smoothed price, in which the newest mean has ``weight``."""
     last_rows = CarriedRows(f"{checkpoint}/last-rows", SMOOTHED_TREND)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:

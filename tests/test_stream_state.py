@@ -1,6 +1,7 @@
 """When streaming jobs emit, what they remember, and what a repeated batch does to them."""
 
 import json
+import math
 from datetime import timedelta
 
 import pytest
@@ -80,6 +81,40 @@ def test_each_notification_is_sent_once_and_held_alerts_do_not_extend_the_wait(s
     assert decisions.read(spark).count() == 4
 
 
+def test_cooldowns_outlast_chunks_and_batches_whatever_the_rows(spark, tmp_path, checkpoint, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    alerts = BatchLog(f"{tmp_path}/alerts", "symbol string, window_end_ms bigint, volatility double")
+    decisions, sent = (BatchLog(f"{tmp_path}/{name}", trend_state.ALERT_DECISION) for name in ("decisions", "sent"))
+    # Each alert is a symbol, a minute and a volatility, followed by the minute of the notification that covers it.
+    batches = [
+        [("A", 7, 0.5, 6), ("A", 1, 0.5, 1), ("A", 1, 0.5, 1), ("A", 6, math.inf, 6), ("A", 5, None, 1)],
+        [(None, 2, 0.5, 2), (None, 3, 0.5, 2), ("", 4, 0.5, 4), ("a", 8, 0.5, 8)],
+        [],
+        [("A", 2, 0.5, 6), ("A", 10, 0.5, 6), ("A", 11, 0.5, 11), (None, 6, 0.5, 2), (None, 7, 0.5, 7)],
+    ]
+    for batch_id, batch in enumerate(batches):
+        raised = [(symbol, end_ms(minute), volatility) for symbol, minute, volatility, _ in batch]
+        alerts.append(spark.createDataFrame(raised, alerts.schema), batch_id)
+        trend_state.notifying_job(alerts.read_stream(spark), decisions.append, sent.append, checkpoint).catch_up()
+    expected = [
+        (symbol, end_ms(minute), volatility, minute == notified, end_ms(notified))
+        for batch in batches
+        for symbol, minute, volatility, notified in batch
+    ]
+    assert_rows(decisions.read(spark), expected)
+    assert_rows(sent.read(spark), [row for row in expected if row[3]])
+
+
+def test_the_notifier_carries_a_row_per_symbol_without_keyed_state(spark, tmp_path, checkpoint):
+    alerts = BatchLog(f"{tmp_path}/alerts", "symbol string, window_end_ms bigint, volatility double")
+    decisions, sent = (BatchLog(f"{tmp_path}/{name}", trend_state.ALERT_DECISION) for name in ("decisions", "sent"))
+    raised = [(symbol, end_ms(minute), 0.5) for symbol in "AB" for minute in (1, 6, 7)]
+    alerts.append(spark.createDataFrame(raised, alerts.schema), 0)
+    query = trend_state.notifying_job(alerts.read_stream(spark), decisions.append, sent.append, checkpoint).catch_up()
+    assert not query.lastProgress.stateOperators
+    assert_rows(spark.read.parquet(f"{checkpoint}/last-notified/batch=0"), [("A", end_ms(6)), ("B", end_ms(6))])
+
+
 def test_silent_members_keep_their_price_in_a_sector_index(spark, tmp_path, feed, checkpoint, play):
     listed = frame(spark, "instruments", [("A", 10.0, 1), ("B", 50.0, 1), ("FREE", 0.0, 1), ("FUND", 1.0, None)])
     levels = BatchLog(f"{tmp_path}/levels", sector_index.INDEX_LEVEL)
