@@ -1,5 +1,6 @@
 """The publisher: from typed feed ticks to the raw tick topic."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +21,21 @@ def publish_job(feed: DataFrame, topic: Topic, skipped: Sink, checkpoint: str, p
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        ticks = batch.withColumn("reason", encoding_fault())
-        skipped(ticks.where(F.col("reason").isNotNull()), batch_id)
-        messages = tick_messages(
-            ticks.where(F.col("reason").isNull()),
-            F.pmod(F.xxhash64("symbol"), F.lit(partitions)).alias("partition_id"),
-            F.col("received_at").alias("arrived_at"),
-            "tick_id",
-            # Copies of one row may go in any order. Telling them apart lets tasks share a flood of them.
-            F.spark_partition_id().alias("input_split"),
-        )
-        topic.send_in_order(messages, ["arrived_at", "tick_id", "input_split"], batch_id)
+        # Skipping and numbering take several passes, each of which would read every column from the source again.
+        # The batch is kept on disk, because in memory it would leave less room for sorting its messages.
+        ticks = batch.withColumn("reason", encoding_fault()).persist(StorageLevel.DISK_ONLY)
+        try:
+            skipped(ticks.where(F.col("reason").isNotNull()), batch_id)
+            messages = tick_messages(
+                ticks.where(F.col("reason").isNull()),
+                F.pmod(F.xxhash64("symbol"), F.lit(partitions)).alias("partition_id"),
+                F.col("received_at").alias("arrived_at"),
+                "tick_id",
+                # Copies of one row may go in any order. Telling them apart lets tasks share a flood of them.
+                F.spark_partition_id().alias("input_split"),
+            )
+            topic.send_in_order(messages, ["arrived_at", "tick_id", "input_split"], batch_id)
+        finally:
+            ticks.unpersist()
 
     return Job.into_sink(feed, deliver, checkpoint)

@@ -229,6 +229,29 @@ def test_the_publisher_skips_what_json_cannot_carry_and_never_repeats_an_offset(
     )
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_the_publisher_reads_each_tick_once_and_keeps_no_batch(spark, tmp_path):
+    inbox, topic = Inbox(spark, tmp_path, "feed_ticks"), FolderTopic(f"{tmp_path}/ticks")
+    skipped = BatchLog(f"{tmp_path}/skipped", SKIPPED_TICK)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    inbox.deliver(*(tick("A", 1.0, second) for second in range(20)), tick("A", math.nan, 20))
+    query = publish_job(inbox.rows, topic, skipped.append, f"{tmp_path}/checkpoint").catch_up()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 21
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_the_publisher_keeps_repeated_rows_and_gets_past_empty_batches(spark, tmp_path):
+    inbox, topic = Inbox(spark, tmp_path, "feed_ticks"), FolderTopic(f"{tmp_path}/ticks")
+    skipped = BatchLog(f"{tmp_path}/skipped", SKIPPED_TICK)
+    job = publish_job(inbox.rows, topic, skipped.append, f"{tmp_path}/checkpoint", partitions=1)
+    for ticks in [[tick("A", 1.0, 1), tick(None, 1.0, 2)] * 2, [], [tick("", 1.0, 3), tick("A", 1.0, 4, volume=None)]]:
+        inbox.deliver(*ticks)
+        job.catch_up()
+    assert_rows(topic.read(spark).select("msg_offset", "msg_key"), [(0, "A"), (1, "A"), (2, "")])
+    assert_rows(skipped.read(spark).select("symbol", "received_at"), [(None, at(2)), (None, at(2)), ("A", at(4))])
+
+
 @pytest.mark.usefixtures("small_batches", "large_data_plans")
 def test_published_ticks_read_back_exactly_and_in_order(spark, awkward):
     ticks = sorted(encodable(awkward), key=lambda row: (row["received_at"], row["tick_id"]))
